@@ -1,0 +1,118 @@
+"""The overall count from capture to capture.
+
+A snapshot is all feed rows with one ``ts``. Its totals count repeated rows, and precincts that
+missed the capture are not carried forward.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from canvass.election import CANDIDATES, COUNTERS
+from canvass.functions.nulls import filled
+from canvass.functions.times import seconds_between
+from canvass.functions.votes import sum_or_zero, sums
+from canvass.plans.joins import match
+from canvass.plans.ordered import greatest_row, with_previous, with_rank
+from canvass.plans.staging import stage
+
+
+def capture_times(feed: DataFrame) -> DataFrame:
+    """The distinct times at which the feed was captured."""
+    return feed.select("ts").where(filled("ts")).distinct()
+
+
+def snapshot_totals(feed: DataFrame) -> DataFrame:
+    """The sum of each counter per ``ts``. Rows without a time form a snapshot of their own."""
+    return feed.groupBy("ts").agg(*sums(*COUNTERS))
+
+
+def candidate_series(totals: DataFrame) -> DataFrame:
+    """Each candidate's votes in every snapshot, in time order."""
+    named = totals.select("ts", *[F.col(column).alias(name) for name, column in CANDIDATES.items()])
+    series = named.unpivot("ts", list(CANDIDATES), "candidate", "votes")
+    return series.select("candidate", "ts", "votes").orderBy("candidate", "ts")
+
+
+def speed_columns() -> dict[str, Column]:
+    """How ``ts`` and ``totalvotes`` compare with those in the struct ``previous``."""
+    gain = F.col("totalvotes") - F.col("previous.totalvotes")
+    seconds = seconds_between("previous.ts", "ts")
+    return {
+        "prev_ts": F.col("previous.ts"),
+        "gain": gain,
+        "delta_seconds": seconds,
+        "ratio": F.try_divide(gain, seconds),
+    }
+
+
+def counting_speed(totals: DataFrame) -> DataFrame:
+    """Per snapshot, the votes gained since the one before, the seconds taken and their ratio."""
+    steps = with_previous(totals.select("ts", "totalvotes"))
+    return steps.withColumns(speed_columns()).drop("previous")
+
+
+def rank_by_speed(totals: DataFrame) -> DataFrame:
+    """Rank the snapshots by votes gained per second. Those without a speed share the last place."""
+    ratios = stage(counting_speed(totals).select("ts", "ratio"))
+    return with_rank(ratios, "ranking", by="ratio", descending=True)
+
+
+def daily_close(totals: DataFrame) -> DataFrame:
+    """The last snapshot of each date."""
+    dated = totals.where(filled("ts")).withColumn("close_date", F.to_date("ts"))
+    return greatest_row(dated, ["close_date"], ["ts", *COUNTERS])
+
+
+def vote_drops(totals: DataFrame) -> DataFrame:
+    """The snapshots whose total is below that of the snapshot just before."""
+    gain = F.col("gain")
+    return (
+        counting_speed(totals)
+        .where(gain < 0)
+        .select(
+            "ts",
+            "prev_ts",
+            (F.col("totalvotes") - gain).alias("prev_total"),
+            F.col("totalvotes").alias("total"),
+            (-gain).alias("lost"),
+        )
+    )
+
+
+def explain_drops(feed: DataFrame) -> DataFrame:
+    """For every fall in the overall total, the precincts whose votes differ across it, and why.
+
+    ``cause`` is ``vanished``, ``appeared``, ``row_count`` (a different number of rows) or
+    ``revised``. Per fall, ``lost`` adds up to the fall of the total.
+    """
+    falls = vote_drops(snapshot_totals(feed))
+    sides = falls.select(
+        F.col("ts").alias("fall_ts"), "prev_ts", F.explode(F.array("prev_ts", "ts")).alias("ts")
+    )
+    before, after = F.col("ts") == F.col("prev_ts"), F.col("ts") == F.col("fall_ts")
+    compared = (
+        match(feed, stage(sides), "ts", "inner")
+        .groupBy("fall_ts", "precinct", "prev_ts")
+        .agg(
+            sum_or_zero(F.when(before, F.col("totalvotes"))).alias("prev_votes"),
+            sum_or_zero(F.when(after, F.col("totalvotes"))).alias("votes"),
+            F.count_if(before).alias("prev_rows"),
+            F.count_if(after).alias("rows"),
+        )
+    )
+    lost = F.col("prev_votes") - F.col("votes")
+    cause = (
+        F.when(F.col("rows") == 0, "vanished")
+        .when(F.col("prev_rows") == 0, "appeared")
+        .when(F.col("rows") != F.col("prev_rows"), "row_count")
+        .otherwise("revised")
+    )
+    return compared.where(lost != 0).select(
+        F.col("fall_ts").alias("ts"),
+        "precinct",
+        "prev_ts",
+        "prev_votes",
+        "votes",
+        lost.alias("lost"),
+        cause.alias("cause"),
+    )
