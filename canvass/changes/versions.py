@@ -7,7 +7,7 @@ final table, and every ending is an audit entry.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.changes import facts as fact_changes
@@ -62,8 +62,7 @@ def precincts_after(precincts: DataFrame, changes: DataFrame) -> Change:
     written = changes.where(~is_op(DELETE)).select(*stored.columns, "request_id")
     versions = endings.first_for(stored).unionByName(endings.next_for(written).drop("request_id"))
 
-    columns = precinct_changes.AUDIT_COLUMNS
-    audit = changes.where(is_op(INSERT)).select(*columns).union(_ended(versions, columns))
+    audit = _log(changes, versions, precinct_changes.AUDIT_COLUMNS)
     table = versions.where(F.isnull("ending")).select(*PRECINCT_COLUMNS, "first_name", "updates")
     return Change(table, audit)
 
@@ -81,7 +80,7 @@ def facts_after(facts: DataFrame, changes: DataFrame, precinct_deletes: DataFram
 
     written = orphanings.next_for(stage(endings.next_for(changes.where(~is_op(DELETE)))))
     stored = orphanings.first_for(endings.first_for(facts))
-    return _fact_change(stored.withColumns(detach), stage(written.withColumns(detach)))
+    return _fact_change(changes, stored.withColumns(detach), stage(written.withColumns(detach)))
 
 
 def facts_after_chains(facts: DataFrame, accepted: DataFrame) -> Change:
@@ -100,30 +99,24 @@ def facts_after_chains(facts: DataFrame, accepted: DataFrame) -> Change:
     updates = written.where(is_op(UPDATE)).select("request_id", flows_into).toDF("node", "parent")
     rewritten = subtree_sums(match(updates, inflow, "node").fillna({"weight": 0}))
 
-    counted = match(written, rewritten, {"request_id": "node"})
-    return _fact_change(stored, counted.withColumn("copies", F.coalesce("weight", F.lit(1))))
+    counted = match(written, rewritten.toDF("request_id", "copies"), "request_id")
+    return _fact_change(accepted, stored, counted.fillna({"copies": 1}))
 
 
 def _fact_endings(requests: DataFrame) -> _Events:
     return _Events("ending", requests.where(~is_op(INSERT)), fact_changes.AIMED_AT, "op", "id")
 
 
-def _fact_change(stored: DataFrame, written: DataFrame) -> Change:
-    own = written.select(*FACT_COLUMNS, "ending", "copies", _last_request())
+def _fact_change(requests: DataFrame, stored: DataFrame, written: DataFrame) -> Change:
+    own = written.selectExpr(*FACT_COLUMNS, "ending", "copies", "request_id AS last_request_id")
     versions = stored.unionByName(repeat_rows(own, "copies"), allowMissingColumns=True)
-    columns = fact_changes.AUDIT_COLUMNS
-    audit = written.where(is_op(INSERT)).select(*columns).union(_ended(versions, columns))
+    logged_id = F.when(F.col("ending.op") == UPDATE, F.col("ending.id")).otherwise(F.col("id"))
+    audit = _log(requests, versions.withColumn("id", logged_id), fact_changes.AUDIT_COLUMNS)
     table = versions.where(F.isnull("ending")).select(*FACT_COLUMNS, "last_request_id")
     return Change(table, audit)
 
 
-def _last_request() -> Column:
-    return F.col("request_id").alias("last_request_id")
-
-
-def _ended(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """An audit entry per ended version: its values, overlaid with the fields of its ending."""
-    overlaid = versions.select("ending.*").columns
-    return versions.where(filled("ending")).select(
-        *[f"ending.{column}" if column in overlaid else column for column in columns]
-    )
+def _log(changes: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """An entry with the new values for each insert, and one with the old values for each ending."""
+    ended = versions.where(filled("ending")).select("*", "ending.op", "ending.request_id")
+    return changes.where(is_op(INSERT)).select(*columns).union(ended.select(*columns))

@@ -25,18 +25,21 @@ def cross_fit(
 ) -> DataFrame:
     """Add ``estimate``: the ``output`` of a model fitted to the ``label`` of the other folds.
 
-    A row's fold depends on its ``key`` alone. A fold with nothing to learn from gets ``prior``.
+    A row's fold depends on its ``key`` alone. If the other folds all have one label, that label is
+    the estimate, and if they are empty it is ``prior``.
     """
     folded = stage(examples.withColumn("fold", F.pmod(F.xxhash64(key), FOLDS)))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(folded)
+    ranges = folded.groupBy("fold").agg(F.min("label"), F.max("label")).take(FOLDS)
 
     def score(fold: int) -> DataFrame:
         held_out = vectors.where(F.col("fold") == fold)
-        training = vectors.where(F.col("fold") != fold)
-        if training.isEmpty():
-            return held_out.select(*examples.columns, F.lit(prior).alias("estimate"))
-        scored = estimator.copy().fit(training).transform(held_out)
-        return scored.select(*examples.columns, output.alias("estimate"))
+        labels = {label for other, *extremes in ranges if other != fold for label in extremes}
+        if len(labels) < 2:
+            constant = F.lit(max(labels, default=prior))
+            return held_out.select(*examples.columns, constant.alias("estimate"))
+        model = estimator.copy().fit(vectors.where(F.col("fold") != fold))
+        return model.transform(held_out).select(*examples.columns, output.alias("estimate"))
 
     parts = side_by_side(examples.sparkSession, [partial(score, fold) for fold in range(FOLDS)])
     return reduce(DataFrame.union, parts)

@@ -1,6 +1,7 @@
 """Grouping precincts by how quickly their votes were counted."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +38,19 @@ def counting_curves(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame
 def assign_clusters(curves: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Add ``cluster_no`` by k-means, numbered from the fastest counters to the slowest."""
     curves = stage(curves)
-    if curves.isEmpty():
+    features = {"features": array_to_vector(F.col("curve"))}
+    shapes = stage(curves.groupBy("curve").count())
+    # KMeans fails unless its seeding finds k distinct points, and a step may find only one.
+    k = shapes.limit(clusters).count()
+    if k < 2:
         return curves.withColumn("cluster_no", F.lit(0))
-    model = KMeans(featuresCol="curve", k=clusters, seed=seed, maxIter=50, tol=2e-3).fit(curves)
+    means = KMeans(k=k, initSteps=k - 1, weightCol="count", seed=seed, maxIter=50, tol=2e-3)
+    model = means.fit(shapes.withColumns(features))
     progress = [center.sum() for center in model.clusterCenters()]
     fastest_first = sorted(range(len(progress)), key=lambda index: -progress[index])
     number = F.array_position(F.lit(fastest_first), F.col("prediction")) - 1
-    return model.transform(curves).select(*curves.columns, number.cast("int").alias("cluster_no"))
+    assigned = model.transform(curves.withColumns(features))
+    return assigned.select(*curves.columns, number.cast("int").alias("cluster_no"))
 
 
 def cluster_means(members: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:

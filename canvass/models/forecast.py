@@ -104,11 +104,11 @@ def forecast_turnout(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFram
         LinearRegression(solver="normal", regParam=1e-3),
         key="precinct",
         features=FEATURES,
-        output=clip(F.exp("prediction"), *_GROWTH_LIMITS),
-        prior=1.0,
+        output=F.col("prediction"),
+        prior=0.0,
     )
-    predicted = (F.col("early_total") * F.col("estimate")).alias("predicted_total")
-    return scored.select("precinct", "early_total", "final_total", predicted)
+    total = F.col("early_total") * clip(F.exp("estimate"), *_GROWTH_LIMITS)
+    return scored.select("precinct", "early_total", "final_total", total.alias("predicted_total"))
 
 
 def turnout_error(forecasts: DataFrame) -> DataFrame:

@@ -1,24 +1,23 @@
 """Functional dependencies: which columns fix which others. Null is a value like any other."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.concurrency import side_by_side
 from canvass.functions.votes import sum_or_zero
+from canvass.plans.joins import match
+from canvass.plans.staging import stage
 from canvass.sources.schemas import ATTRIBUTES, READING_KEY
 
-# The column sets of the feed that might serve as the key of a table.
-CANDIDATE_KEYS = (
-    ("id",),
-    ("ts",),
-    ("locality",),
-    ("precinct",),
-    ("geo",),
-    ("filestamp",),
-    READING_KEY,
-)
+Key = tuple[str, ...]
+
+# The column sets of the feed that nearly identify a row, and all that might be the key of a table.
+ROW_LABELS = (("id",), READING_KEY)
+CANDIDATE_KEYS = (("ts",), ("locality",), ("precinct",), ("geo",), ("filestamp",), *ROW_LABELS)
 
 
 def violations(rows: DataFrame, key: Sequence[str], dependents: Sequence[str]) -> DataFrame:
@@ -45,20 +44,64 @@ def claimed_violations(feed: DataFrame) -> DataFrame:
     )
 
 
-def discover(rows: DataFrame, keys: Sequence[Sequence[str]] = CANDIDATE_KEYS) -> DataFrame:
-    """Measure how nearly each key fixes each other column."""
-    return reduce(DataFrame.unionByName, [_measure(rows, key) for key in keys])
+def discover(
+    rows: DataFrame, keys: Sequence[Key] = CANDIDATE_KEYS, nearly_unique: Sequence[Key] = ROW_LABELS
+) -> DataFrame:
+    """Measure how nearly each key fixes each other column.
+
+    ``rows_to_remove`` is what would have to go for the dependency to hold: per key value, all rows
+    but those with its most common dependent value.
+
+    Only combinations that occur twice need counting, and a row that is alone with its value of
+    some columns is also alone in every combination that includes them. ``nearly_unique`` names the
+    columns for which it pays to set such rows aside first. It does not affect the result.
+    """
+    narrowing = [partial(_rows_sharing, rows, columns) for columns in nearly_unique]
+    sources = dict(zip(nearly_unique, side_by_side(rows.sparkSession, narrowing))) | {(): rows}
+    measured = reduce(DataFrame.union, [_measure(sources, key) for key in keys])
+    return measured.withColumn("holds", F.col("violating_keys") == 0)
 
 
-def _measure(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _rows_sharing(rows: DataFrame, columns: Key) -> DataFrame:
+    repeated = stage(rows.groupBy(*columns).count().where(F.col("count") > 1))
+    return stage(match(rows, repeated, columns, "left_semi", nulls_match=True))
+
+
+def _measure(sources: Mapping[Key, DataFrame], key: Key) -> DataFrame:
+    """One row per dependent. Each is counted in the first source whose columns it includes."""
+    rows = sources[()]
     dependents = [column for column in rows.columns if column not in key]
-    dependent = F.coalesce(*[F.when(F.grouping(c) == 0, c) for c in dependents]).alias("dependent")
-    pairs = rows.groupingSets([[*key, c] for c in dependents], *key, *dependents).agg(
-        dependent, F.count("*").alias("rows")
+    counted_in = defaultdict(list)
+    for column in dependents:
+        counted_in[next(s for s in sources if {*s} <= {*key, column})].append(column)
+
+    tallies = rows.groupBy(*key).agg(F.lit(None).alias("dependent"), F.count("*").alias("rows"))
+    for source, columns in counted_in.items():
+        tallies = tallies.union(_repeated_pairs(sources[source], key, columns))
+
+    def surplus(column: str) -> Column:
+        commonest = F.max(F.when(F.col("dependent") == column, F.col("rows")).otherwise(1))
+        return (F.max("rows") - commonest).alias(column)
+
+    def summary(column: str) -> Column:
+        return F.struct(
+            F.lit(",".join(key)).alias("determinant"),
+            F.lit(column).alias("dependent"),
+            F.count("*").alias("key_count"),
+            F.count_if(F.col(column) > 0).alias("violating_keys"),
+            sum_or_zero(column).alias("rows_to_remove"),
+        )
+
+    per_key = tallies.groupBy(*key).agg(*map(surplus, dependents))
+    return per_key.agg(F.array(*map(summary, dependents)).alias("all")).select(F.inline("all"))
+
+
+def _repeated_pairs(rows: DataFrame, key: Key, columns: Sequence[str]) -> DataFrame:
+    """How many ``rows`` share a value of the key and of one ``dependent``, where several do."""
+    dependent = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns])
+    return (
+        rows.groupingSets([[*key, column] for column in columns], *key, *columns)
+        .agg(dependent.alias("dependent"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
+        .select(*key, "dependent", "rows")
     )
-    surplus = pairs.groupBy(*key, "dependent").agg((F.sum("rows") - F.max("rows")).alias("surplus"))
-    return surplus.groupBy("dependent").agg(
-        F.count("*").alias("key_count"),
-        F.count_if(F.col("surplus") > 0).alias("violating_keys"),
-        sum_or_zero("surplus").alias("rows_to_remove"),
-    ).select(F.lit(",".join(key)).alias("determinant"), "*", (F.col("violating_keys") == 0).alias("holds"))

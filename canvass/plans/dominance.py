@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.plans.ordered import fold_preceding, number_block
@@ -24,8 +24,9 @@ def count_below(
     """
     probe_key = [*within, "position", "value"]
     shelf = [*within, "_bit", "_bits_above"]
-    asked = _file_under_bits(probes.select(*probe_key).distinct(), 1, up_to="position")
-    offered = _file_under_bits(points, 0, up_to="reach").groupBy(*shelf, "value").count()
+    ones, zeros = _bits_equal_to(1, up_to="position"), _bits_equal_to(0, up_to="reach")
+    asked = _file_under_bits(probes.select(*probe_key).distinct(), F.explode_outer(ones))
+    offered = _file_under_bits(points, F.explode(zeros)).groupBy(*shelf, "value").count()
     # A probe has no count, so it sorts ahead of the points with the same value.
     counted = fold_preceding(
         asked.unionByName(offered, allowMissingColumns=True),
@@ -38,11 +39,11 @@ def count_below(
     return answers.agg(F.zeroifnull(F.sum(name)).alias(name))
 
 
-def _file_under_bits(rows: DataFrame, digit: int, up_to: str) -> DataFrame:
-    """One copy of each row for every bit of its position that equals ``digit``."""
+def _file_under_bits(rows: DataFrame, bits: Column) -> DataFrame:
+    return rows.withColumn("_bit", bits).withColumn("_bits_above", F.expr("position >> (_bit + 1)"))
+
+
+def _bits_equal_to(digit: int, up_to: str) -> Column:
+    """The bits of ``position`` that equal ``digit``, among as many as ``up_to`` has."""
     bits = F.sequence(F.lit(0), F.length(F.bin(up_to)) - 1)
-    return (
-        rows.withColumn("_bit", F.explode(bits))
-        .where(F.getbit("position", "_bit") == digit)
-        .withColumn("_bits_above", F.expr("position >> (_bit + 1)"))
-    )
+    return F.filter(bits, lambda bit: F.getbit("position", bit) == digit)

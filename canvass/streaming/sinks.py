@@ -52,16 +52,16 @@ class LiveTable(_BatchTable):
         return self._publish(batch_id, rows)
 
     def upsert(self, batch_id: int, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Publish the previous version with ``changed`` in place of the rows that share its keys."""
+        """Publish the previous version with ``changed`` in place of the rows that share its keys.
+
+        The changed rows are needed twice, so they are first stored in ``NAME_changes``.
+        """
         previous = self.before(batch_id)
         if previous is None:
             return self.replace(batch_id, changed)
-        changed.persist()
-        try:
-            kept = match(previous, changed, keys, "left_anti", nulls_match=True)
-            return self.replace(batch_id, kept.unionByName(changed))
-        finally:
-            changed.unpersist()
+        changed = GrowingTable(self._output, f"{self._name}_changes").append(batch_id, changed)
+        kept = match(previous, changed, keys, "left_anti", nulls_match=True)
+        return self.replace(batch_id, kept.unionByName(changed))
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The version that a batch starts from; none for the first batch."""
