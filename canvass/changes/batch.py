@@ -16,6 +16,9 @@ from canvass.sources.schemas import OPS
 INSERT, UPDATE, DELETE = OPS
 APPLIED, NOOP, REJECTED = "applied", "noop", "rejected"
 
+# The reason given to a valid request that loses to an earlier one in its batch.
+CONFLICT = "batch_conflict"
+
 # What the sender of a rejected request is told. Nothing can reject a delete.
 REJECTION_MESSAGES = {
     INSERT: "insertion rejected due to constraint violation",
@@ -60,7 +63,7 @@ def first_come(requests: DataFrame, *keys: Sequence[str], others: str) -> DataFr
     reason = F.coalesce("reason", F.when(~F.col("_first"), others))
     for key in keys:
         firsts = contenders.groupBy(*key).agg(F.min("request_id").alias("request_id"))
-        flagged = flag_matching(requests, firsts, "request_id", "_first")
+        flagged = flag_matching(requests, firsts, "request_id", "_first", unique=True)
         requests = flagged.withColumn("reason", reason).drop("_first")
     return requests
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.changes.batch import (
+    CONFLICT,
     DELETE,
     INSERT,
     NOOP,
@@ -33,7 +34,7 @@ AUDIT_COLUMNS = (*FACT_AUDIT_COLUMNS, "request_id")
 
 def screen(rows: DataFrame, precincts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Add the ``reason`` why each row may not be written to the fact table, or null."""
-    flagged = flag_matching(rows, precincts, "precinct", "_has_parent")
+    flagged = flag_matching(rows, precincts, "precinct", "_has_parent", unique=True)
     orphan = F.when(filled("precinct") & ~F.col("_has_parent"), "foreign_key")
     reason = F.coalesce(fact_refusal(calendar), orphan)
     return flagged.withColumn("reason", reason).drop("_has_parent")
@@ -73,7 +74,7 @@ def judge_updates(
     """
     updates = screen(_with_target(requests.where(is_op(UPDATE)), facts), precincts, calendar)
     reason = F.coalesce(fact_refusal(calendar), _misses(), F.col("reason"))
-    settled = first_come(updates.withColumn("reason", reason), _TARGET, others="batch_conflict")
+    settled = first_come(updates.withColumn("reason", reason), _TARGET, others=CONFLICT)
     return conclude(settled, requests.columns)
 
 

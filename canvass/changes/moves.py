@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.changes.batch import APPLIED, REJECTED, applied, conclude, first_come
+from canvass.changes.batch import APPLIED, CONFLICT, REJECTED, applied, conclude, first_come
 from canvass.changes.ledgers import settle_moves
 from canvass.election import CANDIDATES, COBALT, COUNTERS, PRECINCT_TIE
 from canvass.functions.names import one_of
@@ -47,7 +47,7 @@ def judge(requests: DataFrame, feed: DataFrame) -> DataFrame:
         F.coalesce(incomplete, first_failure["reason"]).alias("reason"),
         first_failure["message"].alias("message"),
     )
-    settled = first_come(stage(screened), ["precinct"], others="batch_conflict")
+    settled = first_come(stage(screened), ["precinct"], others=CONFLICT)
     return conclude(settled, requests.columns, F.col("message"))
 
 
@@ -149,7 +149,7 @@ def preview(requests: DataFrame, feed: DataFrame) -> DataFrame:
     moves = stage(match(valid, captures, READING_KEY).withColumn("value", F.col("vote_num")))
 
     side = ["precinct", "giver"]
-    points = _counts_at_risk(rows, captures, moves)
+    points = _counts_at_risk(feed, captures, moves)
     negatives = count_below(moves, points, "rows_negative", within=side)
     lead = F.col("final_lead")
     return match(moves, negatives, [*side, "position", "value"]).select(
@@ -162,13 +162,13 @@ def preview(requests: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _counts_at_risk(rows: DataFrame, captures: DataFrame, moves: DataFrame) -> DataFrame:
+def _counts_at_risk(feed: DataFrame, captures: DataFrame, moves: DataFrame) -> DataFrame:
     """The givers' counts that the largest transfer in their precinct would take below zero."""
     limits = moves.groupBy("precinct", "giver").agg(
         F.max("position").alias("reach"), F.max("vote_num").alias("largest")
     )
-    at_risk = match(rows, limits, "precinct", "inner").where(_givers_count() < F.col("largest"))
-    return match(at_risk, captures, READING_KEY).select(
+    at_risk = match(feed, limits, "precinct", "inner").where(_givers_count() < F.col("largest"))
+    return match(at_risk, captures, READING_KEY, "inner").select(
         "precinct",
         "giver",
         "reach",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.changes.batch import (
+    CONFLICT,
     DELETE,
     INSERT,
     NOOP,
@@ -29,10 +30,9 @@ AUDIT_COLUMNS = (*PRECINCT_AUDIT_COLUMNS, "request_id")
 
 def judge_inserts(requests: DataFrame, precincts: DataFrame) -> DataFrame:
     """The insert requests with their outcomes. The first valid claim to a free name gets it."""
-    inserts = flag_matching(requests.where(is_op(INSERT)), precincts, "precinct", "_taken")
     reason = F.coalesce(precinct_refusal(), F.when(_name_unusable(), "primary_key"))
-    settled = first_come(inserts.withColumn("reason", reason), ["precinct"], others="batch_conflict")
-    return conclude(settled, requests.columns)
+    inserts = _with_taken(requests.where(is_op(INSERT)), precincts).withColumn("reason", reason)
+    return conclude(first_come(inserts, ["precinct"], others=CONFLICT), requests.columns)
 
 
 def judge_updates(requests: DataFrame, precincts: DataFrame, facts: DataFrame) -> DataFrame:
@@ -41,8 +41,7 @@ def judge_updates(requests: DataFrame, precincts: DataFrame, facts: DataFrame) -
     A rename needs a free name, and no fact may use the old one. Of several valid updates from or
     to one name, the first applies.
     """
-    updates = flag_matching(requests.where(is_op(UPDATE)), precincts, _TARGET, "_stored")
-    updates = flag_matching(updates, precincts, "precinct", "_taken")
+    updates = _with_taken(_with_target(requests.where(is_op(UPDATE)), precincts), precincts)
     updates = flag_matching(updates, facts, _TARGET, "_in_use")
     renames = ~F.col("precinct").eqNullSafe(F.col("old_precinct"))
     reason = F.coalesce(
@@ -52,13 +51,13 @@ def judge_updates(requests: DataFrame, precincts: DataFrame, facts: DataFrame) -
         F.when(renames & F.col("_in_use"), "foreign_key"),
     )
     screened = stage(updates.select(*requests.columns, reason.alias("reason")))
-    settled = first_come(screened, ["old_precinct"], ["precinct"], others="batch_conflict")
+    settled = first_come(screened, ["old_precinct"], ["precinct"], others=CONFLICT)
     return conclude(settled, requests.columns)
 
 
 def judge_deletes(requests: DataFrame, precincts: DataFrame) -> DataFrame:
     """The delete requests with their outcomes. Facts never stand in the way of a delete."""
-    deletes = flag_matching(requests.where(is_op(DELETE)), precincts, _TARGET, "_stored")
+    deletes = _with_target(requests.where(is_op(DELETE)), precincts)
     deletes = deletes.withColumn("reason", F.when(~F.col("_stored"), NOOP))
     return conclude(first_come(deletes, ["old_precinct"], others=NOOP), requests.columns)
 
@@ -101,5 +100,13 @@ def with_fact_rows(precincts: DataFrame, facts: DataFrame) -> DataFrame:
     return match(precincts, counts, "precinct").fillna({"fact_rows": 0})
 
 
+def _with_target(requests: DataFrame, precincts: DataFrame) -> DataFrame:
+    return flag_matching(requests, precincts, _TARGET, "_stored", unique=True)
+
+
+def _with_taken(requests: DataFrame, precincts: DataFrame) -> DataFrame:
+    return flag_matching(requests, precincts, "precinct", "_taken", unique=True)
+
+
 def _name_unusable() -> Column:
     return F.isnull("precinct") | F.col("_taken")

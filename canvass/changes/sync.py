@@ -20,29 +20,49 @@ RESTORED = "restored"
 
 def unparented_rows(feed: DataFrame, precincts: DataFrame) -> DataFrame:
     """The feed rows that ``merge_feed`` would take if their precinct had a row."""
-    return drop_matching(_usable(feed), precincts, "precinct")
+    return drop_matching(_usable(feed), precincts, "precinct", unique=True)
 
 
-def merge_feed(facts: DataFrame, feed: DataFrame, precincts: DataFrame) -> Change:
+def merge_feed(facts: DataFrame, feed: DataFrame, precincts: DataFrame) -> DataFrame:
     """Add the feed's new readings to the facts, and replace the facts whose counts differ.
 
     Of several feed rows for one reading, the one delivered last is taken. Each row of the result
     has a ``change_type``.
     """
-    parented = keep_matching(_usable(feed), precincts, "precinct")
-    delivered = stage(greatest_row(parented, ["ts", "precinct"], ["filestamp", *COUNTERS, "id"]))
-    added = drop_matching(delivered, facts, READING_KEY)
-
-    offers = delivered.select(*READING_KEY, F.struct(*FACT_COLUMNS).alias("new"))
-    compared = match(facts, offers, READING_KEY).withColumn("new", _if_different(COUNTERS))
-    change_type = F.when(filled("new"), UPDATED).otherwise(KEPT).alias("change_type")
-    table = compared.select(*replaced(FACT_COLUMNS), change_type).unionByName(
-        added.withColumn("change_type", F.lit(INSERTED))
+    parented = keep_matching(_usable(feed), precincts, "precinct", unique=True)
+    version = F.struct("filestamp", *COUNTERS, "id")
+    # The stored keys go through the same shuffle as the feed, which saves joining to find new ones.
+    delivered = (
+        parented.select(*READING_KEY, version.alias("new"))
+        .unionByName(facts.select(*READING_KEY).where(filled(*READING_KEY)), allowMissingColumns=True)
+        .groupBy("ts", "precinct")
+        .agg(F.max("new").alias("new"), F.bool_or(F.isnull("new")).alias("stored"))
+        .where(filled("new"))
     )
+    added = delivered.where(~F.col("stored")).select(*READING_KEY, "new.*")
+    compared = match(facts, delivered.where("stored"), READING_KEY)
+    return (
+        compared.withColumn("new", _if_different(COUNTERS))
+        .select(
+            *READING_KEY,
+            *replaced([column for column in FACT_COLUMNS if column not in READING_KEY]),
+            F.when(filled("new"), UPDATED).otherwise(KEPT).alias("change_type"),
+        )
+        .unionByName(added.withColumn("change_type", F.lit(INSERTED)))
+    )
+
 
-    overwritten = compared.where(filled("new")).withColumn("id", F.col("new.id"))
+def merge_audit(facts: DataFrame, merged: DataFrame) -> DataFrame:
+    """The audit entries for the merge that turned ``facts`` into ``merged``."""
+    updates = _of_type(merged, UPDATED).select(*READING_KEY, F.struct("id", *COUNTERS).alias("new"))
+    overwritten = (
+        match(facts, updates.distinct(), READING_KEY, "inner")
+        .where(_if_different(COUNTERS).isNotNull())
+        .withColumn("id", F.col("new.id"))
+    )
     columns = fact_changes.AUDIT_COLUMNS
-    return Change(table, _log(added, INSERT, columns).union(_log(overwritten, UPDATE, columns)))
+    inserts = _log(_of_type(merged, INSERTED), INSERT, columns)
+    return inserts.union(_log(overwritten, UPDATE, columns))
 
 
 def upsert_precincts(precincts: DataFrame, feed: DataFrame) -> Change:
@@ -63,8 +83,8 @@ def upsert_precincts(precincts: DataFrame, feed: DataFrame) -> Change:
     )
     table = compared.select("precinct", *replaced(ATTRIBUTES), "change_type")
     columns = precinct_changes.AUDIT_COLUMNS
-    inserts = _log(table.where(F.col("change_type") == INSERTED), INSERT, columns)
-    updates = _log(compared.where(F.col("change_type") == UPDATED), UPDATE, columns)
+    inserts = _log(_of_type(table, INSERTED), INSERT, columns)
+    updates = _log(_of_type(compared, UPDATED), UPDATE, columns)
     return Change(table, inserts.union(updates))
 
 
@@ -99,6 +119,10 @@ def _usable(feed: DataFrame) -> DataFrame:
     return feed.where(filled("ts") & has_area())
 
 
+def _of_type(rows: DataFrame, change_type: str) -> DataFrame:
+    return rows.where(F.col("change_type") == change_type)
+
+
 def _if_different(columns: tuple[str, ...]) -> Column:
     """The struct ``new`` if it differs from the row in one of the columns, else null."""
     same = F.struct(*columns) == F.struct(*[f"new.{column}" for column in columns])

@@ -25,7 +25,8 @@ def without_accents(column: str) -> Column:
     def decompose(text: pa.Array) -> pa.Array:
         return pc.utf8_normalize(text, form="NFD")
 
-    return F.regexp_replace(decompose(column), r"\p{M}+", "")
+    # Otherwise Spark may copy the call into a filter, and push that below the deduplication.
+    return F.regexp_replace(decompose.asNondeterministic()(column), r"\p{M}+", "")
 
 
 def search_key(column: str) -> Column:

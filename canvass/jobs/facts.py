@@ -98,9 +98,14 @@ def merge_feed_into_facts(
     Feed rows of precincts that are not stored are set aside in ``unparented``.
     """
     with open_run(spark, "merge_feed_into_facts", source, output_dir) as run:
-        feed, precincts = run.input("vote_feed"), run.input("stored_precincts")
-        change = sync.merge_feed(run.input("stored_facts"), feed, precincts)
-        return _store(run, change, unparented=sync.unparented_rows(feed, precincts))
+        facts, feed, precincts = map(run.input, ("stored_facts", "vote_feed", "stored_precincts"))
+        tables = {
+            "stored_facts": sync.merge_feed(facts, feed, precincts),
+            "unparented": sync.unparented_rows(feed, precincts),
+        }
+        merged = run.publish_all(tables)["stored_facts"]
+        run.publish("fact_audit", sync.merge_audit(facts, merged))
+        return merged
 
 
 def restore_deleted_facts(
@@ -138,5 +143,5 @@ def fact_audit_log(
         return log.read()
 
 
-def _store(output: Folder, change: Change, **others: DataFrame) -> DataFrame:
-    return output.publish_all(change.of_facts() | others)["stored_facts"]
+def _store(output: Folder, change: Change) -> DataFrame:
+    return output.publish_all(change.of_facts())["stored_facts"]

@@ -4,7 +4,7 @@ Each function takes the data and the calls of one report. Reports that return ma
 distinct argument once, however often it was asked for.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.election import CALENDAR, CANDIDATES, COUNTERS, Calendar
@@ -14,14 +14,7 @@ from canvass.operators import timeline
 from canvass.operators.readings import RECENCY, readings
 from canvass.operators.results import verdict
 from canvass.plans.joins import match
-from canvass.plans.ordered import (
-    as_of,
-    fold_preceding,
-    greatest_row,
-    number_block,
-    time_block,
-    with_rank,
-)
+from canvass.plans.ordered import as_of, fold_preceding, greatest_row, number_block, with_rank
 from canvass.plans.staging import stage
 from canvass.sources.schemas import READING_KEY
 
@@ -50,7 +43,11 @@ def winner_any_spelling(feed: DataFrame, calls: DataFrame) -> DataFrame:
 def precinct_series(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """Every row of the precincts asked for, with its place in time as ``seq``."""
     rows = _asked_for(feed, calls, "precinct")
-    numbered = with_rank(rows, "seq", by="ts", within=["precinct"], block=time_block)
+    # The window runs over the row count per capture, so a hot precinct adds nothing to it.
+    in_order = Window.partitionBy("precinct").orderBy("ts")
+    seq = (F.sum("count").over(in_order) - F.col("count") + 1).alias("seq")
+    places = rows.groupBy(*READING_KEY).count().select(*READING_KEY, seq)
+    numbered = match(rows, places, READING_KEY, nulls_match=True)
     return numbered.select("precinct", "seq", "ts", *COUNTERS)
 
 
@@ -123,11 +120,17 @@ def gain_delta(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
     A time at which nothing was captured still gets its seconds, but no gain.
     """
-    totals = stage(timeline.snapshot_totals(feed).select("ts", "totalvotes"))
-    moments = match(calls.select("ts").distinct(), totals, "ts")
+    steps = timeline.with_previous_total(timeline.snapshot_totals(feed))
+    captured = F.col("last.ts") == F.col("ts")
+    last = F.struct("last.ts", "last.totalvotes")
+    compared = as_of(calls.select("call_id", "ts"), stage(steps), "last").withColumns(
+        {
+            "totalvotes": F.when(captured, F.col("last.totalvotes")),
+            "previous": F.when(captured, F.col("last.previous")).otherwise(last),
+        }
+    )
     speed = timeline.speed_columns()
-    answers = as_of(moments, totals, "previous", strictly_before=True).withColumns(speed)
-    return match(calls.select("call_id", "ts"), answers.select("ts", *speed), "ts")
+    return compared.withColumns(speed).select("call_id", "ts", *speed)
 
 
 def vote_category() -> Column:

@@ -56,10 +56,11 @@ def discover(
     some columns is also alone in every combination that includes them. ``nearly_unique`` names the
     columns for which it pays to set such rows aside first. It does not affect the result.
     """
+    spark = rows.sparkSession
     narrowing = [partial(_rows_sharing, rows, columns) for columns in nearly_unique]
-    sources = dict(zip(nearly_unique, side_by_side(rows.sparkSession, narrowing))) | {(): rows}
-    measured = reduce(DataFrame.union, [_measure(sources, key) for key in keys])
-    return measured.withColumn("holds", F.col("violating_keys") == 0)
+    sources = dict(zip(nearly_unique, side_by_side(spark, narrowing))) | {(): rows}
+    measured = side_by_side(spark, [partial(_measure, sources, key) for key in keys])
+    return reduce(DataFrame.union, measured).withColumn("holds", F.col("violating_keys") == 0)
 
 
 def _rows_sharing(rows: DataFrame, columns: Key) -> DataFrame:
@@ -69,7 +70,8 @@ def _rows_sharing(rows: DataFrame, columns: Key) -> DataFrame:
 
 def _measure(sources: Mapping[Key, DataFrame], key: Key) -> DataFrame:
     """One row per dependent. Each is counted in the first source whose columns it includes."""
-    rows = sources[()]
+    rows = sources.get(key, sources[()])
+    lone_rows = sources[()].count() - rows.count() if key in sources else 0
     dependents = [column for column in rows.columns if column not in key]
     counted_in = defaultdict(list)
     for column in dependents:
@@ -87,13 +89,14 @@ def _measure(sources: Mapping[Key, DataFrame], key: Key) -> DataFrame:
         return F.struct(
             F.lit(",".join(key)).alias("determinant"),
             F.lit(column).alias("dependent"),
-            F.count("*").alias("key_count"),
+            (F.count("*") + lone_rows).alias("key_count"),
             F.count_if(F.col(column) > 0).alias("violating_keys"),
             sum_or_zero(column).alias("rows_to_remove"),
         )
 
     per_key = tallies.groupBy(*key).agg(*map(surplus, dependents))
-    return per_key.agg(F.array(*map(summary, dependents)).alias("all")).select(F.inline("all"))
+    summaries = per_key.agg(F.array(*map(summary, dependents)).alias("summaries"))
+    return stage(summaries.select(F.inline("summaries")))
 
 
 def _repeated_pairs(rows: DataFrame, key: Key, columns: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def primary_key_violations(precincts: DataFrame) -> DataFrame:
 def foreign_key_violations(rows: DataFrame, precincts: DataFrame) -> DataFrame:
     """The distinct readings that name a precinct which has no row. A null name is allowed."""
     named = rows.where(filled("precinct")).select(*FACT_COLUMNS)
-    return drop_matching(named, precincts, "precinct").distinct()
+    return drop_matching(named, precincts, "precinct", unique=True).distinct()
 
 
 def split_losses(feed: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ def candidate_series(totals: DataFrame) -> DataFrame:
     return series.select("candidate", "ts", "votes").orderBy("candidate", "ts")
 
 
+def with_previous_total(totals: DataFrame) -> DataFrame:
+    """Each snapshot's ``ts`` and ``totalvotes``, with those of the one before as ``previous``."""
+    return with_previous(totals.select("ts", "totalvotes"))
+
+
 def speed_columns() -> dict[str, Column]:
     """How ``ts`` and ``totalvotes`` compare with those in the struct ``previous``."""
     gain = F.col("totalvotes") - F.col("previous.totalvotes")
@@ -47,8 +52,7 @@ def speed_columns() -> dict[str, Column]:
 
 def counting_speed(totals: DataFrame) -> DataFrame:
     """Per snapshot, the votes gained since the one before, the seconds taken and their ratio."""
-    steps = with_previous(totals.select("ts", "totalvotes"))
-    return steps.withColumns(speed_columns()).drop("previous")
+    return with_previous_total(totals).withColumns(speed_columns()).drop("previous")
 
 
 def rank_by_speed(totals: DataFrame) -> DataFrame:

@@ -29,24 +29,31 @@ def match(
     return rows.join(table.withColumnsRenamed(hidden), equal, how).drop(*hidden.values())
 
 
-def keep_matching(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key occurs in ``table``. A null key occurs nowhere."""
-    return match(rows, _distinct_keys(table, on), on, "left_semi")
+def keep_matching(rows: DataFrame, table: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``table``. A null key occurs nowhere.
 
+    Copies of a key in ``table`` could not be split over tasks, so they are merged first. If the
+    key is known to be ``unique`` there, that step is saved.
+    """
+    return match(rows, _keys_of(table, on, unique), on, "left_semi")
 
-def drop_matching(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key does not occur in ``table``."""
-    return match(rows, _distinct_keys(table, on), on, "left_anti")
 
+def drop_matching(rows: DataFrame, table: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
+    """The rows that ``keep_matching`` leaves out."""
+    return match(rows, _keys_of(table, on, unique), on, "left_anti")
 
-def flag_matching(rows: DataFrame, table: DataFrame, on: Keys, name: str) -> DataFrame:
-    """All rows, with a boolean column ``name`` that tells whether the key occurs in ``table``."""
-    found = _distinct_keys(table, on).withColumn(name, F.lit(True))
+
+def flag_matching(
+    rows: DataFrame, table: DataFrame, on: Keys, name: str, *, unique: bool = False
+) -> DataFrame:
+    """All rows, with a boolean column ``name`` that tells whether ``keep_matching`` keeps them."""
+    found = _keys_of(table, on, unique).withColumn(name, F.lit(True))
     return match(rows, found, on).withColumn(name, F.isnotnull(name))
 
 
-def _distinct_keys(table: DataFrame, on: Keys) -> DataFrame:
-    return table.select(*_pairs(on).values()).distinct()
+def _keys_of(table: DataFrame, on: Keys, unique: bool) -> DataFrame:
+    keys = table.select(*_pairs(on).values())
+    return keys if unique else keys.distinct()
 
 
 def _pairs(on: Keys) -> Mapping[str, str]:

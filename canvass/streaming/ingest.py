@@ -12,8 +12,8 @@ from canvass.changes import facts as fact_changes
 from canvass.changes.batch import REJECTED, applied
 from canvass.concurrency import side_by_side
 from canvass.election import Calendar
-from canvass.functions.rules import has_area
 from canvass.operators import quality
+from canvass.operators.normalize import clean_rows
 from canvass.plans.joins import match
 from canvass.sources.schemas import FACT_COLUMNS
 from canvass.sources.storage import Folder
@@ -24,19 +24,23 @@ from canvass.streaming.sinks import GrowingTable
 def clean_feed(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     """Append each distinct row with an area label to ``clean``, in the batch that first has it.
 
-    ``dropDuplicates`` would send all copies of a row through one task. An aggregate merges them
-    before the shuffle, and the batch time tells whether an earlier batch had the row.
+    ``dropDuplicates`` would keep a second copy of the table as state, and send all copies of a row
+    through one task. Here the table is its own memory. A repeat has the same capture time and file
+    name as its original, so ``deliveries`` records which of those each batch had, and a batch is
+    compared only with the earlier ones that it overlaps. Usually there are none.
     """
-    clean = GrowingTable(output, "clean")
-    first_arrivals = (
-        feed.where(has_area())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*feed.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    run_stream(first_arrivals, "update", lambda rows, n: clean.append(n, rows), output, pace)
+    clean, deliveries = GrowingTable(output, "clean"), GrowingTable(output, "deliveries")
+    delivery = ["ts", "filestamp"]
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        fresh = clean_rows(rows)
+        arrived = deliveries.append(batch_id, rows.select(*delivery).distinct())
+        if overlapping := deliveries.batches_sharing(arrived, before=batch_id):
+            stored = match(clean.read(overlapping), arrived, delivery, "left_semi", nulls_match=True)
+            fresh = match(fresh, stored, rows.columns, "left_anti", nulls_match=True)
+        clean.append(batch_id, fresh)
+
+    run_stream(feed, "append", store, output, pace)
     return clean.read()
 
 

@@ -105,9 +105,11 @@ def county_activity(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     """Keep ``activity``: per county and window, the precincts that reported and the votes added.
 
     Every batch adds the first and last total that it has for each precinct and window to
-    ``spans``. Only the counties and windows that the batch touches are then summed again.
+    ``spans``, and notes in ``cells`` which counties and windows it touched. Only those are summed
+    again, and only from the batches that touched them too.
     """
-    spans, activity = GrowingTable(output, "spans"), LiveTable(output, "activity")
+    spans, cells = GrowingTable(output, "spans"), GrowingTable(output, "cells")
+    activity = LiveTable(output, "activity")
     cell = ["locality", "window_start"]
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -115,9 +117,13 @@ def county_activity(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
         return rows.groupBy("window_start", "precinct", "locality").agg(*ends)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        touched = spans.append(batch_id, merge(rows))
+        known = spans.append(batch_id, merge(rows))
+        touched = cells.append(batch_id, known.select(*cell).distinct())
+        if overlapping := cells.batches_sharing(touched, before=batch_id):
+            earlier = match(spans.read(overlapping), touched, cell, "left_semi")
+            known = merge(known.unionByName(earlier))
         change = F.col("last.votes") + F.col("first.minus_votes")
-        summed = merge(keep_matching(spans.read(touched), touched, cell)).groupBy(*cell).agg(
+        summed = known.groupBy(*cell).agg(
             F.count("*").alias("precincts"),
             F.count_if(change != 0).alias("active"),
             F.sum(change).alias("votes_added"),
@@ -154,7 +160,7 @@ def falling_counts(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
             recent = arrived.unionByName(tails)
             ends = tails.select("precinct", F.col("ts").alias("last_ts"))
             late = match(arrived, ends, "precinct").where(F.col("ts") <= F.col("last_ts"))
-            known = recent.unionByName(keep_matching(history.read(arrived), late, "precinct"))
+            known = recent.unionByName(keep_matching(history.read(), late, "precinct"))
             settled = drop_matching(drops.before(batch_id), late, "precinct")
             alerts = settled.unionByName(count_drops(readings(known)))
         updates = [

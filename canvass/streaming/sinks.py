@@ -7,6 +7,7 @@ batch therefore publishes a folder named after its number, which a second attemp
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from canvass.plans.joins import match
 from canvass.sources.storage import Folder
@@ -24,8 +25,14 @@ class _BatchTable:
         """The numbers of the published batches, in order."""
         return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.names(f"{_PREFIX}*"))
 
-    def _publish(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        return self._folder.publish(f"{_PREFIX}{batch_id}", rows, partition_by)
+    def _publish(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        return self._folder.publish(f"{_PREFIX}{batch_id}", rows)
+
+    def _read(self, batches: Sequence[int]) -> DataFrame:
+        if not batches:
+            raise FileNotFoundError(f"no batch has been written to {self._folder.path} yet")
+        paths = [self._folder.path_of(f"{_PREFIX}{number}") for number in batches]
+        return self._folder.spark.read.parquet(*paths)
 
 
 class GrowingTable(_BatchTable):
@@ -34,14 +41,21 @@ class GrowingTable(_BatchTable):
     # The batch number of rows that were there before the stream began.
     INITIAL = -1
 
-    def append(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add the rows of one batch, and return them as read back."""
-        return self._publish(batch_id, rows, partition_by)
+        return self._publish(batch_id, rows)
 
-    def read(self, like: DataFrame | None = None) -> DataFrame:
-        """The rows of all batches. Pass ``like`` for the schema if there may be no file yet."""
-        rows = self._output.read(self._name, None if like is None else like.schema)
-        return rows.drop("batch")
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all."""
+        return self._read(self.batches() if batches is None else batches)
+
+    def batches_sharing(self, rows: DataFrame, before: int) -> list[int]:
+        """The earlier batches that added a row equal to one of the distinct ``rows``."""
+        if min(self.batches(), default=before) >= before:
+            return []
+        earlier = self._output.read(self._name).where(F.col("batch") < before)
+        shared = match(earlier, rows, rows.columns, "left_semi", nulls_match=True)
+        return [row.batch for row in shared.select("batch").distinct().collect()]
 
 
 class LiveTable(_BatchTable):
@@ -52,7 +66,7 @@ class LiveTable(_BatchTable):
         return self._publish(batch_id, rows)
 
     def upsert(self, batch_id: int, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Publish the previous version with ``changed`` in place of the rows that share its keys.
+        """Publish the previous version with ``changed`` in place of the rows with the same keys.
 
         The changed rows are needed twice, so they are first stored in ``NAME_changes``.
         """
@@ -66,11 +80,8 @@ class LiveTable(_BatchTable):
     def before(self, batch_id: int) -> DataFrame | None:
         """The version that a batch starts from; none for the first batch."""
         earlier = [number for number in self.batches() if number < batch_id]
-        return self._folder.read(f"{_PREFIX}{earlier[-1]}") if earlier else None
+        return self._read(earlier[-1:]) if earlier else None
 
     def read(self) -> DataFrame:
         """The current version."""
-        batches = self.batches()
-        if not batches:
-            raise FileNotFoundError(f"no batch has been written to {self._folder.path} yet")
-        return self._folder.read(f"{_PREFIX}{batches[-1]}")
+        return self._read(self.batches()[-1:])
