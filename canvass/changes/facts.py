@@ -22,7 +22,7 @@ from canvass.changes.batch import (
 from canvass.election import CALENDAR, Calendar
 from canvass.functions.nulls import filled
 from canvass.functions.rules import fact_refusal
-from canvass.plans.joins import flag_matching, keep_matching, match
+from canvass.plans.joins import flag_matching, keep_groups, match
 from canvass.sources.schemas import FACT_AUDIT_COLUMNS, FACT_COLUMNS, OPS
 
 # How a stored row finds the requests that aim at it, and the reverse.
@@ -118,14 +118,16 @@ APPLY = {INSERT: apply_inserts, UPDATE: apply_updates, DELETE: apply_deletes}
 
 
 def detach(facts: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Null the precinct of the facts whose precinct is in ``deleted``, and flag them ``detached``."""
+    """Null the precinct of the facts of ``deleted`` precincts, and flag them ``detached``."""
     flagged = flag_matching(facts, deleted, "precinct", "detached")
     return flagged.withColumn("precinct", F.when(~F.col("detached"), F.col("precinct")))
 
 
 def _with_target(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """Flag the requests that aim at a stored row, deduplicating only the rows aimed at."""
-    return flag_matching(requests, keep_matching(facts, requests, AIMED_AT), _TARGET, "_hits")
+    """Flag the requests that aim at a stored row."""
+    targets = requests.select(*_TARGET).distinct().toDF(*AIMED_AT)
+    stored = keep_groups(facts.select(*AIMED_AT).distinct(), targets)
+    return flag_matching(requests, stored, _TARGET, "_hits", unique=True)
 
 
 def _misses() -> Column:

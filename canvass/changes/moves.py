@@ -18,19 +18,23 @@ from canvass.functions.times import epoch_micros
 from canvass.functions.votes import leader, margin, wide
 from canvass.plans import TASK_ROWS
 from canvass.plans.dominance import count_below
-from canvass.plans.joins import flag_matching, keep_matching, match
+from canvass.plans.joins import flag_matching, keep_groups, match
 from canvass.plans.ordered import fold_preceding, time_block
 from canvass.plans.sequential import replay_in_order
 from canvass.plans.staging import stage
 from canvass.sources.schemas import READING_KEY
 
-
-class Check(NamedTuple):
-    """One way in which a transfer can be wrong."""
-
-    reason: str
-    message: str
-    fails: Column
+# The checks in the order of their numbers, and what the sender of a failing request is told.
+MESSAGES = {
+    "wrong_candidate": "Wrong Candidate",
+    "not_positive": "vote_num should be positive",
+    "unknown_precinct": "Unknown precinct",
+    "unknown_time": "Unknown Timestamp",
+    "no_single_anchor": (
+        "None or multiple rows matched precinct & Timestamp condition, invalid data, do nothing"
+    ),
+    "not_enough_votes": "Not enough votes",
+}
 
 
 def failed_checks(requests: DataFrame, feed: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def judge_leniently(requests: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def apply_all(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The feed after any number of transfers per precinct, with the ``moves`` that touched each row.
+    """The feed after all applied transfers, with the number of ``moves`` that touched each row.
 
     Transfers add up, so rows are never paired with requests: the effect on each precinct and
     capture is a running sum, which is joined to the feed. A null amount makes both counts null.
@@ -84,7 +88,8 @@ def apply_all(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     }
     moves = applied(outcomes).where(filled(*READING_KEY))
     starts = moves.groupBy(*READING_KEY).agg(*[e.alias(name) for name, e in effects.items()])
-    captures = keep_matching(feed, moves, "precinct").select(*READING_KEY).distinct()
+    touched = moves.select("precinct").distinct()
+    captures = keep_groups(feed.select(*READING_KEY).distinct(), touched)
     accrued = fold_preceding(
         captures.withColumn("in_feed", F.lit(True)).unionByName(starts, allowMissingColumns=True),
         {name: (F.sum, F.col(name)) for name in effects},
@@ -129,17 +134,19 @@ def judge_in_order(requests: DataFrame, feed: DataFrame, task_rows: int = TASK_R
 
 
 def preview(requests: DataFrame, feed: DataFrame) -> DataFrame:
-    """What each valid transfer would do on its own: rows changed, rows gone negative, the winner."""
+    """What each valid transfer would do alone: rows changed, rows gone negative, the winner."""
     affordable = F.isnull("balance") | (F.col("vote_num") <= F.col("balance"))
     valid = stage(_with_anchor(requests, feed).where(_well_formed() & affordable))
-    rows = keep_matching(feed.where(filled("ts")), valid, "precinct")
+    counted = (
+        feed.where(filled("ts"))
+        .groupBy("ts", "precinct")
+        .agg(F.count("*").alias("rows"), F.max(F.struct(*COUNTERS)).alias("top"))
+    )
 
     # One row per precinct and capture, numbered from the last capture backwards.
     newest_first = Window.partitionBy("precinct").orderBy(F.desc("ts"))
     captures = stage(
-        rows.groupBy("ts", "precinct")
-        .agg(F.count("*").alias("rows"), F.max(F.struct(*COUNTERS)).alias("top"))
-        .select(
+        keep_groups(counted, valid.select("precinct").distinct()).select(
             *READING_KEY,
             F.row_number().over(newest_first).alias("position"),
             F.sum("rows").over(newest_first).alias("rows_changed"),
@@ -177,47 +184,34 @@ def _counts_at_risk(feed: DataFrame, captures: DataFrame, moves: DataFrame) -> D
     )
 
 
-def _checks() -> list[Check]:
-    """The checks in the order of their numbers, with the texts that senders know them by."""
-    return [
-        Check("wrong_candidate", "Wrong Candidate", filled("from_candidate") & F.isnull("giver")),
-        Check("not_positive", "vote_num should be positive", F.col("vote_num") < 1),
-        Check("unknown_precinct", "Unknown precinct", ~F.col("known_precinct")),
-        Check("unknown_time", "Unknown Timestamp", ~F.col("known_time")),
-        Check(
-            "no_single_anchor",
-            "None or multiple rows matched precinct & Timestamp condition, invalid data, do nothing",
-            F.col("anchor_rows") != 1,
-        ),
-        Check("not_enough_votes", "Not enough votes", F.col("vote_num") > F.col("balance")),
-    ]
-
-
 def _checked(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Add ``failed``, the array of checks that each request fails."""
     flagged = flag_matching(_with_anchor(requests, feed), feed, "precinct", "known_precinct")
     flagged = flag_matching(flagged, feed, "ts", "known_time")
-    failures = [
-        F.when(
-            check.fails,
-            F.struct(
-                F.lit(number).alias("check_no"),
-                F.lit(check.reason).alias("reason"),
-                F.lit(check.message).alias("message"),
-            ),
-        )
-        for number, check in enumerate(_checks(), start=1)
-    ]
+    fails = {
+        "wrong_candidate": filled("from_candidate") & F.isnull("giver"),
+        "not_positive": F.col("vote_num") < 1,
+        "unknown_precinct": ~F.col("known_precinct"),
+        "unknown_time": ~F.col("known_time"),
+        "no_single_anchor": F.col("anchor_rows") != 1,
+        "not_enough_votes": F.col("vote_num") > F.col("balance"),
+    }
+
+    def failure(number: int, reason: str) -> Column:
+        fields = {"check_no": number, "reason": reason, "message": MESSAGES[reason]}
+        report = F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+        return F.when(fails[reason], report)
+
+    failures = [failure(number, reason) for number, reason in enumerate(MESSAGES, start=1)]
     return flagged.withColumn("failed", F.array_compact(F.array(*failures)))
 
 
 def _with_anchor(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Add ``giver``, ``anchor_rows`` and, if there is one such row, the giver's ``balance``."""
-    anchors = (
-        keep_matching(feed, requests, READING_KEY)
-        .groupBy(*READING_KEY)
-        .agg(F.count("*").alias("anchor_rows"), *[F.max(c).alias(c) for c in CANDIDATES.values()])
+    counted = feed.groupBy(*READING_KEY).agg(
+        F.count("*").alias("anchor_rows"), *[F.max(c).alias(c) for c in CANDIDATES.values()]
     )
+    anchors = keep_groups(counted, requests.select(*READING_KEY).distinct())
     return (
         match(requests.withColumn("giver", _giver()), anchors, READING_KEY)
         .fillna({"anchor_rows": 0})

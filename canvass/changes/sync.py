@@ -9,7 +9,7 @@ from canvass.changes.batch import DELETE, INSERT, REJECTED, UPDATE, Change, is_o
 from canvass.election import CALENDAR, COUNTERS, Calendar
 from canvass.functions.nulls import filled
 from canvass.functions.rules import has_area
-from canvass.plans.joins import drop_matching, flag_matching, keep_matching, match
+from canvass.plans.joins import drop_matching, flag_matching, keep_groups, match
 from canvass.plans.ordered import greatest_row
 from canvass.plans.staging import stage
 from canvass.sources.schemas import ATTRIBUTES, FACT_COLUMNS, READING_KEY
@@ -29,16 +29,14 @@ def merge_feed(facts: DataFrame, feed: DataFrame, precincts: DataFrame) -> DataF
     Of several feed rows for one reading, the one delivered last is taken. Each row of the result
     has a ``change_type``.
     """
-    parented = keep_matching(_usable(feed), precincts, "precinct", unique=True)
-    version = F.struct("filestamp", *COUNTERS, "id")
+    offers = _usable(feed).select(*READING_KEY, F.struct("filestamp", *COUNTERS, "id").alias("new"))
     # The stored keys go through the same shuffle as the feed, which saves joining to find new ones.
-    delivered = (
-        parented.select(*READING_KEY, version.alias("new"))
-        .unionByName(facts.select(*READING_KEY).where(filled(*READING_KEY)), allowMissingColumns=True)
+    versions = (
+        offers.unionByName(facts.select(*READING_KEY), allowMissingColumns=True)
         .groupBy("ts", "precinct")
         .agg(F.max("new").alias("new"), F.bool_or(F.isnull("new")).alias("stored"))
-        .where(filled("new"))
     )
+    delivered = keep_groups(versions, precincts.select("precinct")).where(filled("new"))
     added = delivered.where(~F.col("stored")).select(*READING_KEY, "new.*")
     compared = match(facts, delivered.where("stored"), READING_KEY)
     return (
@@ -97,7 +95,7 @@ def judge_restores(
     checks of an insert) or ``restored``.
     """
     deleted = audit.where(is_op(DELETE)).select(*FACT_COLUMNS).distinct()
-    stored = keep_matching(facts, deleted, READING_KEY)
+    stored = keep_groups(*[rows.select(*READING_KEY).distinct() for rows in (facts, deleted)])
     screened = fact_changes.screen(deleted, precincts, calendar)
     status = (
         F.when(~filled(*READING_KEY), "no_key")
@@ -105,7 +103,7 @@ def judge_restores(
         .when(filled("reason"), REJECTED)
         .otherwise(RESTORED)
     )
-    flagged = flag_matching(screened, stored, READING_KEY, "present")
+    flagged = flag_matching(screened, stored, READING_KEY, "present", unique=True)
     return flagged.select(*FACT_COLUMNS, status.alias("status"))
 
 

@@ -56,7 +56,7 @@ class _Events:
 
 
 def precincts_after(precincts: DataFrame, changes: DataFrame) -> Change:
-    """The precinct table after ``changes``: applied requests with ``first_name`` and ``updates``."""
+    """The precincts after ``changes``: applied requests with ``first_name`` and ``updates``."""
     endings = _Events("ending", changes.where(~is_op(INSERT)), precinct_changes.AIMED_AT, "op")
     stored = precincts.withColumns({"first_name": F.col("precinct"), "updates": F.lit(0)})
     written = changes.where(~is_op(DELETE)).select(*stored.columns, "request_id")
@@ -74,8 +74,7 @@ def facts_after(facts: DataFrame, changes: DataFrame, precinct_deletes: DataFram
     """
     endings = _fact_endings(changes)
     orphanings = _Events("orphaning", precinct_deletes, precinct_changes.AIMED_AT)
-    ends_first = F.coalesce(F.col("ending.request_id") < F.col("orphaning.request_id"), F.lit(False))
-    attached = F.isnull("orphaning") | ends_first
+    attached = F.isnull("orphaning") | (F.col("ending.request_id") < F.col("orphaning.request_id"))
     detach = {column: F.when(attached, F.col(column)) for column in ("precinct", "ending")}
 
     written = orphanings.next_for(stage(endings.next_for(changes.where(~is_op(DELETE)))))
@@ -86,16 +85,16 @@ def facts_after(facts: DataFrame, changes: DataFrame, precinct_deletes: DataFram
 def facts_after_chains(facts: DataFrame, accepted: DataFrame) -> Change:
     """The fact table after ``accepted`` requests, of which it is not yet known what they match.
 
-    Rows flow from one update to the next like water down a tree, so the number that an update
-    rewrites is the sum of the stored and inserted rows anywhere upstream of it.
+    An update hands its rows to at most one later update, so the updates form a forest. The number
+    of rows that one rewrites is the sum of the stored and inserted rows anywhere below it.
     """
     endings = _fact_endings(accepted)
     stored = endings.first_for(facts)
     written = stage(endings.next_for(accepted.where(~is_op(DELETE))))
 
     flows_into = F.when(F.col("ending.op") == UPDATE, F.col("ending.request_id"))
-    springs = stored.select("ending").union(written.where(is_op(INSERT)).select("ending"))
-    inflow = springs.groupBy(flows_into.alias("node")).agg(F.count("*").alias("weight"))
+    origins = stored.select("ending").union(written.where(is_op(INSERT)).select("ending"))
+    inflow = origins.groupBy(flows_into.alias("node")).agg(F.count("*").alias("weight"))
     updates = written.where(is_op(UPDATE)).select("request_id", flows_into).toDF("node", "parent")
     rewritten = subtree_sums(match(updates, inflow, "node").fillna({"weight": 0}))
 

@@ -4,7 +4,7 @@ Jobs that change it store the new ``stored_precincts`` and their ``precinct_audi
 ``outcomes`` if they work from requests. The input tables are never touched.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +41,8 @@ def update_precincts(
     """Replace or rename precincts where no key would break, and return the new table."""
     with open_run(spark, "update_precincts", source, output_dir) as run:
         requests, precincts, facts = map(run.input, _TABLES)
-        outcomes = run.publish("outcomes", lambda: changes.judge_updates(requests, precincts, facts))
-        return _store(run, changes.apply_updates(precincts, outcomes))
+        judge = partial(changes.judge_updates, requests, precincts, facts)
+        return _store(run, changes.apply_updates(precincts, run.publish("outcomes", judge)))
 
 
 def delete_precincts(

@@ -10,7 +10,7 @@ from canvass.sources.tables import Source, read_feed, read_table
 def feed_quality_gate(
     spark: SparkSession, source: Source, *, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Whether totals cover both candidates, times lie in the window and counts hold at the pivot."""
+    """Whether totals cover both candidates, times are in range and counts hold at the pivot."""
     feed = read_feed(spark, source)
     return quality.check_rows(feed, calendar).union(quality.check_monotonic(feed, calendar))
 

@@ -7,8 +7,9 @@ WITH readings AS (
         PARTITION BY precinct, ts ORDER BY totalvotes DESC, amber DESC, cobalt DESC
     ) = 1
 ), led AS (
-    SELECT *, CASE WHEN amber > cobalt THEN 'Amber' WHEN cobalt > amber THEN 'Cobalt' ELSE 'Tied' END
-        AS leader
+    SELECT *,
+        CASE WHEN amber > cobalt THEN 'Amber' WHEN cobalt > amber THEN 'Cobalt' ELSE 'Tied' END
+            AS leader
     FROM readings
 ), finals AS (
     SELECT precinct, max_by(totalvotes, ts) AS final_total, max_by(leader, ts) AS winner

@@ -13,7 +13,7 @@ from canvass.functions.nulls import filled
 from canvass.operators import timeline
 from canvass.operators.readings import RECENCY, readings
 from canvass.operators.results import verdict
-from canvass.plans.joins import match
+from canvass.plans.joins import keep_groups, match
 from canvass.plans.ordered import as_of, fold_preceding, greatest_row, number_block, with_rank
 from canvass.plans.staging import stage
 from canvass.sources.schemas import READING_KEY
@@ -26,7 +26,7 @@ BAD_DAY_MESSAGE = "Day input incorrect"
 
 def winner(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The result in the most recent row of each call's precinct. Unknown names give no row."""
-    newest = greatest_row(_asked_for(feed, calls, "precinct"), ["precinct"], RECENCY)
+    newest = keep_groups(greatest_row(feed, ["precinct"], RECENCY), _asked(calls, "precinct"))
     answered = match(calls.select("call_id", "precinct"), newest, "precinct", "inner")
     return answered.select("call_id", "precinct", "ts", *verdict())
 
@@ -42,7 +42,7 @@ def winner_any_spelling(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def precinct_series(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """Every row of the precincts asked for, with its place in time as ``seq``."""
-    rows = _asked_for(feed, calls, "precinct")
+    rows = match(feed, _asked(calls, "precinct"), "precinct", "left_semi")
     # The window runs over the row count per capture, so a hot precinct adds nothing to it.
     in_order = Window.partitionBy("precinct").orderBy("ts")
     seq = (F.sum("count").over(in_order) - F.col("count") + 1).alias("seq")
@@ -81,7 +81,7 @@ def earliest_precinct(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def results_as_of(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The last reading of each call's precinct at or before its time; nulls if there is none."""
-    history = readings(_asked_for(feed, calls, "precinct"))
+    history = keep_groups(readings(feed), _asked(calls, "precinct"))
     answered = as_of(calls.select("call_id", *READING_KEY), history, "last", within=["precinct"])
     return answered.select(
         "call_id",
@@ -93,7 +93,7 @@ def results_as_of(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def snapshot_at(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """Every row of the snapshots asked for."""
-    return _asked_for(feed, calls, "ts")
+    return match(feed, _asked(calls, "ts"), "ts", "left_semi")
 
 
 def preceding_captures(feed: DataFrame, calls: DataFrame) -> DataFrame:
@@ -200,5 +200,6 @@ def lookup_fact(facts: DataFrame, calls: DataFrame) -> DataFrame:
     return match(calls.select("call_id", *READING_KEY), facts, READING_KEY, "inner")
 
 
-def _asked_for(feed: DataFrame, calls: DataFrame, column: str) -> DataFrame:
-    return match(feed, stage(calls.select(column).distinct()), column, "left_semi")
+def _asked(calls: DataFrame, column: str) -> DataFrame:
+    """The distinct arguments, staged so that the feed is not shuffled if they are few."""
+    return stage(calls.select(column).distinct())

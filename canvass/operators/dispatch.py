@@ -16,7 +16,7 @@ TABLES = ("vote_feed", "stored_precincts", "stored_facts")
 
 
 class Report(NamedTuple):
-    """How one kind of call is answered, and by which columns a call finds its rows in the answer."""
+    """How one kind of call is answered, and by which columns a call finds its rows."""
 
     operator: Callable[..., DataFrame]
     arguments: tuple[str, ...]

@@ -67,8 +67,6 @@ def precinct_percentiles(feed: DataFrame) -> DataFrame:
     def share_below(column: str) -> Column:
         return F.size(F.filter(f"cuts.{column}", lambda cut: cut < F.col(column))) / _SHARE_STEPS
 
-    return (
-        last.withColumn("cuts", last.agg(F.struct(cuts("totalvotes"), cuts("margin"))).scalar())
-        .withColumns({"size_share": share_below("totalvotes"), "margin_share": share_below("margin")})
-        .drop("cuts")
-    )
+    all_cuts = last.agg(F.struct(cuts("totalvotes"), cuts("margin"))).scalar()
+    shares = {"size_share": share_below("totalvotes"), "margin_share": share_below("margin")}
+    return last.withColumn("cuts", all_cuts).withColumns(shares).drop("cuts")

@@ -39,8 +39,8 @@ def primary_key_violations(precincts: DataFrame) -> DataFrame:
 
 def foreign_key_violations(rows: DataFrame, precincts: DataFrame) -> DataFrame:
     """The distinct readings that name a precinct which has no row. A null name is allowed."""
-    named = rows.where(filled("precinct")).select(*FACT_COLUMNS)
-    return drop_matching(named, precincts, "precinct", unique=True).distinct()
+    named = rows.where(filled("precinct")).select(*FACT_COLUMNS).distinct()
+    return drop_matching(named, precincts, "precinct", unique=True)
 
 
 def split_losses(feed: DataFrame) -> DataFrame:
@@ -50,14 +50,15 @@ def split_losses(feed: DataFrame) -> DataFrame:
     the product of the two halves. Only names that break the primary key can differ.
     """
     faulty = stage(_faulty_names(precinct_table(feed)))
-    halves = (
-        clean_rows(match(feed, faulty, "precinct", "inner", nulls_match=True))
-        .groupBy(*FACT_COLUMNS, "n")
+    sizes = (
+        match(clean_rows(feed), faulty, "precinct", "left_semi", nulls_match=True)
+        .groupBy(*FACT_COLUMNS)
         .count()
         .groupBy("precinct")
-        .agg(F.sum("count").alias("clean_rows"), F.sum("n").alias("pairs"))
+        .agg(F.sum("count").alias("clean_rows"), F.count("*").alias("fact_rows"))
     )
-    named, clean, pairs = filled("precinct"), F.col("clean_rows"), F.col("pairs")
+    halves = match(sizes, faulty, "precinct", nulls_match=True)
+    named, clean, pairs = filled("precinct"), F.col("clean_rows"), F.col("fact_rows") * F.col("n")
     return halves.where(~named | (pairs > clean)).select(
         "precinct",
         "clean_rows",

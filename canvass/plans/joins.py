@@ -29,7 +29,9 @@ def match(
     return rows.join(table.withColumnsRenamed(hidden), equal, how).drop(*hidden.values())
 
 
-def keep_matching(rows: DataFrame, table: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, table: DataFrame, on: Keys, *, unique: bool = False
+) -> DataFrame:
     """The rows whose key occurs in ``table``. A null key occurs nowhere.
 
     Copies of a key in ``table`` could not be split over tasks, so they are merged first. If the
@@ -38,7 +40,9 @@ def keep_matching(rows: DataFrame, table: DataFrame, on: Keys, *, unique: bool =
     return match(rows, _keys_of(table, on, unique), on, "left_semi")
 
 
-def drop_matching(rows: DataFrame, table: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
+def drop_matching(
+    rows: DataFrame, table: DataFrame, on: Keys, *, unique: bool = False
+) -> DataFrame:
     """The rows that ``keep_matching`` leaves out."""
     return match(rows, _keys_of(table, on, unique), on, "left_anti")
 
@@ -51,6 +55,15 @@ def flag_matching(
     return match(rows, found, on).withColumn(name, F.isnotnull(name))
 
 
+def keep_groups(groups: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of an aggregate that match one of the distinct ``keys``, on the columns of those.
+
+    Prefer this order to filtering first. If the keys can be broadcast, Spark moves the filter below
+    the aggregate by itself. If not, a hot key has been reduced before it meets any shuffle.
+    """
+    return groups.join(keys, keys.columns, "left_semi").select(*groups.columns)
+
+
 def _keys_of(table: DataFrame, on: Keys, unique: bool) -> DataFrame:
     keys = table.select(*_pairs(on).values())
     return keys if unique else keys.distinct()

@@ -34,11 +34,11 @@ def clean_feed(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
 
     def store(rows: DataFrame, batch_id: int) -> None:
         fresh = clean_rows(rows)
-        arrived = deliveries.append(batch_id, rows.select(*delivery).distinct())
+        arrived = deliveries.append(rows.select(*delivery).distinct(), batch_id)
         if overlapping := deliveries.batches_sharing(arrived, before=batch_id):
-            stored = match(clean.read(overlapping), arrived, delivery, "left_semi", nulls_match=True)
-            fresh = match(fresh, stored, rows.columns, "left_anti", nulls_match=True)
-        clean.append(batch_id, fresh)
+            known = match(clean.read(overlapping), arrived, delivery, "left_semi", nulls_match=True)
+            fresh = match(fresh, known, rows.columns, "left_anti", nulls_match=True)
+        clean.append(fresh, batch_id)
 
     run_stream(feed, "append", store, output, pace)
     return clean.read()
@@ -71,7 +71,7 @@ def fact_inserts(
     ``facts`` starts as a copy of the stored table and receives the accepted rows, ``fact_audit``
     logs them, and ``rejected`` keeps the other inserts with their reasons.
     """
-    GrowingTable(output, "facts").append(GrowingTable.INITIAL, facts)
+    GrowingTable(output, "facts").append(facts, GrowingTable.INITIAL)
     counties = precincts.select("precinct", "locality")
 
     def store(rows: DataFrame, batch_id: int) -> None:
@@ -94,6 +94,6 @@ def fact_inserts(
 
 def _append_all(output: Folder, batch_id: int, tables: dict[str, DataFrame]) -> None:
     appends = [
-        partial(GrowingTable(output, name).append, batch_id, rows) for name, rows in tables.items()
+        partial(GrowingTable(output, name).append, rows, batch_id) for name, rows in tables.items()
     ]
     side_by_side(output.spark, appends)

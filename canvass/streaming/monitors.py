@@ -4,6 +4,8 @@ Each function runs its stream into ``output`` and returns the report as it then
 built from sums, minima and maxima, so neither batch boundaries nor arrival order can change it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def latest_results(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
             "peak_total",
         )
     )
-    run_stream(changed, "update", lambda rows, n: results.upsert(n, rows, ["precinct"]), output, pace)
+    run_stream(changed, "update", partial(results.upsert, keys=["precinct"]), output, pace)
     return results.read()
 
 
@@ -52,14 +54,14 @@ def county_standings(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     current, standings = LiveTable(output, "current"), LiveTable(output, "standings")
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        counties = current.upsert(batch_id, rows, ["precinct"]).groupBy("locality")
+        counties = current.upsert(rows, batch_id, ["precinct"]).groupBy("locality")
         totals = counties.agg(
             F.count("*").alias("precincts"),
             *sums(*COUNTERS),
             F.count_if(margin() > 0).alias("amber_leads"),
             F.count_if(margin() < 0).alias("cobalt_leads"),
         )
-        standings.replace(batch_id, totals)
+        standings.replace(totals, batch_id)
 
     changed = last_readings(feed.where(filled("locality")), "locality")
     run_stream(changed, "update", store, output, pace)
@@ -74,9 +76,9 @@ def snapshot_totals(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     totals = LiveTable(output, "totals")
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        stored = LiveTable(output, "sums").replace(batch_id, rows)
+        stored = LiveTable(output, "sums").replace(rows, batch_id)
         gains = with_previous(stored).withColumn("gain", speed_columns()["gain"])
-        totals.replace(batch_id, gains.drop("previous"))
+        totals.replace(gains.drop("previous"), batch_id)
 
     snapshots = feed.where(filled("ts")).groupBy("ts")
     summed = snapshots.agg(F.count("*").alias("row_count"), *sums(*COUNTERS))
@@ -97,7 +99,7 @@ def reporting_sessions(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame
         )
         .drop("session_window")
     )
-    run_stream(merged, "complete", lambda rows, n: sessions.replace(n, rows), output, pace)
+    run_stream(merged, "complete", sessions.replace, output, pace)
     return sessions.read()
 
 
@@ -117,8 +119,8 @@ def county_activity(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
         return rows.groupBy("window_start", "precinct", "locality").agg(*ends)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        known = spans.append(batch_id, merge(rows))
-        touched = cells.append(batch_id, known.select(*cell).distinct())
+        known = spans.append(merge(rows), batch_id)
+        touched = cells.append(known.select(*cell).distinct(), batch_id)
         if overlapping := cells.batches_sharing(touched, before=batch_id):
             earlier = match(spans.read(overlapping), touched, cell, "left_semi")
             known = merge(known.unionByName(earlier))
@@ -128,7 +130,7 @@ def county_activity(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
             F.count_if(change != 0).alias("active"),
             F.sum(change).alias("votes_added"),
         )
-        activity.upsert(batch_id, summed, cell)
+        activity.upsert(summed, batch_id, cell)
 
     # Negated, the greatest total among rows of one time is also found by a minimum.
     points = feed.where(filled("locality", "precinct", "ts", "totalvotes")).select(
@@ -152,7 +154,7 @@ def falling_counts(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     last, drops = LiveTable(output, "last"), LiveTable(output, "drops")
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        arrived = history.append(batch_id, readings(rows))
+        arrived = history.append(readings(rows), batch_id)
         tails = last.before(batch_id)
         if tails is None:
             recent, alerts = arrived, count_drops(arrived)
@@ -164,8 +166,8 @@ def falling_counts(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
             settled = drop_matching(drops.before(batch_id), late, "precinct")
             alerts = settled.unionByName(count_drops(readings(known)))
         updates = [
-            lambda: last.replace(batch_id, last_readings(recent)),
-            lambda: drops.replace(batch_id, alerts),
+            lambda: last.replace(last_readings(recent), batch_id),
+            lambda: drops.replace(alerts, batch_id),
         ]
         side_by_side(output.spark, updates)
 

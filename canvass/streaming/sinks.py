@@ -25,7 +25,7 @@ class _BatchTable:
         """The numbers of the published batches, in order."""
         return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.names(f"{_PREFIX}*"))
 
-    def _publish(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def _publish(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return self._folder.publish(f"{_PREFIX}{batch_id}", rows)
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
@@ -41,9 +41,9 @@ class GrowingTable(_BatchTable):
     # The batch number of rows that were there before the stream began.
     INITIAL = -1
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of one batch, and return them as read back."""
-        return self._publish(batch_id, rows)
+        return self._publish(rows, batch_id)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
@@ -61,21 +61,21 @@ class GrowingTable(_BatchTable):
 class LiveTable(_BatchTable):
     """A table of which every batch publishes a new version. The highest number is current."""
 
-    def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Publish the whole table as of one batch, and return it as read back."""
-        return self._publish(batch_id, rows)
+        return self._publish(rows, batch_id)
 
-    def upsert(self, batch_id: int, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, changed: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """Publish the previous version with ``changed`` in place of the rows with the same keys.
 
         The changed rows are needed twice, so they are first stored in ``NAME_changes``.
         """
         previous = self.before(batch_id)
         if previous is None:
-            return self.replace(batch_id, changed)
-        changed = GrowingTable(self._output, f"{self._name}_changes").append(batch_id, changed)
+            return self.replace(changed, batch_id)
+        changed = GrowingTable(self._output, f"{self._name}_changes").append(changed, batch_id)
         kept = match(previous, changed, keys, "left_anti", nulls_match=True)
-        return self.replace(batch_id, kept.unionByName(changed))
+        return self.replace(kept.unionByName(changed), batch_id)
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The version that a batch starts from; none for the first batch."""

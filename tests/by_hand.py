@@ -49,7 +49,8 @@ class Tables:
     def _change_precinct(self, request: dict) -> str:
         op, name = request["op"], request["precinct"]
         values = {column: request[column] for column in PRECINCT_COLUMNS}
-        if op != "delete" and (len(values["state"] or "") > 2 or len(values["locality"] or "") > 255):
+        too_long = len(values["state"] or "") > 2 or len(values["locality"] or "") > 255
+        if op != "delete" and too_long:
             return "rejected"
         if op == "insert":
             if name is None or self._find(name):
@@ -80,11 +81,8 @@ class Tables:
         values["last_request_id"] = request["request_id"]
         if op != "delete" and _breaks_a_rule(values):
             return "rejected"
-        matches = [
-            row
-            for row in self.facts
-            if _same(row["precinct"], request["old_precinct"]) and _same(row["ts"], request["old_ts"])
-        ]
+        name, ts = request["old_precinct"], request["old_ts"]
+        matches = [r for r in self.facts if _same(r["precinct"], name) and _same(r["ts"], ts)]
         if op != "insert" and not matches:
             return "noop"
         if op != "delete" and values["precinct"] is not None and not self._find(values["precinct"]):

@@ -20,14 +20,13 @@ def assert_holds(actual, expected, columns=None):
 
 
 def expected_tables(folder, *, precincts=True, facts=True):
-    stored_precincts, stored_facts, on_precincts, on_facts = (read_rows(folder, n) for n in REPLAYED)
-    tables = by_hand.Tables(stored_precincts, stored_facts)
-    return tables.run(on_precincts if precincts else [], on_facts if facts else [])
+    *stored, on_precincts, on_facts = (read_rows(folder, name) for name in REPLAYED)
+    return by_hand.Tables(*stored).run(on_precincts if precincts else [], on_facts if facts else [])
 
 
 @pytest.fixture(scope="module")
 def chains(tmp_path_factory):
-    """One row renamed 150 times, two names swapped back and forth, and readings re-keyed in turn."""
+    """A row renamed 150 times, another renamed back and forth, and readings re-keyed in turn."""
     time = at("04 10:00")
 
     def rename(request_id, old, new):
@@ -110,4 +109,5 @@ def test_groups_too_large_for_a_task_are_replayed_in_parts(spark, tmp_path):
 def test_a_precinct_with_too_many_moves_for_a_task_is_replayed_in_parts(spark, awkward):
     inputs = read_rows(awkward, "vote_feed"), read_rows(awkward, "move_requests")
     requests, feed = read_tables(spark, awkward, "move_requests", "vote_feed")
-    assert_holds(moves.judge_in_order(requests, feed, task_rows=1), by_hand.replay_moves(*inputs)[0])
+    expected, _ = by_hand.replay_moves(*inputs)
+    assert_holds(moves.judge_in_order(requests, feed, task_rows=1), expected)

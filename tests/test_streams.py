@@ -24,8 +24,8 @@ class Inbox:
 
     def __init__(self, folder: Path, table: str, stored: str = "") -> None:
         self.folder, self.table, self.files = folder / "inbox", table, 0
-        others = ("stored_facts", "stored_precincts")
-        self.source = {table: str(self.folder)} | {name: table_path(stored, name) for name in others}
+        others = {name: table_path(stored, name) for name in ("stored_facts", "stored_precincts")}
+        self.source = others | {table: str(self.folder)}
 
     def deliver(self, *files: list[dict]) -> None:
         for rows in files:

@@ -50,7 +50,7 @@ REPORTS = [
             (DOGWOOD, "Amber", 62.5),
         ],
     ),
-    ("rank_all", "precinct ranking", [(DOGWOOD, 1), (ALDER, 2), (BIRCH, 2), (HOWARD, 4), (CEDAR, 5)]),
+    ("rank_all", "totalvotes ranking", [(400, 1), (320, 2), (320, 2), (110, 4), (80, 5)]),
     ("rank_county", "totalvotes ranking", [(320, 1), (320, 1), (400, 1), (110, 2), (80, 3)]),
     (
         "precincts_won",
@@ -66,7 +66,11 @@ REPORTS = [
     (
         "category_results",
         "category winner total_amber total_cobalt",
-        [("Township", "Amber", 240, 198), ("Borough", "Cobalt", 130, 180), ("Ward", "Amber", 110, 98)],
+        [
+            ("Township", "Amber", 240, 198),
+            ("Borough", "Cobalt", 130, 180),
+            ("Ward", "Amber", 110, 98),
+        ],
     ),
     (
         "gain_ratios",
