@@ -4,8 +4,6 @@ A transfer names a precinct and a time, its anchor, and shifts votes in every ro
 from then on. Only the balance in the anchor row is checked, so later rows can go negative.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from canvass.functions.times import epoch_micros
 from canvass.functions.votes import leader, margin, wide
 from canvass.plans import TASK_ROWS
 from canvass.plans.dominance import count_below
-from canvass.plans.joins import flag_matching, keep_groups, match
+from canvass.plans.joins import flag_matching, keep_groups, keep_matching, match
 from canvass.plans.ordered import fold_preceding, time_block
 from canvass.plans.sequential import replay_in_order
 from canvass.plans.staging import stage
@@ -88,8 +86,7 @@ def apply_all(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     }
     moves = applied(outcomes).where(filled(*READING_KEY))
     starts = moves.groupBy(*READING_KEY).agg(*[e.alias(name) for name, e in effects.items()])
-    touched = moves.select("precinct").distinct()
-    captures = keep_groups(feed.select(*READING_KEY).distinct(), touched)
+    captures = keep_matching(feed.select(*READING_KEY).distinct(), moves, "precinct")
     accrued = fold_preceding(
         captures.withColumn("in_feed", F.lit(True)).unionByName(starts, allowMissingColumns=True),
         {name: (F.sum, F.col(name)) for name in effects},
@@ -146,7 +143,7 @@ def preview(requests: DataFrame, feed: DataFrame) -> DataFrame:
     # One row per precinct and capture, numbered from the last capture backwards.
     newest_first = Window.partitionBy("precinct").orderBy(F.desc("ts"))
     captures = stage(
-        keep_groups(counted, valid.select("precinct").distinct()).select(
+        keep_matching(counted, valid, "precinct").select(
             *READING_KEY,
             F.row_number().over(newest_first).alias("position"),
             F.sum("rows").over(newest_first).alias("rows_changed"),

@@ -14,8 +14,6 @@ from canvass.sources.storage import Folder
 from canvass.sources.tables import table_path
 from canvass.streaming.pace import CATCH_UP, Pace
 
-_RESULT = "result"
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` describes."""
@@ -40,13 +38,13 @@ def _run(arguments: argparse.Namespace) -> None:
     source = {name: table_path(arguments.source, name) for name in SCHEMAS} | dict(arguments.table)
 
     spark = build_session(f"canvass {arguments.job}")
-    output = Folder(spark, arguments.output) if arguments.output else None
-    # A job with an output folder guards it itself. For any other, a stored result may be stale.
-    if output and "output_dir" not in taken and output.has(_RESULT):
-        raise FileExistsError(f"{output.path_of(_RESULT)} exists; use a new output folder")
-    result = job(spark, source, **taken)
-    if output:
-        result = output.publish(_RESULT, result) if "pace" not in taken else result
+    if arguments.output is None or "output_dir" in taken:
+        result = job(spark, source, **taken)
+    else:
+        output = Folder(spark, arguments.output)
+        if output.has(arguments.job):
+            raise FileExistsError(f"{output.path_of(arguments.job)} exists; use a new folder")
+        result = output.publish(arguments.job, job(spark, source, **taken))
     result.show(truncate=40)
 
 
@@ -57,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     add = commands.add_parser("run", help="run one job and show its first rows").add_argument
     add("job", choices=JOBS, metavar="JOB", help="a name from the list command")
     add("--source", required=True, help="folder that holds NAME.parquet for each input table")
-    add("--output", help=f"folder for the job's tables and for its returned rows, as '{_RESULT}'")
+    add("--output", help="folder for the job's tables; a report is stored under its own name")
     add(
         "--table",
         type=_table_override,

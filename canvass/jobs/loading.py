@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.concurrency import side_by_side
 from canvass.election import CALENDAR, Calendar
 from canvass.functions.nulls import filled
-from canvass.operators import normalize, quality, results, timeline
+from canvass.operators import identity, normalize, quality, results, timeline
 from canvass.operators.readings import latest_rows
 from canvass.plans.staging import stage
 from canvass.sources.exports import LOADED, SKIPPED, parse_lines
@@ -49,6 +49,24 @@ def precinct_dim(spark: SparkSession, source: Source) -> DataFrame:
     return normalize.precinct_table(read_feed(spark, source))
 
 
+def vote_facts(spark: SparkSession, source: Source) -> DataFrame:
+    """The fact table that the clean feed implies: its distinct readings without locations."""
+    return normalize.fact_table(read_feed(spark, source))
+
+
+def unify_precinct_names(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Store the feed with one spelling per name, so that reports on it count a precinct once.
+
+    Stores the new ``vote_feed`` and the ``spellings`` that were merged.
+    """
+    with open_run(spark, "unify_precinct_names", source, output_dir) as run:
+        feed = run.input("vote_feed")
+        spellings = run.publish("spellings", lambda: identity.name_variants(feed))
+        return run.publish("vote_feed", identity.with_usual_names(feed, spellings))
+
+
 def normalize_feed(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the clean feed and its split into precincts and facts, and check their keys.
 

@@ -62,6 +62,11 @@ def precinct_drop_episodes(spark: SparkSession, source: Source) -> DataFrame:
     return history.drop_episodes(read_feed(spark, source))
 
 
+def count_fall_causes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each fall in a precinct's counts, told apart as a glitch of some kind or a real revision."""
+    return history.classify_falls(read_feed(spark, source))
+
+
 def reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches of captures that a precinct missed after it had begun to report."""
     return history.reporting_gaps(read_feed(spark, source))

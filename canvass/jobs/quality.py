@@ -22,6 +22,17 @@ def monotonic_violations(
     return quality.monotonic_violations(read_feed(spark, source), calendar)
 
 
+def late_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """How many rows each county delivers late, which tells how long its totals can still change."""
+    return quality.late_deliveries(read_feed(spark, source))
+
+
+def unbacked_facts(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored readings that the feed does not confirm, such as those edited by hand."""
+    facts = read_table(spark, source, "stored_facts")
+    return quality.unbacked_facts(facts, read_feed(spark, source))
+
+
 def two_party_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The counts of the readings that show no votes for any other candidate."""
     return quality.two_party_rows(read_feed(spark, source))

@@ -15,6 +15,12 @@ def validate_moves(spark: SparkSession, source: Source) -> DataFrame:
     return moves.failed_checks(*read_tables(spark, source, "move_requests", "vote_feed"))
 
 
+def move_request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether ``move_votes`` would apply or reject each request and why, without moving a vote."""
+    outcomes = moves.judge(*read_tables(spark, source, "move_requests", "vote_feed"))
+    return outcomes.select("request_id", "status", "reason")
+
+
 def move_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each valid transfer alone would change a winner or take a later count below zero."""
     return moves.preview(*read_tables(spark, source, "move_requests", "vote_feed"))

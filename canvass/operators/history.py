@@ -50,6 +50,39 @@ def count_drops(history: DataFrame) -> DataFrame:
     )
 
 
+def classify_falls(feed: DataFrame) -> DataFrame:
+    """Each reading in which a count fell, with the likely ``cause``: the first that fits.
+
+    - ``placeholder``: a count is negative.
+    - ``reset``: all counts are zero.
+    - ``swap``: nothing would have fallen with the two candidates' counts exchanged.
+    - ``spike``: no count is lower than two readings ago, so the one between was too high.
+    - ``revision``: any other fall.
+    """
+    counts = F.struct(*COUNTERS)
+    order = _in_time_order()
+    earlier = {"previous": F.lag(counts).over(order), "older": F.lag(counts, 2).over(order)}
+
+    def least_gain(since: str, *columns: str) -> Column:
+        gains = [wide(now) - F.col(since)[then] for now, then in zip(columns, COUNTERS)]
+        return F.least(*gains)
+
+    cause = (
+        F.when(F.least(*COUNTERS) < 0, "placeholder")
+        .when(F.greatest(*COUNTERS) == 0, "reset")
+        .when(least_gain("previous", "totalvotes", "cobalt", "amber") >= 0, "swap")
+        .when(least_gain("older", *COUNTERS) >= 0, "spike")
+        .otherwise("revision")
+    )
+    fall = -least_gain("previous", *COUNTERS)
+    return (
+        readings(feed)
+        .withColumns(earlier)
+        .where(fall > 0)
+        .select(*READING_KEY, fall.alias("largest_fall"), cause.alias("cause"))
+    )
+
+
 def carried_forward_totals(feed: DataFrame) -> DataFrame:
     """Overall totals per capture, with each missing precinct counted at its last reading.
 

@@ -30,6 +30,12 @@ def name_variants(feed: DataFrame) -> DataFrame:
     return variants.select("precinct", "usual_name", "row_count", "spellings")
 
 
+def with_usual_names(feed: DataFrame, variants: DataFrame) -> DataFrame:
+    """The feed with every name that is among ``variants`` replaced by its usual spelling."""
+    spelled = match(feed, variants.select("precinct", "usual_name"), "precinct")
+    return spelled.withColumn("precinct", F.coalesce("usual_name", "precinct")).drop("usual_name")
+
+
 def identity_groups(feed: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Group the names that are connected through shared area labels, over any number of steps.
 

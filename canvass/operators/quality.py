@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from canvass.election import CALENDAR, COUNTERS, Calendar
 from canvass.functions.nulls import filled
 from canvass.functions.rules import other_votes, row_faults
-from canvass.functions.times import moment
+from canvass.functions.times import moment, seconds_between
+from canvass.functions.votes import sum_or_zero
+from canvass.plans.joins import flag_matching, keep_matching, match
+from canvass.plans.staging import stage
+from canvass.sources.schemas import READING_KEY
 
 
 def broken_rules(calendar: Calendar = CALENDAR) -> Column:
@@ -64,6 +68,41 @@ def monotonic_violations(feed: DataFrame, calendar: Calendar = CALENDAR) -> Data
     return _across_pivot(feed, calendar).select("precinct", F.inline("falls"))
 
 
+def late_deliveries(feed: DataFrame) -> DataFrame:
+    """Per county, how many rows came with a later capture than their own, and how much later.
+
+    A file counts as delivered at the latest time that it holds.
+    """
+    traceable = feed.where(filled("ts", "filestamp"))
+    sent = stage(traceable.groupBy("locality", "filestamp", "ts").count())
+    files = sent.groupBy("filestamp").agg(F.max("ts").alias("delivered"))
+    late_rows = F.when(F.col("ts") < F.col("delivered"), F.col("count"))
+    return (
+        match(sent, files, "filestamp")
+        .groupBy("locality")
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_or_zero(late_rows).alias("late_rows"),
+            F.max(seconds_between("ts", "delivered")).alias("max_delay_seconds"),
+        )
+    )
+
+
+def unbacked_facts(facts: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored readings whose counts no feed row confirms, with how many ``copies`` are stored.
+
+    ``finding`` is ``differs`` if the feed has other counts for that precinct and time, and
+    ``not_in_feed`` if it has none. Facts without a precinct or a time cannot be checked.
+    """
+    counts = [*READING_KEY, *COUNTERS]
+    stored = facts.where(filled(*READING_KEY)).groupBy(*counts).agg(F.count("*").alias("copies"))
+    delivered = stage(keep_matching(feed.select(*counts).distinct(), facts, READING_KEY))
+    unconfirmed = match(stored, delivered, counts, "left_anti", nulls_match=True)
+    finding = F.when(F.col("in_feed"), "differs").otherwise("not_in_feed").alias("finding")
+    flagged = flag_matching(unconfirmed, delivered, READING_KEY, "in_feed")
+    return flagged.select(*counts, "copies", finding)
+
+
 def _is_faulty(calendar: Calendar) -> Column:
     """Never null: ``greatest`` skips the rules that a null leaves undecided."""
     return F.greatest(*row_faults(calendar).values(), F.lit(False))

@@ -31,9 +31,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values; their empty fields become null.
     """
     line = F.col("raw_line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    texts = lines.withColumn("_fields", F.transform(fields, _unquote)).withColumns(
-        {name: F.get("_fields", index) for index, name in enumerate(FEED_COLUMNS)}
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.when(line.contains('"'), F.transform(with_quotes, _unquote))
+    texts = lines.withColumn("_fields", fields.otherwise(F.split(line, ","))).withColumns(
+        {name: F.nullif(F.get("_fields", n), F.lit("")) for n, name in enumerate(FEED_COLUMNS)}
     )
 
     values = {name: F.col(name) for name in FEED_COLUMNS}
@@ -62,7 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def _unquote(field: Column) -> Column:
     quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(quoted, inner).otherwise(field)
+    return F.when(quoted, inner).otherwise(field)
 
 
 def _typed(name: str, form: str, data_type: str) -> Column:

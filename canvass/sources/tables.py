@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from canvass.sources.schemas import SCHEMAS
 
@@ -32,6 +34,22 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
+def conform(rows: DataFrame, name: str, **renamed: str) -> DataFrame:
+    """Rows from elsewhere, such as a CSV or JDBC read, with the declared schema of a table.
+
+    ``renamed`` gives the columns that go by another name there, as in ``ts="Timestamp"``. A value
+    that does not fit its declared type fails the read instead of turning into a null.
+    """
+
+    def converted(field: StructField) -> Column:
+        original = F.col(renamed.get(field.name, field.name))
+        problem = F.format_string(f"cannot read '%s' as {field.name}", original.cast("string"))
+        failure = F.when(original.isNotNull(), F.raise_error(problem))
+        return F.coalesce(original.try_cast(field.dataType), failure).alias(field.name)
+
+    return rows.select(*map(converted, SCHEMAS[name]))
+
+
 def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: int) -> DataFrame:
     """An input table as a stream of its files, about ``batch_bytes`` of them at a time."""
     parent, slash, leaf = table_path(source, name).rpartition("/")

@@ -16,7 +16,7 @@ def test_list_describes_every_job(capsys):
 def test_a_report_is_stored_and_not_overwritten(spark, awkward, tmp_path):
     command = ["run", "daily_close", "--source", awkward, "--output", str(tmp_path)]
     main(command)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "daily_close", awkward)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/daily_close"), "daily_close", awkward)
     with pytest.raises(FileExistsError):
         main(command)
 
@@ -25,7 +25,8 @@ def test_tables_and_calendar_can_be_overridden(spark, awkward, empty, tmp_path):
     inputs = ["--source", empty, "--table", f"vote_feed={awkward}/vote_feed.parquet"]
     calendar = ["--opens", "2000-01-01", "--closes", "2030-01-01"]
     main(["run", "feed_quality_gate", *inputs, *calendar, "--output", str(tmp_path)])
-    check = spark.read.parquet(f"{tmp_path}/result").where("check_name = 'time_range'").first()
+    gate = spark.read.parquet(f"{tmp_path}/feed_quality_gate")
+    check = gate.where("check_name = 'time_range'").first()
     assert check.status == "TRUE" and check.examined > 0
 
 

@@ -15,6 +15,7 @@ BATCH_JOBS = [name for name, job in JOBS.items() if job.__module__ != streams.__
 WITH_PYTHON = {
     "lookup_winner_any_spelling",
     "precinct_name_variants",
+    "unify_precinct_names",
     "precinct_identity_groups",
     "replay_moves_in_order",
     "replay_precinct_changes",
@@ -59,9 +60,12 @@ def test_no_plan_funnels_a_hot_key_or_pairs_up_rows(spark, data_root, monkeypatc
             assert job in WITH_PYTHON or not text.startswith(("ArrowEvalPython", "MapInArrow"))
             if text.startswith("Window") and "SinglePartition" in inputs_of(plan, index)[0]:
                 assert re.search(r"\[_block#\d+L? (ASC|DESC)", text), "only block totals may meet"
-            unique_keys = "FullOuter" in text or "[coalesce(request_id#" in text
-            if text.startswith("SortMergeJoin") and not unique_keys:
-                assert all("ENSURE_REQUIREMENTS" in side for side in inputs_of(plan, index)), text
+            if text.startswith("SortMergeJoin"):
+                sides = inputs_of(plan, index)
+                splittable = all("ENSURE_REQUIREMENTS" in side for side in sides)
+                both_reduced = all("Aggregate(" in side for side in sides)
+                unique_keys = "FullOuter" in text or "[coalesce(request_id#" in text
+                assert splittable or both_reduced or unique_keys, text
 
 
 def test_accents_are_dropped_per_name_and_not_per_row(spark, sample):

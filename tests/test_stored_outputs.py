@@ -1,5 +1,6 @@
 """What the jobs leave in their output folders, also when they are stopped and started again."""
 
+import tempfile
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -182,5 +183,5 @@ def test_an_output_folder_serves_one_job_on_one_input(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())

@@ -3,14 +3,16 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from canvass.changes import facts as fact_changes
 from canvass.changes import moves
 from canvass.election import Calendar
 from canvass.jobs.catalog import JOBS
 from canvass.operators import calls
+from canvass.questions import Questions
 from canvass.sources.schemas import SCHEMAS
-from canvass.sources.tables import read_feed, read_tables
+from canvass.sources.tables import conform, read_feed, read_tables
 from tests.made_up import at, write_tables
 
 T1, T2, T3, T4 = TIMES = at("03 20:00"), at("04 02:00"), at("04 22:00"), at("05 08:00")
@@ -140,6 +142,49 @@ def test_the_quality_gate_follows_the_calendar(spark, folder):
     }
 
 
+def test_single_questions_about_precincts(feed):
+    ask = Questions(feed)
+    assert listed(ask.winner(ALDER), "winner winning_pct totalvotes") == [("Amber", 53.125, 320)]
+    assert ask.winner("Nowhere").isEmpty()
+    assert listed(ask.rank(HOWARD), "ranking") == [(4,)]
+    assert listed(ask.rank(HOWARD, in_county=True), "ranking") == [(2,)]
+    assert listed(ask.history(DOGWOOD), "ts totalvotes") == [(T1, 30), (T2, 70), (T3, 400)]
+    assert listed(ask.first_above(50), "precinct ts") == [(BIRCH, T2)]
+    assert listed(ask.category_result("twp"), "winner diff") == [("TIE", 0)]
+
+
+def test_single_questions_about_candidates(feed):
+    ask = Questions(feed)
+    assert listed(ask.precincts_won("amber"), "precinct diff") == [(DOGWOOD, 110), (ALDER, 30)]
+    assert listed(ask.precincts_won_count("COBALT"), "precincts_won") == [(2,)]
+    assert listed(ask.always_led("Amber"), "precinct") == [(DOGWOOD,)]
+    assert listed(ask.votes_over_time("Cobalt"), "votes") == [(57,), (213,), (453,), (418,)]
+    with pytest.raises(ValueError, match="Amber, Cobalt"):
+        ask.precincts_won("Crimson")
+
+
+def test_single_questions_about_times(feed):
+    ask = Questions(feed)
+    names = [row.precinct for row in ask.fewest_votes_first(T2).collect()]
+    assert names == [CEDAR, DOGWOOD, HOWARD, ALDER, BIRCH]
+    assert listed(ask.total_at(T3), "totalvotes") == [(1050,)]
+    assert listed(ask.snapshot_before(T4), "ts") == [(T3,)] * 5
+    assert listed(ask.gain(T4), "gain delta_seconds") == [(-220, 36000)]
+    assert listed(ask.gain(at("04 02:01")), "gain delta_seconds") == [(None, 60)]
+    assert listed(ask.votes_added_on(T2.date()), "totalvotes amber cobalt") == [(920, 500, 396)]
+    with pytest.raises(ValueError, match="not a day of the count"):
+        ask.votes_added_on(at("12 00:00").date())
+
+
+def test_a_feed_of_text_under_other_column_names_is_conformed(feed):
+    foreign = feed.select(*[feed[name].cast("string") for name in feed.columns])
+    foreign = foreign.withColumnsRenamed({"ts": "Captured", "amber": "First", "cobalt": "Second"})
+    names = {"ts": "Captured", "amber": "First", "cobalt": "Second"}
+    assert conform(foreign, "vote_feed", **names).collect() == feed.collect()
+    with pytest.raises(SparkRuntimeException, match="cannot read 'QA' as ts"):
+        conform(foreign, "vote_feed", **names | {"ts": "state"}).collect()
+
+
 def test_a_threshold_must_be_strictly_exceeded(spark, feed):
     asked = table(spark, "report_calls", *[{"vote_count": count} for count in (49, 50, 400)])
     answers = listed(calls.earliest_precinct(feed, asked), "vote_count precinct ts")
