@@ -26,7 +26,8 @@ BAD_DAY_MESSAGE = "Day input incorrect"
 
 def winner(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The result in the most recent row of each call's precinct. Unknown names give no row."""
-    newest = keep_groups(greatest_row(feed, ["precinct"], RECENCY), _asked(calls, "precinct"))
+    names = calls.select("precinct").distinct()
+    newest = keep_groups(greatest_row(feed, ["precinct"], RECENCY), names)
     answered = match(calls.select("call_id", "precinct"), newest, "precinct", "inner")
     return answered.select("call_id", "precinct", "ts", *verdict())
 

@@ -30,14 +30,15 @@ def operators(rows: DataFrame) -> list[tuple[int, str]]:
 
 
 def inputs_of(plan: list[tuple[int, str]], index: int) -> list[str]:
-    """What feeds an operator, looking through sorts."""
+    """What feeds an operator, looking through sorts, filters and projections."""
     depth, found = plan[index][0], []
     for position in range(index + 1, len(plan)):
         level, text = plan[position]
         if level <= depth:
             break
         if level == depth + 3:
-            found += inputs_of(plan, position) if text.startswith("Sort ") else [text]
+            transparent = text.startswith(("Sort ", "Filter ", "Project "))
+            found += inputs_of(plan, position) if transparent else [text]
     return found
 
 
