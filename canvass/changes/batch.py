@@ -1,6 +1,6 @@
 """What every batch of change requests has in common.
 
-A batch is first judged against the tables as they stand, which adds an outcome to each request,
+A batch is first decided against the tables as they stand, which adds an outcome to each request,
 and then applied from those outcomes.
 """
 

@@ -40,31 +40,31 @@ def screen(rows: DataFrame, precincts: DataFrame, calendar: Calendar = CALENDAR)
     return flagged.withColumn("reason", reason).drop("_has_parent")
 
 
-def judge(
+def decide(
     op: str,
     requests: DataFrame,
     facts: DataFrame,
     precincts: DataFrame,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """The requests of one kind with their outcomes, judged against the tables as they stand."""
+    """The requests of one kind with their outcomes, decided against the tables as they stand."""
     if op == INSERT:
-        return judge_inserts(requests, precincts, calendar)
+        return decide_inserts(requests, precincts, calendar)
     if op == UPDATE:
-        return judge_updates(requests, facts, precincts, calendar)
+        return decide_updates(requests, facts, precincts, calendar)
     if op == DELETE:
-        return judge_deletes(requests, facts)
+        return decide_deletes(requests, facts)
     raise ValueError(f"op must be one of {OPS}, not {op!r}")
 
 
-def judge_inserts(
+def decide_inserts(
     requests: DataFrame, precincts: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The insert requests with their outcomes. Inserts never conflict with each other."""
     return conclude(screen(requests.where(is_op(INSERT)), precincts, calendar), requests.columns)
 
 
-def judge_updates(
+def decide_updates(
     requests: DataFrame, facts: DataFrame, precincts: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The update requests with their outcomes.
@@ -78,7 +78,7 @@ def judge_updates(
     return conclude(settled, requests.columns)
 
 
-def judge_deletes(requests: DataFrame, facts: DataFrame) -> DataFrame:
+def decide_deletes(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """The delete requests with their outcomes. Unmatched and repeated deletes do nothing."""
     deletes = _with_target(requests.where(is_op(DELETE)), facts).withColumn("reason", _misses())
     return conclude(first_come(deletes, _TARGET, others=NOOP), requests.columns)

@@ -40,7 +40,7 @@ def failed_checks(requests: DataFrame, feed: DataFrame) -> DataFrame:
     return _checked(requests, feed).select("request_id", F.inline("failed")).drop("reason")
 
 
-def judge(requests: DataFrame, feed: DataFrame) -> DataFrame:
+def decide(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """The requests with their outcomes: per precinct, the first that passes every check applies."""
     first_failure = F.get("failed", 0)
     incomplete = F.when(~filled(*requests.columns), "missing_argument")
@@ -54,7 +54,7 @@ def judge(requests: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def apply(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The feed after the outcomes of ``judge``, with the ``request_id`` that touched each row."""
+    """The feed after the outcomes of ``decide``, with the ``request_id`` that touched each row."""
     move = F.struct("ts", "request_id", _to_amber().alias("to_amber"))
     moves = applied(outcomes).select("precinct", move.alias("move"))
     in_force = F.when(F.col("ts") >= F.col("move.ts"), F.col("move"))
@@ -65,7 +65,7 @@ def apply(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def judge_leniently(requests: DataFrame, feed: DataFrame) -> DataFrame:
+def decide_leniently(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """The requests with their ``warnings``. Only an anchor with several rows stops one."""
     status = F.when(F.col("anchor_rows") > 1, REJECTED).otherwise(APPLIED)
     return _checked(requests, feed).select(
@@ -102,7 +102,7 @@ def apply_all(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def judge_in_order(requests: DataFrame, feed: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def decide_in_order(requests: DataFrame, feed: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The requests with ``status`` and ``available``, each seeing the transfers accepted before.
 
     The status is ``invalid``, ``not_enough`` or ``applied``. ``available`` is the giver's count in
@@ -126,8 +126,8 @@ def judge_in_order(requests: DataFrame, feed: DataFrame, task_rows: int = TASK_R
         settle_moves,
         task_rows=task_rows,
     )
-    verdicts = settled.select("request_id", "status", "available")
-    return match(requests, verdicts, "request_id").fillna({"status": "invalid"})
+    decisions = settled.select("request_id", "status", "available")
+    return match(requests, decisions, "request_id").fillna({"status": "invalid"})
 
 
 def preview(requests: DataFrame, feed: DataFrame) -> DataFrame:

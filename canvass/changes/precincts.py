@@ -28,14 +28,14 @@ _TARGET = {"old_precinct": "precinct"}
 AUDIT_COLUMNS = (*PRECINCT_AUDIT_COLUMNS, "request_id")
 
 
-def judge_inserts(requests: DataFrame, precincts: DataFrame) -> DataFrame:
+def decide_inserts(requests: DataFrame, precincts: DataFrame) -> DataFrame:
     """The insert requests with their outcomes. The first valid claim to a free name gets it."""
     reason = F.coalesce(precinct_refusal(), F.when(_name_unusable(), "primary_key"))
     inserts = _with_taken(requests.where(is_op(INSERT)), precincts).withColumn("reason", reason)
     return conclude(first_come(inserts, ["precinct"], others=CONFLICT), requests.columns)
 
 
-def judge_updates(requests: DataFrame, precincts: DataFrame, facts: DataFrame) -> DataFrame:
+def decide_updates(requests: DataFrame, precincts: DataFrame, facts: DataFrame) -> DataFrame:
     """The update requests with their outcomes.
 
     A rename needs a free name, and no fact may use the old one. Of several valid updates from or
@@ -55,7 +55,7 @@ def judge_updates(requests: DataFrame, precincts: DataFrame, facts: DataFrame) -
     return conclude(settled, requests.columns)
 
 
-def judge_deletes(requests: DataFrame, precincts: DataFrame) -> DataFrame:
+def decide_deletes(requests: DataFrame, precincts: DataFrame) -> DataFrame:
     """The delete requests with their outcomes. Facts never stand in the way of a delete."""
     deletes = _with_target(requests.where(is_op(DELETE)), precincts)
     deletes = deletes.withColumn("reason", F.when(~F.col("_stored"), NOOP))

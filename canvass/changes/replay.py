@@ -3,7 +3,7 @@
 Whether a rename succeeds depends on the whole history of both names, so such requests have to be
 decided one after another. Only requests on names that are linked by a rename or a re-keyed fact
 can affect each other, though, and those groups are decided in parallel on keys and counts alone.
-The tables and logs then follow from the verdicts by joins.
+The tables and logs then follow from the decisions by joins.
 """
 
 from functools import partial
@@ -38,7 +38,7 @@ class Replay(NamedTuple):
     precinct_requests: DataFrame
     fact_requests: DataFrame
 
-    def judge(self, calendar: Calendar = CALENDAR, task_rows: int = TASK_ROWS) -> DataFrame:
+    def decide(self, calendar: Calendar = CALENDAR, task_rows: int = TASK_ROWS) -> DataFrame:
         """The ``status`` of every request, by ``target`` and ``request_id``.
 
         Of two requests with one id, that on precincts goes first. An applied fact request also
@@ -76,8 +76,8 @@ class Replay(NamedTuple):
 
     def _applied(self, outcomes: DataFrame, target: str) -> DataFrame:
         requests = self.fact_requests if target == FACT else self.precinct_requests
-        verdicts = applied(outcomes).where(F.col("target") == target)
-        return requests.join(verdicts, "request_id")
+        decisions = applied(outcomes).where(F.col("target") == target)
+        return requests.join(decisions, "request_id")
 
     def _steps(self, calendar: Calendar) -> DataFrame:
         """The keys of all requests. Those that are wrong in any state have their status already."""

@@ -86,7 +86,7 @@ def upsert_precincts(precincts: DataFrame, feed: DataFrame) -> Change:
     return Change(table, inserts.union(updates))
 
 
-def judge_restores(
+def decide_restores(
     audit: DataFrame, facts: DataFrame, precincts: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Each distinct deleted reading in the log, with the ``status`` of an attempt to put it back.

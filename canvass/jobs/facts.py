@@ -26,7 +26,7 @@ def fact_request_outcomes(
 ) -> DataFrame:
     """Whether each fact request would apply, do nothing or be rejected, and why."""
     tables = read_tables(spark, source, *_TABLES)
-    batches = [changes.judge(op, *tables, calendar) for op in OPS]
+    batches = [changes.decide(op, *tables, calendar) for op in OPS]
     return reduce(DataFrame.union, batches).select(*OUTCOME_COLUMNS)
 
 
@@ -40,7 +40,7 @@ def insert_facts(
     """Add the requested readings that pass the checks, and return the new table."""
     with open_run(spark, "insert_facts", source, output_dir, calendar) as run:
         requests, facts, precincts = map(run.input, _TABLES)
-        outcomes = run.publish("outcomes", changes.judge_inserts(requests, precincts, calendar))
+        outcomes = run.publish("outcomes", changes.decide_inserts(requests, precincts, calendar))
         return _store(run, changes.apply_inserts(facts, outcomes))
 
 
@@ -54,15 +54,15 @@ def update_facts(
     """Replace readings, key included, with values that pass the checks; return the new table."""
     with open_run(spark, "update_facts", source, output_dir, calendar) as run:
         requests, facts, precincts = map(run.input, _TABLES)
-        judged = changes.judge_updates(requests, facts, precincts, calendar)
-        return _store(run, changes.apply_updates(facts, run.publish("outcomes", judged)))
+        decided = changes.decide_updates(requests, facts, precincts, calendar)
+        return _store(run, changes.apply_updates(facts, run.publish("outcomes", decided)))
 
 
 def delete_facts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Remove every reading that a request names by precinct and time; return the new table."""
     with open_run(spark, "delete_facts", source, output_dir) as run:
         requests, facts = run.input("fact_requests"), run.input("stored_facts")
-        outcomes = run.publish("outcomes", changes.judge_deletes(requests, facts))
+        outcomes = run.publish("outcomes", changes.decide_deletes(requests, facts))
         return _store(run, changes.apply_deletes(facts, outcomes))
 
 
@@ -83,8 +83,8 @@ def resume_fact_batches(
         for op in OPS:
             batch = run.child(op)
             if not batch.sealed:
-                judged = changes.judge(op, requests, facts, precincts, calendar)
-                _store(batch, changes.APPLY[op](facts, batch.publish("outcomes", judged)))
+                decided = changes.decide(op, requests, facts, precincts, calendar)
+                _store(batch, changes.APPLY[op](facts, batch.publish("outcomes", decided)))
                 batch.seal()
             facts = batch.read("stored_facts", facts.schema)
         return facts
@@ -118,8 +118,8 @@ def restore_deleted_facts(
     """Put deleted readings back from the audit log, and return what became of each."""
     with open_run(spark, "restore_deleted_facts", source, output_dir, calendar) as run:
         facts, precincts = run.input("stored_facts"), run.input("stored_precincts")
-        judged = sync.judge_restores(run.input("fact_audit"), facts, precincts, calendar)
-        outcomes = run.publish("outcomes", judged)
+        decided = sync.decide_restores(run.input("fact_audit"), facts, precincts, calendar)
+        outcomes = run.publish("outcomes", decided)
         _store(run, sync.apply_restores(facts, outcomes))
         return outcomes
 
@@ -136,7 +136,7 @@ def fact_audit_log(
         requests, facts, precincts = map(run.input, _TABLES)
         batches = {"earlier": run.input("fact_audit")}
         for op in OPS:
-            outcomes = changes.judge(op, requests, facts, precincts, calendar)
+            outcomes = changes.decide(op, requests, facts, precincts, calendar)
             batches[op] = changes.APPLY[op](facts, outcomes).audit
         log = AuditLog(run, "fact_audit", changes.AUDIT_COLUMNS)
         log.append(batches)

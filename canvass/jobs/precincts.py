@@ -21,7 +21,7 @@ _TABLES = ("precinct_requests", "stored_precincts", "stored_facts")
 
 def precinct_request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each precinct request would apply, do nothing or be rejected, and why."""
-    batches = _judge_each_op(*read_tables(spark, source, *_TABLES))
+    batches = _decide_each_op(*read_tables(spark, source, *_TABLES))
     return reduce(DataFrame.union, batches.values()).select(*OUTCOME_COLUMNS)
 
 
@@ -31,7 +31,7 @@ def insert_precincts(
     """Add the requested precincts whose names are free, and return the new table."""
     with open_run(spark, "insert_precincts", source, output_dir) as run:
         requests, precincts = run.input("precinct_requests"), run.input("stored_precincts")
-        outcomes = run.publish("outcomes", changes.judge_inserts(requests, precincts))
+        outcomes = run.publish("outcomes", changes.decide_inserts(requests, precincts))
         return _store(run, changes.apply_inserts(precincts, outcomes))
 
 
@@ -41,8 +41,8 @@ def update_precincts(
     """Replace or rename precincts where no key would break, and return the new table."""
     with open_run(spark, "update_precincts", source, output_dir) as run:
         requests, precincts, facts = map(run.input, _TABLES)
-        judge = partial(changes.judge_updates, requests, precincts, facts)
-        return _store(run, changes.apply_updates(precincts, run.publish("outcomes", judge)))
+        decide = partial(changes.decide_updates, requests, precincts, facts)
+        return _store(run, changes.apply_updates(precincts, run.publish("outcomes", decide)))
 
 
 def delete_precincts(
@@ -54,7 +54,7 @@ def delete_precincts(
     """
     with open_run(spark, "delete_precincts", source, output_dir) as run:
         requests, precincts, facts = map(run.input, _TABLES)
-        outcomes = run.publish("outcomes", changes.judge_deletes(requests, precincts))
+        outcomes = run.publish("outcomes", changes.decide_deletes(requests, precincts))
         change = changes.apply_deletes(precincts, outcomes)
         detached = fact_changes.detach(facts, change.audit).drop("detached")
         return changes.with_fact_rows(_store(run, change, stored_facts=detached), facts)
@@ -83,21 +83,21 @@ def precinct_audit_log(
         requests, precincts, facts = map(run.input, _TABLES)
         batches = {
             op: changes.APPLY[op](precincts, outcomes).audit
-            for op, outcomes in _judge_each_op(requests, precincts, facts).items()
+            for op, outcomes in _decide_each_op(requests, precincts, facts).items()
         }
         log = AuditLog(run, "precinct_audit", changes.AUDIT_COLUMNS)
         log.append({"earlier": run.input("precinct_audit"), **batches})
         return log.read()
 
 
-def _judge_each_op(
+def _decide_each_op(
     requests: DataFrame, precincts: DataFrame, facts: DataFrame
 ) -> dict[str, DataFrame]:
-    """Each op as a batch of its own, judged against the unchanged tables."""
+    """Each op as a batch of its own, decided against the unchanged tables."""
     return {
-        INSERT: changes.judge_inserts(requests, precincts),
-        UPDATE: changes.judge_updates(requests, precincts, facts),
-        DELETE: changes.judge_deletes(requests, precincts),
+        INSERT: changes.decide_inserts(requests, precincts),
+        UPDATE: changes.decide_updates(requests, precincts, facts),
+        DELETE: changes.decide_deletes(requests, precincts),
     }
 
 

@@ -39,7 +39,7 @@ def replay_precinct_changes(
     with open_run(spark, "replay_precinct_changes", source, output_dir) as run:
         tables = map(run.input, ("stored_precincts", "stored_facts", "precinct_requests"))
         replay = Replay(*tables, spark.createDataFrame([], SCHEMAS["fact_requests"]).limit(0))
-        outcomes = run.publish("outcomes", replay.judge)
+        outcomes = run.publish("outcomes", replay.decide)
         deleted = replay.precinct_deletes(outcomes).select("old_precinct").toDF("precinct")
         outputs = {
             **replay.precincts_after(outcomes).of_precincts(),
@@ -62,7 +62,7 @@ def replay_all_changes(
     with open_run(spark, "replay_all_changes", source, output_dir, calendar) as run:
         names = ("stored_precincts", "stored_facts", "precinct_requests", "fact_requests")
         replay = Replay(*map(run.input, names))
-        outcomes = run.publish("outcomes", lambda: replay.judge(calendar))
+        outcomes = run.publish("outcomes", lambda: replay.decide(calendar))
         writes = [
             lambda: run.publish_all(replay.precincts_after(outcomes).of_precincts()),
             lambda: run.publish_all(replay.facts_after(outcomes).of_facts()),

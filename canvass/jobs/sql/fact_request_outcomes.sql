@@ -19,12 +19,12 @@ WITH screened AS (
                 AND request_id > min(request_id) OVER (PARTITION BY op, fault, old_precinct, old_ts)
                 THEN if(op = 'delete', 'noop', 'batch_conflict')
             ELSE 'applied'
-        END AS verdict
+        END AS decision
     FROM screened
 )
 SELECT request_id, op,
-    if(verdict IN ('applied', 'noop'), verdict, 'rejected') AS status,
-    CASE WHEN status = 'rejected' THEN verdict END AS reason,
+    if(decision IN ('applied', 'noop'), decision, 'rejected') AS status,
+    CASE WHEN status = 'rejected' THEN decision END AS reason,
     CASE WHEN status = 'rejected' THEN
         if(op = 'insert', 'insertion', 'update') || ' rejected due to constraint violation'
     END AS message

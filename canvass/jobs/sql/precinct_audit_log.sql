@@ -22,14 +22,14 @@ WITH screened AS (
                 AND request_id > min(request_id) OVER (PARTITION BY op, fault, precinct)
                 THEN 'batch_conflict'
             ELSE 'applied'
-        END AS verdict
+        END AS decision
     FROM screened
 )
 SELECT *, NULL::BIGINT AS request_id FROM precinct_audit
 UNION ALL
 SELECT op, state, locality, precinct, geo, request_id
-FROM settled WHERE verdict = 'applied' AND op = 'insert'
+FROM settled WHERE decision = 'applied' AND op = 'insert'
 UNION ALL
 SELECT op, p.state, p.locality, p.precinct, p.geo, request_id
 FROM settled JOIN stored_precincts p ON p.precinct = old_precinct
-WHERE verdict = 'applied' AND op <> 'insert'
+WHERE decision = 'applied' AND op <> 'insert'

@@ -17,7 +17,7 @@ def validate_moves(spark: SparkSession, source: Source) -> DataFrame:
 
 def move_request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Whether ``move_votes`` would apply or reject each request and why, without moving a vote."""
-    outcomes = moves.judge(*read_tables(spark, source, "move_requests", "vote_feed"))
+    outcomes = moves.decide(*read_tables(spark, source, "move_requests", "vote_feed"))
     return outcomes.select("request_id", "status", "reason")
 
 
@@ -30,7 +30,7 @@ def move_votes(spark: SparkSession, source: Source, output_dir: str | None = Non
     """Apply the first valid transfer of each precinct, and return the corrected feed."""
     with open_run(spark, "move_votes", source, output_dir) as run:
         requests, feed = run.input("move_requests"), run.input("vote_feed")
-        outcomes = run.publish("outcomes", lambda: moves.judge(requests, feed))
+        outcomes = run.publish("outcomes", lambda: moves.decide(requests, feed))
         return run.publish("vote_feed", moves.apply(feed, outcomes))
 
 
@@ -40,7 +40,7 @@ def move_votes_unchecked(
     """Apply transfers in spite of their warnings, and return the changed feed."""
     with open_run(spark, "move_votes_unchecked", source, output_dir) as run:
         requests, feed = run.input("move_requests"), run.input("vote_feed")
-        outcomes = run.publish("outcomes", moves.judge_leniently(requests, feed))
+        outcomes = run.publish("outcomes", moves.decide_leniently(requests, feed))
         return run.publish("vote_feed", lambda: moves.apply_all(feed, outcomes))
 
 
@@ -50,6 +50,6 @@ def replay_moves_in_order(
     """Apply transfers one after another, and return each one's status and the votes it found."""
     with open_run(spark, "replay_moves_in_order", source, output_dir) as run:
         requests, feed = run.input("move_requests"), run.input("vote_feed")
-        outcomes = run.publish("outcomes", lambda: moves.judge_in_order(requests, feed))
+        outcomes = run.publish("outcomes", lambda: moves.decide_in_order(requests, feed))
         run.publish("vote_feed", lambda: moves.apply_all(feed, outcomes))
         return outcomes.select("request_id", "status", "available")

@@ -1,10 +1,13 @@
 """Grouping precincts by how quickly their votes were counted."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.concurrency import side_by_side
 from canvass.election import CALENDAR, Calendar
 from canvass.functions.votes import clip
 from canvass.operators.readings import complete_rows
@@ -14,6 +17,9 @@ from canvass.plans.staging import stage
 
 CLUSTERS = 4
 
+# K-means can settle on a poor grouping, so the best of several starts is taken.
+_STARTS = 3
+
 
 def counting_curves(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Per precinct that ends with votes, the share of them counted by the end of each date."""
@@ -35,17 +41,22 @@ def counting_curves(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame
     )
 
 
-def assign_clusters(curves: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
+def assign_clusters(curves: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add ``cluster_no`` by k-means, numbered from the fastest counters to the slowest."""
     curves = stage(curves)
     features = {"features": array_to_vector(F.col("curve"))}
-    shapes = stage(curves.groupBy("curve").count())
+    shapes = stage(curves.groupBy("curve").count()).withColumns(features)
     # KMeans fails unless its seeding finds k distinct points, and a step may find only one.
     k = shapes.limit(clusters).count()
     if k < 2:
         return curves.withColumn("cluster_no", F.lit(0))
-    means = KMeans(k=k, initSteps=k - 1, weightCol="count", seed=seed, maxIter=50, tol=2e-3)
-    model = means.fit(shapes.withColumns(features))
+
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(k=k, initSteps=k - 1, weightCol="count", seed=seed, maxIter=50, tol=2e-3)
+        return means.fit(shapes)
+
+    models = side_by_side(curves.sparkSession, [partial(fit, seed) for seed in range(_STARTS)])
+    model = min(models, key=lambda candidate: candidate.summary.trainingCost)
     progress = [center.sum() for center in model.clusterCenters()]
     fastest_first = sorted(range(len(progress)), key=lambda index: -progress[index])
     number = F.array_position(F.lit(fastest_first), F.col("prediction")) - 1

@@ -12,7 +12,7 @@ from canvass.functions.names import one_of, search_key
 from canvass.functions.nulls import filled
 from canvass.operators import timeline
 from canvass.operators.readings import RECENCY, readings
-from canvass.operators.results import verdict
+from canvass.operators.results import winner_columns
 from canvass.plans.joins import keep_groups, match
 from canvass.plans.ordered import as_of, fold_preceding, greatest_row, number_block, with_rank
 from canvass.plans.staging import stage
@@ -29,7 +29,7 @@ def winner(feed: DataFrame, calls: DataFrame) -> DataFrame:
     names = calls.select("precinct").distinct()
     newest = keep_groups(greatest_row(feed, ["precinct"], RECENCY), names)
     answered = match(calls.select("call_id", "precinct"), newest, "precinct", "inner")
-    return answered.select("call_id", "precinct", "ts", *verdict())
+    return answered.select("call_id", "precinct", "ts", *winner_columns())
 
 
 def winner_any_spelling(feed: DataFrame, calls: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def winner_any_spelling(feed: DataFrame, calls: DataFrame) -> DataFrame:
     per_spelling = greatest_row(feed, ["precinct"], RECENCY).select(key, *RECENCY)
     newest = greatest_row(per_spelling, ["key"], RECENCY)
     answered = match(calls.select("call_id", key), newest, "key", "inner")
-    return answered.select("call_id", "ts", *verdict())
+    return answered.select("call_id", "ts", *winner_columns())
 
 
 def precinct_series(feed: DataFrame, calls: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from canvass.plans.staging import stage
 CATEGORIES = ("Township", "Borough", "Ward")
 
 
-def verdict() -> list[Column]:
+def winner_columns() -> list[Column]:
     """The columns ``winner``, ``winning_pct`` and ``totalvotes`` of one reading."""
     return [
         leader(margin(), PRECINCT_TIE).alias("winner"),
@@ -27,7 +27,7 @@ def verdict() -> list[Column]:
 def precinct_winners(feed: DataFrame) -> DataFrame:
     """The winner, winning percentage and total votes in each precinct's most recent row."""
     newest = greatest_row(feed.where(filled("precinct")), ["precinct"], RECENCY)
-    return newest.select("precinct", *verdict())
+    return newest.select("precinct", *winner_columns())
 
 
 def rank_precincts(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -66,7 +66,7 @@ def fact_inserts(
     pace: Pace,
     calendar: Calendar,
 ) -> DataFrame:
-    """Judge insert requests as they arrive and return those ``accepted``, with their counties.
+    """Decide insert requests as they arrive and return those ``accepted``, with their counties.
 
     ``facts`` starts as a copy of the stored table and receives the accepted rows, ``fact_audit``
     logs them, and ``rejected`` keeps the other inserts with their reasons.
@@ -75,7 +75,7 @@ def fact_inserts(
     counties = precincts.select("precinct", "locality")
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        outcomes = fact_changes.judge_inserts(rows, precincts, calendar).persist()
+        outcomes = fact_changes.decide_inserts(rows, precincts, calendar).persist()
         accepted = applied(outcomes)
         tables = {
             "facts": accepted.select(*FACT_COLUMNS),

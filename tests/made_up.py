@@ -34,6 +34,7 @@ TIMES = [
     *map(
         datetime.fromisoformat,
         (
+            "1020-11-04 07:00:00",
             "2020-03-08 02:30:00",
             "2020-11-02 23:59:59",
             "2020-11-03 00:00:00",
@@ -48,6 +49,7 @@ TIMES = [
             "2020-11-11 23:59:59",
             "2020-11-12 00:00:00",
             "2021-05-04 12:00:00",
+            "9020-11-04 12:00:00",
         ),
     ),
     None,

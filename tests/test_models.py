@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from canvass.election import CALENDAR
 from canvass.jobs import learning
 from tests.compare import STATEMENTS, bag, run_sql
 from tests.made_up import at, read_rows, write_tables

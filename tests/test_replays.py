@@ -100,7 +100,7 @@ def test_groups_too_large_for_a_task_are_replayed_in_parts(spark, tmp_path):
     folder = write_tables(tmp_path, **awkward_tables(seed=2))
     expected = expected_tables(folder)
     replay = Replay(*read_tables(spark, folder, *REPLAYED))
-    outcomes = replay.judge(task_rows=90)
+    outcomes = replay.decide(task_rows=90)
     assert_holds(outcomes, expected.outcomes, ["target", "request_id", "status"])
     assert_holds(replay.precincts_after(outcomes).table, expected.precincts)
     assert_holds(replay.facts_after(outcomes).table, expected.facts)
@@ -110,4 +110,4 @@ def test_a_precinct_with_too_many_moves_for_a_task_is_replayed_in_parts(spark, a
     inputs = read_rows(awkward, "vote_feed"), read_rows(awkward, "move_requests")
     requests, feed = read_tables(spark, awkward, "move_requests", "vote_feed")
     expected, _ = by_hand.replay_moves(*inputs)
-    assert_holds(moves.judge_in_order(requests, feed, task_rows=1), expected)
+    assert_holds(moves.decide_in_order(requests, feed, task_rows=1), expected)

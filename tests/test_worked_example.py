@@ -218,12 +218,12 @@ def test_only_the_anchor_row_limits_a_transfer(spark, feed):
         last = corrected.where(corrected.precinct.isin(ALDER, HOWARD)).where("day(ts) = 5")
         return listed(last.orderBy("precinct"), "amber cobalt")
 
-    strict = moves.judge(requests, feed)
+    strict = moves.decide(requests, feed)
     reasons = [row.reason for row in strict.orderBy("request_id").collect()]
     assert reasons == [None, "not_enough_votes", "batch_conflict", "missing_argument"]
     assert final_counts(moves.apply(feed, strict)) == [(170, 140), (-10, 118)]
 
-    lenient = moves.judge_leniently(requests, feed)
+    lenient = moves.decide_leniently(requests, feed)
     assert lenient.where("request_id = 1").first().warnings == ["Not enough votes"]
     assert final_counts(moves.apply_all(feed, lenient)) == [(256, 54), (-9, 117)]
 
@@ -232,6 +232,6 @@ def test_only_the_anchor_row_limits_a_transfer(spark, feed):
 def test_which_id_an_update_logs(spark, folder, log_old_id, logged_id):
     facts, precincts = read_tables(spark, folder, "stored_facts", "stored_precincts")
     update = {"op": "update", "old_precinct": BIRCH, "old_ts": T1, "id": "new", "totalvotes": 1}
-    outcomes = fact_changes.judge_updates(table(spark, "fact_requests", update), facts, precincts)
+    outcomes = fact_changes.decide_updates(table(spark, "fact_requests", update), facts, precincts)
     change = fact_changes.apply_updates(facts, outcomes, log_old_id)
     assert listed(change.audit, "id precinct totalvotes") == [(logged_id, BIRCH, 50)]
