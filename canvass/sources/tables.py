@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import LongType, StructField, StructType
 
+from canvass.election import CANDIDATES
 from canvass.sources.schemas import SCHEMAS
 
 # Where the input tables are: a folder that holds NAME.parquet for each, or a path per name.
@@ -21,7 +22,7 @@ def table_path(source: Source, name: str) -> str:
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table as it stands: nothing is cleaned on the way in."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+    return spark.read.schema(_on_disk(name)).parquet(table_path(source, name)).to(SCHEMAS[name])
 
 
 def read_feed(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,5 +56,12 @@ def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: in
     parent, slash, leaf = table_path(source, name).rpartition("/")
     # The file source takes a plain path for a folder. A one-item glob also matches a single file.
     pattern = f"{parent}{slash}{{{leaf}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    reader = spark.readStream.schema(_on_disk(name)).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern).to(SCHEMAS[name])
+
+
+def _on_disk(name: str) -> StructType:
+    """The declared schema, with room for the 64-bit counts of a feed after transfers."""
+    wide = CANDIDATES.values() if name == "vote_feed" else ()
+    fields = [StructField(f.name, LongType()) if f.name in wide else f for f in SCHEMAS[name]]
+    return StructType(fields)

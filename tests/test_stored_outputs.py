@@ -15,6 +15,7 @@ from canvass.plans.staging import stage
 from canvass.sources.audit_log import AuditLog
 from canvass.sources.schemas import FACT_COLUMNS, OPS, SCHEMAS
 from canvass.sources.storage import Folder
+from canvass.sources.tables import read_feed
 from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, bag, run_sql
 from tests.made_up import read_rows, write_table, write_tables
 
@@ -125,6 +126,22 @@ def test_a_sync_logs_its_changes_and_has_none_the_next_time(spark, awkward, tmp_
     assert spark.read.parquet(f"{tmp_path}/second/{kind}_audit").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        ("move_votes", "vote_feed", "move_votes"),
+        ("normalize_feed", "clean", "clean_snapshots"),
+        ("stream_clean_feed", "clean", "clean_snapshots"),
+    ],
+)
+def test_a_stored_feed_can_be_the_next_input(spark, data_root, tmp_path, job, table, statement):
+    source = str(data_root / "sf0.001")
+    JOBS[job](spark, source, str(tmp_path))
+    feed = read_feed(spark, {"vote_feed": f"{tmp_path}/{table}"})
+    assert feed.schema == SCHEMAS["vote_feed"]
+    assert_same_rows(bag(feed), bag(expected(statement, source), feed.columns))
+
+
 def test_restored_facts_are_added_and_logged(spark, awkward, tmp_path):
     outcomes = JOBS["restore_deleted_facts"](spark, awkward, str(tmp_path))
     restored = bag(outcomes.where("status = 'restored'"), FACT_COLUMNS)
