@@ -25,10 +25,11 @@ def load_feed_lines(
 ) -> DataFrame:
     """Load text exports into a typed feed table, and return each line's status and values.
 
-    Good lines go to ``vote_feed``. Bad ones go to ``quarantine`` with their file and text.
+    Every line is recorded in ``lines``. Good ones go on to ``vote_feed``, and bad ones to
+    ``quarantine`` with their file and text.
     """
     with open_run(spark, "load_feed_lines", source, output_dir) as run:
-        lines = stage(parse_lines(run.input("feed_lines")))
+        lines = run.publish("lines", parse_lines(run.input("feed_lines")))
         status = F.col("status")
         run.publish_all(
             {

@@ -15,5 +15,6 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_path(spark)}/rows"
-    rows.write.parquet(path)
+    # The planner goes by file size, which compression could make a hundred times too small.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
     return spark.read.schema(rows.schema).parquet(path)

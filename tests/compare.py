@@ -39,9 +39,10 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, job: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: str, folder: str) -> None:
     """The result has the columns, types and rows of the job's SQL statement."""
-    actual, expected = result.toArrow(), run_sql(STATEMENTS[job], folder)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(STATEMENTS[job], folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(bag(actual), bag(expected))
 

@@ -16,6 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries gain nothing from large pages or from the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving, to show that wall-clock times are left alone.
         "spark.sql.session.timeZone": "America/New_York",

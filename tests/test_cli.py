@@ -5,6 +5,7 @@ import pytest
 from canvass.cli import main
 from canvass.jobs.catalog import JOBS
 from tests.compare import assert_matches_sql
+from tests.made_up import read_rows
 
 
 def test_list_describes_every_job(capsys):
@@ -27,7 +28,9 @@ def test_tables_and_calendar_can_be_overridden(spark, awkward, empty, tmp_path):
     main(["run", "feed_quality_gate", *inputs, *calendar, "--output", str(tmp_path)])
     gate = spark.read.parquet(f"{tmp_path}/feed_quality_gate")
     check = gate.where("check_name = 'time_range'").first()
-    assert check.status == "TRUE" and check.examined > 0
+    times = [row["ts"] for row in read_rows(awkward, "vote_feed")]
+    assert check.examined == len(times)
+    assert check.violations == sum(not 2000 <= ts.year < 2030 for ts in times if ts)
 
 
 def test_an_unknown_table_is_refused(capsys):

@@ -3,14 +3,27 @@
 import pytest
 
 from canvass.jobs.catalog import JOBS
+from tests.ahead import run_ahead
 from tests.compare import STATEMENTS, assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def folders(awkward, sample, empty):
+    return {"awkward": awkward, "sample": sample, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folders):
+    def run(job, tables):
+        return JOBS[job](spark, folders[tables]).toArrow()
+
+    return run_ahead(request, test_job_matches_its_statement, run)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_job_matches_its_statement(spark, request, tables, job):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[job](spark, folder), job, folder)
+def test_job_matches_its_statement(request, results, folders, tables, job):
+    assert_matches_sql(results[request.node.name].result(), job, folders[tables])
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job not in STATEMENTS])

@@ -132,4 +132,4 @@ def test_every_batch_gets_a_finite_score(spark, awkward):
     scored = learning.score_suspicious_batches(spark, awkward)
     key = ["precinct", "ts", "total_gain"]
     assert bag(scored, key) == bag(run_sql(STATEMENTS["precinct_increments"], awkward), key)
-    assert np.isfinite(scored.toPandas().score).all()
+    assert np.isfinite(scored.select("score").toPandas().score).all()

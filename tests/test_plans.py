@@ -13,6 +13,7 @@ from canvass.plans.graphs import connected_components, subtree_sums
 from canvass.plans.joins import drop_matching, flag_matching, keep_matching, match
 from canvass.plans.ordered import as_of, with_rank
 from canvass.plans.repeat import repeat_rows
+from canvass.plans.staging import stage
 from tests.compare import bag, settings
 from tests.made_up import at
 
@@ -48,6 +49,13 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark):
         assert not was_split(rows.join(totals, "key", "left"))
 
 
+@pytest.mark.parametrize(("count", "broadcast"), [(1_000, True), (200_000, False)])
+def test_staged_rows_are_broadcast_by_their_true_size(spark, count, broadcast):
+    lookup = stage(spark.range(count).withColumn("compressible", F.repeat(F.lit("x"), 100)))
+    plan = match(spark.range(10**9), lookup, "id")._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == broadcast
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("within", [[], ["side"]])
 def test_rank_equals_the_window_function(spark, descending, within):

@@ -1,12 +1,14 @@
 """The plans that the jobs get when no table is small enough to broadcast."""
 
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from canvass.jobs import streams
 from canvass.jobs.catalog import JOBS
+from tests.ahead import run_ahead
 from tests.compare import settings
 
 BATCH_JOBS = [name for name, job in JOBS.items() if job.__module__ != streams.__name__]
@@ -42,20 +44,30 @@ def inputs_of(plan: list[tuple[int, str]], index: int) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_no_plan_funnels_a_hot_key_or_pairs_up_rows(spark, data_root, monkeypatch, job):
-    plans = []
-    write = DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def plans(spark, request, data_root):
+    """Per job, the plans of all tables that it writes and of its result."""
+    written, context, write = defaultdict(list), spark.sparkContext, DataFrameWriter.parquet
 
     def record(writer, *arguments, **options):
-        plans.append(operators(writer._df))
+        written[context.getLocalProperty("job")].append(operators(writer._df))
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plans.append(operators(JOBS[job](spark, str(data_root / "sf0.001"))))
+    def run(job):
+        context.setLocalProperty("job", job)
+        return [operators(JOBS[job](spark, str(data_root / "sf0.001"))), *written[job]]
+
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        outcomes = run_ahead(request, test_no_plan_funnels_a_hot_key_or_pairs_up_rows, run)
+    assert None not in written
+    return outcomes
 
-    for plan in plans:
+
+@pytest.mark.parametrize("job", BATCH_JOBS)
+def test_no_plan_funnels_a_hot_key_or_pairs_up_rows(request, plans, job):
+    for plan in plans[request.node.name].result():
         for index, (_, text) in enumerate(plan):
             assert not text.startswith(("Broadcast", "CartesianProduct", "BatchEvalPython"))
             assert job in WITH_PYTHON or not text.startswith(("ArrowEvalPython", "MapInArrow"))
