@@ -109,7 +109,7 @@ def decide_in_order(requests: DataFrame, feed: DataFrame, task_rows: int = TASK_
     the anchor row just before the request.
     """
     work = (
-        _with_anchor(requests, feed)
+        _with_anchor(requests, _anchors(requests, feed))
         .where(_well_formed())
         .select(
             "request_id",
@@ -132,25 +132,10 @@ def decide_in_order(requests: DataFrame, feed: DataFrame, task_rows: int = TASK_
 
 def preview(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """What each valid transfer would do alone: rows changed, rows gone negative, the winner."""
+    captures = stage(_captures_from_the_end(requests, feed))
     affordable = F.isnull("balance") | (F.col("vote_num") <= F.col("balance"))
-    valid = stage(_with_anchor(requests, feed).where(_well_formed() & affordable))
-    counted = (
-        feed.where(filled("ts"))
-        .groupBy("ts", "precinct")
-        .agg(F.count("*").alias("rows"), F.max(F.struct(*COUNTERS)).alias("top"))
-    )
-
-    # One row per precinct and capture, numbered from the last capture backwards.
-    newest_first = Window.partitionBy("precinct").orderBy(F.desc("ts"))
-    captures = stage(
-        keep_matching(counted, valid, "precinct").select(
-            *READING_KEY,
-            F.row_number().over(newest_first).alias("position"),
-            F.sum("rows").over(newest_first).alias("rows_changed"),
-            F.first(margin("top.amber", "top.cobalt")).over(newest_first).alias("final_lead"),
-        )
-    )
-    moves = stage(match(valid, captures, READING_KEY).withColumn("value", F.col("vote_num")))
+    valid = _with_anchor(requests, captures).where(_well_formed() & affordable)
+    moves = stage(valid.withColumn("value", F.col("vote_num")))
 
     side = ["precinct", "giver"]
     points = _counts_at_risk(feed, captures, moves)
@@ -162,17 +147,37 @@ def preview(requests: DataFrame, feed: DataFrame) -> DataFrame:
         "rows_changed",
         "rows_negative",
         leader(lead, PRECINCT_TIE).alias("winner_before"),
+        # A vote that changes sides counts twice towards the lead.
         leader(lead + 2 * _to_amber(), PRECINCT_TIE).alias("winner_after"),
     )
 
 
+def _captures_from_the_end(requests: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every possible anchor in the requested precincts, with its ``position`` from the last one."""
+    counted = (
+        feed.where(filled("ts"))
+        .groupBy("ts", "precinct")
+        .agg(F.count("*").alias("anchor_rows"), F.max(F.struct(*COUNTERS)).alias("top"))
+    )
+    newest_first = Window.partitionBy("precinct").orderBy(F.desc("ts"))
+    return keep_matching(counted, requests, "precinct").select(
+        *READING_KEY,
+        "anchor_rows",
+        "top.amber",
+        "top.cobalt",
+        F.row_number().over(newest_first).alias("position"),
+        F.sum("anchor_rows").over(newest_first).alias("rows_changed"),
+        F.first(margin("top.amber", "top.cobalt")).over(newest_first).alias("final_lead"),
+    )
+
+
 def _counts_at_risk(feed: DataFrame, captures: DataFrame, moves: DataFrame) -> DataFrame:
     """The givers' counts that the largest transfer in their precinct would take below zero."""
     limits = moves.groupBy("precinct", "giver").agg(
         F.max("position").alias("reach"), F.max("vote_num").alias("largest")
     )
     at_risk = match(feed, limits, "precinct", "inner").where(_givers_count() < F.col("largest"))
-    return match(at_risk, captures, READING_KEY, "inner").select(
+    return match(at_risk, captures.select(*READING_KEY, "position"), READING_KEY, "inner").select(
         "precinct",
         "giver",
         "reach",
@@ -183,7 +188,8 @@ def _counts_at_risk(feed: DataFrame, captures: DataFrame, moves: DataFrame) -> D
 
 def _checked(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Add ``failed``, the array of checks that each request fails."""
-    flagged = flag_matching(_with_anchor(requests, feed), feed, "precinct", "known_precinct")
+    anchored = _with_anchor(requests, _anchors(requests, feed))
+    flagged = flag_matching(anchored, feed, "precinct", "known_precinct")
     flagged = flag_matching(flagged, feed, "ts", "known_time")
     fails = {
         "wrong_candidate": filled("from_candidate") & F.isnull("giver"),
@@ -203,12 +209,16 @@ def _checked(requests: DataFrame, feed: DataFrame) -> DataFrame:
     return flagged.withColumn("failed", F.array_compact(F.array(*failures)))
 
 
-def _with_anchor(requests: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add ``giver``, ``anchor_rows`` and, if there is one such row, the giver's ``balance``."""
+def _anchors(requests: DataFrame, feed: DataFrame) -> DataFrame:
+    """For each precinct and time that a request names, its number of rows and their counts."""
     counted = feed.groupBy(*READING_KEY).agg(
         F.count("*").alias("anchor_rows"), *[F.max(c).alias(c) for c in CANDIDATES.values()]
     )
-    anchors = keep_groups(counted, requests.select(*READING_KEY).distinct())
+    return keep_groups(counted, requests.select(*READING_KEY).distinct())
+
+
+def _with_anchor(requests: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add ``giver``, ``anchor_rows`` and, if there is one such row, the giver's ``balance``."""
     return (
         match(requests.withColumn("giver", _giver()), anchors, READING_KEY)
         .fillna({"anchor_rows": 0})
