@@ -4,7 +4,7 @@ A transfer names a precinct and a time, its anchor, and shifts votes in every ro
 from then on. Only the balance in the anchor row is checked, so later rows can go negative.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.changes.batch import APPLIED, CONFLICT, REJECTED, applied, conclude, first_come
@@ -17,9 +17,9 @@ from canvass.functions.votes import leader, margin, wide
 from canvass.plans import TASK_ROWS
 from canvass.plans.dominance import count_below
 from canvass.plans.joins import flag_matching, keep_groups, keep_matching, match
-from canvass.plans.ordered import fold_preceding, time_block
 from canvass.plans.sequential import replay_in_order
 from canvass.plans.staging import stage
+from canvass.plans.timelines import Timelines
 from canvass.sources.schemas import READING_KEY
 
 # The checks in the order of their numbers, and what the sender of a failing request is told.
@@ -87,12 +87,10 @@ def apply_all(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     moves = applied(outcomes).where(filled(*READING_KEY))
     starts = moves.groupBy(*READING_KEY).agg(*[e.alias(name) for name, e in effects.items()])
     captures = keep_matching(feed.select(*READING_KEY).distinct(), moves, "precinct")
-    accrued = fold_preceding(
+    accrued = Timelines.per("precinct", feed, moves).earlier(
         captures.withColumn("in_feed", F.lit(True)).unionByName(starts, allowMissingColumns=True),
-        {name: (F.sum, F.col(name)) for name in effects},
-        order=["ts", "in_feed"],
-        block=time_block("ts"),
-        within=["precinct"],
+        "in_feed",
+        **{name: (F.sum, F.col(name)) for name in effects},
     )
     shift = F.when(F.isnull("moves"), 0).when(F.col("unknown") == 0, F.col("to_amber"))
     return (
@@ -159,15 +157,21 @@ def _captures_from_the_end(requests: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy("ts", "precinct")
         .agg(F.count("*").alias("anchor_rows"), F.max(F.struct(*COUNTERS)).alias("top"))
     )
-    newest_first = Window.partitionBy("precinct").orderBy(F.desc("ts"))
-    return keep_matching(counted, requests, "precinct").select(
+    standing = F.struct("ts", margin("top.amber", "top.cobalt").alias("lead"))
+    ahead = Timelines.per("precinct", feed).later(
+        keep_matching(counted, requests, "precinct"),
+        later_captures=(F.sum, F.lit(1)),
+        later_rows=(F.sum, F.col("anchor_rows")),
+        final=(F.max, standing),
+    )
+    return ahead.select(
         *READING_KEY,
         "anchor_rows",
         "top.amber",
         "top.cobalt",
-        F.row_number().over(newest_first).alias("position"),
-        F.sum("anchor_rows").over(newest_first).alias("rows_changed"),
-        F.first(margin("top.amber", "top.cobalt")).over(newest_first).alias("final_lead"),
+        (F.zeroifnull("later_captures") + 1).alias("position"),
+        (F.zeroifnull("later_rows") + F.col("anchor_rows")).alias("rows_changed"),
+        F.coalesce("final", standing)["lead"].alias("final_lead"),
     )
 
 

@@ -16,7 +16,15 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("long")
 
 
+def epoch_seconds(column: str) -> Column:
+    """A time as a number of whole seconds."""
+    return _since_epoch(column).cast("long")
+
+
 def epoch_micros(column: str) -> Column:
-    """A time as a plain number, which is cheaper to hand to Python than a timestamp."""
-    seconds = (F.col(column) - moment(datetime(1970, 1, 1))).cast("decimal(19, 6)")
-    return (seconds * 1_000_000).cast("long")
+    """A time as an exact number, which is cheaper to hand to Python than a timestamp."""
+    return (_since_epoch(column).cast("decimal(19, 6)") * 1_000_000).cast("long")
+
+
+def _since_epoch(column: str) -> Column:
+    return F.col(column) - moment(datetime(1970, 1, 1))

@@ -4,7 +4,7 @@ Each function takes the data and the calls of one report. Reports that return ma
 distinct argument once, however often it was asked for.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.election import CALENDAR, CANDIDATES, COUNTERS, Calendar
@@ -14,8 +14,9 @@ from canvass.operators import timeline
 from canvass.operators.readings import RECENCY, readings
 from canvass.operators.results import winner_columns
 from canvass.plans.joins import keep_groups, match
-from canvass.plans.ordered import as_of, fold_preceding, greatest_row, number_block, with_rank
+from canvass.plans.ordered import fold_preceding, greatest_row, number_block, with_rank
 from canvass.plans.staging import stage
+from canvass.plans.timelines import OVERALL, Timelines
 from canvass.sources.schemas import READING_KEY
 
 # What a snapshot can be ordered by, and the column that holds it.
@@ -44,12 +45,10 @@ def winner_any_spelling(feed: DataFrame, calls: DataFrame) -> DataFrame:
 def precinct_series(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """Every row of the precincts asked for, with its place in time as ``seq``."""
     rows = match(feed, _asked(calls, "precinct"), "precinct", "left_semi")
-    # The window runs over the row count per capture, so a hot precinct adds nothing to it.
-    in_order = Window.partitionBy("precinct").orderBy("ts")
-    seq = (F.sum("count").over(in_order) - F.col("count") + 1).alias("seq")
-    places = rows.groupBy(*READING_KEY).count().select(*READING_KEY, seq)
-    numbered = match(rows, places, READING_KEY, nulls_match=True)
-    return numbered.select("precinct", "seq", "ts", *COUNTERS)
+    sizes = rows.groupBy(*READING_KEY).count()
+    places = Timelines.per("precinct", feed).earlier(sizes, rows_before=(F.sum, F.col("count")))
+    seq = (F.zeroifnull("rows_before") + 1).alias("seq")
+    return match(rows, places, READING_KEY, nulls_match=True).select("precinct", seq, *RECENCY)
 
 
 def earliest_precinct(feed: DataFrame, calls: DataFrame) -> DataFrame:
@@ -83,7 +82,8 @@ def earliest_precinct(feed: DataFrame, calls: DataFrame) -> DataFrame:
 def results_as_of(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The last reading of each call's precinct at or before its time; nulls if there is none."""
     history = keep_groups(readings(feed), _asked(calls, "precinct"))
-    answered = as_of(calls.select("call_id", *READING_KEY), history, "last", within=["precinct"])
+    timelines = Timelines.per("precinct", feed, calls)
+    answered = timelines.as_of(calls.select("call_id", *READING_KEY), history, "last")
     return answered.select(
         "call_id",
         *READING_KEY,
@@ -100,7 +100,7 @@ def snapshot_at(feed: DataFrame, calls: DataFrame) -> DataFrame:
 def preceding_captures(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """For each ``call_id``, the ``ts`` of the last capture strictly before the call's time."""
     captures = timeline.capture_times(feed)
-    found = as_of(calls.select("call_id", "ts"), captures, "capture", strictly_before=True)
+    found = OVERALL.as_of(calls.select("call_id", "ts"), captures, "capture", strictly_before=True)
     return found.select("call_id", "capture.ts")
 
 
@@ -124,7 +124,7 @@ def gain_delta(feed: DataFrame, calls: DataFrame) -> DataFrame:
     steps = timeline.with_previous_total(timeline.snapshot_totals(feed))
     captured = F.col("last.ts") == F.col("ts")
     last = F.struct("last.ts", "last.totalvotes")
-    compared = as_of(calls.select("call_id", "ts"), stage(steps), "last").withColumns(
+    compared = OVERALL.as_of(calls.select("call_id", "ts"), stage(steps), "last").withColumns(
         {
             "totalvotes": F.when(captured, F.col("last.totalvotes")),
             "previous": F.when(captured, F.col("last.previous")).otherwise(last),

@@ -1,7 +1,4 @@
-"""Results and trends by county.
-
-Windows over a county see one row per capture or per date, because the feed is summed first.
-"""
+"""Results and trends by county."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +10,7 @@ from canvass.functions.votes import leader, margin, share, sum_or_zero, sums
 from canvass.operators.readings import RECENCY, complete_rows
 from canvass.plans.ordered import greatest_row, with_rank
 from canvass.plans.staging import stage
+from canvass.plans.timelines import Timelines
 
 
 def rollup(feed: DataFrame) -> DataFrame:
@@ -40,9 +38,9 @@ def lead_changes(feed: DataFrame) -> DataFrame:
         .agg((sum_or_zero("amber") - sum_or_zero("cobalt")).alias("lead"))
         .where(lead != 0)
     )
-    previous = F.lag(F.struct("ts", "lead")).over(Window.partitionBy("locality").orderBy("ts"))
     return (
-        leads.withColumn("previous", previous)
+        Timelines.per("locality", feed)
+        .with_previous(leads, "lead")
         .where(F.signum(lead) != F.signum("previous.lead"))
         .select(
             "locality",

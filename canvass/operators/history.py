@@ -1,12 +1,12 @@
 """How the count of each precinct moved over time.
 
-Every operator first reduces the feed to one row per precinct and capture. Its windows therefore
-hold no more rows than there are captures, however many feed rows share a name.
+Every operator first reduces the feed to one row per precinct and capture, so its windows do not
+grow with the number of rows that share a name.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.election import COUNTERS, PRECINCT_TIE
@@ -16,8 +16,9 @@ from canvass.functions.votes import leader, margin, wide
 from canvass.operators.readings import readings
 from canvass.operators.timeline import capture_times
 from canvass.plans.joins import match
-from canvass.plans.ordered import fold_preceding, greatest_row, time_block, with_rank
+from canvass.plans.ordered import greatest_row, time_block, with_rank
 from canvass.plans.staging import stage
+from canvass.plans.timelines import OVERALL, Timelines
 from canvass.sources.schemas import ATTRIBUTES, READING_KEY
 
 # Each counter, and the column that holds its change since the previous reading.
@@ -26,14 +27,13 @@ GAINS = {"totalvotes": "total_gain", "amber": "amber_gain", "cobalt": "cobalt_ga
 
 def increments(feed: DataFrame, *carrying: str) -> DataFrame:
     """The batches of votes that each precinct added or lost, starting from zero."""
-    steps = _steps(readings(feed, *carrying))
+    steps = _steps(feed, *carrying)
     moved = F.greatest(*map(F.abs, GAINS.values())) > 0
     return steps.where(moved).select(*READING_KEY, "prev_ts", *GAINS.values(), *carrying)
 
 
-def count_drops(history: DataFrame) -> DataFrame:
+def count_drops(history: DataFrame, timelines: Timelines) -> DataFrame:
     """One row for each counter of a reading that is below its value in the reading before."""
-    previous = F.lag(F.struct("ts", *COUNTERS)).over(_in_time_order())
     counters = [
         F.struct(
             F.lit(counter).alias("counter_name"),
@@ -44,7 +44,7 @@ def count_drops(history: DataFrame) -> DataFrame:
         for counter in COUNTERS
     ]
     return (
-        history.withColumn("previous", previous)
+        timelines.with_previous(history, *COUNTERS)
         .select(*READING_KEY, F.inline(F.array(*counters)))
         .where(F.col("votes") < F.col("prev_votes"))
     )
@@ -59,9 +59,8 @@ def classify_falls(feed: DataFrame) -> DataFrame:
     - ``spike``: no count is lower than two readings ago, so the one between was too high.
     - ``revision``: any other fall.
     """
-    counts = F.struct(*COUNTERS)
-    order = _in_time_order()
-    earlier = {"previous": F.lag(counts).over(order), "older": F.lag(counts, 2).over(order)}
+    timelines = Timelines.per("precinct", feed)
+    paired = timelines.with_previous(readings(feed), *COUNTERS)
 
     def least_gain(since: str, *columns: str) -> Column:
         gains = [wide(now) - F.col(since)[then] for now, then in zip(columns, COUNTERS)]
@@ -71,13 +70,12 @@ def classify_falls(feed: DataFrame) -> DataFrame:
         F.when(F.least(*COUNTERS) < 0, "placeholder")
         .when(F.greatest(*COUNTERS) == 0, "reset")
         .when(least_gain("previous", "totalvotes", "cobalt", "amber") >= 0, "swap")
-        .when(least_gain("older", *COUNTERS) >= 0, "spike")
+        .when(least_gain("older.previous", *COUNTERS) >= 0, "spike")
         .otherwise("revision")
     )
     fall = -least_gain("previous", *COUNTERS)
     return (
-        readings(feed)
-        .withColumns(earlier)
+        timelines.with_previous(paired, "previous", name="older")
         .where(fall > 0)
         .select(*READING_KEY, fall.alias("largest_fall"), cause.alias("cause"))
     )
@@ -89,7 +87,7 @@ def carried_forward_totals(feed: DataFrame) -> DataFrame:
     No precinct-by-capture grid is built: the total at a time is the sum of all gains until then.
     """
     added = (
-        _steps(readings(feed))
+        _steps(feed)
         .groupBy("ts")
         .agg(
             *[F.sum(gain).alias(counter) for counter, gain in GAINS.items()],
@@ -100,7 +98,7 @@ def carried_forward_totals(feed: DataFrame) -> DataFrame:
     running = [*COUNTERS, "precincts"]
     earlier = {f"earlier_{name}": (F.sum, F.col(name)) for name in running}
     return (
-        fold_preceding(stage(added), earlier, order=["ts"], block=time_block("ts"))
+        OVERALL.earlier(stage(added), **earlier)
         .withColumns({name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in running})
         .select("ts", *running, (F.col("precincts") - F.col("present")).alias("carried"))
     )
@@ -108,14 +106,10 @@ def carried_forward_totals(feed: DataFrame) -> DataFrame:
 
 def drop_episodes(feed: DataFrame) -> DataFrame:
     """Each run of readings whose total is below the precinct's earlier peak."""
-    so_far = _in_time_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timelines = Timelines.per("precinct", feed)
     # The last reading that stood at the peak tells one episode from the next.
-    marked = readings(feed).withColumns(
-        {
-            "summit": F.max(F.struct("totalvotes", "ts")).over(so_far),
-            "next_ts": F.lead("ts").over(_in_time_order()),
-        }
-    )
+    summit = (F.max, F.struct("totalvotes", "ts"))
+    marked = timelines.earlier(timelines.with_next(readings(feed), "ts"), summit=summit)
     return (
         marked.where(F.col("totalvotes") < F.col("summit.totalvotes"))
         .groupBy("precinct", F.col("summit.ts").alias("summit_ts"))
@@ -137,9 +131,10 @@ def reporting_gaps(feed: DataFrame) -> DataFrame:
     """
     captures = stage(with_rank(capture_times(feed), "capture", by="ts", block=time_block))
     present = feed.where(filled("precinct")).select(*READING_KEY).distinct()
-    resumes_at = F.lead("capture").over(Window.partitionBy("precinct").orderBy("capture"))
+    resumes_at = F.col("next_capture")
     gaps = (
-        match(present, captures, "ts", "inner")
+        Timelines.per("precinct", captures)
+        .with_next(match(present, captures, "ts", "inner"), "capture")
         .select(
             "precinct",
             (F.col("capture") + 1).alias("first"),
@@ -156,13 +151,14 @@ def reporting_gaps(feed: DataFrame) -> DataFrame:
 
 def counting_milestones(feed: DataFrame) -> DataFrame:
     """When half and nine tenths of each precinct's votes were in, and when its lead settled."""
-    newest_first = Window.partitionBy("precinct").orderBy(F.desc("ts"))
-    from_the_end = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lead = margin()
-    marked = readings(feed).withColumns(
+    lead, own = margin(), F.struct("ts", "totalvotes")
+    ahead = Timelines.per("precinct", feed).later(
+        readings(feed), final=(F.max, own), lowest=(F.min, lead), highest=(F.max, lead)
+    )
+    marked = ahead.withColumns(
         {
-            "final_total": F.first("totalvotes").over(from_the_end),
-            "settled": (F.min(lead).over(from_the_end) > 0) | (F.max(lead).over(from_the_end) < 0),
+            "final_total": F.coalesce("final.totalvotes", "totalvotes"),
+            "settled": (F.least(lead, "lowest") > 0) | (F.greatest(lead, "highest") < 0),
         }
     )
 
@@ -186,44 +182,37 @@ def counting_milestones(feed: DataFrame) -> DataFrame:
 
 def count_periods(feed: DataFrame) -> DataFrame:
     """One row per period in which the counts of a precinct did not change."""
-    periods = _periods(readings(feed), COUNTERS)
+    periods = _periods(readings(feed), COUNTERS, Timelines.per("precinct", feed))
     return periods.select("precinct", "valid_from", "valid_to", *COUNTERS, "readings")
 
 
 def attribute_versions(feed: DataFrame) -> DataFrame:
     """One row per period in which the area, county and state of a precinct did not change."""
     located = feed.where(filled(*READING_KEY) & has_area())
-    periods = _periods(greatest_row(located, ["ts", "precinct"], ATTRIBUTES), ATTRIBUTES)
+    locations = greatest_row(located, ["ts", "precinct"], ATTRIBUTES)
+    periods = _periods(locations, ATTRIBUTES, Timelines.per("precinct", feed))
     return periods.select("precinct", "version_no", *ATTRIBUTES, "valid_from", "valid_to")
 
 
-def _in_time_order() -> WindowSpec:
-    return Window.partitionBy("precinct").orderBy("ts")
+def _steps(feed: DataFrame, *carrying: str) -> DataFrame:
+    """Every reading with ``prev_ts`` and its gains."""
+    paired = Timelines.per("precinct", feed).with_previous(readings(feed, *carrying), *COUNTERS)
+    gains = {gain: wide(c) - F.zeroifnull(f"previous.{c}") for c, gain in GAINS.items()}
+    return paired.withColumns({"prev_ts": F.col("previous.ts"), **gains})
 
 
-def _steps(history: DataFrame) -> DataFrame:
-    """Add ``prev_ts`` and the gains to every reading."""
-    order = _in_time_order()
-    gains = {gain: wide(c) - F.lag(c, default=0).over(order) for c, gain in GAINS.items()}
-    return history.withColumns({"prev_ts": F.lag("ts").over(order), **gains})
-
-
-def _periods(history: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the rows at which ``columns`` change, and measure the run that each one starts."""
-    order = _in_time_order()
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    values = F.struct(*columns)
-    starts = history.withColumns(
-        {
-            "unchanged": values.eqNullSafe(F.lag(values).over(order)),
-            "remaining": F.count("*").over(whole) - F.row_number().over(order) + 1,
-        }
-    ).where(~F.col("unchanged"))
-    return starts.withColumns(
-        {
-            "version_no": F.row_number().over(order).cast("long"),
-            "valid_from": F.col("ts"),
-            "valid_to": F.lead("ts").over(order),
-            "readings": F.col("remaining") - F.lead("remaining", default=0).over(order),
-        }
+def _periods(history: DataFrame, columns: Sequence[str], timelines: Timelines) -> DataFrame:
+    """One row per run of a precinct's consecutive rows that agree in ``columns``."""
+    paired = timelines.with_previous(timelines.with_next(history, "ts"), *columns)
+    same = F.struct(*columns) == F.struct(*[f"previous.{column}" for column in columns])
+    starts = (F.isnull("previous") | ~same).cast("long")
+    version_no = (F.zeroifnull("runs_before") + starts).alias("version_no")
+    return (
+        timelines.earlier(paired, runs_before=(F.sum, starts))
+        .groupBy("precinct", version_no, *columns)
+        .agg(
+            F.min("ts").alias("valid_from"),
+            F.max_by("next_ts", "ts").alias("valid_to"),
+            F.count("*").alias("readings"),
+        )
     )

@@ -21,8 +21,7 @@ def complete_rows(feed: DataFrame, *also: str) -> DataFrame:
 def readings(feed: DataFrame, *carrying: str) -> DataFrame:
     """One row per precinct and time: of its complete rows, the one with the greatest counts.
 
-    However many rows share a precinct name, it has at most one reading per capture. That is the
-    bound on every window over a precinct's history. ``carrying`` names further columns to keep.
+    ``carrying`` names further columns to keep.
     """
     return greatest_row(complete_rows(feed), ["ts", "precinct"], [*COUNTERS, *carrying])
 

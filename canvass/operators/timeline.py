@@ -12,8 +12,9 @@ from canvass.functions.nulls import filled
 from canvass.functions.times import seconds_between
 from canvass.functions.votes import sum_or_zero, sums
 from canvass.plans.joins import match
-from canvass.plans.ordered import greatest_row, with_previous, with_rank
+from canvass.plans.ordered import greatest_row, magnitude_block, with_rank
 from canvass.plans.staging import stage
+from canvass.plans.timelines import OVERALL
 
 
 def capture_times(feed: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def candidate_series(totals: DataFrame) -> DataFrame:
 
 def with_previous_total(totals: DataFrame) -> DataFrame:
     """Each snapshot's ``ts`` and ``totalvotes``, with those of the one before as ``previous``."""
-    return with_previous(totals.select("ts", "totalvotes"))
+    return OVERALL.with_previous(totals.select("ts", "totalvotes"), "totalvotes")
 
 
 def speed_columns() -> dict[str, Column]:
@@ -58,7 +59,7 @@ def counting_speed(totals: DataFrame) -> DataFrame:
 def rank_by_speed(totals: DataFrame) -> DataFrame:
     """Rank the snapshots by votes gained per second. Those without a speed share the last place."""
     ratios = stage(counting_speed(totals).select("ts", "ratio"))
-    return with_rank(ratios, "ranking", by="ratio", descending=True)
+    return with_rank(ratios, "ranking", by="ratio", descending=True, block=magnitude_block)
 
 
 def daily_close(totals: DataFrame) -> DataFrame:

@@ -3,5 +3,5 @@
 Nothing in this package knows about elections.
 """
 
-# The most rows of one group that a Python task is ever asked to hold.
+# The most rows of one group that a task is asked to hold. Larger groups are cut up.
 TASK_ROWS = 200_000

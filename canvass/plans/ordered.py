@@ -1,11 +1,11 @@
-"""Running totals, ranks and as-of joins over sequences too long for one task."""
+"""Running totals, ranks and greatest rows in groups that are too large for one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.functions.nulls import filled
+from canvass.functions.times import epoch_seconds
 from canvass.plans.joins import match
 
 # An aggregate that can be applied to its own results (sum, min or max), and what it aggregates.
@@ -16,13 +16,18 @@ _BLOCK_WIDTH = 2**16
 
 
 def number_block(column: str) -> Column:
-    """The block of a number, for ``fold_preceding``."""
+    """The block of a whole number, for ``fold_preceding``."""
     return F.floor(F.col(column) / _BLOCK_WIDTH)
 
 
+def magnitude_block(column: str) -> Column:
+    """The block of a real number, for ``fold_preceding``. Each is 0.1% wider than the last."""
+    return F.floor(F.signum(column) * F.log1p(F.abs(column)) * 1000)
+
+
 def time_block(column: str) -> Column:
-    """The block of a time, for ``fold_preceding``: its date."""
-    return F.to_date(column)
+    """The block of a time, for ``fold_preceding``: its minute."""
+    return F.floor(epoch_seconds(column) / 60)
 
 
 def fold_preceding(
@@ -30,7 +35,7 @@ def fold_preceding(
     folds: Mapping[str, Fold],
     *,
     order: Sequence[Column | str],
-    block: Column,
+    block: Column | None,
     within: Sequence[str] = (),
     descending: bool = False,
 ) -> DataFrame:
@@ -40,9 +45,11 @@ def fold_preceding(
     task sorts a whole group. Groups are cut by ``block``, which must never decrease along
     ``order``. Each block is reduced to one row, those rows are accumulated, and every block starts
     from what came before it. Nulls sort lowest, and a fold over no rows is null.
+
+    Groups that are known to fit a task need no ``block``.
     """
     direction = F.desc if descending else F.asc
-    rows = rows.withColumns({"_block": block, **{name: fold[1] for name, fold in folds.items()}})
+    rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
     totals = {name: aggregate(name) for name, (aggregate, _) in folds.items()}
 
     def over_earlier(partition: Sequence[str], *ordering: Column) -> dict[str, Column]:
@@ -50,6 +57,10 @@ def fold_preceding(
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: total.over(earlier) for name, total in totals.items()}
 
+    if block is None:
+        return rows.withColumns(over_earlier(within, *map(direction, order)))
+
+    rows = rows.withColumn("_block", block)
     openings = (
         rows.groupBy(*within, "_block")
         .agg(*[total.alias(name) for name, total in totals.items()])
@@ -90,42 +101,6 @@ def with_rank(
     return match(rows, ranks, keys, nulls_match=True)
 
 
-def with_previous(series: DataFrame) -> DataFrame:
-    """Add the preceding row of a series with one row per ``ts``, as the struct ``previous``.
-
-    A row with a null ``ts`` neither has a predecessor nor is one.
-    """
-    row = F.when(filled("ts"), _timed_struct(series))
-    return fold_preceding(series, {"previous": (F.max, row)}, order=["ts"], block=time_block("ts"))
-
-
-def as_of(
-    probes: DataFrame,
-    history: DataFrame,
-    name: str,
-    *,
-    within: Sequence[str] = (),
-    strictly_before: bool = False,
-) -> DataFrame:
-    """Add to each probe the last ``history`` row at or before its ``ts``, as the struct ``name``.
-
-    ``history`` has one row per group and ``ts``. Probes and history are merged in time order
-    instead of being compared in pairs, and a moment that many probes ask for is resolved once.
-    """
-    keys = [*within, "ts"]
-    events = history.select(*keys, _timed_struct(history.drop(*within)).alias("_event"))
-    moments = probes.select(*keys).distinct()
-    is_probe = F.isnull("_event")
-    merged = fold_preceding(
-        events.unionByName(moments, allowMissingColumns=True).where(filled(*keys)),
-        {name: (F.max, F.col("_event"))},
-        order=["ts", ~is_probe if strictly_before else is_probe],
-        block=time_block("ts"),
-        within=within,
-    )
-    return match(probes, merged.where(is_probe).select(*keys, name), keys)
-
-
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` columns of the row that is greatest by them, nulls lowest.
 
@@ -133,8 +108,3 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     greatest = F.max(F.struct(*order)).alias("_row")
     return rows.groupBy(*keys).agg(greatest).select(*keys, "_row.*")
-
-
-def _timed_struct(rows: DataFrame) -> Column:
-    """All columns as one struct that sorts by time."""
-    return F.struct("ts", *[column for column in rows.columns if column != "ts"])

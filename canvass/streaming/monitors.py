@@ -17,7 +17,7 @@ from canvass.operators.history import count_drops
 from canvass.operators.readings import RECENCY, complete_rows, last_readings, readings
 from canvass.operators.timeline import speed_columns
 from canvass.plans.joins import drop_matching, keep_matching, match
-from canvass.plans.ordered import with_previous
+from canvass.plans.timelines import OVERALL, Timelines
 from canvass.sources.storage import Folder
 from canvass.streaming.pace import Pace, run_stream
 from canvass.streaming.sinks import GrowingTable, LiveTable
@@ -77,8 +77,9 @@ def snapshot_totals(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
 
     def store(rows: DataFrame, batch_id: int) -> None:
         stored = LiveTable(output, "sums").replace(rows, batch_id)
-        gains = with_previous(stored).withColumn("gain", speed_columns()["gain"])
-        totals.replace(gains.drop("previous"), batch_id)
+        paired = OVERALL.with_previous(stored, "totalvotes")
+        gain = speed_columns()["gain"].alias("gain")
+        totals.replace(paired.select(*stored.columns, gain), batch_id)
 
     snapshots = feed.where(filled("ts")).groupBy("ts")
     summed = snapshots.agg(F.count("*").alias("row_count"), *sums(*COUNTERS))
@@ -150,21 +151,22 @@ def falling_counts(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     Readings that arrive in order only need their precinct's ``last`` reading. A late one can
     disprove an alert, so its precinct's alerts are worked out again from all its ``readings``.
     """
-    history = GrowingTable(output, "readings")
+    history, times = GrowingTable(output, "readings"), GrowingTable(output, "times")
     last, drops = LiveTable(output, "last"), LiveTable(output, "drops")
 
     def store(rows: DataFrame, batch_id: int) -> None:
         arrived = history.append(readings(rows), batch_id)
-        tails = last.before(batch_id)
+        times.append(arrived.select("ts").distinct(), batch_id)
+        timelines, tails = Timelines.per("precinct", times.read()), last.before(batch_id)
         if tails is None:
-            recent, alerts = arrived, count_drops(arrived)
+            recent, alerts = arrived, count_drops(arrived, timelines)
         else:
             recent = arrived.unionByName(tails)
             ends = tails.select("precinct", F.col("ts").alias("last_ts"))
             late = match(arrived, ends, "precinct").where(F.col("ts") <= F.col("last_ts"))
             known = recent.unionByName(keep_matching(history.read(), late, "precinct"))
             settled = drop_matching(drops.before(batch_id), late, "precinct")
-            alerts = settled.unionByName(count_drops(readings(known)))
+            alerts = settled.unionByName(count_drops(readings(known), timelines))
         updates = [
             lambda: last.replace(last_readings(recent), batch_id),
             lambda: drops.replace(alerts, batch_id),

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from canvass.plans.dominance import count_below
 from canvass.plans.graphs import connected_components, subtree_sums
 from canvass.plans.joins import drop_matching, flag_matching, keep_matching, match
-from canvass.plans.ordered import as_of, with_rank
+from canvass.plans.ordered import with_rank
 from canvass.plans.repeat import repeat_rows
 from canvass.plans.staging import stage
+from canvass.plans.timelines import Timelines
 from tests.compare import bag, settings
 from tests.made_up import at
 
@@ -69,8 +70,9 @@ def test_rank_equals_the_window_function(spark, descending, within):
     assert bag(ranked) == bag(expected)
 
 
+@pytest.mark.parametrize("few", [False, True])
 @pytest.mark.parametrize("strictly_before", [False, True])
-def test_as_of_finds_the_last_row_across_empty_days(spark, strictly_before):
+def test_as_of_finds_the_last_row_across_empty_days(spark, strictly_before, few):
     draw = random.Random(2)
     times = [at("01 00:00") + timedelta(hours=6 * step) for step in range(60)]
     events = [(key, time, draw.random()) for key in "xy" for time in draw.sample(times, 8)]
@@ -80,11 +82,10 @@ def test_as_of_finds_the_last_row_across_empty_days(spark, strictly_before):
         found = [e for e in events if time and e[0] == key and e[1] <= time]
         return max((e[1] for e in found if not (strictly_before and e[1] == time)), default=None)
 
-    result = as_of(
+    result = Timelines(["key"], few).as_of(
         spark.createDataFrame(asked, "key string, ts timestamp_ntz"),
         spark.createDataFrame(events, "key string, ts timestamp_ntz, value double"),
         "last",
-        within=["key"],
         strictly_before=strictly_before,
     )
     found = result.select("key", "ts", F.col("last.ts").alias("found"))
