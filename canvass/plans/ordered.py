@@ -106,5 +106,5 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     This is an aggregate and not a window, so a hot key is reduced before the shuffle.
     """
-    greatest = F.max(F.struct(*order)).alias("_row")
-    return rows.groupBy(*keys).agg(greatest).select(*keys, "_row.*")
+    greatest = F.max(F.struct(*order))
+    return rows.groupBy(*keys).agg(*[greatest[column].alias(column) for column in order])

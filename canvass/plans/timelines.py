@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ class Timelines:
     @classmethod
     def per(cls, key: str, *sources: DataFrame) -> "Timelines":
         """Timelines of ``key`` over the times in ``sources``, which are counted now."""
-        times = sum(rows.agg(F.approx_count_distinct("ts")).first()[0] for rows in sources)
-        return cls([key], few=times <= TASK_ROWS)
+        times = reduce(DataFrame.union, [rows.select("ts") for rows in sources])
+        (count,) = times.agg(F.approx_count_distinct("ts")).first()
+        return cls([key], few=count <= TASK_ROWS)
 
     def earlier(self, rows: DataFrame, *ties: Column | str, **folds: Fold) -> DataFrame:
         """Add each fold over the key's earlier rows. ``ties`` orders the rows of one time."""

@@ -81,6 +81,14 @@ def test_no_plan_funnels_a_hot_key_or_pairs_up_rows(request, plans, job):
                 assert splittable or both_reduced or unique_keys, text
 
 
+@pytest.mark.parametrize("job", ["winner", "results_as_of", "validate_moves"])
+def test_a_few_requested_keys_thin_out_the_feed_before_any_shuffle(spark, sample, job):
+    plan = operators(JOBS[job](spark, sample))
+    (join,) = [index for index, (_, text) in enumerate(plan) if "LeftSemi" in text]
+    rows, keys = inputs_of(plan, join)
+    assert rows.startswith("FileScan") and keys.startswith("BroadcastExchange")
+
+
 def test_accents_are_dropped_per_name_and_not_per_row(spark, sample):
     plan = operators(JOBS["lookup_winner_any_spelling"](spark, sample))
     assert sum(text.startswith("ArrowEvalPython") for _, text in plan) == 2
