@@ -1,7 +1,7 @@
 """What every batch of change requests has in common.
 
-A batch is first decided against the tables as they stand, which adds an outcome to each request,
-and then applied from those outcomes.
+A batch has two steps. Deciding checks each request against the tables as they stand and adds its
+outcome. Applying builds the new table and the audit entries from those outcomes.
 """
 
 from collections.abc import Sequence

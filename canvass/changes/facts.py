@@ -47,7 +47,7 @@ def decide(
     precincts: DataFrame,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """The requests of one kind with their outcomes, decided against the tables as they stand."""
+    """The requests of one kind with their outcomes, checked against the tables as they stand."""
     if op == INSERT:
         return decide_inserts(requests, precincts, calendar)
     if op == UPDATE:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.concurrency import side_by_side
 from canvass.election import CALENDAR, Calendar
 from canvass.functions.nulls import filled
-from canvass.operators import identity, normalize, quality, results, timeline
+from canvass.operators import identity, normalize, quality, results, snapshots
 from canvass.operators.readings import latest_rows
 from canvass.plans.staging import stage
 from canvass.sources.exports import LOADED, SKIPPED, parse_lines
@@ -138,5 +138,5 @@ def _store_standings(output: Folder, feed: DataFrame) -> dict[str, DataFrame]:
 
 
 def _store_timeline(output: Folder, feed: DataFrame) -> dict[str, DataFrame]:
-    totals = output.publish("timeline", timeline.snapshot_totals(feed.where(filled("ts"))))
-    return {"timeline": totals, "daily": output.publish("daily", timeline.daily_close(totals))}
+    totals = output.publish("timeline", snapshots.snapshot_totals(feed.where(filled("ts"))))
+    return {"timeline": totals, "daily": output.publish("daily", snapshots.daily_close(totals))}

@@ -93,7 +93,7 @@ def precinct_audit_log(
 def _decide_each_op(
     requests: DataFrame, precincts: DataFrame, facts: DataFrame
 ) -> dict[str, DataFrame]:
-    """Each op as a batch of its own, decided against the unchanged tables."""
+    """Each op as a batch of its own, checked against the unchanged tables."""
     return {
         INSERT: changes.decide_inserts(requests, precincts),
         UPDATE: changes.decide_updates(requests, precincts, facts),

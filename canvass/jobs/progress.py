@@ -2,39 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.operators import counties, estimates, history, timeline
+from canvass.operators import counties, estimates, history, snapshots
 from canvass.sources.runs import open_run
 from canvass.sources.tables import Source, read_feed
 
 
 def candidate_series(spark: SparkSession, source: Source) -> DataFrame:
     """Each candidate's overall votes at every capture, in time order."""
-    return timeline.candidate_series(_totals(spark, source))
+    return snapshots.candidate_series(_totals(spark, source))
 
 
 def gain_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """The votes gained, seconds taken and votes per second at every capture."""
-    return timeline.counting_speed(_totals(spark, source))
+    return snapshots.counting_speed(_totals(spark, source))
 
 
 def rank_timestamps(spark: SparkSession, source: Source) -> DataFrame:
     """The captures ranked from the fastest counting to the slowest."""
-    return timeline.rank_by_speed(_totals(spark, source))
+    return snapshots.rank_by_speed(_totals(spark, source))
 
 
 def daily_close(spark: SparkSession, source: Source) -> DataFrame:
     """The last capture of each date and the overall counts at that moment."""
-    return timeline.daily_close(_totals(spark, source))
+    return snapshots.daily_close(_totals(spark, source))
 
 
 def vote_drops(spark: SparkSession, source: Source) -> DataFrame:
     """The captures at which the overall total fell, which a running count never should."""
-    return timeline.vote_drops(_totals(spark, source))
+    return snapshots.vote_drops(_totals(spark, source))
 
 
 def lost_votes_investigation(spark: SparkSession, source: Source) -> DataFrame:
     """The precincts behind each fall in the overall total, and what happened to them."""
-    return timeline.explain_drops(read_feed(spark, source))
+    return snapshots.explain_drops(read_feed(spark, source))
 
 
 def carried_forward_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,4 +104,4 @@ def approx_turnout_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _totals(spark: SparkSession, source: Source) -> DataFrame:
-    return timeline.snapshot_totals(read_feed(spark, source))
+    return snapshots.snapshot_totals(read_feed(spark, source))

@@ -7,7 +7,7 @@ from canvass.election import CALENDAR, Calendar
 from canvass.functions.times import moment
 from canvass.operators.history import GAINS, increments
 from canvass.plans.joins import match
-from canvass.plans.ordered import with_rank
+from canvass.plans.ordered import magnitude_block, with_rank
 from canvass.plans.staging import stage
 
 _MEASURES = ("log_size", "lean")
@@ -53,7 +53,7 @@ def score_batches(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
         # Three decimals keep the histogram behind the ranking small.
         F.bround(F.hypot(excess, split_z), 3).alias("score"),
     )
-    return with_rank(stage(scored), "ranking", by="score", descending=True)
+    return with_rank(stage(scored), "ranking", by="score", descending=True, block=magnitude_block)
 
 
 def _batches(feed: DataFrame, calendar: Calendar) -> DataFrame:

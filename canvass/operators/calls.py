@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canvass.election import CALENDAR, CANDIDATES, COUNTERS, Calendar
 from canvass.functions.names import one_of, search_key
 from canvass.functions.nulls import filled
-from canvass.operators import timeline
+from canvass.operators import snapshots
 from canvass.operators.readings import RECENCY, readings
 from canvass.operators.results import winner_columns
 from canvass.plans.joins import keep_groups, match
@@ -99,7 +99,7 @@ def snapshot_at(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def preceding_captures(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """For each ``call_id``, the ``ts`` of the last capture strictly before the call's time."""
-    captures = timeline.capture_times(feed)
+    captures = snapshots.capture_times(feed)
     found = OVERALL.as_of(calls.select("call_id", "ts"), captures, "capture", strictly_before=True)
     return found.select("call_id", "capture.ts")
 
@@ -112,7 +112,7 @@ def snapshot_before(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def snapshot_total(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The overall total at each call's time; null if nothing was captured then."""
-    totals = timeline.snapshot_totals(feed).select("ts", "totalvotes")
+    totals = snapshots.snapshot_totals(feed).select("ts", "totalvotes")
     return match(calls.select("call_id", "ts"), totals, "ts")
 
 
@@ -121,7 +121,7 @@ def gain_delta(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
     A time at which nothing was captured still gets its seconds, but no gain.
     """
-    steps = timeline.with_previous_total(timeline.snapshot_totals(feed))
+    steps = snapshots.with_previous_total(snapshots.snapshot_totals(feed))
     captured = F.col("last.ts") == F.col("ts")
     last = F.struct("last.ts", "last.totalvotes")
     compared = OVERALL.as_of(calls.select("call_id", "ts"), stage(steps), "last").withColumns(
@@ -130,7 +130,7 @@ def gain_delta(feed: DataFrame, calls: DataFrame) -> DataFrame:
             "previous": F.when(captured, F.col("last.previous")).otherwise(last),
         }
     )
-    speed = timeline.speed_columns()
+    speed = snapshots.speed_columns()
     return compared.withColumns(speed).select("call_id", "ts", *speed)
 
 
@@ -163,7 +163,7 @@ def votes_per_day(feed: DataFrame, calls: DataFrame, calendar: Calendar = CALEND
     The opening day counts as zero, and a day outside the calendar gets a ``message``. A call
     gives no row if either day has no capture.
     """
-    closes = timeline.daily_close(timeline.snapshot_totals(feed))
+    closes = snapshots.daily_close(snapshots.snapshot_totals(feed))
     # A close ends its own day and opens the next one.
     ends = F.col("date") == F.col("close_date")
     added = (

@@ -14,7 +14,7 @@ from canvass.functions.nulls import filled
 from canvass.functions.rules import has_area
 from canvass.functions.votes import leader, margin, wide
 from canvass.operators.readings import readings
-from canvass.operators.timeline import capture_times
+from canvass.operators.snapshots import capture_times
 from canvass.plans.joins import match
 from canvass.plans.ordered import greatest_row, time_block, with_rank
 from canvass.plans.staging import stage
@@ -63,6 +63,7 @@ def classify_falls(feed: DataFrame) -> DataFrame:
     paired = timelines.with_previous(readings(feed), *COUNTERS)
 
     def least_gain(since: str, *columns: str) -> Column:
+        """The smallest rise from the three counters in the struct ``since`` to ``columns``."""
         gains = [wide(now) - F.col(since)[then] for now, then in zip(columns, COUNTERS)]
         return F.least(*gains)
 

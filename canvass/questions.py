@@ -10,7 +10,7 @@ from canvass.election import CALENDAR, CANDIDATES, COUNTERS, Calendar
 from canvass.functions.nulls import filled
 from canvass.functions.times import moment
 from canvass.functions.votes import sums
-from canvass.operators import calls, results, timeline
+from canvass.operators import calls, results, snapshots
 from canvass.operators.readings import latest_rows
 
 
@@ -60,7 +60,7 @@ class Questions:
 
     def votes_over_time(self, candidate: str) -> DataFrame:
         """A candidate's overall votes at every capture, in time order."""
-        series = timeline.candidate_series(timeline.snapshot_totals(self._feed))
+        series = snapshots.candidate_series(snapshots.snapshot_totals(self._feed))
         return _only(series, candidate=_choose(candidate, CANDIDATES))
 
     def category_result(self, word: str) -> DataFrame:

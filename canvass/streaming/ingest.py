@@ -66,7 +66,7 @@ def fact_inserts(
     pace: Pace,
     calendar: Calendar,
 ) -> DataFrame:
-    """Decide insert requests as they arrive and return those ``accepted``, with their counties.
+    """Check insert requests as they arrive and return those ``accepted``, with their counties.
 
     ``facts`` starts as a copy of the stored table and receives the accepted rows, ``fact_audit``
     logs them, and ``rejected`` keeps the other inserts with their reasons.

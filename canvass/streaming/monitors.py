@@ -15,7 +15,7 @@ from canvass.functions.nulls import filled
 from canvass.functions.votes import leader, margin, sums, wide
 from canvass.operators.history import count_drops
 from canvass.operators.readings import RECENCY, complete_rows, last_readings, readings
-from canvass.operators.timeline import speed_columns
+from canvass.operators.snapshots import speed_columns
 from canvass.plans.joins import drop_matching, keep_matching, match
 from canvass.plans.timelines import OVERALL, Timelines
 from canvass.sources.storage import Folder
