@@ -82,7 +82,7 @@ def _change_facts(request: dict, precincts: dict, facts: dict) -> dict:
     readings = facts[request["old_precinct"]]
     if op != INSERT and (old_ts is None or old_ts not in readings):
         return {"status": NOOP}
-    if new is not None and new not in precincts:
+    if new is not None and not (request["has_parent"] or new in precincts):
         return {"status": REJECTED}
     copies = 1 if op == INSERT else readings.pop(old_ts)
     if new is not None:

@@ -1,7 +1,7 @@
 """Running mixed requests in call order, each seeing the effects of those before it.
 
 Whether a rename succeeds depends on the whole history of both names, so such requests have to be
-decided one after another. Only requests on names that are linked by a rename or a re-keyed fact
+decided one after another. Only requests on keys that are linked by a rename or a re-keyed fact
 can affect each other, though, and those groups are decided in parallel on keys and counts alone.
 The tables and logs then follow from the decisions by joins.
 """
@@ -9,7 +9,7 @@ The tables and logs then follow from the decisions by joins.
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.changes import facts as fact_changes
@@ -45,11 +45,11 @@ class Replay(NamedTuple):
         has the ``copies`` that it affected, and an applied precinct request the ``first_name`` and
         number of ``updates`` of the row that it wrote.
         """
-        steps = stage(self._steps(calendar))
+        steps = self._steps(calendar)
         undecided = steps.where(F.isnull("status"))
         decided = replay_in_order(
-            undecided.unionByName(self._opening_state(undecided), allowMissingColumns=True),
-            partial(_group_linked_names, task_rows=task_rows),
+            stage(undecided.unionByName(self._opening_state(undecided), allowMissingColumns=True)),
+            partial(group_linked_keys, task_rows=task_rows),
             settle_changes,
             tie_break=["on_facts"],
             task_rows=task_rows,
@@ -100,6 +100,7 @@ class Replay(NamedTuple):
                 F.when(writes, F.col("precinct")).alias("precinct"),
                 epoch_micros("ts").alias("ts"),
                 F.when(writes & filled("refusal"), REJECTED).alias("status"),
+                F.lit(False).alias("has_parent"),
             )
         )
 
@@ -138,17 +139,45 @@ def replay_facts(
     return versions.facts_after_chains(facts, stage(accepted))
 
 
-def _group_linked_names(work: DataFrame, task_rows: int) -> DataFrame:
-    """Put two names in one ``group`` if a request leads from one to the other.
+def group_linked_keys(work: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Put two keys in one ``group`` if a request leads from one to the other.
 
-    A name without state that no request could create links nothing, however popular it is. Names
-    are hashed: a collision only merges two groups, which is harmless.
+    A name that a precinct request mentions is one key together with all its facts. Any other name
+    exists either throughout or not at all, which ``has_parent`` records, so each of its readings
+    is a key of its own. Keys are hashed: a collision only merges two groups, which is harmless.
     """
-    possible = work.where(F.isnull("request_id") | ~F.col("on_facts"))
-    linked = work
-    for end, name in {"a": "old_precinct", "b": "precinct"}.items():
-        flagged = flag_matching(linked, possible, {name: "precinct"}, end)
-        linked = flagged.withColumn(end, F.when(F.col(end), F.xxhash64(name)))
-    linked = stage(linked.withColumn("node", F.coalesce("a", "b", F.xxhash64("request_id"))))
+    names = _possible_names(work)
+
+    def key(name: str, ts: str, status: str) -> Column:
+        contested = F.col(status)["contested"]
+        return F.when(contested, F.xxhash64(name)).when(~contested, F.xxhash64(name, ts))
+
+    a, b = key("old_precinct", "old_ts", "old"), key("precinct", "ts", "new")
+    described = match(work, names.toDF("old_precinct", "old"), "old_precinct")
+    linked = stage(
+        match(described, names.toDF("precinct", "new"), "precinct")
+        .withColumn("has_parent", F.col("new.stored") & ~F.col("new.contested"))
+        .withColumns({"a": a, "b": b, "node": F.coalesce(a, b, F.xxhash64("request_id"))})
+    )
     grouped = match(linked, connected_components(linked, task_rows), "node")
     return grouped.select(*work.columns, F.coalesce("component", "node").alias("group"))
+
+
+def _possible_names(work: DataFrame) -> DataFrame:
+    """The names that have state or might be created. Others link nothing, however popular.
+
+    In a part of a group that was cut, ``has_parent`` may be the only sign that a name is stored.
+    """
+    is_state, on_precincts = F.isnull("request_id"), ~F.col("on_facts")
+    is_own = F.col("name") == F.col("precinct")
+    status = F.struct(
+        F.bool_or(is_own & ((is_state & on_precincts) | F.col("has_parent"))).alias("stored"),
+        F.bool_or(~is_state & on_precincts).alias("contested"),
+    )
+    return (
+        work.where(is_state | on_precincts | F.col("has_parent"))
+        .withColumn("name", F.explode(F.array("old_precinct", "precinct")))
+        .groupBy("name")
+        .agg(F.when(F.bool_or(is_own), status).alias("status"))
+        .where(filled("status"))
+    )

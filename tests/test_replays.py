@@ -1,9 +1,11 @@
 """The replays agree with running the requests one at a time, in every table that they store."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from canvass.changes import moves
-from canvass.changes.replay import Replay
+from canvass.changes.replay import Replay, group_linked_keys
 from canvass.jobs import replays, transfers
 from canvass.sources.schemas import FACT_COLUMNS, FEED_COLUMNS
 from canvass.sources.tables import read_tables
@@ -96,8 +98,32 @@ def test_moves_in_order(spark, request, tmp_path, tables):
     assert_holds(spark.read.parquet(f"{tmp_path}/vote_feed"), feed, FEED_COLUMNS)
 
 
-def test_groups_too_large_for_a_task_are_replayed_in_parts(spark, tmp_path):
-    folder = write_tables(tmp_path, **awkward_tables(seed=2))
+def test_a_popular_precinct_does_not_tie_its_requests_together(spark, tmp_path, monkeypatch):
+    times = [at(f"04 {hour:02}:00") for hour in range(20)]
+    requests = [
+        {"request_id": 2 * number + offset, "op": "update", "precinct": name, "ts": ts}
+        | {"old_precinct": "Popular", "old_ts": ts}
+        for number, ts in enumerate(times)
+        for offset, name in enumerate(["Popular", "Never stored"])
+    ]
+    folder = write_tables(
+        tmp_path,
+        stored_precincts=[{"precinct": "Popular"}],
+        stored_facts=[{"precinct": "Popular", "ts": ts} for ts in times],
+        fact_requests=requests,
+    )
+    grouping = Mock(wraps=group_linked_keys)
+    monkeypatch.setattr("canvass.changes.replay.group_linked_keys", grouping)
+    outcomes = Replay(*read_tables(spark, folder, *REPLAYED)).decide(task_rows=2)
+    assert bag(outcomes, ["status"]) == {("applied",): 20, ("rejected",): 20}
+    assert grouping.call_count == 1, "no group had to be cut"
+
+
+@pytest.mark.parametrize("precinct_requests", [12, 160])
+def test_groups_too_large_for_a_task_are_replayed_in_parts(spark, tmp_path, precinct_requests):
+    tables = awkward_tables(seed=2)
+    del tables["precinct_requests"][precinct_requests:]
+    folder = write_tables(tmp_path, **tables)
     expected = expected_tables(folder)
     replay = Replay(*read_tables(spark, folder, *REPLAYED))
     outcomes = replay.decide(task_rows=90)
