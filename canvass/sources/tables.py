@@ -56,8 +56,9 @@ def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: in
     parent, slash, leaf = table_path(source, name).rpartition("/")
     # The file source takes a plain path for a folder. A one-item glob also matches a single file.
     pattern = f"{parent}{slash}{{{leaf}}}"
-    reader = spark.readStream.schema(_on_disk(name)).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern).to(SCHEMAS[name])
+    # By default, a file that is dated a week before the newest one would be skipped in silence.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(_on_disk(name)).parquet(pattern).to(SCHEMAS[name])
 
 
 def _on_disk(name: str) -> StructType:

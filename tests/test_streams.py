@@ -1,5 +1,6 @@
 """Streams reach the batch answer whatever the batches, the arrival order and the restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -94,6 +95,16 @@ def test_a_late_capture_joins_two_sessions(spark, tmp_path):
     assert sessions_after("04 12:00") == [3]
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    inbox = Inbox(tmp_path, "vote_feed")
+    inbox.deliver([reading("04 10:00", 5)])
+    streams.stream_snapshot_totals(spark, inbox.source, str(tmp_path / "out"))
+    inbox.deliver([reading("04 10:00", 7)])
+    os.utime(inbox.folder / "2.parquet", (1, 1))
+    totals = streams.stream_snapshot_totals(spark, inbox.source, str(tmp_path / "out"))
+    assert totals.first().totalvotes == 12
+
+
 def test_a_precinct_that_moves_leaves_its_old_county(spark, tmp_path):
     inbox = Inbox(tmp_path, "vote_feed")
     inbox.deliver([reading("04 10:00", 5, "North")], [reading("04 11:00", 7, "South")])
