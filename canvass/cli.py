@@ -21,8 +21,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         for name, job in JOBS.items():
             print(f"{name:30}{summary(job)}")
-    else:
+        return
+    try:
         _run(arguments)
+    except FileExistsError as refusal:
+        raise SystemExit(f"canvass: {refusal}") from refusal
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -18,7 +18,7 @@ def test_a_report_is_stored_and_not_overwritten(spark, awkward, tmp_path):
     command = ["run", "daily_close", "--source", awkward, "--output", str(tmp_path)]
     main(command)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/daily_close"), "daily_close", awkward)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="daily_close exists"):
         main(command)
 
 

@@ -90,6 +90,20 @@ def test_models_cope_with_few_and_identical_precincts(spark, tmp_path, precincts
         assert job(spark, folder).toPandas()[estimate].between(0, highest).sum() == precincts
 
 
+@pytest.mark.parametrize("endings", [2, 3, 4])
+def test_models_cope_with_identical_starts_and_a_few_endings(spark, tmp_path, endings):
+    feed = []
+    for number in range(24):
+        late = 10 * (number % endings)
+        feed.append(reading(f"Alder {number}", "04 10:00", 10, 4, 6))
+        feed.append(reading(f"Alder {number}", "06 10:00", 10 + late, 4 + late, 6))
+    folder = write_tables(tmp_path, vote_feed=feed)
+    for job, estimate, highest in FORECASTS:
+        assert job(spark, folder).toPandas()[estimate].between(0, highest).sum() == 24
+    clusters = learning.cluster_counting_curves(spark, folder).toPandas()
+    assert clusters.cluster_no.nunique() == endings and clusters.distance.max() < 1e-9
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_clusters_are_tight_and_ordered_by_speed(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
