@@ -48,7 +48,8 @@ def train_span_model(
     """Fit a model on at most ``max_examples`` short rows of ``text`` and its personal ``spans``.
 
     Two thirds of them grow the trees. The rest calibrate the margins, and set each kind's
-    threshold to where mistakes cost least, a miss counting ``miss_cost`` false alarms.
+    threshold to where mistakes cost least, a miss counting ``miss_cost`` false alarms. Examples
+    without any candidate give a model that accepts none.
     """
     sample = bounded_sample(examples.select("text", "spans").where("text != ''"), max_examples)
     labelled = [
@@ -59,7 +60,8 @@ def train_span_model(
         for span in propose(text, hint)
     ]
     if not labelled:
-        raise ValueError("the examples hold no candidate spans to learn from")
+        blank = BoostedTrees.fit(np.zeros((1, 1)), np.zeros(1), trees=1)
+        return SpanModel(blank, (0.0, 1.0), dict.fromkeys(KINDS, 1.0))
     candidates, labels, held_out = zip(*labelled)
     features, labels, held_out = _features(candidates), np.array(labels), np.array(held_out)
     trees = BoostedTrees.fit(features[~held_out], labels[~held_out])

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.llm.personal_spans import CUES, KINDS, Span, iban_remainder, passes_luhn
 
-# In a shape, these stand for a random one of their characters. "N" is a number up to 255.
+# In a shape, "N" is a number up to 255, "~" a word, and each of these one of its characters.
 _MARKS = {
     "#": digits,
-    "?": ascii_lowercase,
     "^": ascii_uppercase,
     "%": digits + "abcdef",
     "*": digits + ascii_letters,
@@ -21,28 +20,28 @@ _MARKS = {
 
 # Shapes that are personal unless announced as something harmless.
 _EVIDENT = {
-    "email": ("???.##@????.example", "????é@???.example", "???? [at] ???? [dot] example"),
+    "email": ("~.##@~.example", "~é@~.example", "~ [at] ~ [dot] example"),
     "ip": ("N.N.N.N", "2001:db8::%%%%:%%%", "%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%"),
     "card": ("#" * 16, "4" + "#" * 15, "#### #### #### ####", "5###-####-####-####"),
     "phone": ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####"),
     "national_id": ("###-##-####",),
     "iban": ("^^00" + "#" * 18, "^^00 ^^^^ #### #### #### ##"),
-    "secret": ("??_#^" + "*" * 30, "^^^^#" + "*" * 15),
+    "secret": ("~_#^" + "*" * 30, "^^^^#" + "*" * 15),
 }
 
 # Shapes that are personal only if announced as such.
 _AMBIGUOUS = {
-    "email": ("????? at ???? dot example", "????? at ????.example"),
+    "email": ("~ at ~ dot example", "~ at ~.example"),
     "card": ("#" * 13, "3" + "#" * 14, "#" * 19),
     "phone": ("#" * 10, "0## ### ####", "0###/######", "###.###.####"),
     "national_id": ("#" * 9, "### ## ####"),
     "birth_date": ("19##-0#-1#", "1#.0#.19##", "#/2#/19##", "1# March 19##", "July #, 19##"),
-    "secret": ("%" * 32, "%" * 40, "%" * 64, "????????####"),
-    "name": ("^???? ^??????", "^??? ^????"),
+    "secret": ("%" * 32, "%" * 40, "%" * 64, "~******####"),
+    "name": ("^~ ^~",),
 }
 
 # Shapes that are never personal.
-_LOOK_ALIKES = ("##:##:##", "3##.9##.N.N", "N.N.N.N.N", "0." + "#" * 16, "?????-????-20##", "0# ##")
+_LOOK_ALIKES = ("##:##:##", "3##.9##.N.N", "N.N.N.N.N", "0." + "#" * 16, "~-~-20##", "0# ##")
 
 _FILLER = "the of and we saw it was on in near later then please see here with from about".split()
 _LINKS = (" ", " ", ": ", " is ", ". ", " = ", ' = "', " number ", "=")
@@ -80,10 +79,14 @@ def _sentence(random: Random) -> tuple[str, list[Span]]:
 
 
 def _filled(shape: str, random: Random) -> str:
-    return "".join(
-        str(random.randrange(256)) if mark == "N" else random.choice(_MARKS.get(mark, mark))
-        for mark in shape
-    )
+    def fill(mark: str) -> str:
+        if mark == "N":
+            return str(random.randrange(256))
+        if mark == "~":
+            return "".join(random.choices(ascii_lowercase, k=random.randint(2, 9)))
+        return random.choice(_MARKS.get(mark, mark))
+
+    return "".join(map(fill, shape))
 
 
 def _with_check_digits(kind: str, value: str) -> str:

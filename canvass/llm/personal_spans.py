@@ -108,7 +108,7 @@ def describe(text: str, span: Span) -> list[float]:
         len(set(value)),
         len(groups),
         max(map(len, groups), default=0),
-        *(mark in value for mark in "@+(.-: "),
+        *(mark in value for mark in "@+([.-: "),
         digits[0] if digits else -1,
         passes_luhn(value),
         span.kind == "iban" and iban_remainder(value) == 1,
