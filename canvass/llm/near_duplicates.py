@@ -91,8 +91,14 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     if doubtful.isEmpty():
         return components
     unsettled = _label(keep_matching(texts, doubtful, "node", unique=True), components)
-    bridges = _verify(_bridge_candidates(unsettled, similarity), texts, similarity)
-    return connected_components(links.unionByName(bridges))
+    entries = stage(_hopeful(_rare_shingles(unsettled, similarity)))
+    # Most strays join their group through its core, and then need not meet its other members.
+    for candidates in (_with_cores, _across_components):
+        pairs = stage(candidates(_label(entries, components)))
+        if not pairs.isEmpty():
+            links = links.union(stage(_verify(pairs, texts, similarity)))
+            components = connected_components(links)
+    return components
 
 
 def _table_keys(nodes: DataFrame) -> DataFrame:
@@ -148,27 +154,6 @@ def _in_divided_stars(stars: DataFrame, components: DataFrame) -> DataFrame:
     return _ends(keep_matching(stars, divided, "b", unique=True)).distinct()
 
 
-def _bridge_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components that their rarest shared shingle does not rule out.
-
-    A node is matched with a component as a whole before it meets any member, so the pairs inside
-    one component are never formed, however large it is.
-    """
-    entries = _rare_shingles(texts, similarity)
-    extremes = [F.min("size").alias("their_size"), F.max("reach").alias("their_reach")]
-    fits = (F.col("their_size") <= F.col("reach")) & (F.col("size") <= F.col("their_reach"))
-
-    def meet(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-        return match(rows, others, keys, "inner").where(fits).drop("their_size", "their_reach")
-
-    hopeful = stage(meet(entries, entries.groupBy("shingle").agg(*extremes), "shingle"))
-    theirs = hopeful.withColumnRenamed("component", "theirs")
-    reaching = meet(hopeful, theirs.groupBy("shingle", "theirs").agg(*extremes), "shingle")
-    members = theirs.withColumnsRenamed({"node": "b", "size": "their_size", "reach": "their_reach"})
-    pairs = meet(reaching.where(F.col("component") < F.col("theirs")), members, "shingle", "theirs")
-    return pairs.select(F.col("node").alias("a"), "b").distinct()
-
-
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each node that could be the rarest it shares with a near duplicate.
 
@@ -193,3 +178,43 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .where(100 * most >= percent * size)
         .select("shingle", "node", "component", "size", reach.alias("reach"))
     )
+
+
+def _hopeful(entries: DataFrame) -> DataFrame:
+    """The entries that may fit another of their shingle, with the ``core`` that reaches furthest."""
+    core = F.max_by("node", F.col("reach") - F.col("size") + uniform("node")).alias("core")
+    extremes = entries.groupBy("shingle").agg(*_extremes(), core)
+    return _fitting(entries, extremes, "shingle").drop("component")
+
+
+def _with_cores(entries: DataFrame) -> DataFrame:
+    cores = entries.where(F.col("node") == F.col("core"))
+    pairs = _fitting(entries, _as_partners(cores), "shingle")
+    return pairs.where(F.col("component") != F.col("theirs")).selectExpr("node a", "b").distinct()
+
+
+def _across_components(entries: DataFrame) -> DataFrame:
+    """All pairs from different components that fit under some shingle.
+
+    A node is matched with a component as a whole before it meets any member, so the pairs inside
+    one component are never formed, however large it is.
+    """
+    wholes = entries.groupBy("shingle", F.col("component").alias("theirs")).agg(*_extremes())
+    reaching = _fitting(entries, wholes, "shingle").where(F.col("component") < F.col("theirs"))
+    pairs = _fitting(reaching, _as_partners(entries), "shingle", "theirs")
+    return pairs.selectExpr("node a", "b").distinct()
+
+
+def _extremes() -> list[Column]:
+    """The best partner that a group of entries could hold."""
+    return [F.min("size").alias("their_size"), F.max("reach").alias("their_reach")]
+
+
+def _as_partners(entries: DataFrame) -> DataFrame:
+    renamed = ("node b", "component theirs", "size their_size", "reach their_reach")
+    return entries.selectExpr("shingle", *renamed)
+
+
+def _fitting(entries: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
+    fits = (F.col("their_size") <= F.col("reach")) & (F.col("size") <= F.col("their_reach"))
+    return match(entries, partners, keys, "inner").where(fits).drop("their_size", "their_reach")
