@@ -1,5 +1,7 @@
 """Reports that apply one corpus operator each to a whole table of a source folder."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ URL_RULES = {
     "net/fr/": "block",
 }
 
+# DuckDB statements of what two of the reports return.
+_SQL = resources.files(__package__) / "sql"
+NEAR_DUPLICATE_GROUPS_SQL = (_SQL / "near_duplicate_groups.sql").read_text("utf-8")
+REPEATED_WINDOWS_SQL = (_SQL / "repeated_windows.sql").read_text("utf-8")
+
 
 def read_corpus(spark: SparkSession, source: Source, table: str = "documents") -> DataFrame:
     """A table of the corpus, with whatever columns it has."""
