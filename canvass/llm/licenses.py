@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm.license_templates import TEMPLATES, Template
 from canvass.llm.rows import attach_by_key, row_key
-from canvass.llm.words import ascii_lower, count_words, split_words
+from canvass.llm.words import ascii_lower, split_words
 
 # A word is a run of ASCII letters, digits and anything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -57,7 +57,8 @@ def scan_licenses(
         .agg(names.alias("names"), notices.alias("notices"))
         .select("key", F.sort_array(F.concat("names", _best(F.col("notices")))).alias("licenses"))
     )
-    scanned = attach_by_key(docs.withColumn("n_words", count_words(text, _WORD)), key, matches)
+    counted = docs.withColumn("n_words", F.size(split_words(text, _WORD)).cast("long"))
+    scanned = attach_by_key(counted, key, matches)
     return scanned.withColumn("licenses", F.coalesce("licenses", F.array()))
 
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from canvass.llm.rows import one_per_key, row_key, with_total_before
-from canvass.llm.words import running_count, split_words
+from canvass.llm.words import count_words, cut_words, running_count
 from canvass.plans.staging import stage
 
 
@@ -37,8 +37,19 @@ def pack_batches(
     if not 1 <= max_length <= batch_tokens or buckets < 1:
         raise ValueError("there must be a bucket, and a sequence of max_length must fit a batch")
     key = row_key(doc_id, content)
-    pieces = _pieces(docs, key, F.xxhash64(key) if order is None else order, content, max_length)
-    lengths = stage(pieces.drop("content").withColumn("serial", F.monotonically_increasing_id()))
+    size, cut = _size_and_pieces(docs.schema[content].dataType, max_length)
+    order = F.xxhash64(key) if order is None else order
+    ordered = docs.select(key.alias("key"), order.alias("order"), F.col(content).alias("content"))
+    pieces = docs.select(key.alias("key"), F.col(content).alias("content")).select(
+        "key", F.posexplode(cut).alias("piece", "content")
+    )
+    left = F.sequence(F.col("size"), F.least("size", F.lit(1)), F.lit(-max_length))
+    lengths = stage(
+        ordered.withColumn("size", size)
+        .select("key", "order", F.posexplode(left).alias("piece", "n_tokens"))
+        .withColumn("n_tokens", F.least("n_tokens", F.lit(max_length)))
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
 
     counted = sorted(lengths.where(F.col("n_tokens") > 0).groupBy("n_tokens").count().collect())
     sizes, counts = np.array(counted, np.int64).reshape(-1, 2).T
@@ -58,11 +69,12 @@ def pack_batches(
     rank, capacity, piece_key = F.col("rank"), of_bucket(capacities), F.struct("key", "piece")
     places = ranked.select(
         piece_key.alias("key"),
+        "n_tokens",
         "padded_length",
         (of_bucket(first_batches) + F.floor(rank / capacity)).alias("batch_id"),
         (rank % capacity).alias("slot"),
     )
-    return one_per_key(pieces.drop("order"), piece_key, places).select(
+    return one_per_key(pieces, piece_key, places).select(
         F.col("key.id").alias(doc_id),
         "piece",
         "n_tokens",
@@ -96,18 +108,11 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     return [int(lengths[end - 1]) for end in reversed(ends) if end]
 
 
-def _pieces(
-    docs: DataFrame, key: Column, order: Column, content: str, max_length: int
-) -> DataFrame:
-    tokenised = isinstance(docs.schema[content].dataType, ArrayType)
-    tokens = F.coalesce(content, F.array()) if tokenised else split_words(content)
-    split = docs.select(key.alias("key"), order.alias("order"), tokens.alias("tokens"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(max_length))
-    cut = F.transform(starts, lambda start: F.slice("tokens", start, max_length))
-    return split.select("key", "order", F.posexplode(cut).alias("piece", "tokens")).select(
-        "key",
-        "order",
-        "piece",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        (F.col("tokens") if tokenised else F.array_join("tokens", " ")).alias("content"),
-    )
+def _size_and_pieces(kind: DataType, max_length: int) -> tuple[Column, Column]:
+    """How to count and how to cut a column ``content`` of that ``kind``."""
+    if not isinstance(kind, ArrayType):
+        return count_words("content"), cut_words("content", max_length)
+    tokens = F.coalesce("content", F.array())
+    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(max_length))
+    pieces = F.transform(starts, lambda start: F.slice(tokens, start, max_length))
+    return F.size(tokens).cast("long"), pieces

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -32,9 +32,26 @@ def split_words(text: Column | str, pattern: str = _WORD) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def count_words(text: Column | str, pattern: str = _WORD) -> Column:
-    """The number of words in a text."""
-    return F.size(split_words(text, pattern)).cast("long")
+def count_words(text: Column | str) -> Column:
+    """The number of words in a text. Arrow finds it several times faster than a regex does."""
+
+    def count(texts: pa.Array) -> dict:
+        return {"words": np.diff(_split(texts)[1])}
+
+    return text_udf(count, "words long")(text)["words"]
+
+
+def cut_words(text: Column | str, length: int) -> Column:
+    """A text as pieces of ``length`` words or fewer, joined by spaces. There is at least one."""
+
+    def cut(texts: pa.Array) -> dict:
+        words, offsets = _split(texts)
+        starts = [range(start, max(end, start + 1), length) for start, end in pairwise(offsets)]
+        bounds = [*chain.from_iterable(starts), len(words)]
+        pieces = pc.binary_join(pa.ListArray.from_arrays(bounds, words.cast(pa.string())), " ")
+        return {"pieces": pa.ListArray.from_arrays(running_count(list(map(len, starts))), pieces)}
+
+    return text_udf(cut, "pieces array<string>")(text)["pieces"]
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
@@ -74,11 +91,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split texts, none of which may be null."""
-        lists = pc.ascii_split_whitespace(texts)
-        pieces = lists.flatten()
-        real = pc.binary_length(pieces).to_numpy() > 0
-        encoded = pieces.filter(real).dictionary_encode()
-        offsets = running_count(real)[lists.offsets.to_numpy()]
+        words, offsets = _split(texts)
+        encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
     @property
@@ -148,3 +162,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each place, a hash of the ``width`` hashes from there on, with zeros past the end."""
     padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
     return combine_hashes(padded[shift : shift + len(hashes)] for shift in range(width))
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words end to end, and the offsets at which those of each text begin and end."""
+    lists = pc.ascii_split_whitespace(texts)
+    pieces = lists.flatten()
+    real = pc.binary_length(pieces).to_numpy() > 0
+    return pieces.filter(real), running_count(real)[lists.offsets.to_numpy()]
