@@ -24,6 +24,8 @@ def match(
     pairs = _pairs(on)
     if not nulls_match:
         table = table.where(filled(*pairs.values()))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(filled(*pairs))
     hidden = {theirs: f"_key_{theirs}" for theirs in pairs.values()}
     equal = [F.col(ours).eqNullSafe(F.col(hidden[theirs])) for ours, theirs in pairs.items()]
     return rows.join(table.withColumnsRenamed(hidden), equal, how).drop(*hidden.values())
