@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.election import CALENDAR, Calendar
 from canvass.operators import counties, estimates, results
-from canvass.operators.readings import latest_rows
+from canvass.operators.readings import latest_counts, latest_rows
 from canvass.sources.tables import Source, read_feed
 
 
@@ -30,12 +30,12 @@ def rank_county(spark: SparkSession, source: Source) -> DataFrame:
 
 def precincts_won(spark: SparkSession, source: Source) -> DataFrame:
     """The precincts that each candidate won, ranked from the widest margin down."""
-    return results.wins(latest_rows(read_feed(spark, source)))
+    return results.wins(latest_counts(read_feed(spark, source)))
 
 
 def precincts_won_count(spark: SparkSession, source: Source) -> DataFrame:
     """How many precincts each candidate won."""
-    return results.win_counts(latest_rows(read_feed(spark, source)))
+    return results.win_counts(latest_counts(read_feed(spark, source)))
 
 
 def precincts_full_lead(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,11 +1,13 @@
 """The views of the raw feed that most reports start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from canvass.election import COUNTERS
 from canvass.functions.nulls import filled
 from canvass.plans.joins import match
 from canvass.plans.ordered import greatest_row
+from canvass.plans.skew import LANES
 from canvass.plans.staging import stage
 from canvass.sources.schemas import READING_KEY
 
@@ -35,6 +37,19 @@ def latest_rows(feed: DataFrame) -> DataFrame:
     """Every row at its precinct's own last time, ties and repeats included.
 
     A null time is the earliest, and null precincts form one group.
+
+    The feed is scanned once, and each scan task passes on only its own latest rows. Those meet
+    per county and lane first, so that a name with very many rows is still spread over tasks.
     """
-    last_times = feed.groupBy("precinct").agg({"ts": "max"}).toDF(*READING_KEY)
-    return match(feed, stage(last_times), READING_KEY, "left_semi", nulls_match=True)
+    newest_first = Window.partitionBy("precinct", "locality", "_lane").orderBy(F.desc("ts"))
+    ranked = feed.withColumn("_lane", F.spark_partition_id() % LANES).withColumn(
+        "_rank", F.rank().over(newest_first)
+    )
+    survivors = stage(ranked.where(F.col("_rank") == 1).select(*feed.columns))
+    last_times = survivors.groupBy("precinct").agg(F.max("ts").alias("ts"))
+    return match(survivors, last_times, READING_KEY, "left_semi", nulls_match=True)
+
+
+def latest_counts(feed: DataFrame) -> DataFrame:
+    """``latest_rows`` with only the name, county, time and counts, which is all that is read."""
+    return latest_rows(feed.select("precinct", "locality", *RECENCY))

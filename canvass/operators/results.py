@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.election import CANDIDATES, GROUP_TIE, PRECINCT_TIE
 from canvass.functions.nulls import filled
 from canvass.functions.votes import leader, margin, winning_pct
-from canvass.operators.readings import RECENCY, latest_rows
+from canvass.operators.readings import RECENCY, latest_counts
 from canvass.plans.ordered import greatest_row, with_rank
 from canvass.plans.staging import stage
 
@@ -36,7 +36,7 @@ def rank_precincts(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Rows without a precinct take up places in the ranking but are not listed.
     """
     columns = ["precinct", *within, "totalvotes"]
-    latest = stage(latest_rows(feed).select(*columns))
+    latest = stage(latest_counts(feed).select(*columns))
     ranked = with_rank(latest, "ranking", by="totalvotes", within=within, descending=True)
     return ranked.where(filled("precinct"))
 
@@ -84,10 +84,12 @@ def category_results(feed: DataFrame, categories: Sequence[str] = CATEGORIES) ->
     A precinct contributes the highest count that each candidate ever had in it, and may belong to
     several categories. A category without precincts still gets its row.
     """
-    peaks = feed.groupBy("precinct").agg(*[F.max(c).alias(c) for c in CANDIDATES.values()])
+    patterns = {word: rf"(?i)\Q{word}\E" for word in categories}
+    named = feed.where(F.col("precinct").rlike("|".join(patterns.values())))
+    peaks = named.groupBy("precinct").agg(*[F.max(c).alias(c) for c in CANDIDATES.values()])
 
     def totals(word: str) -> Column:
-        belongs = F.col("precinct").rlike(rf"(?i)\Q{word}\E")
+        belongs = F.col("precinct").rlike(patterns[word])
         return F.struct(
             F.lit(word).alias("category"),
             *[F.sum(F.when(belongs, F.col(c))).alias(f"total_{c}") for c in CANDIDATES.values()],
