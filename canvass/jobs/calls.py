@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.election import CALENDAR, Calendar
 from canvass.operators import calls, dispatch
 from canvass.sources.runs import open_run
-from canvass.sources.tables import Source, read_feed, read_table
+from canvass.sources.tables import Source, read_dated_feed, read_feed, read_table
 
 
 def answer_report_calls(
@@ -23,6 +23,7 @@ def answer_report_calls(
     with open_run(spark, "answer_report_calls", source, output_dir, calendar) as run:
         screened = dispatch.screen(run.input("report_calls"), calendar)
         tables = {name: run.input(name) for name in dispatch.TABLES}
+        tables[dispatch.DATED_FEED] = read_dated_feed(spark, source)
         answers = run.child("answers").publish_all(dispatch.answer(screened, tables, calendar))
         outputs = {
             "rejected": dispatch.rejected(screened),
@@ -58,17 +59,17 @@ def results_as_of(spark: SparkSession, source: Source) -> DataFrame:
 
 def snapshot_at(spark: SparkSession, source: Source) -> DataFrame:
     """The whole snapshots that ``snapshot`` calls ask for."""
-    return calls.snapshot_at(read_feed(spark, source), _calls(spark, source, "snapshot"))
+    return calls.snapshot_at(read_dated_feed(spark, source), _calls(spark, source, "snapshot"))
 
 
 def snapshot_before(spark: SparkSession, source: Source) -> DataFrame:
     """The last whole snapshot before the time of each ``before`` call."""
-    return calls.snapshot_before(read_feed(spark, source), _calls(spark, source, "before"))
+    return calls.snapshot_before(read_dated_feed(spark, source), _calls(spark, source, "before"))
 
 
 def snapshot_total(spark: SparkSession, source: Source) -> DataFrame:
     """The overall vote total at the time of each ``total`` call."""
-    return calls.snapshot_total(read_feed(spark, source), _calls(spark, source, "total"))
+    return calls.snapshot_total(read_dated_feed(spark, source), _calls(spark, source, "total"))
 
 
 def gain_delta(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,7 +79,8 @@ def gain_delta(spark: SparkSession, source: Source) -> DataFrame:
 
 def precincts_by_votes(spark: SparkSession, source: Source) -> DataFrame:
     """The precincts of each snapshot in a ``by_votes`` call, placed from fewest votes to most."""
-    return calls.precincts_by_votes(read_feed(spark, source), _calls(spark, source, "by_votes"))
+    feed = read_dated_feed(spark, source)
+    return calls.precincts_by_votes(feed, _calls(spark, source, "by_votes"))
 
 
 def votes_per_day(

@@ -1,7 +1,8 @@
 """Reports that take arguments, answered for a whole table of calls at once.
 
 Each function takes the data and the calls of one report. Reports that return many rows answer each
-distinct argument once, however often it was asked for.
+distinct argument once, however often it was asked for. Those about whole snapshots skip the dates
+that nobody asked for if the feed has the column ``capture_date``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from canvass.election import CALENDAR, CANDIDATES, COUNTERS, Calendar
 from canvass.functions.names import one_of, search_key
 from canvass.functions.nulls import filled
-from canvass.operators import snapshots
+from canvass.operators import captures, snapshots
 from canvass.operators.readings import RECENCY, readings
 from canvass.operators.results import winner_columns
 from canvass.plans.joins import keep_groups, match
@@ -94,26 +95,28 @@ def results_as_of(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def snapshot_at(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """Every row of the snapshots asked for."""
-    return match(feed, _asked(calls, "ts"), "ts", "left_semi")
+    asked = _asked(calls, "ts")
+    return match(captures.around(feed, asked), asked, "ts", "left_semi")
 
 
 def preceding_captures(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """For each ``call_id``, the ``ts`` of the last capture strictly before the call's time."""
-    captures = snapshots.capture_times(feed)
-    found = OVERALL.as_of(calls.select("call_id", "ts"), captures, "capture", strictly_before=True)
+    times = captures.captures_before(feed, calls)
+    found = OVERALL.as_of(calls.select("call_id", "ts"), times, "capture", strictly_before=True)
     return found.select("call_id", "capture.ts")
 
 
 def snapshot_before(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """Every row of the snapshots just before the times asked for, with the number of ``calls``."""
-    chosen = preceding_captures(feed, calls).groupBy("ts").agg(F.count("*").alias("calls"))
-    return match(feed, stage(chosen), "ts", "inner")
+    chosen = stage(preceding_captures(feed, calls).groupBy("ts").agg(F.count("*").alias("calls")))
+    return match(captures.around(feed, chosen), chosen, "ts", "inner")
 
 
 def snapshot_total(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The overall total at each call's time; null if nothing was captured then."""
-    totals = snapshots.snapshot_totals(feed).select("ts", "totalvotes")
-    return match(calls.select("call_id", "ts"), totals, "ts")
+    totals = snapshots.snapshot_totals(captures.around(feed, calls)).select("ts", "totalvotes")
+    asked = keep_groups(totals, calls.select("ts").distinct())
+    return match(calls.select("call_id", "ts"), asked, "ts")
 
 
 def gain_delta(feed: DataFrame, calls: DataFrame) -> DataFrame:
@@ -141,13 +144,13 @@ def vote_category() -> Column:
 
 def precincts_by_votes(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The rows of each snapshot asked for, with their ``position`` from fewest votes to most."""
-    asked = calls.select("ts", vote_category().alias("category")).where(filled("category"))
+    valid = calls.select("ts", vote_category().alias("category")).where(filled("category"))
+    asked = stage(valid.distinct())
     votes = F.coalesce(
         *[F.when(F.col("category") == name, F.col(c)) for name, c in VOTE_CATEGORIES.items()]
     )
-    rows = match(feed, stage(asked.distinct()), "ts", "inner").select(
-        "ts", "category", "precinct", votes.alias("votes")
-    )
+    chosen = match(captures.around(feed, asked), asked, "ts", "inner")
+    rows = stage(chosen.select("ts", "category", "precinct", votes.alias("votes")))
     return with_rank(rows, "position", by="votes", within=["ts", "category"])
 
 

@@ -10,19 +10,22 @@ from canvass.election import CALENDAR, CANDIDATES, COUNTERS, Calendar
 from canvass.functions.nulls import filled
 from canvass.functions.times import moment
 from canvass.functions.votes import sums
-from canvass.operators import calls, results, snapshots
-from canvass.operators.readings import latest_rows
+from canvass.operators import calls, captures, results, snapshots
+from canvass.operators.readings import latest_counts
+from canvass.sources.schemas import CAPTURE_DATE
 
 
 class Questions:
     """Questions about one feed. Answers are DataFrames, sorted where the order is the answer.
 
     Candidates and categories may be spelled in any case. An unknown one raises ``ValueError``,
-    while an unknown precinct or time just finds nothing.
+    while an unknown precinct or time just finds nothing. Pass a feed from ``read_dated_feed`` to
+    have questions about one capture read one date.
     """
 
     def __init__(self, feed: DataFrame, calendar: Calendar = CALENDAR) -> None:
-        self._feed = feed
+        self._dated_feed = feed
+        self._feed = feed.drop(CAPTURE_DATE)
         self._calendar = calendar
 
     def winner(self, precinct: str) -> DataFrame:
@@ -47,12 +50,12 @@ class Questions:
     def precincts_won(self, candidate: str) -> DataFrame:
         """The precincts that a candidate won, widest margin first."""
         name = _choose(candidate, CANDIDATES)
-        return _only(results.wins(latest_rows(self._feed)), candidate=name).orderBy("margin_rank")
+        return _only(results.wins(latest_counts(self._feed)), candidate=name).orderBy("margin_rank")
 
     def precincts_won_count(self, candidate: str) -> DataFrame:
         """How many precincts a candidate won."""
         name = _choose(candidate, CANDIDATES)
-        return _only(results.win_counts(latest_rows(self._feed)), candidate=name)
+        return _only(results.win_counts(latest_counts(self._feed)), candidate=name)
 
     def always_led(self, candidate: str) -> DataFrame:
         """The precincts in which a candidate was ahead in every row."""
@@ -69,11 +72,11 @@ class Questions:
 
     def snapshot(self, ts: datetime) -> DataFrame:
         """All rows of one capture."""
-        return _only(self._feed, ts=moment(ts))
+        return captures.at_time(self._dated_feed, ts)
 
     def snapshot_before(self, ts: datetime) -> DataFrame:
         """All rows of the last capture strictly before a time."""
-        return calls.snapshot_before(self._feed, self._call(ts=moment(ts))).drop("calls")
+        return calls.snapshot_before(self._dated_feed, self._call(ts=moment(ts))).drop("calls")
 
     def total_at(self, ts: datetime) -> DataFrame:
         """The overall counts at one capture."""

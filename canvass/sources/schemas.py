@@ -24,10 +24,13 @@ OPS = ("insert", "update", "delete")
 # What identifies a reading in a well-behaved feed. No table enforces it.
 READING_KEY = ("precinct", "ts")
 
+# The partition column of a feed or fact table that is stored by the date of its ``ts``.
+CAPTURE_DATE = "capture_date"
+
 # A column has the same type in every table. Columns that are not listed hold text.
 _TYPES = {
     **dict.fromkeys(("ts", "old_ts"), TimestampNTZType()),
-    **dict.fromkeys((*COUNTERS, "vote_num", "vote_count", "day_no"), IntegerType()),
+    **dict.fromkeys((*COUNTERS, "vote_num", "vote_count", "day_no", "batch_no"), IntegerType()),
     **dict.fromkeys(("line_id", "request_id", "call_id"), LongType()),
 }
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from canvass.election import CANDIDATES
-from canvass.sources.schemas import SCHEMAS
+from canvass.sources.schemas import CAPTURE_DATE, SCHEMAS
 
 # Where the input tables are: a folder that holds NAME.parquet for each, or a path per name.
 Source = str | Mapping[str, str]
@@ -22,14 +23,20 @@ def table_path(source: Source, name: str) -> str:
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table as it stands: nothing is cleaned on the way in."""
-    return spark.read.schema(_on_disk(name)).parquet(table_path(source, name)).to(SCHEMAS[name])
+    return _read(spark, table_path(source, name), name).select(*SCHEMAS[name].names)
 
 
 def read_feed(spark: SparkSession, source: Source) -> DataFrame:
-    """The raw feed of running counts."""
+    """The raw feed of running counts. The candidates' are 64-bit if they were stored so."""
     return read_table(spark, source, "vote_feed")
 
 
+def read_dated_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """The feed, with ``capture_date`` if it is stored by date, so that dates can be skipped."""
+    rows = _read(spark, table_path(source, "vote_feed"), "vote_feed")
+    return rows.select(*SCHEMAS["vote_feed"].names, *{CAPTURE_DATE}.intersection(rows.columns))
+
+
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, source, name) for name in names]
@@ -53,12 +60,18 @@ def conform(rows: DataFrame, name: str, **renamed: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: int) -> DataFrame:
     """An input table as a stream of its files, about ``batch_bytes`` of them at a time."""
-    parent, slash, leaf = table_path(source, name).rpartition("/")
+    path = table_path(source, name)
+    parent, slash, leaf = path.rpartition("/")
     # The file source takes a plain path for a folder. A one-item glob also matches a single file.
     pattern = f"{parent}{slash}{{{leaf}}}"
     # By default, a file that is dated a week before the newest one would be skipped in silence.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.schema(_on_disk(name)).parquet(pattern).to(SCHEMAS[name])
+    rows = reader.schema(_on_disk(name)).parquet(pattern).select(*SCHEMAS[name].names)
+    return rows.withColumns(_narrowed(spark, path, name))
+
+
+def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(_on_disk(name)).parquet(path).withColumns(_narrowed(spark, path, name))
 
 
 def _on_disk(name: str) -> StructType:
@@ -66,3 +79,16 @@ def _on_disk(name: str) -> StructType:
     wide = CANDIDATES.values() if name == "vote_feed" else ()
     fields = [StructField(f.name, LongType()) if f.name in wide else f for f in SCHEMAS[name]]
     return StructType(fields)
+
+
+def _narrowed(spark: SparkSession, path: str, name: str) -> dict[str, Column]:
+    """The counts that were given room which the files do not use, in their declared type."""
+    if name != "vote_feed":
+        return {}
+    try:
+        stored = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        stored = {}
+    return {c: F.col(c).cast("int") for c in CANDIDATES.values() if stored.get(c) != "bigint"}
