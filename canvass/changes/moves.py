@@ -16,8 +16,9 @@ from canvass.functions.times import epoch_micros
 from canvass.functions.votes import leader, margin, wide
 from canvass.plans import TASK_ROWS
 from canvass.plans.dominance import count_below
-from canvass.plans.joins import flag_matching, keep_groups, keep_matching, match
+from canvass.plans.joins import flag_matching, keep_matching, match
 from canvass.plans.sequential import replay_in_order
+from canvass.plans.skew import look_up, might_occur
 from canvass.plans.staging import stage
 from canvass.plans.timelines import Timelines
 from canvass.sources.schemas import READING_KEY
@@ -59,7 +60,7 @@ def apply(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     moves = applied(outcomes).select("precinct", move.alias("move"))
     in_force = F.when(F.col("ts") >= F.col("move.ts"), F.col("move"))
     return (
-        match(feed, moves, "precinct")
+        look_up(feed, moves, "precinct")
         .withColumns(_shifted(F.zeroifnull(in_force["to_amber"])))
         .select(*feed.columns, in_force["request_id"].alias("request_id"))
     )
@@ -192,9 +193,9 @@ def _counts_at_risk(feed: DataFrame, captures: DataFrame, moves: DataFrame) -> D
 
 def _checked(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Add ``failed``, the array of checks that each request fails."""
-    anchored = _with_anchor(requests, _anchors(requests, feed))
-    flagged = flag_matching(anchored, feed, "precinct", "known_precinct")
-    flagged = flag_matching(flagged, feed, "ts", "known_time")
+    summary = _summary(requests, feed)
+    flagged = flag_matching(_with_anchor(requests, summary), summary, "precinct", "known_precinct")
+    flagged = flag_matching(flagged, summary, "ts", "known_time")
     fails = {
         "wrong_candidate": filled("from_candidate") & F.isnull("giver"),
         "not_positive": F.col("vote_num") < 1,
@@ -215,10 +216,20 @@ def _checked(requests: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _anchors(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """For each precinct and time that a request names, its number of rows and their counts."""
-    counted = feed.groupBy(*READING_KEY).agg(
-        F.count("*").alias("anchor_rows"), *[F.max(c).alias(c) for c in CANDIDATES.values()]
-    )
-    return keep_groups(counted, requests.select(*READING_KEY).distinct())
+    return _count_anchors(feed.where(might_occur(requests, READING_KEY)))
+
+
+def _summary(requests: DataFrame, feed: DataFrame) -> DataFrame:
+    """From one scan, the ``_anchors``, and every precinct and time of the feed with or without."""
+    anchor_ts = F.when(might_occur(requests, READING_KEY), F.col("ts")).alias("ts")
+    views = F.array(F.struct("precinct", anchor_ts), F.struct(F.lit(None).alias("precinct"), "ts"))
+    viewed = feed.select(views.alias("views"), *CANDIDATES.values())
+    return stage(_count_anchors(viewed.select(F.inline("views"), *CANDIDATES.values())))
+
+
+def _count_anchors(rows: DataFrame) -> DataFrame:
+    counts = [F.max(column).alias(column) for column in CANDIDATES.values()]
+    return rows.groupBy(*READING_KEY).agg(F.count("*").alias("anchor_rows"), *counts)
 
 
 def _with_anchor(requests: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from canvass.functions.nulls import filled
 from canvass.plans import TASK_ROWS
 from canvass.plans.graphs import connected_components
 from canvass.plans.joins import match
+from canvass.plans.skew import look_up
 from canvass.plans.staging import stage
 
 
@@ -32,7 +33,7 @@ def name_variants(feed: DataFrame) -> DataFrame:
 
 def with_usual_names(feed: DataFrame, variants: DataFrame) -> DataFrame:
     """The feed with every name that is among ``variants`` replaced by its usual spelling."""
-    spelled = match(feed, variants.select("precinct", "usual_name"), "precinct")
+    spelled = look_up(feed, variants.select("precinct", "usual_name"), "precinct")
     return spelled.withColumn("precinct", F.coalesce("usual_name", "precinct")).drop("usual_name")
 
 
