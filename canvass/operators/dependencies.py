@@ -1,16 +1,14 @@
 """Functional dependencies: which columns fix which others. Null is a value like any other."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.concurrency import side_by_side
-from canvass.functions.votes import sum_or_zero
-from canvass.plans.joins import match
-from canvass.plans.staging import stage
+from canvass.plans import TASK_ROWS
+from canvass.plans.skew import hot_values
 from canvass.sources.schemas import ATTRIBUTES, READING_KEY
 
 Key = tuple[str, ...]
@@ -19,6 +17,9 @@ Key = tuple[str, ...]
 ROW_LABELS = (("id",), READING_KEY)
 CANDIDATE_KEYS = (("ts",), ("locality",), ("precinct",), ("geo",), ("filestamp",), *ROW_LABELS)
 
+# The columns of the feed whose values typically have few rows each.
+FINE_COLUMNS = ("id", "precinct", "geo")
+
 
 def violations(rows: DataFrame, key: Sequence[str], dependents: Sequence[str]) -> DataFrame:
     """The keys that occur with several ``variants`` of the dependents, and their ``row_count``."""
@@ -45,66 +46,107 @@ def claimed_violations(feed: DataFrame) -> DataFrame:
 
 
 def discover(
-    rows: DataFrame, keys: Sequence[Key] = CANDIDATE_KEYS, nearly_unique: Sequence[Key] = ROW_LABELS
+    rows: DataFrame,
+    keys: Sequence[Key] = CANDIDATE_KEYS,
+    nearly_unique: Sequence[Key] = ROW_LABELS,
+    fine: Sequence[str] = FINE_COLUMNS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Measure how nearly each key fixes each other column.
 
     ``rows_to_remove`` is what would have to go for the dependency to hold: per key value, all rows
     but those with its most common dependent value.
 
-    Only combinations that occur twice need counting, and a row that is alone with its value of
-    some columns is also alone in every combination that includes them. ``nearly_unique`` names the
-    columns for which it pays to set such rows aside first. It does not affect the result.
+    That follows from the value combinations that occur twice or more, in each set of a key and one
+    more column. The sets that hold a ``fine`` column hardly shrink before a shuffle, so they share
+    one shuffle of the rows by that column. Its hot values, and all other sets, are counted first
+    and shuffled after. A row that is alone with its ``nearly_unique`` key skips the sets that hold
+    it. None of these choices affects the result.
     """
-    spark = rows.sparkSession
-    narrowing = [partial(_rows_sharing, rows, columns) for columns in nearly_unique]
-    sources = dict(zip(nearly_unique, side_by_side(spark, narrowing))) | {(): rows}
-    measured = side_by_side(spark, [partial(_measure, sources, key) for key in keys])
-    return reduce(DataFrame.union, measured).withColumn("holds", F.col("violating_keys") == 0)
-
-
-def _rows_sharing(rows: DataFrame, columns: Key) -> DataFrame:
-    repeated = stage(rows.groupBy(*columns).count().where(F.col("count") > 1))
-    return stage(match(rows, repeated, columns, "left_semi", nulls_match=True))
-
-
-def _measure(sources: Mapping[Key, DataFrame], key: Key) -> DataFrame:
-    """One row per dependent. Each is counted in the first source whose columns it includes."""
-    rows = sources.get(key, sources[()])
-    lone_rows = sources[()].count() - rows.count() if key in sources else 0
-    dependents = [column for column in rows.columns if column not in key]
-    counted_in = defaultdict(list)
-    for column in dependents:
-        counted_in[next(s for s in sources if {*s} <= {*key, column})].append(column)
-
-    tallies = rows.groupBy(*key).agg(F.lit(None).alias("dependent"), F.count("*").alias("rows"))
-    for source, columns in counted_in.items():
-        tallies = tallies.union(_repeated_pairs(sources[source], key, columns))
-
-    def surplus(column: str) -> Column:
-        commonest = F.max(F.when(F.col("dependent") == column, F.col("rows")).otherwise(1))
-        return (F.max("rows") - commonest).alias(column)
-
-    def summary(column: str) -> Column:
-        return F.struct(
-            F.lit(",".join(key)).alias("determinant"),
-            F.lit(column).alias("dependent"),
-            (F.count("*") + lone_rows).alias("key_count"),
-            F.count_if(F.col(column) > 0).alias("violating_keys"),
-            sum_or_zero(column).alias("rows_to_remove"),
+    sets, row_count = _ColumnSets(rows.columns), rows.count()
+    hot = hot_values(rows, fine, row_count, task_rows)
+    owned = defaultdict(set)
+    for members in ({*key, column} for key in keys for column in rows.columns):
+        owned[next((column for column in fine if column in members), None)].add(sets.mask(members))
+
+    coarse = [(F.lit(True), owned.pop(None, ())), *((hot[c], masks) for c, masks in owned.items())]
+    passes = [sets.repeats(rows, coarse)]
+    for column, masks in owned.items():
+        dealt, cases = rows.where(~hot[column]).repartition(column), []
+        for key in (key for key in nearly_unique if column in key):
+            holding = {mask for mask in masks if mask | sets.mask(key) == mask}
+            cases.append((F.count("*").over(Window.partitionBy(*key)) > 1, holding))
+            masks = masks - holding
+        passes.append(sets.repeats(dealt, [*cases, (F.lit(True), masks)], dealt_by=column))
+    return _measure(reduce(DataFrame.union, passes), sets, keys, row_count)
+
+
+class _ColumnSets:
+    """Sets of a table's columns as bit masks. A row of a set is null in the other columns."""
+
+    def __init__(self, columns: Sequence[str]) -> None:
+        self.bits = {column: 1 << place for place, column in enumerate(columns)}
+
+    def mask(self, columns: Iterable[str]) -> int:
+        return sum(self.bits[column] for column in columns)
+
+    def masked(self, mask: str, but: str | None = None) -> dict[str, Column]:
+        return {
+            column: F.when(F.col(mask).bitwiseAND(bit) != 0, F.col(column))
+            for column, bit in self.bits.items()
+            if column != but
+        }
+
+    def repeats(
+        self, rows: DataFrame, cases: Sequence[tuple[Column, set[int]]], dealt_by: str | None = None
+    ) -> DataFrame:
+        """The repeated value combinations of some sets, each among the rows of its condition."""
+        lists = (
+            F.when(condition, F.lit(sorted(masks))).otherwise(F.array()) for condition, masks in cases
+        )
+        return (
+            rows.withColumn("_set", F.concat(*lists).cast("array<long>"))
+            .withColumn("_set", F.explode("_set"))
+            .withColumns(self.masked("_set", but=dealt_by))
+            .groupBy("_set", *self.bits)
+            .agg(F.count("*").alias("_rows"))
+            .where(F.col("_rows") > 1)
         )
-
-    per_key = tallies.groupBy(*key).agg(*map(surplus, dependents))
-    summaries = per_key.agg(F.array(*map(summary, dependents)).alias("summaries"))
-    return stage(summaries.select(F.inline("summaries")))
 
 
-def _repeated_pairs(rows: DataFrame, key: Key, columns: Sequence[str]) -> DataFrame:
-    """How many ``rows`` share a value of the key and of one ``dependent``, where several do."""
-    dependent = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns])
+def _measure(
+    repeats: DataFrame, sets: _ColumnSets, keys: Sequence[Key], row_count: int
+) -> DataFrame:
+    named = [F.struct(F.lit(sets.mask(key)), F.lit(",".join(key))) for key in keys]
+    each_key = F.inline(F.array(*named)).alias("_key", "determinant")
+    key, rows = F.col("_key"), F.col("_rows")
+    extra = F.col("_set").bitwiseXOR(key)
+    tallies = repeats.select("*", each_key).where(
+        (extra.bitwiseAND(key) == 0) & (F.bit_count(extra) <= 1)
+    )
+    # A value with one row changes no figure, and gives a key without any repeat its place.
+    neutral = repeats.sparkSession.range(1).select(each_key, F.lit(1).alias("_rows"))
+    surplus = [
+        (F.max(rows) - F.max(F.when(extra == bit, rows).otherwise(1))).alias(f"_surplus{bit}")
+        for bit in sets.bits.values()
+    ]
+    summaries = [
+        F.struct(
+            F.when(key.bitwiseAND(bit) == 0, column).alias("dependent"),
+            (row_count - F.sum(rows - 1)).alias("key_count"),
+            F.count_if(F.col(f"_surplus{bit}") > 0).alias("violating_keys"),
+            F.sum(f"_surplus{bit}").alias("rows_to_remove"),
+        )
+        for column, bit in sets.bits.items()
+    ]
     return (
-        rows.groupingSets([[*key, column] for column in columns], *key, *columns)
-        .agg(dependent.alias("dependent"), F.count("*").alias("rows"))
-        .where(F.col("rows") > 1)
-        .select(*key, "dependent", "rows")
+        tallies.unionByName(neutral, allowMissingColumns=True)
+        .withColumns(sets.masked("_key"))
+        .groupBy("_key", "determinant", *sets.bits)
+        .agg(F.max(rows).alias("_rows"), *surplus)
+        .groupBy("_key", "determinant")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("determinant", F.inline("summaries"))
+        .where(F.isnotnull("dependent"))
+        .withColumn("holds", F.col("violating_keys") == 0)
     )
