@@ -24,6 +24,9 @@ from canvass.sources.schemas import ATTRIBUTES, READING_KEY
 # Each counter, and the column that holds its change since the previous reading.
 GAINS = {"totalvotes": "total_gain", "amber": "amber_gain", "cobalt": "cobalt_gain"}
 
+# A smaller rise is never taken for a spike, however few votes there were before it.
+LEAST_SPIKE = 50
+
 
 def increments(feed: DataFrame, *carrying: str) -> DataFrame:
     """The batches of votes that each precinct added or lost, starting from zero."""
@@ -32,8 +35,8 @@ def increments(feed: DataFrame, *carrying: str) -> DataFrame:
     return steps.where(moved).select(*READING_KEY, "prev_ts", *GAINS.values(), *carrying)
 
 
-def count_drops(history: DataFrame, timelines: Timelines) -> DataFrame:
-    """One row for each counter of a reading that is below its value in the reading before."""
+def count_drops(steps: DataFrame) -> DataFrame:
+    """One row for each counter of a reading that is below its value in the ``previous`` one."""
     counters = [
         F.struct(
             F.lit(counter).alias("counter_name"),
@@ -43,11 +46,8 @@ def count_drops(history: DataFrame, timelines: Timelines) -> DataFrame:
         )
         for counter in COUNTERS
     ]
-    return (
-        timelines.with_previous(history, *COUNTERS)
-        .select(*READING_KEY, F.inline(F.array(*counters)))
-        .where(F.col("votes") < F.col("prev_votes"))
-    )
+    compared = steps.select(*READING_KEY, F.inline(F.array(*counters)))
+    return compared.where(F.col("votes") < F.col("prev_votes"))
 
 
 def classify_falls(feed: DataFrame) -> DataFrame:
@@ -56,27 +56,34 @@ def classify_falls(feed: DataFrame) -> DataFrame:
     - ``placeholder``: a count is negative.
     - ``reset``: all counts are zero.
     - ``swap``: nothing would have fallen with the two candidates' counts exchanged.
-    - ``spike``: no count is lower than two readings ago, so the one between was too high.
+    - ``spike``: the fall undoes most of the last change, a rise that had at least doubled a count.
     - ``revision``: any other fall.
+
+    Readings that change nothing are passed over, and every count starts from zero.
     """
     timelines = Timelines.per("precinct", feed)
-    paired = timelines.with_previous(readings(feed), *COUNTERS)
 
-    def least_gain(since: str, *columns: str) -> Column:
-        """The smallest rise from the three counters in the struct ``since`` to ``columns``."""
-        gains = [wide(now) - F.col(since)[then] for now, then in zip(columns, COUNTERS)]
-        return F.least(*gains)
+    def gains(*columns: str) -> list[Column]:
+        """The rises from the three counters of the previous reading to ``columns``."""
+        return [wide(now) - F.col("previous")[then] for now, then in zip(columns, COUNTERS)]
+
+    def spiked(counter: str) -> Column:
+        peak, base = wide(f"previous.{counter}"), F.zeroifnull(f"last_change.previous.{counter}")
+        rise = peak - base
+        return (rise >= F.greatest(base, F.lit(LEAST_SPIKE))) & (2 * (peak - F.col(counter)) > rise)
 
     cause = (
         F.when(F.least(*COUNTERS) < 0, "placeholder")
         .when(F.greatest(*COUNTERS) == 0, "reset")
-        .when(least_gain("previous", "totalvotes", "cobalt", "amber") >= 0, "swap")
-        .when(least_gain("older.previous", *COUNTERS) >= 0, "spike")
+        .when(F.least(*gains("totalvotes", "cobalt", "amber")) >= 0, "swap")
+        .when(F.greatest(*map(spiked, COUNTERS)), "spike")
         .otherwise("revision")
     )
-    fall = -least_gain("previous", *COUNTERS)
+    changed = F.isnull("previous") | (F.greatest(*map(F.abs, gains(*COUNTERS))) > 0)
+    changes = timelines.with_previous(readings(feed), *COUNTERS).where(changed)
+    fall = -F.least(*gains(*COUNTERS))
     return (
-        timelines.with_previous(paired, "previous", name="older")
+        timelines.with_previous(changes, "previous", name="last_change")
         .where(fall > 0)
         .select(*READING_KEY, fall.alias("largest_fall"), cause.alias("cause"))
     )

@@ -1,8 +1,11 @@
 """Output folders in which a table appears whole or not at all, and is never overwritten."""
 
+import json
 import tempfile
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -24,6 +27,7 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._files = _file_system(spark, self.path)
+        self._published = set()
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
@@ -38,9 +42,27 @@ class Folder:
         return self._files.exists(self._entry(name))
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The entries that match a glob pattern."""
-        found = self._files.globStatus(self._entry(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        """The entries that match a glob pattern, which may reach into subfolders."""
+        found, depth = self._files.globStatus(self._entry(pattern)) or [], pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
+    def sealed_children(self) -> list[str]:
+        """The names of the subfolders that are sealed."""
+        return [name.partition("/")[0] for name in self.names(f"*/{_SEAL}")]
+
+    def remember(self, name: str, compute: Callable[[], Any]) -> Any:
+        """Store a small value as JSON unless one is there already, and return the stored one."""
+        if not self.has(f"{name}.json"):
+            content, draft = json.dumps(compute()).encode(), _draft_name()
+            with closing(self._files.create(self._entry(draft))) as file:
+                file.write(content)
+            self._rename(draft, f"{name}.json")
+        return self.recall(name)
+
+    def recall(self, name: str) -> Any:
+        """A value that ``remember`` has stored."""
+        with closing(self._files.open(self._entry(f"{name}.json"))) as file:
+            return json.loads(file.readAllBytes())
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
@@ -71,10 +93,10 @@ class Folder:
                 return self.read(name)
             rows = rows()
         if not self.has(name):
-            draft = f"_draft-{uuid4().hex}"
+            draft = _draft_name()
             rows.write.parquet(self.path_of(draft), partitionBy=list(partition_by) or None)
-            if not self._files.rename(self._entry(draft), self._entry(name)):
-                raise OSError(f"could not publish {self.path_of(name)}")
+            self._rename(draft, name)
+            self._published.add(name)
         return self.read(name, rows.schema)
 
     def publish_all(
@@ -84,6 +106,15 @@ class Folder:
         writes = [partial(self.publish, name, rows, partition_by) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, writes)))
 
+    def expire(self, name: str) -> None:
+        """Remove a table, or a partition of one, if this very object published it."""
+        if name.partition("/")[0] in self._published:
+            self._files.delete(self._entry(name), True)
+
+    def _rename(self, draft: str, name: str) -> None:
+        if not self._files.rename(self._entry(draft), self._entry(name)):
+            raise OSError(f"could not publish {self.path_of(name)}")
+
     def _entry(self, name: str) -> JavaObject:
         return _hadoop_path(self.spark, self.path_of(name))
 
@@ -107,6 +138,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     )
 
 
+def _draft_name() -> str:
+    return f"_draft-{uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

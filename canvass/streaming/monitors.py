@@ -4,7 +4,7 @@ Each function runs its stream into ``output`` and returns the report as it then
 built from sums, minima and maxima, so neither batch boundaries nor arrival order can change it.
 """
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from canvass.concurrency import side_by_side
 from canvass.election import COUNTERS, PRECINCT_TIE
 from canvass.functions.nulls import filled
+from canvass.functions.times import epoch_micros
 from canvass.functions.votes import leader, margin, sums, wide
 from canvass.operators.history import count_drops
 from canvass.operators.readings import RECENCY, complete_rows, last_readings, readings
@@ -20,7 +21,7 @@ from canvass.plans.joins import drop_matching, keep_matching, match
 from canvass.plans.timelines import OVERALL, Timelines
 from canvass.sources.storage import Folder
 from canvass.streaming.pace import Pace, run_stream
-from canvass.streaming.sinks import GrowingTable, LiveTable
+from canvass.streaming.sinks import GrowingTable, KeyedLog, KeyedTable, LiveTable
 
 ACTIVITY_WINDOW = "6 hours"
 SESSION_GAP = "2 hours"
@@ -28,7 +29,7 @@ SESSION_GAP = "2 hours"
 
 def latest_results(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     """Keep ``results``: each precinct's newest counts and winner, first time and peak total."""
-    results = LiveTable(output, "results")
+    results = KeyedTable(output, "results", ["precinct"], pace.buckets)
     changed = (
         complete_rows(feed)
         .groupBy("precinct")
@@ -45,23 +46,45 @@ def latest_results(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
             "peak_total",
         )
     )
-    run_stream(changed, "update", partial(results.upsert, keys=["precinct"]), output, pace)
+    run_stream(changed, "update", results.upsert, output, pace)
     return results.read()
 
 
 def county_standings(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
-    """Keep ``standings``: county totals over the ``current`` row of each precinct."""
-    current, standings = LiveTable(output, "current"), LiveTable(output, "standings")
+    """Keep ``standings``: county totals over the ``current`` row of each precinct.
+
+    A batch takes each changed precinct's old row out of its county's totals and puts the new in.
+    """
+    arrivals = LiveTable(output, "arrivals")
+    current = KeyedTable(output, "current", ["precinct"], pace.buckets)
+    standings = KeyedTable(output, "standings", ["locality"], pace.buckets)
+    shares = {
+        "precincts": F.lit(1),
+        **{counter: F.col(counter) for counter in COUNTERS},
+        "amber_leads": margin() > 0,
+        "cobalt_leads": margin() < 0,
+    }
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        amounts = [(sign * share.cast("long")).alias(name) for name, share in shares.items()]
+        return rows.select("locality", *amounts)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        counties = current.upsert(rows, batch_id, ["precinct"]).groupBy("locality")
-        totals = counties.agg(
-            F.count("*").alias("precincts"),
-            *sums(*COUNTERS),
-            F.count_if(margin() > 0).alias("amber_leads"),
-            F.count_if(margin() < 0).alias("cobalt_leads"),
-        )
-        standings.replace(totals, batch_id)
+        rows = arrivals.replace(rows, batch_id)
+        buckets, amounts = current.buckets_of(rows), signed(rows, 1)
+        if (previous := current.before(batch_id, buckets)) is not None:
+            replaced = keep_matching(previous, rows, "precinct", unique=True)
+            amounts = amounts.union(signed(replaced, -1))
+            rows = drop_matching(previous, rows, "precinct", unique=True).unionByName(rows)
+        counties = standings.buckets_of(amounts)
+        if (totals := standings.before(batch_id, counties)) is not None:
+            amounts = amounts.unionByName(totals)
+        totals = amounts.groupBy("locality").agg(*sums(*shares)).where(F.col("precincts") > 0)
+        updates = [
+            lambda: current.rewrite(rows, batch_id, buckets),
+            lambda: standings.rewrite(totals, batch_id, counties),
+        ]
+        side_by_side(output.spark, updates)
 
     changed = last_readings(feed.where(filled("locality")), "locality")
     run_stream(changed, "update", store, output, pace)
@@ -73,10 +96,10 @@ def snapshot_totals(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
 
     A late row also changes the gain of the next snapshot, so every batch renews all gains.
     """
-    totals = LiveTable(output, "totals")
+    summed_rows, totals = LiveTable(output, "sums"), LiveTable(output, "totals")
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        stored = LiveTable(output, "sums").replace(rows, batch_id)
+        stored = summed_rows.replace(rows, batch_id)
         paired = OVERALL.with_previous(stored, "totalvotes")
         gain = speed_columns()["gain"].alias("gain")
         totals.replace(paired.select(*stored.columns, gain), batch_id)
@@ -112,8 +135,8 @@ def county_activity(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     again, and only from the batches that touched them too.
     """
     spans, cells = GrowingTable(output, "spans"), GrowingTable(output, "cells")
-    activity = LiveTable(output, "activity")
     cell = ["locality", "window_start"]
+    activity = KeyedTable(output, "activity", cell, pace.buckets)
 
     def merge(rows: DataFrame) -> DataFrame:
         ends = [F.min("first").alias("first"), F.max("last").alias("last")]
@@ -131,7 +154,7 @@ def county_activity(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
             F.count_if(change != 0).alias("active"),
             F.sum(change).alias("votes_added"),
         )
-        activity.upsert(summed, batch_id, cell)
+        activity.upsert(summed, batch_id)
 
     # Negated, the greatest total among rows of one time is also found by a minimum.
     points = feed.where(filled("locality", "precinct", "ts", "totalvotes")).select(
@@ -148,28 +171,45 @@ def county_activity(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
 def falling_counts(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     """Keep ``drops``: every counter that is lower than in the precinct's previous reading.
 
-    Readings that arrive in order only need their precinct's ``last`` reading. A late one can
-    disprove an alert, so its precinct's alerts are worked out again from all its ``readings``.
+    A batch works a precinct's alerts out again from its earliest new reading on. If that came in
+    order, the precinct's ``last`` reading is all it needs. Otherwise it fetches the ``steps`` from
+    that time on. Each step is a reading with the one before it, so nothing earlier is ever read.
     """
-    history, times = GrowingTable(output, "readings"), GrowingTable(output, "times")
-    last, drops = LiveTable(output, "last"), LiveTable(output, "drops")
+    arrivals = LiveTable(output, "arrivals")
+    history = KeyedLog(output, "steps", ["precinct"], pace.buckets)
+    last, drops = (KeyedTable(output, n, ["precinct"], pace.buckets) for n in ("last", "drops"))
+    renewed = F.col("ts") >= F.col("since")
+
+    def stored_since(late: DataFrame, batch_id: int) -> list[DataFrame]:
+        if not (buckets := history.buckets_of(late)):
+            return []
+        (earliest,) = late.agg(F.min(epoch_micros("since"))).first()
+        # Parquet's statistics skip files by a number, but not by a time without a zone.
+        recent = history.before(batch_id, buckets).where(F.col("micros") >= earliest)
+        steps = match(recent, late.select("precinct", "since"), "precinct", "inner").where(renewed)
+        return [steps.select("precinct", F.inline(F.array(F.struct(*RECENCY), "previous")))]
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        arrived = history.append(readings(rows), batch_id)
-        times.append(arrived.select("ts").distinct(), batch_id)
-        timelines, tails = Timelines.per("precinct", times.read()), last.before(batch_id)
+        arrived = arrivals.replace(readings(rows), batch_id)
+        buckets = last.buckets_of(arrived)
+        tails, settled = last.before(batch_id, buckets), []
         if tails is None:
-            recent, alerts = arrived, count_drops(arrived, timelines)
+            newest = arrived
+            steps = Timelines.per("precinct", arrived).with_previous(arrived, *COUNTERS)
         else:
-            recent = arrived.unionByName(tails)
-            ends = tails.select("precinct", F.col("ts").alias("last_ts"))
-            late = match(arrived, ends, "precinct").where(F.col("ts") <= F.col("last_ts"))
-            known = recent.unionByName(keep_matching(history.read(), late, "precinct"))
-            settled = drop_matching(drops.before(batch_id), late, "precinct")
-            alerts = settled.unionByName(count_drops(readings(known), timelines))
+            newest = arrived.unionByName(tails)
+            starts = arrived.groupBy("precinct").agg(F.min("ts").alias("since"))
+            late = match(tails, starts, "precinct", "inner").where(renewed)
+            known = reduce(DataFrame.unionByName, stored_since(late, batch_id), newest)
+            paired = Timelines.per("precinct", known).with_previous(readings(known), *COUNTERS)
+            steps = match(paired, starts, "precinct", "inner").where(renewed).drop("since")
+            alerts = match(drops.before(batch_id, buckets), starts, "precinct")
+            settled = [alerts.where(F.isnull("since") | ~renewed).drop("since")]
+        steps = history.append(steps.withColumn("micros", epoch_micros("ts")), batch_id)
+        alerts = reduce(DataFrame.unionByName, settled, count_drops(steps))
         updates = [
-            lambda: last.replace(last_readings(recent), batch_id),
-            lambda: drops.replace(alerts, batch_id),
+            lambda: last.rewrite(last_readings(newest), batch_id, buckets),
+            lambda: drops.rewrite(alerts, batch_id, buckets),
         ]
         side_by_side(output.spark, updates)
 

@@ -14,10 +14,14 @@ class Pace:
 
     Without ``every``, a stream works off the files that are there and stops. With an interval such
     as ``"30 seconds"`` it keeps looking for new ones until it is stopped.
+
+    Live tables are stored in ``buckets`` parts, and a batch rewrites only those that it touches.
+    Choose enough for each to be a file of convenient size. The first run fixes the number.
     """
 
     batch_bytes: int = 256 * 2**30
     every: str | None = None
+    buckets: int = 16
 
 
 CATCH_UP = Pace()

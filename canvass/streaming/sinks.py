@@ -2,9 +2,13 @@
 
 Spark hands a micro-batch to ``foreachBatch`` again if it stopped before recording it as done. Each
 batch therefore publishes a folder named after its number, which a second attempt leaves as it is.
+
+A version is expired once no retry can need it, but only by the run that wrote it. A restart thus
+leaves at most two versions of each part behind.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +16,10 @@ from pyspark.sql import functions as F
 from canvass.plans.joins import match
 from canvass.sources.storage import Folder
 
-_PREFIX = "batch="
+_PREFIX, _BUCKET_PREFIX = "batch=", "bucket="
+
+# A bucket that never has rows, so that even an empty table has a file with its schema.
+_NO_BUCKET = -1
 
 
 class _BatchTable:
@@ -59,29 +66,108 @@ class GrowingTable(_BatchTable):
 
 
 class LiveTable(_BatchTable):
-    """A table of which every batch publishes a new version. The highest number is current."""
+    """A table of which every batch publishes a whole version. The highest number is current."""
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Publish the whole table as of one batch, and return it as read back."""
+        """Publish the table as of one batch, and return it as read back."""
+        for number in [number for number in self.batches() if number < batch_id][:-1]:
+            self._folder.expire(f"{_PREFIX}{number}")
+        return self._publish(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """The current version."""
+        return self._read(self.batches()[-1:])
+
+
+class _BucketedTable:
+    """Rows in ``batch=N/bucket=B``, where the bucket is a hash of their ``key``."""
+
+    def __init__(self, output: Folder, name: str, key: Sequence[str], buckets: int) -> None:
+        self._folder = output.child(name)
+        self._key = key
+        count = self._folder.remember("_buckets", lambda: buckets)
+        self._bucket = F.pmod(F.xxhash64(*key), F.lit(count))
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` belong to."""
+        return rows.agg(F.collect_set(self._bucket)).first()[0]
+
+    def _publish(self, rows: DataFrame, batch_id: int, at_least: Collection[int] = ()) -> DataFrame:
+        """A blank row gives each of the buckets ``at_least`` a folder, even if it has no rows."""
+        numbers = F.explode(F.lit([_NO_BUCKET, *at_least])).alias("bucket")
+        blanks = rows.sparkSession.range(1, numPartitions=1).select(numbers)
+        dealt = rows.withColumns({"bucket": self._bucket, "_real": F.lit(True)})
+        packed = dealt.unionByName(blanks, allowMissingColumns=True).hint("rebalance", "bucket")
+        return _real_rows(self._folder.publish(f"{_PREFIX}{batch_id}", packed, ["bucket"]))
+
+    def _parts(self, before: float) -> list[tuple[int, int]]:
+        """The batch and bucket of each folder that an earlier batch published, in order."""
+        names = self._folder.names(f"{_PREFIX}*/{_BUCKET_PREFIX}*")
+        parts = (tuple(int(part.partition("=")[2]) for part in name.split("/")) for name in names)
+        return sorted(part for part in parts if part[0] < before)
+
+    def _read(self, parts: Collection[tuple[int, int]]) -> DataFrame:
+        paths = [self._folder.path_of(_name_of(part)) for part in parts]
+        return _real_rows(self._folder.spark.read.parquet(*paths))
+
+
+class KeyedLog(_BucketedTable):
+    """A table to which every batch adds rows, and which is read for a few keys at a time."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of one batch, and return them as read back."""
         return self._publish(rows, batch_id)
 
-    def upsert(self, changed: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """Publish the previous version with ``changed`` in place of the rows with the same keys.
+    def before(self, batch_id: int, buckets: Collection[int]) -> DataFrame:
+        """What earlier batches added to some buckets, of which one at least must have rows."""
+        return self._read([part for part in self._parts(batch_id) if part[1] in buckets])
+
 
-        The changed rows are needed twice, so they are first stored in ``NAME_changes``.
-        """
-        previous = self.before(batch_id)
-        if previous is None:
-            return self.replace(changed, batch_id)
-        changed = GrowingTable(self._output, f"{self._name}_changes").append(changed, batch_id)
-        kept = match(previous, changed, keys, "left_anti", nulls_match=True)
-        return self.replace(kept.unionByName(changed), batch_id)
+class KeyedTable(_BucketedTable):
+    """A table of which a batch rewrites only some buckets. Each one's highest batch is current."""
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The version that a batch starts from; none for the first batch."""
-        earlier = [number for number in self.batches() if number < batch_id]
-        return self._read(earlier[-1:]) if earlier else None
+    def __init__(self, output: Folder, name: str, key: Sequence[str], buckets: int) -> None:
+        super().__init__(output, name, key, buckets)
+        self._changes = LiveTable(output, f"{name}_changes")
 
     def read(self) -> DataFrame:
-        """The current version."""
-        return self._read(self.batches()[-1:])
+        """The current rows."""
+        if not (parts := self._current(math.inf)):
+            raise FileNotFoundError(f"no batch has been written to {self._folder.path} yet")
+        return self._read(parts)
+
+    def before(self, batch_id: int, buckets: Collection[int]) -> DataFrame | None:
+        """The rows that a batch finds in some buckets; none for the first batch."""
+        parts = [part for part in self._current(batch_id) if part[1] in {_NO_BUCKET, *buckets}]
+        return self._read(parts) if parts else None
+
+    def rewrite(self, rows: DataFrame, batch_id: int, buckets: Collection[int]) -> None:
+        """Make ``rows`` the whole content of some buckets, and leave the others as they are."""
+        current = self._current(batch_id)
+        in_use = {batch for batch, _ in current}
+        for part in set(self._parts(batch_id)) - current:
+            self._folder.expire(_name_of(part) if part[0] in in_use else f"{_PREFIX}{part[0]}")
+        self._publish(rows, batch_id, buckets)
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Put ``changed`` in place of the rows with the same keys."""
+        if not self._parts(batch_id):
+            self.rewrite(changed, batch_id, ())
+            return
+        changed = self._changes.replace(changed, batch_id)
+        buckets = self.buckets_of(changed)
+        previous = self.before(batch_id, buckets)
+        kept = match(previous, changed, self._key, "left_anti", nulls_match=True)
+        self.rewrite(kept.unionByName(changed), batch_id, buckets)
+
+    def _current(self, before: float) -> set[tuple[int, int]]:
+        newest = {bucket: batch for batch, bucket in self._parts(before)}
+        return {(batch, bucket) for bucket, batch in newest.items()}
+
+
+def _name_of(part: tuple[int, int]) -> str:
+    return f"{_PREFIX}{part[0]}/{_BUCKET_PREFIX}{part[1]}"
+
+
+def _real_rows(stored: DataFrame) -> DataFrame:
+    return stored.where("_real").drop("_real", "bucket")
