@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.concurrency import side_by_side
-from canvass.election import CALENDAR, Calendar
+from canvass.election import CALENDAR, COUNTERS, Calendar
 from canvass.functions.nulls import filled
-from canvass.operators import identity, normalize, quality, results, snapshots
+from canvass.operators import identity, normalize, quality, repair, results, snapshots
 from canvass.operators.readings import latest_rows
 from canvass.plans.staging import stage
 from canvass.sources.exports import LOADED, SKIPPED, parse_lines
 from canvass.sources.runs import open_run
-from canvass.sources.schemas import FEED_COLUMNS
+from canvass.sources.schemas import CAPTURE_DATE, FEED_COLUMNS, READING_KEY
 from canvass.sources.storage import Folder
 from canvass.sources.tables import Source, read_feed
 
@@ -73,20 +73,44 @@ def normalize_feed(spark: SparkSession, source: Source, output_dir: str | None =
 
     Key faults stop nothing: they go to ``key_violations`` and ``orphan_facts``. Returns the stored
     facts with the number of precinct rows that each refers to. Refuses to run if ``clean``,
-    ``precincts`` or ``facts`` already exists in ``output_dir``.
+    ``precincts`` or ``facts`` already exists in ``output_dir``, unless a stopped run on the same
+    feed left them: that run is finished instead.
     """
     with open_run(spark, "normalize_feed", source, output_dir) as run:
-        if existing := [name for name in _NORMALIZED if run.has(name)]:
+        existing = [name for name in _NORMALIZED if run.has(name)]
+        if existing and (run.sealed or not run.pinned("vote_feed")):
             raise FileExistsError(f"{run.path} already holds {', '.join(existing)}")
         stored = _store_normalized(run, run.input("vote_feed"))
-        facts = normalize.with_parent_rows(stored["facts"], stored["precincts"])
         run.publish_all(
             {
                 "key_violations": normalize.primary_key_violations(stored["precincts"]),
-                "orphan_facts": facts.where(F.col("parent_rows") == 0).drop("parent_rows"),
+                # Both tables come from the same rows, so every name has its parent.
+                "orphan_facts": stored["facts"].where(F.isnull("precinct")),
             }
         )
-        return facts
+        return normalize.with_parent_rows(stored["facts"], stored["precincts"])
+
+
+def repair_feed(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """Store the largest part of the feed in which no count falls; return every row's status.
+
+    Stores that ``vote_feed``, the other rows with their status in ``quarantine``, and in ``checks``
+    what the quality gate says of the stored feed.
+    """
+    with open_run(spark, "repair_feed", source, output_dir, calendar) as run:
+        judged = repair.with_repair_status(run.input("vote_feed"), calendar)
+        is_kept = F.col("status") == repair.KEPT
+        parts = {"vote_feed": judged.where(is_kept).drop("status"), "quarantine": judged.where(~is_kept)}
+        kept, quarantine = run.publish_all(parts).values()
+        run.publish("checks", quality.check_all(kept, calendar))
+        stored = kept.withColumn("status", F.lit(repair.KEPT)).unionByName(quarantine)
+        return stored.select(*READING_KEY, *COUNTERS, "status")
 
 
 def publish_election_results(
@@ -119,15 +143,16 @@ def publish_election_results(
 
 def _store_normalized(output: Folder, feed: DataFrame) -> dict[str, DataFrame]:
     def by_date(name: str, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("capture_date", F.to_date("ts"))
-        return output.publish(name, dated, partition_by=["capture_date"]).drop("capture_date")
+        dated = rows.withColumn(CAPTURE_DATE, F.to_date("ts"))
+        return output.publish(name, dated, partition_by=[CAPTURE_DATE]).drop(CAPTURE_DATE)
 
     writes = [
         partial(by_date, "clean", normalize.clean_rows(feed)),
         partial(output.publish, "precincts", normalize.precinct_table(feed)),
-        partial(by_date, "facts", normalize.fact_table(feed)),
     ]
-    return dict(zip(_NORMALIZED, side_by_side(output.spark, writes)))
+    clean, precincts = side_by_side(output.spark, writes)
+    facts = by_date("facts", normalize.facts_of_clean(clean, precincts))
+    return dict(zip(_NORMALIZED, (clean, precincts, facts)))
 
 
 def _store_standings(output: Folder, feed: DataFrame) -> dict[str, DataFrame]:

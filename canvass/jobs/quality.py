@@ -11,8 +11,7 @@ def feed_quality_gate(
     spark: SparkSession, source: Source, *, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Whether totals cover both candidates, times are in range and counts hold at the pivot."""
-    feed = read_feed(spark, source)
-    return quality.check_rows(feed, calendar).union(quality.check_monotonic(feed, calendar))
+    return quality.check_all(read_feed(spark, source), calendar)
 
 
 def monotonic_violations(

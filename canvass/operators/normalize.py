@@ -7,6 +7,7 @@ from canvass.functions.nulls import filled
 from canvass.functions.rules import has_area
 from canvass.functions.votes import sum_or_zero
 from canvass.plans.joins import drop_matching, match
+from canvass.plans.skew import look_up, might_occur
 from canvass.plans.staging import stage
 from canvass.sources.schemas import FACT_COLUMNS, FEED_COLUMNS, PRECINCT_COLUMNS
 
@@ -26,10 +27,24 @@ def fact_table(feed: DataFrame) -> DataFrame:
     return feed.where(has_area()).select(*FACT_COLUMNS).distinct()
 
 
+def facts_of_clean(clean: DataFrame, precincts: DataFrame) -> DataFrame:
+    """``fact_table`` from the clean rows and their precinct table, without a second full shuffle.
+
+    Two clean rows can only be the same fact if their name has several locations.
+    """
+    ambiguous = might_occur(stage(_faulty_names(precincts)), ["precinct"])
+    facts = clean.select(*FACT_COLUMNS)
+    return facts.where(~ambiguous).union(facts.where(ambiguous).distinct())
+
+
 def with_parent_rows(facts: DataFrame, precincts: DataFrame) -> DataFrame:
-    """Add ``parent_rows``: how many precinct rows each fact refers to. It should be 1."""
-    counted = match(facts, _rows_per_name(precincts, "parent_rows"), "precinct")
-    return counted.fillna({"parent_rows": 0})
+    """Add ``parent_rows``: how many rows of the same feed's precinct table each fact refers to.
+
+    That is 1 but for null names and the few that break the key, so only those are looked up.
+    """
+    usual = filled("precinct").cast("long")
+    counted = look_up(facts, _faulty_names(precincts), "precinct")
+    return counted.select(*facts.columns, F.coalesce("n", usual).alias("parent_rows"))
 
 
 def primary_key_violations(precincts: DataFrame) -> DataFrame:
@@ -90,9 +105,6 @@ def cleaning_impact(feed: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per_name(precincts: DataFrame, name: str) -> DataFrame:
-    return precincts.groupBy("precinct").agg(F.count("*").alias(name))
-
-
 def _faulty_names(precincts: DataFrame) -> DataFrame:
-    return _rows_per_name(precincts, "n").where(F.isnull("precinct") | (F.col("n") > 1))
+    counted = precincts.groupBy("precinct").agg(F.count("*").alias("n"))
+    return counted.where(F.isnull("precinct") | (F.col("n") > 1))

@@ -40,6 +40,11 @@ def two_party_rows(feed: DataFrame) -> DataFrame:
     return feed.where(other_votes() == 0).select(*COUNTERS)
 
 
+def check_all(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+    """One row for each of the three assertions."""
+    return check_rows(feed, calendar).union(check_monotonic(feed, calendar))
+
+
 def check_rows(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """The ``totals`` and ``time_range`` checks, in one pass. Both hold for an empty feed."""
     faults = row_faults(calendar)

@@ -30,6 +30,10 @@ class Run(Folder):
             self.pin(table, fingerprint(self.spark, table_path(self._source, table)))
         return rows
 
+    def pinned(self, subject: str) -> bool:
+        """Whether this run or an earlier one has recorded what ``subject`` is."""
+        return self.has(f"_pins/{subject}")
+
     def pin(self, subject: str, description: str) -> None:
         """Record what ``subject`` is, or fail if an earlier run recorded something else."""
         pins = self.child(f"_pins/{subject}")
