@@ -6,8 +6,9 @@ The jobs that apply them store the corrected ``vote_feed`` and the ``outcomes``
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.changes import moves
-from canvass.sources.runs import open_run
-from canvass.sources.tables import Source, read_tables
+from canvass.operators import counties
+from canvass.sources.runs import Run, open_run
+from canvass.sources.tables import Source, read_feed, read_tables
 
 
 def validate_moves(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,7 +50,26 @@ def replay_moves_in_order(
 ) -> DataFrame:
     """Apply transfers one after another, and return each one's status and the votes it found."""
     with open_run(spark, "replay_moves_in_order", source, output_dir) as run:
-        requests, feed = run.input("move_requests"), run.input("vote_feed")
-        outcomes = run.publish("outcomes", lambda: moves.decide_in_order(requests, feed))
-        run.publish("vote_feed", lambda: moves.apply_all(feed, outcomes))
-        return outcomes.select("request_id", "status", "available")
+        return _move_in_order(run).select("request_id", "status", "available")
+
+
+def restate_results(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Apply transfers one after another, and return each county's result before and after them.
+
+    Also stores each precinct's two ``standings``, the ``counties``, and the ``flipped`` precincts.
+    """
+    with open_run(spark, "restate_results", source, output_dir) as run:
+        _move_in_order(run)
+        corrected = read_feed(spark, {"vote_feed": run.path_of("vote_feed")})
+        compared = run.publish("standings", counties.compare(run.input("vote_feed"), corrected))
+        outputs = {"counties": counties.restated(compared), "flipped": counties.flipped(compared)}
+        return run.publish_all(outputs)["counties"]
+
+
+def _move_in_order(run: Run) -> DataFrame:
+    requests, feed = run.input("move_requests"), run.input("vote_feed")
+    outcomes = run.publish("outcomes", lambda: moves.decide_in_order(requests, feed))
+    run.publish("vote_feed", lambda: moves.apply_all(feed, outcomes))
+    return outcomes

@@ -1,6 +1,6 @@
 """Results and trends by county."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.election import CALENDAR, CANDIDATES, COUNTERS, GROUP_TIE, Calendar
@@ -29,6 +29,32 @@ def rollup(feed: DataFrame) -> DataFrame:
     )
 
 
+def compare(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per county and precinct, the candidates' current counts and the winner in two feeds."""
+    sides = {"before": before, "after": after}
+    tagged = [
+        complete_rows(feed, "locality").select("locality", "precinct", F.struct(*RECENCY).alias(side))
+        for side, feed in sides.items()
+    ]
+    current = [F.max(side)[c].alias(f"{c}_{side}") for side in sides for c in CANDIDATES.values()]
+    both = DataFrame.unionByName(*tagged, allowMissingColumns=True)
+    return _with_winners(both.groupBy("locality", "precinct").agg(*current))
+
+
+def flipped(compared: DataFrame) -> DataFrame:
+    """The rows of ``compare`` whose winner differs, a tie counting as a result of its own."""
+    return compared.where(_flips())
+
+
+def restated(compared: DataFrame) -> DataFrame:
+    """The rows of ``compare`` summed per county, with the number of precincts that ``flipped``."""
+    counts = sums("amber_before", "cobalt_before", "amber_after", "cobalt_after")
+    totals = compared.groupBy("locality").agg(
+        F.count("*").alias("precincts"), *counts, F.count_if(_flips()).alias("flips")
+    )
+    return _with_winners(totals).withColumn("flipped", F.col("flips")).drop("flips")
+
+
 def lead_changes(feed: DataFrame) -> DataFrame:
     """The captures at which a county's lead passed to the other candidate, skipping over ties."""
     lead = F.col("lead")
@@ -99,3 +125,12 @@ def late_count_shift(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFram
         share(late["amber"], late["cobalt"]).alias("late_share"),
         F.count_if(early_leader != final_leader).alias("flipped"),
     )
+
+
+def _with_winners(rows: DataFrame) -> DataFrame:
+    leads = {side: margin(f"amber_{side}", f"cobalt_{side}") for side in ("before", "after")}
+    return rows.withColumns({f"winner_{side}": leader(leads[side], GROUP_TIE) for side in leads})
+
+
+def _flips() -> Column:
+    return F.col("winner_before") != F.col("winner_after")
