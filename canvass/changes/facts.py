@@ -114,7 +114,11 @@ def apply_deletes(facts: DataFrame, outcomes: DataFrame) -> Change:
     return Change(match(facts, deletes, AIMED_AT, "left_anti"), logged)
 
 
-APPLY = {INSERT: apply_inserts, UPDATE: apply_updates, DELETE: apply_deletes}
+def apply(op: str, facts: DataFrame, outcomes: DataFrame, log_old_id: bool = False) -> Change:
+    """Apply the outcomes that ``decide`` gave for one kind of request."""
+    if op == UPDATE:
+        return apply_updates(facts, outcomes, log_old_id)
+    return {INSERT: apply_inserts, DELETE: apply_deletes}[op](facts, outcomes)
 
 
 def detach(facts: DataFrame, deleted: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ _TARGET = {"old_precinct": "precinct"}
 AUDIT_COLUMNS = (*PRECINCT_AUDIT_COLUMNS, "request_id")
 
 
+def decide(op: str, requests: DataFrame, precincts: DataFrame, facts: DataFrame) -> DataFrame:
+    """The requests of one kind with their outcomes, checked against the tables as they stand."""
+    if op == UPDATE:
+        return decide_updates(requests, precincts, facts)
+    return {INSERT: decide_inserts, DELETE: decide_deletes}[op](requests, precincts)
+
+
 def decide_inserts(requests: DataFrame, precincts: DataFrame) -> DataFrame:
     """The insert requests with their outcomes. The first valid claim to a free name gets it."""
     reason = F.coalesce(precinct_refusal(), F.when(_name_unusable(), "primary_key"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canvass.changes import facts as fact_changes
 from canvass.changes import versions
-from canvass.changes.batch import DELETE, INSERT, REJECTED, Change, applied, is_op
+from canvass.changes.batch import DELETE, INSERT, NOOP, REJECTED, Change, applied, conclude, is_op
 from canvass.changes.ledgers import settle_changes
 from canvass.election import CALENDAR, Calendar
 from canvass.functions.nulls import filled
@@ -25,7 +25,7 @@ from canvass.plans.graphs import connected_components
 from canvass.plans.joins import flag_matching, keep_matching, match
 from canvass.plans.sequential import replay_in_order
 from canvass.plans.staging import stage
-from canvass.sources.schemas import OPS, READING_KEY
+from canvass.sources.schemas import OPS, READING_KEY, SCHEMAS
 
 PRECINCT, FACT = "precinct", "fact"
 
@@ -38,6 +38,12 @@ class Replay(NamedTuple):
     precinct_requests: DataFrame
     fact_requests: DataFrame
 
+    @classmethod
+    def on_precincts(cls, precincts: DataFrame, facts: DataFrame, requests: DataFrame) -> "Replay":
+        """A replay of precinct requests alone."""
+        nothing = facts.sparkSession.createDataFrame([], SCHEMAS["fact_requests"]).limit(0)
+        return cls(precincts, facts, requests, nothing)
+
     def decide(self, calendar: Calendar = CALENDAR, task_rows: int = TASK_ROWS) -> DataFrame:
         """The ``status`` of every request, by ``target`` and ``request_id``.
 
@@ -70,6 +76,11 @@ class Replay(NamedTuple):
         changes = self._applied(outcomes, FACT)
         return versions.facts_after(self.facts, changes, self.precinct_deletes(outcomes))
 
+    def detached_facts(self, outcomes: DataFrame) -> DataFrame:
+        """The final fact table if there were no fact requests."""
+        deleted = self.precinct_deletes(outcomes).select("old_precinct").toDF("precinct")
+        return fact_changes.detach(self.facts, deleted).drop("detached")
+
     def precinct_deletes(self, outcomes: DataFrame) -> DataFrame:
         """The precinct deletes that took effect."""
         return self._applied(outcomes, PRECINCT).where(is_op(DELETE))
@@ -139,6 +150,16 @@ def replay_facts(
     return versions.facts_after_chains(facts, stage(accepted))
 
 
+def fact_outcomes(
+    requests: DataFrame, precincts: DataFrame, entries: DataFrame, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """The requests of ``replay_facts`` with their outcomes, given the ``entries`` that it logged."""
+    screened = fact_changes.screen(requests.where(is_op(*OPS)), precincts, calendar)
+    reason = F.coalesce(F.when(~is_op(DELETE), F.col("reason")), F.when(~F.col("_logged"), NOOP))
+    flagged = flag_matching(screened, entries, "request_id", "_logged")
+    return conclude(flagged.withColumn("reason", reason), requests.columns)
+
+
 def group_linked_keys(work: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Put two keys in one ``group`` if a request leads from one to the other.
 

@@ -109,8 +109,12 @@ def _fact_endings(requests: DataFrame) -> _Events:
 def _fact_change(requests: DataFrame, stored: DataFrame, written: DataFrame) -> Change:
     own = written.selectExpr(*FACT_COLUMNS, "ending", "copies", "request_id AS last_request_id")
     versions = stored.unionByName(repeat_rows(own, "copies"), allowMissingColumns=True)
-    logged_id = F.when(F.col("ending.op") == UPDATE, F.col("ending.id")).otherwise(F.col("id"))
-    audit = _log(requests, versions.withColumn("id", logged_id), fact_changes.AUDIT_COLUMNS)
+    updated = F.col("ending.op") == UPDATE
+    entries = versions.withColumn("old_id", F.when(updated, F.col("id"))).withColumn(
+        "id", F.when(updated, F.col("ending.id")).otherwise(F.col("id"))
+    )
+    inserts = requests.withColumn("old_id", F.lit(None))
+    audit = _log(inserts, entries, (*fact_changes.AUDIT_COLUMNS, "old_id"))
     table = versions.where(F.isnull("ending")).select(*FACT_COLUMNS, "last_request_id")
     return Change(table, audit)
 

@@ -35,9 +35,12 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {
         "output_dir": arguments.output,
         "calendar": Calendar(arguments.opens, arguments.closes, arguments.pivot),
-        "pace": Pace(arguments.batch_bytes, arguments.every),
+        "pace": Pace(arguments.batch_bytes, arguments.every, arguments.buckets),
+        "log_old_id": arguments.log_old_id,
     }
     taken = {name: options[name] for name in options.keys() & inspect.signature(job).parameters}
+    if "output_dir" in taken and arguments.output is None:
+        raise SystemExit(f"canvass: {arguments.job} stores tables, so it needs --output")
     source = {name: table_path(arguments.source, name) for name in SCHEMAS} | dict(arguments.table)
 
     spark = build_session(f"canvass {arguments.job}")
@@ -73,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--pivot", type=time, default=CALENDAR.pivot, help="end of the early count")
     add("--batch-bytes", type=int, default=CATCH_UP.batch_bytes, help="size of a micro-batch")
     add("--every", help="keep a stream running at this interval, such as '30 seconds'")
+    add("--buckets", type=int, default=CATCH_UP.buckets, help="parts of a stream's live tables")
+    add("--log-old-id", action="store_true", help="log the replaced id of an updated fact")
     return parser
 
 

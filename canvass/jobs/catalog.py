@@ -16,6 +16,7 @@ from canvass.jobs import (
     quality,
     replays,
     results,
+    stores,
     streams,
     transfers,
 )
@@ -32,6 +33,7 @@ MODULES = (
     precincts,
     facts,
     replays,
+    stores,
     streams,
     learning,
 )

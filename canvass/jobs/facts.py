@@ -1,7 +1,8 @@
 """Maintaining the fact table.
 
 Jobs that change it store the new ``stored_facts`` and their ``fact_audit`` entries, and
-``outcomes`` if they work from requests. The input tables are never touched.
+``outcomes`` if they work from requests. The input tables are never touched. The entry for an update
+holds the new id, or with ``log_old_id`` the one that it replaced.
 """
 
 from functools import reduce
@@ -50,12 +51,14 @@ def update_facts(
     output_dir: str | None = None,
     *,
     calendar: Calendar = CALENDAR,
+    log_old_id: bool = False,
 ) -> DataFrame:
     """Replace readings, key included, with values that pass the checks; return the new table."""
-    with open_run(spark, "update_facts", source, output_dir, calendar) as run:
+    with open_run(spark, "update_facts", source, output_dir, calendar, log_old_id) as run:
         requests, facts, precincts = map(run.input, _TABLES)
         decided = changes.decide_updates(requests, facts, precincts, calendar)
-        return _store(run, changes.apply_updates(facts, run.publish("outcomes", decided)))
+        outcomes = run.publish("outcomes", decided)
+        return _store(run, changes.apply_updates(facts, outcomes, log_old_id))
 
 
 def delete_facts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -72,19 +75,21 @@ def resume_fact_batches(
     output_dir: str | None = None,
     *,
     calendar: Calendar = CALENDAR,
+    log_old_id: bool = False,
 ) -> DataFrame:
     """Run the inserts, then the updates, then the deletes, and return the final table.
 
     Each batch works on the result of the one before and has a folder named after its op. The
     folder is sealed when table, outcomes and log are all there, and a restart skips sealed ones.
     """
-    with open_run(spark, "resume_fact_batches", source, output_dir, calendar) as run:
+    with open_run(spark, "resume_fact_batches", source, output_dir, calendar, log_old_id) as run:
         requests, facts, precincts = map(run.input, _TABLES)
         for op in OPS:
             batch = run.child(op)
             if not batch.sealed:
                 decided = changes.decide(op, requests, facts, precincts, calendar)
-                _store(batch, changes.APPLY[op](facts, batch.publish("outcomes", decided)))
+                outcomes = batch.publish("outcomes", decided)
+                _store(batch, changes.apply(op, facts, outcomes, log_old_id))
                 batch.seal()
             facts = batch.read("stored_facts", facts.schema)
         return facts
@@ -130,14 +135,15 @@ def fact_audit_log(
     output_dir: str | None = None,
     *,
     calendar: Calendar = CALENDAR,
+    log_old_id: bool = False,
 ) -> DataFrame:
     """Store the earlier fact log and the entries for the requests as one log, and return it."""
-    with open_run(spark, "fact_audit_log", source, output_dir, calendar) as run:
+    with open_run(spark, "fact_audit_log", source, output_dir, calendar, log_old_id) as run:
         requests, facts, precincts = map(run.input, _TABLES)
         batches = {"earlier": run.input("fact_audit")}
         for op in OPS:
             outcomes = changes.decide(op, requests, facts, precincts, calendar)
-            batches[op] = changes.APPLY[op](facts, outcomes).audit
+            batches[op] = changes.apply(op, facts, outcomes, log_old_id).audit
         log = AuditLog(run, "fact_audit", changes.AUDIT_COLUMNS)
         log.append(batches)
         return log.read()

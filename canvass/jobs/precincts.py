@@ -94,11 +94,7 @@ def _decide_each_op(
     requests: DataFrame, precincts: DataFrame, facts: DataFrame
 ) -> dict[str, DataFrame]:
     """Each op as a batch of its own, checked against the unchanged tables."""
-    return {
-        INSERT: changes.decide_inserts(requests, precincts),
-        UPDATE: changes.decide_updates(requests, precincts, facts),
-        DELETE: changes.decide_deletes(requests, precincts),
-    }
+    return {op: changes.decide(op, requests, precincts, facts) for op in (INSERT, UPDATE, DELETE)}
 
 
 def _store(run: Run, change: Change, **others: DataFrame) -> DataFrame:

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.changes import audit
-from canvass.changes.facts import detach
 from canvass.changes.replay import Replay, replay_facts
 from canvass.concurrency import side_by_side
 from canvass.election import CALENDAR, Calendar
 from canvass.sources.runs import open_run
-from canvass.sources.schemas import SCHEMAS
 from canvass.sources.tables import Source, read_tables
 
 
@@ -38,12 +36,11 @@ def replay_precinct_changes(
     """
     with open_run(spark, "replay_precinct_changes", source, output_dir) as run:
         tables = map(run.input, ("stored_precincts", "stored_facts", "precinct_requests"))
-        replay = Replay(*tables, spark.createDataFrame([], SCHEMAS["fact_requests"]).limit(0))
+        replay = Replay.on_precincts(*tables)
         outcomes = run.publish("outcomes", replay.decide)
-        deleted = replay.precinct_deletes(outcomes).select("old_precinct").toDF("precinct")
         outputs = {
             **replay.precincts_after(outcomes).of_precincts(),
-            "stored_facts": detach(replay.facts, deleted).drop("detached"),
+            "stored_facts": replay.detached_facts(outcomes),
         }
         return run.publish_all(outputs)["stored_precincts"]
 

@@ -1,6 +1,6 @@
 """An audit log that grows batch by batch and can be read by kind of change."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,11 @@ class AuditLog:
         }
         self._output.child(self._name).publish_all(tables, partition_by=["kind"])
 
-    def read(self, op: str | None = None) -> DataFrame:
-        """All entries, or those of one ``op`` without opening the files of the others."""
+    def read(self, op: str | None = None, batches: Sequence[str] | None = None) -> DataFrame:
+        """All entries, or those of an ``op`` or of some ``batches`` without opening the others."""
         entries = self._output.read(self._name, schema_of(*self._columns, "batch", "kind"))
+        if batches is not None:
+            entries = entries.where(F.col("batch").isin(list(batches)))
         if op is not None:
             kind = op if op in OPS else "other"
             entries = entries.where((F.col("kind") == kind) & (F.col("op") == op))

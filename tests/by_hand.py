@@ -89,14 +89,14 @@ class Tables:
             return "rejected"
         if op == "insert":
             self.facts.append(values)
-            self.fact_audit.append(request)
+            self.fact_audit.append(request | {"old_id": None})
             return "applied"
         for row in matches:
             if op == "update":
-                self.fact_audit.append(request | row | {"id": request["id"]})
+                self.fact_audit.append(request | row | {"id": request["id"], "old_id": row["id"]})
                 row.update(values)
             else:
-                self.fact_audit.append(request | row)
+                self.fact_audit.append(request | row | {"old_id": None})
                 self.facts.remove(row)
         return "applied"
 
