@@ -4,7 +4,8 @@ import pytest
 
 from canvass.cli import main
 from canvass.jobs.catalog import JOBS
-from tests.compare import assert_matches_sql
+from canvass.sources.schemas import FACT_COLUMNS
+from tests.compare import assert_matches_sql, bag
 from tests.made_up import read_rows
 
 
@@ -37,3 +38,14 @@ def test_an_unknown_table_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "daily_close", "--source", "anywhere", "--table", "votes=elsewhere"])
     assert "NAME=PATH" in capsys.readouterr().err
+
+
+def test_a_job_that_stores_tables_needs_a_place_for_them():
+    with pytest.raises(SystemExit, match="needs --output"):
+        main(["run", "move_votes", "--source", "anywhere"])
+
+
+def test_an_update_can_log_the_rows_just_as_they_were(spark, awkward, tmp_path):
+    main(["run", "update_facts", "--source", awkward, "--output", str(tmp_path), "--log-old-id"])
+    logged = bag(spark.read.parquet(f"{tmp_path}/fact_audit"), FACT_COLUMNS)
+    assert logged and logged <= bag(read_rows(awkward, "stored_facts"))

@@ -22,6 +22,8 @@ WITH_PYTHON = {
     "replay_moves_in_order",
     "replay_precinct_changes",
     "replay_all_changes",
+    "restate_results",
+    "repair_feed",
 }
 
 
@@ -81,7 +83,7 @@ def test_no_plan_funnels_a_hot_key_or_pairs_up_rows(request, plans, job):
                 assert splittable or both_reduced or unique_keys, text
 
 
-@pytest.mark.parametrize("job", ["winner", "results_as_of", "validate_moves"])
+@pytest.mark.parametrize("job", ["winner", "results_as_of", "snapshot_total"])
 def test_a_few_requested_keys_thin_out_the_feed_before_any_shuffle(spark, sample, job):
     plan = operators(JOBS[job](spark, sample))
     (join,) = [index for index, (_, text) in enumerate(plan) if "LeftSemi" in text]
@@ -96,6 +98,7 @@ def test_accents_are_dropped_per_name_and_not_per_row(spark, sample):
 
 def test_filters_and_column_choices_reach_the_scans(spark, sample):
     scans = [text for _, text in operators(JOBS["snapshot_total"](spark, sample)) if "Scan" in text]
-    calls, feed = scans
+    calls, feed, _ = scans
+    assert "GreaterThanOrEqual(ts," in feed
     assert "EqualTo(report,total)" in calls
     assert feed.endswith("struct<ts:timestamp_ntz,totalvotes:int>")

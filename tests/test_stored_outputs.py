@@ -111,6 +111,21 @@ def test_normalizing_reports_key_faults_and_never_overwrites(spark, awkward, tmp
     assert files(tmp_path) == written
 
 
+def test_a_stopped_normalization_is_finished(spark, awkward, tmp_path, monkeypatch):
+    with stopped_while_writing(monkeypatch, "/key_violations"):
+        JOBS["normalize_feed"](spark, awkward, str(tmp_path))
+    finished, facts = files(tmp_path), JOBS["normalize_feed"](spark, awkward, str(tmp_path))
+    assert_matches_sql(facts, "normalize_feed", awkward)
+    assert finished.items() < files(tmp_path).items() and Folder(spark, str(tmp_path)).sealed
+
+
+def test_normalizing_never_adopts_a_table_from_elsewhere(spark, awkward, tmp_path):
+    write_table(tmp_path / "clean/part.parquet", "vote_feed", [])
+    for _ in range(2):
+        with pytest.raises(FileExistsError, match="clean"):
+            JOBS["normalize_feed"](spark, awkward, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("job", "kind"), [("merge_feed_into_facts", "fact"), ("upsert_precincts_from_feed", "precinct")]
 )
@@ -138,7 +153,9 @@ def test_a_stored_feed_can_be_the_next_input(spark, data_root, tmp_path, job, ta
     source = str(data_root / "sf0.001")
     JOBS[job](spark, source, str(tmp_path))
     feed = read_feed(spark, {"vote_feed": f"{tmp_path}/{table}"})
-    assert feed.schema == SCHEMAS["vote_feed"]
+    counts = "bigint" if job == "move_votes" else "int"
+    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS["vote_feed"]}
+    assert feed.dtypes == list((declared | {"amber": counts, "cobalt": counts}).items())
     assert_same_rows(bag(feed), bag(expected(statement, source), feed.columns))
 
 

@@ -12,9 +12,11 @@ from canvass.jobs.catalog import JOBS
 from canvass.sources.schemas import FACT_COLUMNS, FEED_COLUMNS
 from canvass.sources.storage import Folder
 from canvass.sources.tables import table_path
-from canvass.streaming.pace import Pace
+from canvass.streaming import monitors
+from canvass.streaming.pace import Pace, run_stream
 from tests.compare import assert_matches_sql, assert_same_rows, bag
-from tests.made_up import at, read_rows, write_table
+from tests.made_up import at, read_rows, write_table, write_tables
+from tests.volumes import volume_of
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == streams.__name__]
 FILE_BY_FILE = Pace(batch_bytes=1)
@@ -83,6 +85,36 @@ def test_a_late_reading_withdraws_or_moves_an_alert(spark, tmp_path):
     assert alerts_after(reading("04 11:00", 50), reading("04 12:00", 55)) == set()
 
 
+@pytest.mark.parametrize(
+    "job", ["stream_latest_results", "stream_county_standings", "stream_count_drops"]
+)
+def test_a_small_batch_costs_little_and_old_versions_go(spark, tmp_path, monkeypatch, job):
+    def capture(hour, total, precincts=range(1000)):
+        return [reading(f"04 {hour}", total, f"C{n % 50}") | {"precinct": str(n)} for n in precincts]
+
+    whole = [capture(f"{hour}:00", hour) for hour in range(10, 16)]
+    small = [capture(time, 3, [7]) for time in ("16:00", "14:30", "17:00", "15:30", "18:00")]
+    inbox, volumes = Inbox(tmp_path, "vote_feed"), []
+    inbox.deliver(*whole, *small)
+    for number in range(1, inbox.files + 1):
+        os.utime(inbox.folder / f"{number}.parquet", (number, number))
+
+    def measuring(rows, mode, store, *others):
+        def measured(batch, batch_id):
+            volumes.append(volume_of(spark, tmp_path, lambda: store(batch, batch_id)))
+
+        run_stream(rows, mode, measured, *others)
+
+    monkeypatch.setattr(monitors, "run_stream", measuring)
+    result = JOBS[job](spark, inbox.source, str(tmp_path / "out"), pace=FILE_BY_FILE)
+    write_tables(tmp_path / "all", vote_feed=[row for rows in whole + small for row in rows])
+    assert_matches_sql(result, job, str(tmp_path / "all"))
+    assert len(volumes) == inbox.files
+    assert all(volume.read < 1000 and volume.written < 100 for volume in volumes[len(whole) :])
+    oldest = {path.parent.name for path in (tmp_path / "out").glob("*/batch=[0-4]")}
+    assert oldest <= {"steps"}
+
+
 def test_a_late_capture_joins_two_sessions(spark, tmp_path):
     inbox = Inbox(tmp_path, "vote_feed")
 
