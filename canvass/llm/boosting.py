@@ -25,7 +25,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Fit each tree to what the earlier ones leave of the logistic loss."""
         edges = np.array([_bin_edges(column) for column in rows.T])

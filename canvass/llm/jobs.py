@@ -132,7 +132,7 @@ def personal_data_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def neighbour_report(spark: SparkSession, source: Source) -> DataFrame:
-    """For each vector whose id is a multiple of 20, the 20 others with the largest inner product."""
+    """For each vector whose id is a multiple of 20, the 20 nearest others by inner product."""
     vectors = read_corpus(spark, source, "embeddings")
     queries = vectors.where(F.col("vec_id") % 20 == 0)
     return search_index(build_index(vectors), queries, k=20, factor=1.5)
@@ -146,7 +146,8 @@ def packed_batches(spark: SparkSession, source: Source) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, source: Source) -> DataFrame:
     """The words that each document loses to repeated 35-word windows, and a digest of the rest."""
     cleaned = remove_repeated_passages(_texts(spark, source), window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def url_report(spark: SparkSession, source: Source) -> DataFrame:

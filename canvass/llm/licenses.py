@@ -141,10 +141,10 @@ def _verified(runs: DataFrame) -> DataFrame:
         gain = F.least(width, *(vote[side] - chain[side] for side in ("position", "offset")))
         return F.when(gain > 0, vote.withField("words", chain["words"] + gain)).otherwise(chain)
 
-    chained = runs.withColumn("chain", F.aggregate("votes", first.withField("words", width), follow))
+    chain = F.aggregate("votes", first.withField("words", width), follow)
     start, end = first["position"], F.col("chain.position") + width
     score = F.col("chain.words") / F.greatest("template.length", end - start)
-    return chained.withColumns({"start": start, "end": end, "score": score})
+    return runs.withColumn("chain", chain).withColumns({"start": start, "end": end, "score": score})
 
 
 def _best(notices: Column) -> Column:

@@ -161,14 +161,13 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     the partner by ``reach`` (Xiao and others, "Efficient similarity joins", 2008).
     """
     sets = texts.select("node", "component", similarity.shingles("text").alias("shingles"))
-    members = stage(sets).select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    crossing = (
-        members.groupBy("shingle")
-        .agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("crosses"))
-        .where("crosses")
+    members = (
+        stage(sets)
+        .withColumn("size", F.size("shingles"))
+        .select("node", "component", "size", F.explode("shingles").alias("shingle"))
     )
+    crosses = (F.min("component") < F.max("component")).alias("crosses")
+    crossing = members.groupBy("shingle").agg(F.count("*").alias("count"), crosses).where("crosses")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     most, size, percent = F.col("most_shared"), F.col("size").cast("long"), similarity.percent
     reach = F.floor(most * (100 + percent) / percent) - size
@@ -181,7 +180,7 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _hopeful(entries: DataFrame) -> DataFrame:
-    """The entries that may fit another of their shingle, with the ``core`` that reaches furthest."""
+    """The entries that may fit another of their shingle, with the most central as ``core``."""
     core = F.max_by("node", F.col("reach") - F.col("size") + uniform("node")).alias("core")
     extremes = entries.groupBy("shingle").agg(*_extremes(), core)
     return _fitting(entries, extremes, "shingle").drop("component")

@@ -1,4 +1,4 @@
-"""Finding and redacting personal data: loose patterns propose spans, and boosted trees judge them."""
+"""Finding and redacting personal data: loose patterns propose spans, boosted trees judge."""
 
 import re
 from collections.abc import Mapping, Sequence
@@ -123,7 +123,10 @@ def _find(model: SpanModel, texts: pa.Array) -> list[list[tuple]]:
         return pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist()
 
     proposed = [
-        (row, span) for hint in HINTS for row in holding(hint) for span in propose(strings[row], hint)
+        (row, span)
+        for hint in HINTS
+        for row in holding(hint)
+        for span in propose(strings[row], hint)
     ]
     chances = model.probabilities([(strings[row], span) for row, span in proposed])
     accepted = [{} for _ in strings]

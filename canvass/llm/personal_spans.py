@@ -24,6 +24,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+_COUNTRY_AND_AREA = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 
 # Loose patterns, under a hint that a text must hold for them to be tried. Group 1 is the span.
@@ -36,7 +37,7 @@ _GENERATORS = {
         ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("card", r"(?<!\w)(\d{13,19})(?!\w)"),
         ("card", r"(?<!\w)(?=(\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{5}))(?!\d))"),
-        ("phone", r"(?<![\w+])((?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4})(?!\d)"),
+        ("phone", rf"(?<![\w+])({_COUNTRY_AND_AREA}[ .-]?\d{{3}}[ .-]?\d{{4}})(?!\d)"),
         ("phone", r"(?<![\w+.])((?:\+|0)\d{1,4}(?:[ /-]\d{1,8}){1,5})(?!\d)"),
         ("national_id", r"(?<![\w-])(\d{3}([ -]?)\d{2}\2\d{4})(?![\w-])"),
         ("iban", r"\b([A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?)\b"),

@@ -1,4 +1,4 @@
-"""Identifying, sampling and ordering rows, and adding results to them whatever columns they have."""
+"""Identifying, sampling and ordering rows, and adding results whatever columns they have."""
 
 from collections.abc import Sequence
 
@@ -33,12 +33,11 @@ def attach(rows: DataFrame, results: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach_by_key(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") -> DataFrame:
+def attach_by_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """Add the columns of the rows of ``table`` whose column ``key`` equals the given key."""
     ours = spare_name(rows)
     theirs = f"{ours}_"
-    packed = table.select("key", F.struct(*table.drop("key").columns).alias(theirs))
-    joined = match(rows.withColumn(ours, key), packed.withColumnRenamed("key", ours), ours, how)
+    joined = match(rows.withColumn(ours, key), _packed(table).toDF(ours, theirs), ours)
     return attach(joined, F.col(theirs)).drop(ours, theirs)
 
 
@@ -49,7 +48,7 @@ def one_per_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """
     ours = spare_name(rows)
     theirs = f"{ours}_"
-    packed = table.select(F.col("key").alias(ours), F.struct(*table.drop("key").columns).alias(theirs))
+    packed = _packed(table).toDF(ours, theirs)
     joined = rows.withColumn(ours, key).dropDuplicates([ours]).join(packed, ours)
     return attach(joined, F.col(theirs)).drop(ours, theirs)
 
@@ -74,3 +73,7 @@ def with_total_before(
         stage(ranges), {name: (F.sum, amount)}, order=order, block=F.col("range"), within=within
     )
     return summed.withColumn(name, F.zeroifnull(name)).drop("range")
+
+
+def _packed(table: DataFrame) -> DataFrame:
+    return table.select("key", F.struct(*table.drop("key").columns))

@@ -107,7 +107,8 @@ def _learn_insults(examples: DataFrame, most: int) -> list[dict[str, float]]:
     )
 
     def log_odds(without: int) -> Column:
-        return F.sum(F.when(F.col("fold") != without, evidence).otherwise(0)) - log(_WORDS_PER_INSULT)
+        counted = F.when(F.col("fold") != without, evidence).otherwise(0)
+        return F.sum(counted) - log(_WORDS_PER_INSULT)
 
     likeliest = (
         uses.groupBy("word")

@@ -37,7 +37,7 @@ _ENDINGS = ("", "/", ".html", ".php")
 
 
 def starter_labels(spark: SparkSession, rows: int = 3000) -> DataFrame:
-    """Rows of ``url`` and ``blocked``. All but the telling words is drawn alike for both classes."""
+    """Rows of ``url`` and ``blocked``. The classes differ only in their telling words."""
     random = Random(0)
     pick = random.choice
 

@@ -1,7 +1,7 @@
 """A vantage-point tree (Yianilos, 1993) that finds the largest inner products for many queries.
 
 Inner products are no metric. With one more coordinate all vectors of a tree get the same length,
-and then a larger inner product with a query is a smaller distance to it (Bachrach and others, 2014).
+and then a larger inner product is a smaller distance (Bachrach and others, 2014).
 """
 
 from dataclasses import dataclass
@@ -97,12 +97,13 @@ class VantageTree:
                 distances = _distance(directions[rows] @ self.vantage[node, :-1])
                 for child in (2 * node + 1, 2 * node):
                     low, high = self.shell[child]
-                    pending.append((child, rows, np.max([gaps, low - distances, distances - high], 0)))
+                    widest = np.max([gaps, low - distances, distances - high], axis=0)
+                    pending.append((child, rows, widest))
         return best
 
 
 class Best:
-    """The best ``ids`` and ``scores`` so far, a row per query. Empty places score minus infinity."""
+    """The best ``ids`` and ``scores`` so far, a row per query. Empty places score -inf."""
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
         self._query_ids, self._queries, self._k = query_ids, queries, k
@@ -110,7 +111,9 @@ class Best:
         self.scores = np.full((len(queries), k), -np.inf)
         self.compared = 0
 
-    def offer(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, slack: np.ndarray) -> None:
+    def offer(
+        self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, slack: np.ndarray
+    ) -> None:
         """Let the queries in ``rows`` take what beats their best, ties to the smaller id.
 
         A matrix product rounds by position, so it only shortlists. The scores are summed again in

@@ -47,8 +47,7 @@ def cut_words(text: Column | str, length: int) -> Column:
     def cut(texts: pa.Array) -> dict:
         words, offsets = _split(texts)
         starts = [range(start, max(end, start + 1), length) for start, end in pairwise(offsets)]
-        bounds = [*chain.from_iterable(starts), len(words)]
-        pieces = pc.binary_join(pa.ListArray.from_arrays(bounds, words.cast(pa.string())), " ")
+        pieces = _joined(words, np.array([*chain.from_iterable(starts), len(words)]))
         return {"pieces": pa.ListArray.from_arrays(running_count(list(map(len, starts))), pieces)}
 
     return text_udf(cut, "pieces array<string>")(text)["pieces"]
@@ -125,16 +124,15 @@ class Words:
 
     def joined(self, keep: np.ndarray) -> pa.Array:
         """The words to ``keep`` of each text, with single spaces between them."""
-        kept = self.vocabulary.take(self.ids[keep]).cast(pa.string())
-        return pc.binary_join(pa.ListArray.from_arrays(running_count(keep)[self.offsets], kept), " ")
+        return _joined(self.vocabulary.take(self.ids[keep]), running_count(keep)[self.offsets])
 
     def spans(self, marked: np.ndarray) -> pa.Array:
         """The runs of ``marked`` words in each text, as ``start`` and exclusive ``end``."""
         positions = self.positions
         continues = marked & np.roll(marked, 1) & (positions > 0)
         opens, closes = marked & ~continues, marked & ~np.roll(continues, -1)
-        runs = pa.StructArray.from_arrays([positions[opens], positions[closes] + 1], ["start", "end"])
-        return pa.ListArray.from_arrays(running_count(opens)[self.offsets], runs)
+        runs = pa.record_batch({"start": positions[opens], "end": positions[closes] + 1})
+        return pa.ListArray.from_arrays(running_count(opens)[self.offsets], runs.to_struct_array())
 
 
 def running_count(values: np.ndarray) -> np.ndarray:
@@ -170,3 +168,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     pieces = lists.flatten()
     real = pc.binary_length(pieces).to_numpy() > 0
     return pieces.filter(real), running_count(real)[lists.offsets.to_numpy()]
+
+
+def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, words.cast(pa.string())), " ")

@@ -32,12 +32,13 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def documents(
-    spark: SparkSession, texts: Sequence[str | None], ids: Iterable | None = None, **columns: Sequence
+    spark: SparkSession, texts: Sequence, ids: Iterable | None = None, **columns: Sequence
 ) -> DataFrame:
     """The texts in three partitions, numbered from 0 unless ``ids`` are given."""
     table = {
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
-        **{name: pa.array(values, pa.string()) for name, values in {"text": texts, **columns}.items()},
+        "text": pa.array(texts, pa.string()),
+        **{name: pa.array(values, pa.string()) for name, values in columns.items()},
     }
     return spark.createDataFrame(pa.table(table)).repartition(3)
 

@@ -32,7 +32,7 @@ def test_report_matches_its_statement(spark, sample, job, statement):
         connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
         expected = connection.sql(statement).to_arrow_table()
     actual = job(spark, sample).toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(bag(actual), bag(expected))
 
 
@@ -57,7 +57,8 @@ def test_repetition_report_keeps_good_documents(spark, sample):
 def test_toxicity_report_on_held_out_labels(spark, data_root):
     source = str(data_root / "sf0.1")
     scored = jobs.toxicity_report(spark, source).where("held_out")
-    seen = bag(scored.join(jobs.read_corpus(spark, source, "labels"), "doc_id"), ["toxic", "predicted"])
+    labelled = scored.join(jobs.read_corpus(spark, source, "labels"), "doc_id")
+    seen = bag(labelled, ["toxic", "predicted"])
     assert seen[1, 1] > 9 * seen[1, 0] and seen[1, 1] > 9 * seen[0, 1]
 
 
@@ -86,7 +87,7 @@ def test_personal_data_report(spark, sample, docs):
 def test_neighbour_report_has_high_recall(spark, sample):
     vectors = {row["vec_id"]: row["embedding"] for row in read_rows(sample, "embeddings")}
     exact = brute_force.nearest(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)
-    found = {(q, vec_id, score) for q, _, vec_id, score in jobs.neighbour_report(spark, sample).collect()}
+    found = set(jobs.neighbour_report(spark, sample).drop("rank").collect())
     assert len(found) == len(exact)
     assert sum((q, vec_id, score) in found for q, _, vec_id, score in exact) >= 0.9 * len(exact)
 

@@ -15,9 +15,9 @@ def scan(spark, *texts, **options):
 
 
 def test_base_names_are_found_wherever_they_stand(spark):
-    pieces = ["GNU General Public", "gnu", "License", "LICENSE,", "Apache", "CC-BY", "cc", "by", "MIT"]
+    pieces = ["GNU General Public", "gnu", "License", "LICENSE,", "Apache", "CC-BY", "cc", "by"]
     random = Random(1)
-    texts = [" ".join(random.choices([*pieces, "é"], k=60)) for _ in range(30)]
+    texts = [" ".join(random.choices([*pieces, "MIT", "é"], k=60)) for _ in range(30)]
     texts += [*ODD_TEXTS, "cc by", "mİt license", "mit licenseé", "cc by " * 20_000]
     names = {template.name for template in BASE_NAMES}
     for text, row in zip(texts, by_id(scan_licenses(documents(spark, texts))), strict=True):

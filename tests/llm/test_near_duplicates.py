@@ -27,7 +27,8 @@ def test_copies_on_both_sides_of_the_threshold(spark, shingle):
     for step in range(30):
         chain.append(edited(chain[-1], 1000 + step, 4))
     cased = [originals[0], originals[0].upper(), "ONE", "É", "é"]
-    assert 30 < assert_exact(spark, [*ODD_TEXTS, *ODD_TEXTS, *copies, *chain, *cased], shingle) < 200
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *copies, *chain, *cased]
+    assert 30 < assert_exact(spark, texts, shingle) < 200
 
 
 def test_exactly_the_threshold_is_a_link(spark):

@@ -13,9 +13,11 @@ from canvass.llm.packing import optimal_boundaries, pack_batches
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 9), min_size=1, max_size=9)
+
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_boundaries_pad_less(histogram, buckets):
     def cost(boundaries):
         return sum(n * min(b for b in boundaries if b >= size) for size, n in histogram.items())
@@ -27,8 +29,9 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
 
 
 def test_batches_are_full_and_give_the_documents_back(spark):
-    texts = [*ODD_TEXTS, prose(0, 100_000), *(prose(seed, seed * seed % 130) for seed in range(300))]
-    rows = pack_batches(documents(spark, texts), max_length=64, buckets=4, batch_tokens=256).collect()
+    texts = [*ODD_TEXTS, prose(0, 100_000), *(prose(n, n * n % 130) for n in range(300))]
+    docs = documents(spark, texts)
+    rows = pack_batches(docs, max_length=64, buckets=4, batch_tokens=256).collect()
     restored, batches = defaultdict(list), defaultdict(list)
     for row in sorted(rows):
         restored[row.doc_id] += brute_force.words(row.text)
@@ -50,9 +53,9 @@ def test_batches_are_full_and_give_the_documents_back(spark):
 
 def test_token_arrays_are_packed_in_a_given_order(spark):
     rows = [(1, [1, 2], 3), (1, [1, 2], 0), (None, [3, 4, 5, 6], 1), (4, None, 2)]
-    docs = spark.createDataFrame(rows, "doc_id long, ids array<int>, position int")
-    packed = pack_batches(docs, max_length=2, batch_tokens=4, order=F.col("position"), content="ids")
-    assert [tuple(row) for row in packed.select("batch_id", "ids").sort("batch_id", "slot").collect()] == [
+    docs = spark.createDataFrame(rows, "doc_id long, ids array<int>, turn int")
+    packed = pack_batches(docs, max_length=2, batch_tokens=4, order=F.col("turn"), content="ids")
+    assert packed.sort("batch_id", "slot").select("batch_id", "ids").collect() == [
         (None, []),
         (0, [1, 2]),
         (0, [3, 4]),

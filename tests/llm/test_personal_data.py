@@ -34,8 +34,8 @@ HARMLESS = (
 
 
 def test_base_spans_are_those_of_the_strict_patterns(spark, span_model):
-    pieces = ["a@b.c", "_", "@", ".", " ", "-", "é", "+1", "(", "255", "256", "0", "1.2", "4111" * 2]
-    pieces += ["4111111111111111", "0001.2.3.4"]
+    pieces = ["a@b.c", "_", "@", ".", " ", "-", "é", "+1", "(", "255", "256", "0", "1.2"]
+    pieces += ["4111" * 2, "4111111111111111", "0001.2.3.4"]
     random = Random(0)
     texts = [*ODD_TEXTS, *("".join(random.choices(pieces, k=40)) for _ in range(400))]
     kinds = set()

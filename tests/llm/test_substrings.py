@@ -30,7 +30,7 @@ def test_texts_full_of_chance_repeats(spark, window, minimiser, bucket_rows):
 @pytest.mark.parametrize("window", [35, 100])
 def test_a_passage_must_fill_a_window(spark, window):
     passages = [prose(1, window), prose(2, window - 1)] * 20
-    texts = [f"{prose(10 + i, i)} {passage} {prose(99 + i, 9)}" for i, passage in enumerate(passages)]
+    texts = [f"{prose(10 + i, i)} {shared} {prose(99 + i, 9)}" for i, shared in enumerate(passages)]
     rows = assert_exact(spark, [*texts, passages[0].upper()], window, bucket_rows=4)
     assert [row["n_removed"] for row in rows] == [window, 0] * 20 + [0]
 

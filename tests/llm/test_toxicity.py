@@ -34,7 +34,7 @@ def test_composing_equals_running_in_turn():
     random = Random(0)
 
     def machine():
-        return Transducer([[tuple(random.choices(range(4), k=3)) for _ in range(4)] for _ in range(4)])
+        return Transducer([[random.choices(range(4), k=3) for _ in range(4)] for _ in range(4)])
 
     first, second, symbols = machine(), machine(), random.choices(range(4), k=300)
     middle, weights = zip(*first.run(symbols))
