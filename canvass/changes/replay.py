@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from canvass.changes import facts as fact_changes
 from canvass.changes import versions
-from canvass.changes.batch import DELETE, INSERT, NOOP, REJECTED, Change, applied, conclude, is_op
+from canvass.changes.batch import (
+    APPLIED,
+    DELETE,
+    INSERT,
+    NOOP,
+    REJECTED,
+    Change,
+    applied,
+    conclude,
+    is_op,
+)
 from canvass.changes.ledgers import settle_changes
 from canvass.election import CALENDAR, Calendar
 from canvass.functions.nulls import filled
@@ -29,6 +39,9 @@ from canvass.sources.schemas import OPS, READING_KEY, SCHEMAS
 
 PRECINCT, FACT = "precinct", "fact"
 
+# A group of fact requests alone is decided by one expression, if it has no more rows than this.
+_FOLDED_ROWS = 200
+
 
 class Replay(NamedTuple):
     """The stored tables and the requests to run on them."""
@@ -53,8 +66,14 @@ class Replay(NamedTuple):
         """
         steps = self._steps(calendar)
         undecided = steps.where(F.isnull("status"))
+        work = undecided.unionByName(self._opening_state(undecided), allowMissingColumns=True)
+        grouped = stage(group_linked_keys(stage(work), task_rows))
+        facts_only = F.bool_and(F.col("on_facts") | F.isnull("request_id"))
+        simple = facts_only & (F.count("*") <= _FOLDED_ROWS)
+        involved = stage(grouped.groupBy("group").agg(simple.alias("simple")).where("NOT simple"))
+        folded = _fold_fact_groups(match(grouped, involved, "group", "left_anti"))
         decided = replay_in_order(
-            stage(undecided.unionByName(self._opening_state(undecided), allowMissingColumns=True)),
+            match(grouped, involved, "group", "left_semi"),
             partial(group_linked_keys, task_rows=task_rows),
             settle_changes,
             tie_break=["on_facts"],
@@ -62,6 +81,7 @@ class Replay(NamedTuple):
         )
         return (
             decided.unionByName(steps, allowMissingColumns=True)
+            .unionByName(folded, allowMissingColumns=True)
             .where(filled("status"))
             .withColumn("target", F.when(F.col("on_facts"), FACT).otherwise(PRECINCT))
             .select("target", "request_id", "status", "copies", "first_name", "updates")
@@ -69,12 +89,12 @@ class Replay(NamedTuple):
 
     def precincts_after(self, outcomes: DataFrame) -> Change:
         """The final precinct table, with ``first_name`` and ``updates``, and its log."""
-        return versions.precincts_after(self.precincts, self._applied(outcomes, PRECINCT))
+        return versions.precincts_after(self.precincts, stage(self._applied(outcomes, PRECINCT)))
 
     def facts_after(self, outcomes: DataFrame) -> Change:
         """The final fact table, with ``last_request_id``, and its log. Detaching is not logged."""
-        changes = self._applied(outcomes, FACT)
-        return versions.facts_after(self.facts, changes, self.precinct_deletes(outcomes))
+        changes = stage(self._applied(outcomes, FACT))
+        return versions.facts_after(self.facts, changes, stage(self.precinct_deletes(outcomes)))
 
     def detached_facts(self, outcomes: DataFrame) -> DataFrame:
         """The final fact table if there were no fact requests."""
@@ -153,7 +173,7 @@ def replay_facts(
 def fact_outcomes(
     requests: DataFrame, precincts: DataFrame, entries: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """The requests of ``replay_facts`` with their outcomes, given the ``entries`` that it logged."""
+    """The requests of ``replay_facts`` with their outcomes, given its log ``entries``."""
     screened = fact_changes.screen(requests.where(is_op(*OPS)), precincts, calendar)
     reason = F.coalesce(F.when(~is_op(DELETE), F.col("reason")), F.when(~F.col("_logged"), NOOP))
     flagged = flag_matching(screened, entries, "request_id", "_logged")
@@ -184,6 +204,43 @@ def group_linked_keys(work: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     return grouped.select(*work.columns, F.coalesce("component", "node").alias("group"))
 
 
+def _fold_fact_groups(grouped: DataFrame) -> DataFrame:
+    """Decide groups without a precinct request in the JVM.
+
+    Each row is folded into the list of those before it, in which the stored rows and the applied
+    requests say how many facts they have ``held`` at their key since.
+    """
+
+    def settle(earlier: Column, row: Column) -> Column:
+        def aimed_at(other: Column) -> Column:
+            return (other["precinct"] == row["old_precinct"]) & (other["ts"] == row["old_ts"])
+
+        def emptied(other: Column) -> Column:
+            return other.withField("held", F.when(aimed_at(other), 0).otherwise(other["held"]))
+
+        held = F.filter(earlier, aimed_at)["held"]
+        found = F.aggregate(held, F.lit(0).cast("long"), lambda total, more: total + more)
+        copies = F.when(row["op"] == INSERT, 1).otherwise(found)
+        refusal = F.when(copies == 0, NOOP).when(row["orphan"], REJECTED)
+        written = row.withField("held", copies).withField("copies", copies)
+        taken = written.withField("status", F.lit(APPLIED))
+        return (
+            F.when(row["request_id"].isNull(), F.array_append(earlier, row))
+            .when(refusal.isNotNull(), F.array_append(earlier, row.withField("status", refusal)))
+            .otherwise(F.array_append(F.transform(earlier, emptied), taken))
+        )
+
+    row = F.struct(
+        *("request_id", "op", "old_precinct", "old_ts", *READING_KEY, "status", "copies"),
+        F.coalesce("copies", F.lit(0)).alias("held"),
+        (filled("precinct") & ~F.col("has_parent").eqNullSafe(True)).alias("orphan"),
+    )
+    groups = grouped.groupBy("group").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    nothing = F.array().cast(groups.dtypes[1][1])
+    settled = groups.select(F.inline(F.aggregate("rows", nothing, settle)))
+    return settled.select("request_id", "status", "copies", F.lit(True).alias("on_facts"))
+
+
 def _possible_names(work: DataFrame) -> DataFrame:
     """The names that have state or might be created. Others link nothing, however popular.
 

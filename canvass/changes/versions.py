@@ -60,7 +60,8 @@ def precincts_after(precincts: DataFrame, changes: DataFrame) -> Change:
     endings = _Events("ending", changes.where(~is_op(INSERT)), precinct_changes.AIMED_AT, "op")
     stored = precincts.withColumns({"first_name": F.col("precinct"), "updates": F.lit(0)})
     written = changes.where(~is_op(DELETE)).select(*stored.columns, "request_id")
-    versions = endings.first_for(stored).unionByName(endings.next_for(written).drop("request_id"))
+    rewritten = endings.next_for(written).drop("request_id")
+    versions = stage(endings.first_for(stored).unionByName(rewritten))
 
     audit = _log(changes, versions, precinct_changes.AUDIT_COLUMNS)
     table = versions.where(F.isnull("ending")).select(*PRECINCT_COLUMNS, "first_name", "updates")
@@ -78,7 +79,7 @@ def facts_after(facts: DataFrame, changes: DataFrame, precinct_deletes: DataFram
     detach = {column: F.when(attached, F.col(column)) for column in ("precinct", "ending")}
 
     written = orphanings.next_for(stage(endings.next_for(changes.where(~is_op(DELETE)))))
-    stored = orphanings.first_for(endings.first_for(facts))
+    stored = stage(orphanings.first_for(endings.first_for(facts)))
     return _fact_change(changes, stored.withColumns(detach), stage(written.withColumns(detach)))
 
 

@@ -33,33 +33,38 @@ def replay_in_order(
 
     ``work`` holds the requests and, in rows with a null ``request_id``, the state they start from.
     The result has the same form. ``assign_groups`` adds a non-null column ``group`` such that rows
-    of different groups cannot affect each other; the groups run in parallel.
+    of different groups cannot affect each other; the groups run in parallel. Work that has that
+    column already keeps it.
 
-    No task is handed more than ``task_rows`` requests of one group. Larger groups are cut into an
-    earlier and a later half, and the closing state of the first half opens the second. Each half
-    is grouped anew, and with fewer requests linking them its groups tend to fall apart.
+    A group of more than ``task_rows`` rows is cut at its median request, and the closing state of
+    the first half opens the second. Each half is grouped anew, and with fewer requests linking
+    them its groups tend to fall apart. Cutting stops at a quarter of ``task_rows`` requests:
+    the rest is then state, which further cuts would only carry along.
     """
     order = ["request_id", *tie_break]
     request_id = F.col("request_id")
 
     def replay(rows: DataFrame) -> DataFrame:
-        grouped = stage(assign_groups(rows))
+        grouped = rows if "group" in rows.columns else stage(assign_groups(rows))
+        size, requests = F.col("size"), F.col("requests")
         oversized = (
             grouped.groupBy("group")
             .agg(
+                F.count("*").alias("size"),
                 F.count(request_id).alias("requests"),
                 F.min(request_id).alias("first"),
                 F.max(request_id).alias("last"),
             )
-            .where((F.col("requests") > task_rows) & (F.col("first") < F.col("last")))
+            .where((size > task_rows) & (4 * requests > task_rows))
+            .where(F.col("first") < F.col("last"))
         )
-        first, last = oversized.agg(F.min("first"), F.max("last")).first()
-        if first is None:
+        (last,) = oversized.agg(F.max("last")).first()
+        if last is None:
             return stage(_run_groups(grouped, step, order))
 
         fitting = _run_groups(match(grouped, oversized, "group", "left_anti"), step, order)
         rest = match(grouped, oversized, "group", "left_semi").drop("group")
-        middle = (first + last) // 2
+        middle = min(rest.agg(F.percentile_approx(request_id, 0.5)).first()[0], last - 1)
         earlier = replay(rest.where(request_id.isNull() | (request_id <= middle)))
         state = earlier.where(request_id.isNull())
         later = replay(state.unionByName(rest.where(request_id > middle)))

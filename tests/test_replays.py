@@ -7,6 +7,7 @@ import pytest
 from canvass.changes import moves
 from canvass.changes.replay import Replay, group_linked_keys
 from canvass.jobs import replays, transfers
+from canvass.plans.sequential import replay_in_order
 from canvass.sources.schemas import FACT_COLUMNS, FEED_COLUMNS
 from canvass.sources.tables import read_tables
 from tests import by_hand
@@ -114,9 +115,12 @@ def test_a_popular_precinct_does_not_tie_its_requests_together(spark, tmp_path,
     )
     grouping = Mock(wraps=group_linked_keys)
     monkeypatch.setattr("canvass.changes.replay.group_linked_keys", grouping)
+    replaying = Mock(wraps=replay_in_order)
+    monkeypatch.setattr("canvass.changes.replay.replay_in_order", replaying)
     outcomes = Replay(*read_tables(spark, folder, *REPLAYED)).decide(task_rows=2)
     assert bag(outcomes, ["status"]) == {("applied",): 20, ("rejected",): 20}
     assert grouping.call_count == 1, "no group had to be cut"
+    assert replaying.call_args.args[0].isEmpty(), "fact requests alone need no Python"
 
 
 @pytest.mark.parametrize("precinct_requests", [12, 160])
