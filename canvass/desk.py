@@ -63,7 +63,8 @@ class Desk:
         self, precinct: str, ts: datetime, *, ticket: str | None = None, **values
     ) -> Outcome:
         """Add a reading with its ``id``, its three counts and its ``filestamp``."""
-        return self._change_facts(ticket, INSERT, None, None, dict(values, precinct=precinct, ts=ts))
+        values = dict(values, precinct=precinct, ts=ts)
+        return self._change_facts(ticket, INSERT, None, None, values)
 
     def update_facts(
         self,
@@ -169,8 +170,8 @@ class Desk:
 
         def settle() -> list:
             texts = _scope(**values, request_id=batch.number)
-            fields = (F.lit(texts.get(f.name)).cast(f.dataType).alias(f.name) for f in SCHEMAS[table])
-            request = self._store.spark.range(1, numPartitions=1).select(*fields)
+            fields = {f.name: F.lit(texts.get(f.name)).cast(f.dataType) for f in SCHEMAS[table]}
+            request = self._store.spark.range(1, numPartitions=1).drop("id").withColumns(fields)
             outcomes = batch.publish("outcomes", decide(request))
             (outcome,) = outcomes.select("status", "reason", "message").collect()
             if outcome.status == APPLIED:

@@ -106,8 +106,8 @@ def repair_feed(
     with open_run(spark, "repair_feed", source, output_dir, calendar) as run:
         judged = repair.with_repair_status(run.input("vote_feed"), calendar)
         is_kept = F.col("status") == repair.KEPT
-        parts = {"vote_feed": judged.where(is_kept).drop("status"), "quarantine": judged.where(~is_kept)}
-        kept, quarantine = run.publish_all(parts).values()
+        good, bad = judged.where(is_kept).drop("status"), judged.where(~is_kept)
+        kept, quarantine = run.publish_all({"vote_feed": good, "quarantine": bad}).values()
         run.publish("checks", quality.check_all(kept, calendar))
         stored = kept.withColumn("status", F.lit(repair.KEPT)).unionByName(quarantine)
         return stored.select(*READING_KEY, *COUNTERS, "status")

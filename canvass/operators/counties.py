@@ -33,7 +33,7 @@ def compare(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per county and precinct, the candidates' current counts and the winner in two feeds."""
     sides = {"before": before, "after": after}
     tagged = [
-        complete_rows(feed, "locality").select("locality", "precinct", F.struct(*RECENCY).alias(side))
+        complete_rows(feed, "locality").withColumn(side, F.struct(*RECENCY))
         for side, feed in sides.items()
     ]
     current = [F.max(side)[c].alias(f"{c}_{side}") for side in sides for c in CANDIDATES.values()]

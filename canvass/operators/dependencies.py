@@ -101,9 +101,7 @@ class _ColumnSets:
         self, rows: DataFrame, cases: Sequence[tuple[Column, set[int]]], dealt_by: str | None = None
     ) -> DataFrame:
         """The repeated value combinations of some sets, each among the rows of its condition."""
-        lists = (
-            F.when(condition, F.lit(sorted(masks))).otherwise(F.array()) for condition, masks in cases
-        )
+        lists = (F.when(test, F.lit(sorted(masks))).otherwise(F.array()) for test, masks in cases)
         return (
             rows.withColumn("_set", F.concat(*lists).cast("array<long>"))
             .withColumn("_set", F.explode("_set"))

@@ -1,4 +1,4 @@
-"""Keeping rows out of a shuffle, and spreading those of a hot key, without an unbounded broadcast."""
+"""Keeping rows out of a shuffle, and spreading those of a hot key, with bounded memory."""
 
 from collections.abc import Sequence
 

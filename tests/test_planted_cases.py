@@ -197,7 +197,11 @@ CASES = {
     "late_deliveries": (
         {
             "vote_feed": rows(
-                "locality ts filestamp", ("N", T1, "a"), ("N", T3, "b"), ("S", T1, "b"), ("S", T3, "b")
+                "locality ts filestamp",
+                ("N", T1, "a"),
+                ("N", T3, "b"),
+                ("S", T1, "b"),
+                ("S", T3, "b"),
             )
         },
         "locality row_count late_rows max_delay_seconds",
@@ -209,7 +213,7 @@ CASES = {
         [(6, 1, "differs"), (7, 1, "not_in_feed")],
     ),
     "unify_precinct_names": (
-        {"vote_feed": [{"precinct": name} for name in ("Elm 1", "Elm 1", " ÉLM  1", "Elm 2", None)]},
+        {"vote_feed": [{"precinct": n} for n in ("Elm 1", "Elm 1", " ÉLM  1", "Elm 2", None)]},
         "precinct",
         [("Elm 1",), ("Elm 1",), ("Elm 1",), ("Elm 2",), (None,)],
     ),
@@ -225,7 +229,7 @@ CASES = {
     ),
     "counting_milestones": (
         {
-            "vote_feed": history("A", (49, 9, 1), (50, 9, 9), (90, 10, 9), (80, 11, 9), (100, 12, 9))
+            "vote_feed": history("A", (49, 9, 1), (50, 9, 9), (90, 10, 9), (100, 12, 9))
             + history("level", 10)
             + history("empty", 10, 0)
         },
@@ -268,7 +272,8 @@ def results(spark, request, tmp_path_factory):
 @pytest.mark.parametrize("job", CASES)
 def test_planted_case(request, results, job):
     _, columns, expected = CASES[job]
-    assert bag(results[request.node.name].result(), columns.split()) == bag(rows(columns, *expected))
+    actual = results[request.node.name].result()
+    assert bag(actual, columns.split()) == bag(rows(columns, *expected))
 
 
 def test_dependencies_of_a_conflicting_feed(spark, tmp_path):

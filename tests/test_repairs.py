@@ -43,7 +43,8 @@ def repaired(feed):
             for series in tried
             if all(all(map(le, counts_of(b), counts_of(a))) for a, b in pairwise(series))
         )
-        judged += [row | {"status": "kept" if row in kept else "falling"} for row in (last, *earlier)]
+        judged += [row | {"status": "kept"} for row in kept]
+        judged += [row | {"status": "falling"} for row in earlier if row not in kept]
     return judged
 
 
@@ -69,9 +70,9 @@ def wobbly(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("wobbly"), vote_feed=feed + feed[:30])
 
 
-@pytest.mark.parametrize(("tables", "task_rows"), [("awkward", 999), ("wobbly", 999), ("wobbly", 0)])
-def test_a_repair_keeps_the_longest_series(spark, request, tmp_path, monkeypatch, tables, task_rows):
-    monkeypatch.setattr(timelines, "TASK_ROWS", task_rows)
+@pytest.mark.parametrize(("tables", "bound"), [("awkward", 999), ("wobbly", 999), ("wobbly", 0)])
+def test_a_repair_keeps_the_longest_series(spark, request, tmp_path, monkeypatch, tables, bound):
+    monkeypatch.setattr(timelines, "TASK_ROWS", bound)
     folder = request.getfixturevalue(tables)
     result, feed = JOBS["repair_feed"](spark, folder, str(tmp_path)), read_rows(folder, "vote_feed")
     assert_same_rows(bag(result), bag(repaired(feed), result.columns))
@@ -87,13 +88,14 @@ def test_a_repaired_feed_passes_the_gate_and_needs_no_second_repair(spark, sampl
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
-def test_results_are_restated_once_in_spite_of_a_stop(spark, request, tmp_path, monkeypatch, tables):
+def test_results_are_restated_once_after_a_stop(spark, request, tmp_path, monkeypatch, tables):
     folder = request.getfixturevalue(tables)
     feed = read_rows(folder, "vote_feed")
     _, moved = by_hand.replay_moves(feed, read_rows(folder, "move_requests"))
     after, counties = standings(moved), defaultdict(list)
     for place, before in standings(feed).items():
-        counties[place[0]].append((*before, *after[place], winner(*before) != winner(*after[place])))
+        flipped = winner(*before) != winner(*after[place])
+        counties[place[0]].append((*before, *after[place], flipped))
     expected = Counter()
     for locality, precincts in counties.items():
         *sums, flipped = map(sum, zip(*precincts))

@@ -87,7 +87,8 @@ def test_the_rehearsal_of_single_corrections(spark, village, tmp_path):
         (8, "applied", 2, 3, 0, 1277),
     ]
     for _ in range(2):
-        assert sorted(stores.single_corrections(spark, village, str(tmp_path)).collect()) == expected
+        reports = stores.single_corrections(spark, village, str(tmp_path))
+        assert sorted(reports.collect()) == expected
     store = Store(spark, village, str(tmp_path))
     assert sorted(store.log("precinct_audit").select("batch_no", "op", "precinct").collect()) == [
         (1, "insert", "Desk-A"),

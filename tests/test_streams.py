@@ -89,8 +89,8 @@ def test_a_late_reading_withdraws_or_moves_an_alert(spark, tmp_path):
     "job", ["stream_latest_results", "stream_county_standings", "stream_count_drops"]
 )
 def test_a_small_batch_costs_little_and_old_versions_go(spark, tmp_path, monkeypatch, job):
-    def capture(hour, total, precincts=range(1000)):
-        return [reading(f"04 {hour}", total, f"C{n % 50}") | {"precinct": str(n)} for n in precincts]
+    def capture(hour, total, names=range(1000)):
+        return [reading(f"04 {hour}", total, f"C{n % 50}") | {"precinct": str(n)} for n in names]
 
     whole = [capture(f"{hour}:00", hour) for hour in range(10, 16)]
     small = [capture(time, 3, [7]) for time in ("16:00", "14:30", "17:00", "15:30", "18:00")]

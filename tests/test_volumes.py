@@ -102,7 +102,8 @@ def test_asking_for_one_time_reads_one_date(spark, tmp_path, measure):
     ]
     folder = write_tables(tmp_path / "in", vote_feed=feed, report_calls=calls)
     JOBS["normalize_feed"](spark, folder, f"{tmp_path}/out")
-    source = {"vote_feed": f"{tmp_path}/out/clean", "report_calls": table_path(folder, "report_calls")}
+    source = {name: table_path(folder, name) for name in SCHEMAS}
+    source["vote_feed"] = f"{tmp_path}/out/clean"
 
     one_date = 20 * 50
     for job in ON_SNAPSHOTS:
