@@ -5,6 +5,7 @@ from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from canvass.changes.batch import APPLIED, DELETE, INSERT, UPDATE
 from canvass.changes.store import Batch, Scope, Store, in_scope
 from canvass.election import CALENDAR, Calendar
 from canvass.sources.schemas import SCHEMAS
+from canvass.sources.tables import conform
 
 
 class Outcome(NamedTuple):
@@ -170,9 +172,9 @@ class Desk:
 
         def settle() -> list:
             texts = _scope(**values, request_id=batch.number)
-            fields = {f.name: F.lit(texts.get(f.name)).cast(f.dataType) for f in SCHEMAS[table]}
-            request = self._store.spark.range(1, numPartitions=1).drop("id").withColumns(fields)
-            outcomes = batch.publish("outcomes", decide(request))
+            row = {name: pa.array([texts.get(name)], pa.string()) for name in SCHEMAS[table].names}
+            request = conform(self._store.spark.createDataFrame(pa.table(row)), table)
+            outcomes = batch.publish("outcomes", decide(batch.publish(table, request)))
             (outcome,) = outcomes.select("status", "reason", "message").collect()
             if outcome.status == APPLIED:
                 apply(batch, outcomes)
