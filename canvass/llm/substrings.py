@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from canvass.llm.rows import row_key
 from canvass.llm.suffixes import window_classes
-from canvass.llm.words import Words, chunks, covered, split_words, text_udf, window_hashes
+from canvass.llm.words import Words, covered, split_words, text_udf, window_hashes
 from canvass.plans.joins import match
 from canvass.plans.staging import stage
 
 # The windows of a super-k-mer are the bits of one long.
 _MASK_BITS = 63
 
+_OUTLINES = "outlines array<struct<start: int, length: int, bucket: long>>"
+_REPORTS = "number long, start int, mask long, copies long, digest binary"
 _FIELDS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept string"
 
 
@@ -51,28 +53,27 @@ def remove_repeated_passages(
         raise ValueError("window and minimiser must be at least one word long")
     minimiser = min(max(minimiser, window - _MASK_BITS + 1), window)
     texts = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
-    key = f"key {texts.schema['key'].dataType.simpleString()}"
+    outline = text_udf(partial(_outline, window, minimiser), _OUTLINES)("text")["outlines"]
+    # There are dozens of super-k-mers per text, so they name it by a short number, not by its key.
+    number = F.monotonically_increasing_id().alias("number")
+    outlined = stage(texts.select("key", number, outline.alias("outlines")), "zstd")
+    keys = outlined.groupBy("key").agg(F.min("number").alias("number"))
 
-    outlines = texts.mapInArrow(
-        partial(_outline, window, minimiser), f"{key}, start int, length int, bucket long"
-    )
+    wanted = match(_in_shared_buckets(outlined, bucket_rows), keys, "number", "inner")
     counted = (
-        _packed_strings(texts, _in_shared_buckets(stage(outlines, "zstd"), bucket_rows))
+        _packed_strings(texts, wanted)
         .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(
-            partial(_count_windows, window),
-            f"{key}, start int, mask long, copies long, digest binary",
-        )
+        .mapInArrow(partial(_count_windows, window), _REPORTS)
     )
-    equal_windows = Window.partitionBy("digest", "alone")
-    repeats = (
-        counted.withColumn("alone", F.when(F.isnull("digest"), F.xxhash64("key", "start")))
-        .withColumn("copies", F.sum("copies").over(equal_windows))
+    equal_windows = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("number")))
+    repeated = (
+        counted.withColumn("copies", F.sum("copies").over(equal_windows))
         .where(F.col("copies") > 1)
-        .groupBy("key")
+        .groupBy("number")
         .agg(F.collect_set(F.struct("start", "mask")).alias("repeats"))
     )
+    repeats = match(repeated, keys, "number", "inner")
     cut = text_udf(partial(_cut, window), _FIELDS)("text", "repeats")
     return (
         match(texts, repeats, "key", nulls_match=True)
@@ -82,25 +83,20 @@ def remove_repeated_passages(
     )
 
 
-def _outline(
-    window: int, minimiser: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _outline(window: int, minimiser: int, texts: pa.Array) -> dict:
     """The place, length and bucket of every super-k-mer, as yet without its words."""
-    for batch in batches:
-        for part in chunks(batch["text"]):
-            words = Words.of(batch["text"][part].fill_null(""))
-            hashes = window_hashes(words.hashes(), minimiser)
-            starts = words.window_starts(window)
-            chosen = _sliding_argmin(hashes, window - minimiser + 1)[starts]
-            firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
-            yield pa.record_batch(
-                {
-                    "key": batch["key"][part].take(words.owners[starts[firsts]]),
-                    "start": words.positions[starts[firsts]].astype(np.int32),
-                    "length": (np.diff(firsts, append=len(starts)) + window - 1).astype(np.int32),
-                    "bucket": hashes[chosen[firsts]].view(np.int64),
-                }
-            )
+    words = Words.of(texts)
+    hashes, starts = window_hashes(words.hashes(), minimiser), words.window_starts(window)
+    chosen = _sliding_argmin(hashes, window - minimiser + 1)[starts]
+    firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
+    fields = {
+        "start": words.positions[starts[firsts]],
+        "length": np.diff(firsts, append=len(starts)) + window - 1,
+        "bucket": hashes[chosen[firsts]].view(np.int64),
+    }
+    offsets = np.searchsorted(starts[firsts], words.offsets)
+    outlines = pa.record_batch(fields).to_struct_array()
+    return {"outlines": pa.ListArray.from_arrays(offsets, outlines)}
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -114,17 +110,17 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & lower_half).astype(np.int64)
 
 
-def _in_shared_buckets(outlines: DataFrame, bucket_rows: int) -> DataFrame:
+def _in_shared_buckets(outlined: DataFrame, bucket_rows: int) -> DataFrame:
     """Per text, the ``outlines`` that share a bucket, each with the ``part`` of it to go to."""
-    size = F.col("count")
+    outlines, size = outlined.select("number", F.inline("outlines")), F.col("count")
     parts = F.ceil(size / F.greatest(F.lit(bucket_rows), F.sqrt(size)))
     shared = outlines.groupBy("bucket").count().where(size > 1).withColumn("parts", parts)
-    part = F.xxhash64("bucket", F.pmod(F.xxhash64("key", "start"), "parts")).alias("part")
+    part = F.xxhash64("bucket", F.pmod(F.xxhash64("number", "start"), "parts")).alias("part")
     outline = F.struct("start", "length", part, (F.col("parts") > 1).alias("split"))
     return (
         match(outlines, shared, "bucket", "inner")
-        .groupBy("key")
-        .agg(F.collect_set(outline).alias("outlines"))
+        .groupBy("number")
+        .agg(F.collect_list(outline).alias("outlines"))
     )
 
 
@@ -133,8 +129,8 @@ def _packed_strings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return (
         match(texts, wanted, "key", "inner", nulls_match=True)
         .withColumn("words", split_words("text"))
-        .select("key", "words", F.inline("outlines"))
-        .select("key", "start", "part", "split", packed.alias("packed"))
+        .select("number", "words", F.inline("outlines"))
+        .select("number", "start", "part", "split", packed.alias("packed"))
     )
 
 
@@ -174,7 +170,7 @@ def _count_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _report(
     rows: pa.RecordBatch, chosen: np.ndarray, masks: np.ndarray, copies: np.ndarray, digests: list
 ) -> pa.RecordBatch:
-    places = {name: rows[name].take(chosen) for name in ("key", "start")}
+    places = {name: rows[name].take(chosen) for name in ("number", "start")}
     return pa.record_batch(
         {**places, "mask": masks, "copies": copies, "digest": pa.array(digests, pa.binary())}
     )
@@ -197,7 +193,8 @@ def _cut(window: int, texts: pa.Array, repeats: pa.Array) -> dict:
     words, reports = Words.of(texts), repeats.flatten()
     text_starts = np.repeat(words.offsets[:-1], repeats.value_lengths().fill_null(0))
     firsts = text_starts + reports.field("start").to_numpy()
-    report, shift = np.nonzero(reports.field("mask").to_numpy()[:, None] >> np.arange(_MASK_BITS) & 1)
+    masks = reports.field("mask").to_numpy()
+    report, shift = np.nonzero(masks[:, None] >> np.arange(_MASK_BITS) & 1)
     removed = covered(len(words.ids), firsts[report] + shift, window)
     return {
         "n_words": words.counts,
