@@ -49,7 +49,9 @@ def one_per_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     ours = spare_name(rows)
     theirs = f"{ours}_"
     packed = _packed(table).toDF(ours, theirs)
-    joined = rows.withColumn(ours, key).dropDuplicates([ours]).join(packed, ours)
+    # Keys that differ in type, if only by what may be null, would be cast and shuffled again.
+    keyed = rows.withColumn(ours, key.cast(packed.schema[ours].dataType))
+    joined = keyed.dropDuplicates([ours]).join(packed, ours)
     return attach(joined, F.col(theirs)).drop(ours, theirs)
 
 
