@@ -87,15 +87,15 @@ def apply_all(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     }
     moves = applied(outcomes).where(filled(*READING_KEY))
     starts = moves.groupBy(*READING_KEY).agg(*[e.alias(name) for name, e in effects.items()])
-    captures = keep_matching(feed.select(*READING_KEY).distinct(), moves, "precinct")
-    accrued = Timelines.per("precinct", feed, moves).earlier(
+    captures = stage(feed.where(might_occur(moves, ["precinct"])).select(*READING_KEY).distinct())
+    accrued = Timelines.per("precinct", captures, moves).earlier(
         captures.withColumn("in_feed", F.lit(True)).unionByName(starts, allowMissingColumns=True),
         "in_feed",
         **{name: (F.sum, F.col(name)) for name in effects},
     )
     shift = F.when(F.isnull("moves"), 0).when(F.col("unknown") == 0, F.col("to_amber"))
     return (
-        match(feed, stage(accrued.where(filled("in_feed", "moves"))), READING_KEY)
+        look_up(feed, accrued.where(filled("in_feed", "moves")), *READING_KEY, lanes=1)
         .withColumns(_shifted(shift))
         .select(*feed.columns, F.zeroifnull("moves").alias("moves"))
     )

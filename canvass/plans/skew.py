@@ -36,19 +36,19 @@ def might_occur(table: DataFrame, keys: Sequence[str]) -> Column:
     return F.get(shared, word).bitwiseAND(bit) != 0
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, *keys: str, lanes: int = LANES) -> DataFrame:
     """A left ``match`` of wide ``rows`` to a ``table`` that has a row for some of their keys.
 
-    If the table is too large to broadcast, the rows that it does not concern go round the join.
-    The others are dealt over ``LANES`` copies of it, so that a hot key is spread from the start.
+    If the table is too large to broadcast, the rows that it does not concern bypass the join.
+    The others are dealt over ``lanes`` copies of it, so that a hot key is spread from the start.
     """
     table = stage(table)
     if _fits_broadcast(table):
-        return match(rows, table, key)
-    concerned = might_occur(table, [key])
-    dealt = rows.where(concerned).withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(LANES)))
-    copies = table.withColumn("_lane", F.explode(F.lit(list(range(LANES))))).hint("merge")
-    joined = match(dealt, copies, [key, "_lane"]).drop("_lane")
+        return match(rows, table, keys)
+    concerned = might_occur(table, keys)
+    dealt = rows.where(concerned).withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+    copies = table.withColumn("_lane", F.explode(F.lit(list(range(lanes))))).hint("merge")
+    joined = match(dealt, copies, [*keys, "_lane"]).drop("_lane")
     return joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
 
 

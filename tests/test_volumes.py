@@ -56,8 +56,10 @@ def test_rows_moved_per_feed_row(spark, data_root, measure, job, most_read, most
     assert volume.shuffled < most_shuffled * feed_rows
 
 
-@pytest.mark.parametrize("job", ["move_votes", "unify_precinct_names", "normalize_feed"])
-def test_going_round_the_join_changes_no_result(spark, awkward, job):
+@pytest.mark.parametrize(
+    "job", ["move_votes", "move_votes_unchecked", "unify_precinct_names", "normalize_feed"]
+)
+def test_bypassing_the_join_changes_no_result(spark, awkward, job):
     assert_matches_sql(JOBS[job](spark, awkward), job, awkward)
 
 
