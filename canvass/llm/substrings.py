@@ -59,7 +59,7 @@ def remove_repeated_passages(
     outlined = stage(texts.select("key", number, outline.alias("outlines")), "zstd")
     keys = outlined.groupBy("key").agg(F.min("number").alias("number"))
 
-    wanted = match(_in_shared_buckets(outlined, bucket_rows), keys, "number", "inner")
+    wanted = _in_shared_buckets(outlined, bucket_rows).join(keys, "number")
     counted = (
         _packed_strings(texts, wanted)
         .repartition("part")
@@ -73,7 +73,7 @@ def remove_repeated_passages(
         .groupBy("number")
         .agg(F.collect_set(F.struct("start", "mask")).alias("repeats"))
     )
-    repeats = match(repeated, keys, "number", "inner")
+    repeats = repeated.join(keys, "number")
     cut = text_udf(partial(_cut, window), _FIELDS)("text", "repeats")
     return (
         match(texts, repeats, "key", nulls_match=True)
@@ -115,12 +115,16 @@ def _in_shared_buckets(outlined: DataFrame, bucket_rows: int) -> DataFrame:
     outlines, size = outlined.select("number", F.inline("outlines")), F.col("count")
     parts = F.ceil(size / F.greatest(F.lit(bucket_rows), F.sqrt(size)))
     shared = outlines.groupBy("bucket").count().where(size > 1).withColumn("parts", parts)
-    part = F.xxhash64("bucket", F.pmod(F.xxhash64("number", "start"), "parts")).alias("part")
+    # Parts whose hashes collide are merely counted together.
+    part = F.hash("bucket", F.pmod(F.xxhash64("number", "start"), "parts")).alias("part")
     outline = F.struct("start", "length", part, (F.col("parts") > 1).alias("split"))
     return (
         match(outlines, shared, "bucket", "inner")
+        .select("number", outline.alias("outline"))
+        # A text's outlines are scattered: lists made before the shuffle would hold one each.
+        .repartition("number")
         .groupBy("number")
-        .agg(F.collect_list(outline).alias("outlines"))
+        .agg(F.collect_list("outline").alias("outlines"))
     )
 
 
