@@ -23,8 +23,11 @@ from canvass.plans.staging import stage
 # The windows of a super-k-mer are the bits of one long.
 _MASK_BITS = 63
 
-_OUTLINES = "outlines array<struct<start: int, length: int, bucket: long>>"
-_REPORTS = "number long, start int, mask long, copies long, digest binary"
+# An extent is a super-k-mer's first word times this, plus its number of windows.
+_EXTENT_BASE = _MASK_BITS + 1
+
+_OUTLINES = "outlines array<struct<extent: long, bucket: long>>"
+_REPORTS = "number long, start long, mask long, copies long, digest binary"
 _FIELDS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept string"
 
 
@@ -61,7 +64,7 @@ def remove_repeated_passages(
 
     wanted = _in_shared_buckets(outlined, bucket_rows).join(keys, "number")
     counted = (
-        _packed_strings(texts, wanted)
+        _packed_strings(texts, wanted, window)
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(partial(_count_windows, window), _REPORTS)
@@ -84,14 +87,14 @@ def remove_repeated_passages(
 
 
 def _outline(window: int, minimiser: int, texts: pa.Array) -> dict:
-    """The place, length and bucket of every super-k-mer, as yet without its words."""
+    """The extent and bucket of every super-k-mer, as yet without its words."""
     words = Words.of(texts)
     hashes, starts = window_hashes(words.hashes(), minimiser), words.window_starts(window)
     chosen = _sliding_argmin(hashes, window - minimiser + 1)[starts]
     firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
+    windows = np.diff(firsts, append=len(starts))
     fields = {
-        "start": words.positions[starts[firsts]],
-        "length": np.diff(firsts, append=len(starts)) + window - 1,
+        "extent": words.positions[starts[firsts]] * _EXTENT_BASE + windows,
         "bucket": hashes[chosen[firsts]].view(np.int64),
     }
     offsets = np.searchsorted(starts[firsts], words.offsets)
@@ -116,8 +119,8 @@ def _in_shared_buckets(outlined: DataFrame, bucket_rows: int) -> DataFrame:
     parts = F.ceil(size / F.greatest(F.lit(bucket_rows), F.sqrt(size)))
     shared = outlines.groupBy("bucket").count().where(size > 1).withColumn("parts", parts)
     # Parts whose hashes collide are merely counted together.
-    part = F.hash("bucket", F.pmod(F.xxhash64("number", "start"), "parts")).alias("part")
-    outline = F.struct("start", "length", part, (F.col("parts") > 1).alias("split"))
+    part = F.hash("bucket", F.pmod(F.xxhash64("number", "extent"), "parts")).alias("part")
+    outline = F.struct("extent", part, (F.col("parts") > 1).alias("split"))
     return (
         match(outlines, shared, "bucket", "inner")
         .select("number", outline.alias("outline"))
@@ -128,13 +131,14 @@ def _in_shared_buckets(outlined: DataFrame, bucket_rows: int) -> DataFrame:
     )
 
 
-def _packed_strings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    packed = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
+def _packed_strings(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    start, windows = F.floor(F.col("extent") / _EXTENT_BASE), F.col("extent") % _EXTENT_BASE
+    packed = F.array_join(F.slice("words", start + 1, windows + window - 1), " ")
     return (
         match(texts, wanted, "key", "inner", nulls_match=True)
         .withColumn("words", split_words("text"))
         .select("number", "words", F.inline("outlines"))
-        .select("number", "start", "part", "split", packed.alias("packed"))
+        .select("number", start.alias("start"), "part", "split", packed.alias("packed"))
     )
 
 
