@@ -20,14 +20,11 @@ from canvass.llm.words import Words, covered, split_words, text_udf, window_hash
 from canvass.plans.joins import match
 from canvass.plans.staging import stage
 
-# The windows of a super-k-mer are the bits of one long.
-_MASK_BITS = 63
-
-# An extent is a super-k-mer's first word times this, plus its number of windows.
-_EXTENT_BASE = _MASK_BITS + 1
+# An extent is a super-k-mer's first word times this, plus its number of windows, which is less.
+_EXTENT_BASE = 256
 
 _OUTLINES = "outlines array<struct<extent: long, bucket: long>>"
-_REPORTS = "number long, start long, mask long, copies long, digest binary"
+_REPORTS = "number long, start long, windows long, copies long, digest binary"
 _FIELDS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept string"
 
 
@@ -54,7 +51,7 @@ def remove_repeated_passages(
     """
     if window < 1 or minimiser < 1:
         raise ValueError("window and minimiser must be at least one word long")
-    minimiser = min(max(minimiser, window - _MASK_BITS + 1), window)
+    minimiser = min(minimiser, window)
     texts = docs.select(row_key(doc_id, text).alias("key"), F.col(text).alias("text"))
     outline = text_udf(partial(_outline, window, minimiser), _OUTLINES)("text")["outlines"]
     # There are dozens of super-k-mers per text, so they name it by a short number, not by its key.
@@ -69,14 +66,7 @@ def remove_repeated_passages(
         .sortWithinPartitions("part")
         .mapInArrow(partial(_count_windows, window), _REPORTS)
     )
-    equal_windows = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("number")))
-    repeated = (
-        counted.withColumn("copies", F.sum("copies").over(equal_windows))
-        .where(F.col("copies") > 1)
-        .groupBy("number")
-        .agg(F.collect_set(F.struct("start", "mask")).alias("repeats"))
-    )
-    repeats = repeated.join(keys, "number")
+    repeats = _repeated_runs(counted).join(keys, "number")
     cut = text_udf(partial(_cut, window), _FIELDS)("text", "repeats")
     return (
         match(texts, repeats, "key", nulls_match=True)
@@ -91,10 +81,10 @@ def _outline(window: int, minimiser: int, texts: pa.Array) -> dict:
     words = Words.of(texts)
     hashes, starts = window_hashes(words.hashes(), minimiser), words.window_starts(window)
     chosen = _sliding_argmin(hashes, window - minimiser + 1)[starts]
-    firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    windows = np.diff(firsts, append=len(starts))
+    positions = words.positions[starts]
+    firsts = _first_windows(positions, chosen, hashes[chosen])
     fields = {
-        "extent": words.positions[starts[firsts]] * _EXTENT_BASE + windows,
+        "extent": positions[firsts] * _EXTENT_BASE + np.diff(firsts, append=len(starts)),
         "bucket": hashes[chosen[firsts]].view(np.int64),
     }
     offsets = np.searchsorted(starts[firsts], words.offsets)
@@ -102,6 +92,20 @@ def _outline(window: int, minimiser: int, texts: pa.Array) -> dict:
     return {"outlines": pa.ListArray.from_arrays(offsets, outlines)}
 
 
+def _first_windows(positions: np.ndarray, chosen: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The windows that begin a super-k-mer, given where each one's minimiser was ``chosen``.
+
+    A text that goes round in circles meets the same minimiser again and again. Its second
+    occurrence begins a super-k-mer, so that neither is alone in the bucket. Later ones extend it.
+    """
+    moved = np.diff(chosen, prepend=-1) != 0
+    fresh = (buckets != np.roll(buckets, 1)) | (positions == 0)
+    moves, places = np.cumsum(moved), np.arange(len(chosen))
+    opens = moved & (moves - np.maximum.accumulate(moves * fresh) < 2)
+    earlier_windows = places - np.maximum.accumulate(places * opens)
+    return np.flatnonzero(earlier_windows % (_EXTENT_BASE - 1) == 0)
+
+
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each place, where the least of the next ``width`` hashes is, by their upper halves."""
     lower_half = np.uint64(2**32 - 1)
@@ -143,7 +147,7 @@ def _packed_strings(texts: DataFrame, wanted: DataFrame, window: int) -> DataFra
 
 
 def _count_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Report windows as a ``mask`` of bits from a ``start``, with the ``copies`` found of them.
+    """Report runs of ``windows`` from a ``start``, with the ``copies`` found of them.
 
     Windows that are repeated here are settled, and have no digest. Those of a split bucket are
     also reported once each with a digest, since their copies may be in its other parts.
@@ -157,11 +161,11 @@ def _count_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         classes = window_classes(words, window)[starts]
         copies = np.bincount(classes, np.bincount(string_of_row)[strings]).astype(np.int64)[classes]
 
-        masks = np.zeros(len(encoded.dictionary), np.int64)
-        np.add.at(masks, strings, (copies > 1) << shifts)
-        settled = np.flatnonzero(masks[string_of_row])
+        runs = words.spans(covered(len(words.ids), starts[copies > 1], 1)).take(encoded.indices)
+        settled = runs.value_parent_indices().to_numpy()
+        first, end = (bound.to_numpy() for bound in runs.flatten().flatten())
         twice, unhashed = np.full(len(settled), 2), [None] * len(settled)
-        yield _report(rows, settled, masks[string_of_row[settled]], twice, unhashed)
+        yield _report(rows, settled, first, end - first, twice, unhashed)
 
         row_of_string = np.unique(string_of_row, return_index=True)[1]
         split = np.flatnonzero(rows["split"].to_numpy(False)[row_of_string[strings]])
@@ -171,16 +175,26 @@ def _count_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             sha256(" ".join(vocabulary[words.ids[start : start + window]]).encode()).digest()
             for start in starts[distinct]
         ]
-        owners = row_of_string[strings[distinct]]
-        yield _report(rows, owners, 1 << shifts[distinct], copies[distinct], digests)
+        owners, singly = row_of_string[strings[distinct]], np.ones_like(distinct)
+        yield _report(rows, owners, shifts[distinct], singly, copies[distinct], digests)
 
 
 def _report(
-    rows: pa.RecordBatch, chosen: np.ndarray, masks: np.ndarray, copies: np.ndarray, digests: list
+    rows: pa.RecordBatch,
+    chosen: np.ndarray,
+    shifts: np.ndarray,
+    windows: np.ndarray,
+    copies: np.ndarray,
+    digests: list,
 ) -> pa.RecordBatch:
-    places = {name: rows[name].take(chosen) for name in ("number", "start")}
     return pa.record_batch(
-        {**places, "mask": masks, "copies": copies, "digest": pa.array(digests, pa.binary())}
+        {
+            "number": rows["number"].take(chosen),
+            "start": rows["start"].to_numpy()[chosen] + shifts,
+            "windows": windows,
+            "copies": copies,
+            "digest": pa.array(digests, pa.binary()),
+        }
     )
 
 
@@ -197,13 +211,33 @@ def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
+def _repeated_runs(reports: DataFrame) -> DataFrame:
+    """Per text, each ``place`` at which repeated windows begin or end, as a ``step`` up or down.
+
+    The shuffle that adds up the copies of a digest also brings a text's settled runs together.
+    Where two of them touch, their steps cancel, so a long passage travels on as its two ends.
+    """
+    meeting = ["digest", "settled_in"]
+    steps = F.create_map("start", F.lit(1), F.col("start") + F.col("windows"), F.lit(-1))
+    return (
+        reports.withColumn("settled_in", F.when(F.isnull("digest"), F.col("number")))
+        .withColumn("copies", F.sum("copies").over(Window.partitionBy(*meeting)))
+        .where(F.col("copies") > 1)
+        .select(*meeting, "number", F.explode(steps).alias("place", "step"))
+        .groupBy(*meeting, "number", "place")
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
+        .groupBy("number")
+        .agg(F.collect_list(F.struct("place", "step")).alias("repeats"))
+    )
+
+
 def _cut(window: int, texts: pa.Array, repeats: pa.Array) -> dict:
-    words, reports = Words.of(texts), repeats.flatten()
+    words = Words.of(texts)
     text_starts = np.repeat(words.offsets[:-1], repeats.value_lengths().fill_null(0))
-    firsts = text_starts + reports.field("start").to_numpy()
-    masks = reports.field("mask").to_numpy()
-    report, shift = np.nonzero(masks[:, None] >> np.arange(_MASK_BITS) & 1)
-    removed = covered(len(words.ids), firsts[report] + shift, window)
+    places, steps = (field.to_numpy() for field in repeats.flatten().flatten())
+    open_runs = np.cumsum(np.bincount(text_starts + places, steps))
+    removed = covered(len(words.ids), np.flatnonzero(open_runs), window)
     return {
         "n_words": words.counts,
         "n_removed": words.sums(removed),

@@ -44,3 +44,11 @@ def test_rows_are_told_apart_without_their_ids(spark):
     texts = [prose(1, 40), prose(1, 40), prose(2, 40), prose(3, 40), prose(4, 40)]
     cleaned = remove_repeated_passages(documents(spark, texts, [1, 1, 1, None, None]), 35)
     assert sorted(row["text"] for row in by_id(cleaned)) == sorted(["", "", *texts[2:]])
+
+
+@pytest.mark.parametrize("bucket_rows", [2, 512])
+def test_texts_that_keep_one_minimiser_for_hundreds_of_windows(spark, bucket_rows):
+    loops = ["x " * 900, "p q r " * 400, "y " * 35, "k " * 35, "k " * 35, "m " * 36, "n " * 290]
+    framed = f"{prose(1, 60)} {'u v ' * 300} {prose(2, 60)}"
+    rows = assert_exact(spark, [*loops, framed], 35, bucket_rows=bucket_rows)
+    assert [row["n_removed"] for row in rows] == [900, 1200, 0, 35, 35, 36, 290, 600]
