@@ -41,10 +41,10 @@ def latest_rows(feed: DataFrame) -> DataFrame:
     The feed is scanned once, and each scan task passes on only its own latest rows. Those meet
     per county and lane first, so that a name with very many rows is still spread over tasks.
     """
-    newest_first = Window.partitionBy("precinct", "locality", "_lane").orderBy(F.desc("ts"))
-    ranked = feed.withColumn("_lane", F.spark_partition_id() % LANES).withColumn(
-        "_rank", F.rank().over(newest_first)
-    )
+    # The hash leads the sort, which is slow on names that begin alike.
+    lane = F.xxhash64("precinct", "locality", F.spark_partition_id() % LANES)
+    newest_first = Window.partitionBy("_lane", "precinct").orderBy(F.desc("ts"))
+    ranked = feed.withColumn("_lane", lane).withColumn("_rank", F.rank().over(newest_first))
     survivors = stage(ranked.where(F.col("_rank") == 1).select(*feed.columns))
     last_times = survivors.groupBy("precinct").agg(F.max("ts").alias("ts"))
     return match(survivors, last_times, READING_KEY, "left_semi", nulls_match=True)

@@ -35,8 +35,7 @@ def rank_precincts(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     Rows without a precinct take up places in the ranking but are not listed.
     """
-    columns = ["precinct", *within, "totalvotes"]
-    latest = stage(latest_counts(feed).select(*columns))
+    latest = latest_counts(feed).select("precinct", *within, "totalvotes")
     ranked = with_rank(latest, "ranking", by="totalvotes", within=within, descending=True)
     return ranked.where(filled("precinct"))
 
@@ -57,7 +56,7 @@ def wins(latest: DataFrame) -> DataFrame:
         F.abs(margin()).alias("diff"),
         F.greatest("amber", "cobalt").alias("winner_votes"),
     ).where(filled("candidate"))
-    return with_rank(stage(led), "margin_rank", by="diff", within=["candidate"], descending=True)
+    return with_rank(led, "margin_rank", by="diff", within=["candidate"], descending=True)
 
 
 def win_counts(latest: DataFrame) -> DataFrame:
