@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from canvass.changes import facts as fact_changes
 from canvass.changes import precincts as precinct_changes
 from canvass.changes.batch import DELETE, INSERT, UPDATE, Change, is_op
+from canvass.concurrency import side_by_side
 from canvass.functions.nulls import filled
 from canvass.plans.graphs import subtree_sums
 from canvass.plans.joins import match
@@ -78,9 +79,14 @@ def facts_after(facts: DataFrame, changes: DataFrame, precinct_deletes: DataFram
     attached = F.isnull("orphaning") | (F.col("ending.request_id") < F.col("orphaning.request_id"))
     detach = {column: F.when(attached, F.col(column)) for column in ("precinct", "ending")}
 
-    written = orphanings.next_for(stage(endings.next_for(changes.where(~is_op(DELETE)))))
-    stored = stage(orphanings.first_for(endings.first_for(facts)))
-    return _fact_change(changes, stored.withColumns(detach), stage(written.withColumns(detach)))
+    def stored() -> DataFrame:
+        return stage(orphanings.first_for(endings.first_for(facts)).withColumns(detach))
+
+    def written() -> DataFrame:
+        ended = stage(endings.next_for(changes.where(~is_op(DELETE))))
+        return stage(orphanings.next_for(ended).withColumns(detach))
+
+    return _fact_change(changes, *side_by_side(facts.sparkSession, [stored, written]))
 
 
 def facts_after_chains(facts: DataFrame, accepted: DataFrame) -> Change:
