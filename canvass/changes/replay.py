@@ -6,6 +6,7 @@ can affect each other, though, and those groups are decided in parallel on keys
 The tables and logs then follow from the decisions by joins.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -42,6 +43,9 @@ PRECINCT, FACT = "precinct", "fact"
 # A group of fact requests alone is decided by one expression, if it has no more rows than this.
 _FOLDED_ROWS = 200
 
+# The time, in microseconds, of the one reading that stands in for those a part leaves alone.
+_STAND_IN_TS = -(2**63)
+
 
 class Replay(NamedTuple):
     """The stored tables and the requests to run on them."""
@@ -77,6 +81,7 @@ class Replay(NamedTuple):
             partial(group_linked_keys, task_rows=task_rows),
             settle_changes,
             tie_break=["on_facts"],
+            run_part=_without_idle_readings,
             task_rows=task_rows,
         )
         return (
@@ -204,6 +209,26 @@ def group_linked_keys(work: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     return grouped.select(*work.columns, F.coalesce("component", "node").alias("group"))
 
 
+def _without_idle_readings(part: DataFrame, replay: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replay one part of a group on no more state than its own requests name.
+
+    A precinct's other readings can only block its renaming, or be detached all together. So one
+    reading stands in for them, and they are put back if it is still there afterwards.
+    """
+    keys = F.array(F.struct(*READING_KEY), F.expr("(old_precinct AS precinct, old_ts AS ts)"))
+    named = part.where(filled("request_id")).select(F.inline(keys))
+    flagged = stage(flag_matching(part, named, READING_KEY, "named"))
+    is_idle = F.isnull("request_id") & filled("ts") & ~F.col("named")
+    idle, needed = (flagged.where(test).drop("named") for test in (is_idle, ~is_idle))
+    stand_ins = idle.groupBy("on_facts", "precinct").agg(
+        F.lit(_STAND_IN_TS).alias("ts"), F.sum("copies").alias("copies")
+    )
+    closed = stage(replay(needed.unionByName(stand_ins, allowMissingColumns=True)))
+    stands_in = F.isnull("request_id") & F.col("ts").eqNullSafe(_STAND_IN_TS)
+    attached = keep_matching(idle, closed.where(stands_in), "precinct", unique=True)
+    return closed.where(~stands_in).unionByName(attached)
+
+
 def _fold_fact_groups(grouped: DataFrame) -> DataFrame:
     """Decide groups without a precinct request in the JVM.
 

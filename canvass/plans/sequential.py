@@ -20,6 +20,9 @@ _ARROW_BATCH_ROWS = 10_000
 # Takes the rows of one group in order. Gives back its requests, decided, and its closing state.
 Step = Callable[[list[dict]], Iterable[dict]]
 
+# Takes one part of a cut group and a function that replays rows. Gives back the part, replayed.
+PartRunner = Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame]
+
 
 def replay_in_order(
     work: DataFrame,
@@ -27,6 +30,7 @@ def replay_in_order(
     step: Step,
     *,
     tie_break: Iterable[str] = (),
+    run_part: PartRunner = lambda part, replay: replay(part),
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Run ``step`` over independent groups of requests, each group in ``request_id`` order.
@@ -39,7 +43,8 @@ def replay_in_order(
     A group of more than ``task_rows`` rows is cut at its median request, and the closing state of
     the first half opens the second. Each half is grouped anew, and with fewer requests linking
     them its groups tend to fall apart. Cutting stops at a quarter of ``task_rows`` requests:
-    the rest is then state, which further cuts would only carry along.
+    the rest is then state, which further cuts would only carry along. ``run_part`` can keep the
+    state that a part does not need out of its task.
     """
     order = ["request_id", *tie_break]
     request_id = F.col("request_id")
@@ -60,15 +65,15 @@ def replay_in_order(
         )
         (last,) = oversized.agg(F.max("last")).first()
         if last is None:
-            return stage(_run_groups(grouped, step, order))
+            return _run_groups(grouped, step, order)
 
         fitting = _run_groups(match(grouped, oversized, "group", "left_anti"), step, order)
         rest = match(grouped, oversized, "group", "left_semi").drop("group")
         middle = min(rest.agg(F.percentile_approx(request_id, 0.5)).first()[0], last - 1)
-        earlier = replay(rest.where(request_id.isNull() | (request_id <= middle)))
+        earlier = stage(run_part(rest.where(request_id.isNull() | (request_id <= middle)), replay))
         state = earlier.where(request_id.isNull())
-        later = replay(state.unionByName(rest.where(request_id > middle)))
-        return stage(fitting.unionByName(earlier.where(request_id.isNotNull())).unionByName(later))
+        later = run_part(state.unionByName(rest.where(request_id > middle)), replay)
+        return fitting.unionByName(earlier.where(request_id.isNotNull())).unionByName(later)
 
     return replay(work)
 

@@ -7,6 +7,7 @@ import pytest
 from canvass.changes import moves
 from canvass.changes.replay import Replay, group_linked_keys
 from canvass.jobs import replays, transfers
+from canvass.plans import sequential
 from canvass.plans.sequential import replay_in_order
 from canvass.sources.schemas import FACT_COLUMNS, FEED_COLUMNS
 from canvass.sources.tables import read_tables
@@ -136,6 +137,33 @@ def test_groups_too_large_for_a_task_are_replayed_in_parts(spark, tmp_path, prec
     assert_holds(replay.facts_after(outcomes).table, expected.facts)
 
 
+def test_a_long_history_does_not_follow_each_part_into_its_task(spark, tmp_path, monkeypatch):
+    """Idle readings block the renames until a delete detaches them; the name then comes back."""
+    times = [at(f"04 10:{minute:02}") for minute in range(48)]
+    rename = {"op": "update", "old_precinct": "Long", "precinct": "Short"}
+    folder = write_tables(
+        tmp_path,
+        stored_precincts=[{"precinct": "Long"}],
+        stored_facts=[{"precinct": "Long", "ts": ts} for ts in times],
+        precinct_requests=[
+            *[rename | {"request_id": request_id} for request_id in (55, 175, 455)],
+            {"request_id": 301, "op": "delete", "old_precinct": "Long"},
+            {"request_id": 302, "op": "insert", "precinct": "Long"},
+        ],
+        fact_requests=[
+            rename | {"request_id": 10 * number, "precinct": "Long", "old_ts": ts, "ts": ts}
+            for number, ts in enumerate(times)
+        ],
+    )
+    running = Mock(wraps=sequential._run_groups)
+    monkeypatch.setattr(sequential, "_run_groups", running)
+    outcomes = Replay(*read_tables(spark, folder, *REPLAYED)).decide(task_rows=40)
+    assert_holds(outcomes, expected_tables(folder).outcomes, ["target", "request_id", "status"])
+    assert bag(outcomes, ["status"]) == {("applied",): 34, ("rejected",): 2, ("noop",): 17}
+    for call in running.call_args_list:
+        assert max(bag(call.args[0], ["group"]).values(), default=0) <= 40
+
+
 def test_a_precinct_with_too_many_moves_for_a_task_is_replayed_in_parts(spark, awkward):
     inputs = read_rows(awkward, "vote_feed"), read_rows(awkward, "move_requests")
     requests, feed = read_tables(spark, awkward, "move_requests", "vote_feed")
