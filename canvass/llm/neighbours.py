@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.llm.vantage_trees import VantageTree
+from canvass.llm.vantage_trees import Best, VantageTree
 from canvass.plans.joins import match
 from canvass.plans.staging import stage
 
+# This many queries walk a tree together.
+_WALK_ROWS = 2048
+
 
 def build_index(
     vectors: DataFrame,
@@ -30,11 +33,12 @@ def build_index(
 
     def grow(key: tuple, rows: pa.Table) -> pa.Table:
         tree = VantageTree.build(*_arrays(rows), leaf_size).to_bytes()
-        return pa.table({"dimension": [key[0]], "shard": [key[1]], "tree": [tree]})
+        shard = {"dimension": key[0], "shard": key[1], "n_vectors": len(rows), "tree": tree}
+        return pa.table({name: [value] for name, value in shard.items()})
 
     shards = _dealt(_usable(vectors, vec_id, embedding), "shard", shard_rows)
-    grouped = shards.groupBy("dimension", "shard")
-    return stage(grouped.applyInArrow(grow, "dimension int, shard long, tree binary"))
+    fields = "dimension int, shard long, n_vectors long, tree binary"
+    return stage(shards.groupBy("dimension", "shard").applyInArrow(grow, fields))
 
 
 def search_index(
@@ -43,7 +47,7 @@ def search_index(
     k: int = 20,
     *,
     factor: float = 1.0,
-    block_rows: int = 2048,
+    task_numbers: int = 2**23,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -51,19 +55,25 @@ def search_index(
 
     The score is the inner product in double precision, and ties go to the smaller id. A query is
     not its own neighbour, and meets only vectors of its own length. Queries that ``build_index``
-    would leave out get no rows. A task searches one tree for about ``block_rows`` queries.
+    would leave out get no rows.
+
+    A task searches a rack of trees for a block of queries, and passes on ``k`` rows per query
+    however many trees there are. The vectors of a rack hold about ``task_numbers`` numbers at most,
+    and so do those of a block with their results. The index is shuffled once per block.
 
     A ``factor`` of 1 is an exact search. A larger one prunes subtrees that could only just hold
     something nearer, so no result is more than ``factor`` times as far as the true one.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
+    block_rows = task_numbers / (F.col("dimension") + k)
     blocks = _dealt(_usable(queries, vec_id, embedding), "block", block_rows)
-    task = ("dimension", "shard", "block")
+    racks = _racked(index, task_numbers)
+    task = ("dimension", "rack", "block")
     found = (
-        _for_each(index, blocks, "block")
+        _for_each(racks, blocks, "block")
         .groupBy(*task)
-        .cogroup(_for_each(blocks, index, "shard").groupBy(*task))
+        .cogroup(_for_each(blocks, racks, "rack").groupBy(*task))
         .applyInArrow(partial(_search, k, factor), "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -87,13 +97,21 @@ def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return stage(unique.withColumn("dimension", F.size("vector")))
 
 
-def _dealt(vectors: DataFrame, name: str, rows: int) -> DataFrame:
+def _dealt(vectors: DataFrame, name: str, rows: int | Column) -> DataFrame:
     """Number groups of about ``rows`` vectors of one dimension, from 0."""
     groups = vectors.groupBy("dimension").agg(F.ceil(F.count("*") / rows).alias(name))
     number = F.pmod(F.xxhash64("id"), F.col(name))
     return match(vectors, stage(groups), "dimension").withColumn(name, number)
 
 
+def _racked(index: DataFrame, numbers: int) -> DataFrame:
+    """Number racks of trees from 0: as full as ``numbers`` allows, but enough to busy all cores."""
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    needed = F.greatest(F.ceil(F.sum("n_vectors") * F.col("dimension") / numbers), F.lit(cores))
+    racks = stage(index.groupBy("dimension").agg(needed.alias("rack")))
+    return match(index, racks, "dimension").withColumn("rack", F.col("shard") % F.col("rack"))
+
+
 def _for_each(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
     """A copy of each row for each of the groups that ``others`` of its dimension are dealt into."""
     last = stage(others.groupBy("dimension").agg(F.max(name).alias(name)))
@@ -109,9 +127,14 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _search(k: int, factor: float, trees: pa.Table, queries: pa.Table) -> pa.Table:
     if not len(trees) or not len(queries):
         return pa.table({})
-    ids, vectors = _arrays(queries)
-    best = VantageTree.from_bytes(trees["tree"][0].as_py()).search(ids, vectors, k, factor)
-    row, place = np.nonzero(best.scores > -np.inf)
-    return pa.table(
-        {"query_id": ids[row], "vec_id": best.ids[row, place], "score": best.scores[row, place]}
-    )
+    # What one tree finds prunes the next, so a retried task must take them in the same order.
+    rack = [VantageTree.from_bytes(tree.as_py()) for tree in trees.sort_by("shard")["tree"]]
+    found = []
+    for start in range(0, len(queries), _WALK_ROWS):
+        best = Best(*_arrays(queries.slice(start, _WALK_ROWS)), k)
+        for tree in rack:
+            tree.search(best, factor)
+        row, place = np.nonzero(best.scores > -np.inf)
+        columns = [best.query_ids[row], best.ids[row, place], best.scores[row, place]]
+        found.append(pa.table(columns, ["query_id", "vec_id", "score"]))
+    return pa.concat_tables(found)

@@ -52,24 +52,28 @@ class VantageTree:
         return cls(ids[order], vectors[order], extent, vantage, shell)
 
     def to_bytes(self) -> bytes:
-        """The tree as plain arrays in NumPy's archive format."""
+        """The tree in NumPy's archive format, in single precision if that loses nothing."""
+        with np.errstate(over="ignore"):
+            single = self.vectors.astype(np.float32)
+        vectors = single if np.array_equal(single, self.vectors) else self.vectors
         buffer = BytesIO()
-        np.savez(buffer, **vars(self))
+        np.savez(buffer, **vars(self) | {"vectors": vectors})
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "VantageTree":
         """The inverse of ``to_bytes``."""
-        return cls(**np.load(BytesIO(stored)))
+        arrays = dict(np.load(BytesIO(stored)))
+        return cls(**arrays | {"vectors": arrays["vectors"].astype(np.float64)})
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> "Best":
-        """The ``k`` best vectors for each query, leaving out the one with the query's own id.
+    def search(self, best: "Best", factor: float) -> "Best":
+        """Improve each query's ``best`` from this tree, leaving out the vector with its own id.
 
         By the triangle inequality, nothing in a child is nearer than the gap between the query's
         distance to the vantage point and the child's shell. A query skips the child if ``factor``
-        times that gap exceeds the distance of its k-th best so far.
+        times that gap exceeds the distance of its k-th best so far, from whichever tree.
         """
-        best, leaves = Best(ids, queries, k), len(self.vantage)
+        queries, leaves = best.queries, len(self.vantage)
         lengths, longest = _lengths(queries), _lengths(self.vectors).max()
         directions = queries / lengths[:, None]
 
@@ -77,15 +81,16 @@ class VantageTree:
             held = slice(*self.extent[leaf])
             best.offer(rows, self.ids[held], self.vectors[held], _SLACK * longest * lengths[rows])
 
-        # Each query first tries the leaf it would lie in, to start with a small radius.
-        home = np.ones(len(ids), np.int64)
+        # A query without a radius first tries the leaf it would lie in, to get a small one.
+        home = np.ones(len(queries), np.int64)
         while home[0] < leaves:
             distances = _distance((directions * self.vantage[home, :-1]).sum(axis=1))
             home = 2 * home + (distances > self.shell[2 * home, 1])
-        for leaf in np.unique(home):
+        home[best.scores[:, -1] > -np.inf] = 0
+        for leaf in np.unique(home[home > 0]):
             scan(leaf, np.flatnonzero(home == leaf))
 
-        pending = [(1, np.arange(len(ids)), np.zeros(len(ids)))]
+        pending = [(1, np.arange(len(queries)), np.zeros(len(queries)))]
         while pending:
             node, rows, gaps = pending.pop()
             radii = _distance(best.scores[rows, -1] / lengths[rows] / longest)
@@ -106,7 +111,7 @@ class Best:
     """The best ``ids`` and ``scores`` so far, a row per query. Empty places score -inf."""
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
-        self._query_ids, self._queries, self._k = query_ids, queries, k
+        self.query_ids, self.queries, self._k = query_ids, queries, k
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), -np.inf)
         self.compared = 0
@@ -119,12 +124,14 @@ class Best:
         A matrix product rounds by position, so it only shortlists. The scores are summed again in
         one fixed order, which makes equal vectors tie exactly.
         """
-        rough = self._queries[rows] @ vectors.T
+        rough = self.queries[rows] @ vectors.T
         self.compared += rough.size
-        rough[self._query_ids[rows, None] == ids] = -np.inf
+        rough[self.query_ids[rows, None] == ids] = -np.inf
+        gaining = rough.max(axis=1) > self.scores[rows, -1] - slack
+        rows, rough, slack = rows[gaining], rough[gaining], slack[gaining]
         bar = np.partition(np.hstack([self.scores[rows], rough]), -self._k)[:, -self._k]
         row, column = np.nonzero(rough > (bar - slack)[:, None])
-        exact = np.cumsum(self._queries[rows[row]] * vectors[column], axis=1)[:, -1]
+        exact = np.cumsum(self.queries[rows[row]] * vectors[column], axis=1)[:, -1]
 
         place = self._k + np.arange(len(row)) - np.searchsorted(row, row)
         room = ((0, 0), (0, place.max(initial=self._k) + 1 - self._k))
