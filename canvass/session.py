@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds jars to its session, so generated code needs no class loader per session.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One job can generate more classes than the default 100, and would compile them over again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
