@@ -18,6 +18,7 @@ from canvass.llm.rows import row_key
 from canvass.llm.suffixes import window_classes
 from canvass.llm.words import Words, covered, split_words, text_udf, window_hashes
 from canvass.plans.joins import match
+from canvass.plans.skew import might_occur
 from canvass.plans.staging import stage
 
 # An extent is a super-k-mer's first word times this, plus its number of windows, which is less.
@@ -61,7 +62,7 @@ def remove_repeated_passages(
 
     wanted = _in_shared_buckets(outlined, bucket_rows).join(keys, "number")
     counted = (
-        _packed_strings(texts, wanted, window)
+        _packed_strings(_witnesses(texts, outlined, bucket_rows), wanted, window)
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(partial(_count_windows, window), _REPORTS)
@@ -135,6 +136,20 @@ def _in_shared_buckets(outlined: DataFrame, bucket_rows: int) -> DataFrame:
     )
 
 
+def _witnesses(texts: DataFrame, outlined: DataFrame, bucket_rows: int) -> DataFrame:
+    """The texts, with a row that is repeated very often only twice, which proves the same repeats.
+
+    Repeated rows share a number, so all their super-k-mers would meet in one part of a bucket.
+    """
+    frequent = stage(outlined.groupBy("key").count().where(F.col("count") > bucket_rows))
+    if frequent.isEmpty():
+        return texts
+    suspect = might_occur(frequent, ["key"])
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    twice = texts.where(suspect).withColumn("copy", copy).where(F.col("copy") <= 2).drop("copy")
+    return texts.where(~suspect).union(twice)
+
+
 def _packed_strings(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     start, windows = F.floor(F.col("extent") / _EXTENT_BASE), F.col("extent") % _EXTENT_BASE
     packed = F.array_join(F.slice("words", start + 1, windows + window - 1), " ")

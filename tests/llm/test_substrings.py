@@ -1,7 +1,10 @@
 """Exactly the words in repeated windows go, however the buckets are cut."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from canvass.llm import substrings
 from canvass.llm.substrings import remove_repeated_passages
 from tests.compare import settings
 from tests.llm import brute_force
@@ -46,6 +49,17 @@ def test_rows_are_told_apart_without_their_ids(spark):
     assert sorted(row["text"] for row in by_id(cleaned)) == sorted(["", "", *texts[2:]])
 
 
+def test_a_row_repeated_very_often_sends_its_words_only_twice(spark, monkeypatch):
+    packing = Mock(wraps=substrings._packed_strings)
+    monkeypatch.setattr(substrings, "_packed_strings", packing)
+    hot, fresh = prose(1, 300), prose(2, 50)
+    texts = [hot] * 300 + [f"{fresh} {prose(1, 40)}", prose(3, 50)]
+    docs = documents(spark, texts, [None] * 300 + [1, 2])
+    cleaned = remove_repeated_passages(docs, 35, bucket_rows=100)
+    assert [row["text"] for row in by_id(cleaned)] == [fresh, texts[-1], *[""] * 300]
+    assert packing.call_args.args[0].count() == 4
+
+
 @pytest.mark.parametrize("bucket_rows", [2, 512])
 def test_texts_that_keep_one_minimiser_for_hundreds_of_windows(spark, bucket_rows):
     loops = ["x " * 900, "p q r " * 400, "y " * 35, "k " * 35, "k " * 35, "m " * 36, "n " * 290]
