@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.rows import one_per_key, row_key, with_total_before
+from canvass.llm.rows import copies_by_key, row_key, with_total_before
 from canvass.llm.words import count_words
 from canvass.plans.joins import match
 from canvass.plans.staging import stage
@@ -89,7 +89,7 @@ def lay_out(
     Rows with one id and one text stand in for each other.
     """
     copies = plan.select("key", F.explode("positions").alias(position))
-    return one_per_key(docs, row_key(doc_id, text), copies).orderBy(position, doc_id)
+    return copies_by_key(docs, row_key(doc_id, text), copies).orderBy(position, doc_id)
 
 
 def _targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs: float) -> DataFrame:

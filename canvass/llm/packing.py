@@ -1,14 +1,13 @@
 """Forming training batches inside length buckets that waste the least padding."""
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from canvass.llm.rows import one_per_key, row_key, with_total_before
+from canvass.llm.rows import copies_by_key, row_key, with_total_before
 from canvass.llm.words import count_words, cut_words, running_count
+from canvass.plans.joins import match
 from canvass.plans.staging import stage
 
 
@@ -29,6 +28,8 @@ def pack_batches(
     has at most ``max_length`` entries. ``optimal_boundaries`` chooses the buckets from it. Each
     batch takes as many sequences of a bucket as fit ``batch_tokens`` with their padding. They are
     taken in ``order``, by default a fixed shuffle, and only a bucket's last batch may be short.
+    Batches are numbered in the order of their first sequences, so the buckets alternate and
+    training by ``batch_id`` follows a curriculum.
 
     The result has a row per piece and only these columns: the id, ``piece``, ``n_tokens``,
     ``padded_length``, ``batch_id``, ``slot`` (all counted from 0), and the piece's ``content``.
@@ -54,27 +55,13 @@ def pack_batches(
     counted = sorted(lengths.where(F.col("n_tokens") > 0).groupBy("n_tokens").count().collect())
     sizes, counts = np.array(counted, np.int64).reshape(-1, 2).T
     boundaries = optimal_boundaries(sizes, counts, buckets)
-    members = np.diff(running_count(counts)[np.searchsorted(sizes, [0, *boundaries], "right")])
-    capacities = batch_tokens // np.array(boundaries, np.int64)
-    first_batches = running_count(-(-members // capacities))
-
-    def of_bucket(values: Sequence[int]) -> Column:
-        chosen = F.when(F.col("n_tokens") == 0, None)
-        for boundary, value in zip(boundaries, values):
-            chosen = chosen.when(F.col("n_tokens") <= boundary, int(value))
-        return chosen.cast("long")
-
-    bucketed = lengths.withColumn("padded_length", F.zeroifnull(of_bucket(boundaries)))
-    ranked = with_total_before(bucketed, "rank", F.lit(1), ["order", "serial"], ["padded_length"])
-    rank, capacity, piece_key = F.col("rank"), of_bucket(capacities), F.struct("key", "piece")
-    places = ranked.select(
-        piece_key.alias("key"),
-        "n_tokens",
-        "padded_length",
-        (of_bucket(first_batches) + F.floor(rank / capacity)).alias("batch_id"),
-        (rank % capacity).alias("slot"),
+    fitting = F.filter(F.lit([0, *boundaries]), lambda boundary: boundary >= F.col("n_tokens"))
+    bucketed = lengths.withColumn("padded_length", fitting[0].cast("long"))
+    piece_key = F.struct("key", "piece")
+    places = _in_batches(bucketed, batch_tokens).select(
+        piece_key.alias("key"), "n_tokens", "padded_length", "batch_id", "slot"
     )
-    return one_per_key(pieces, piece_key, places).select(
+    return copies_by_key(pieces, piece_key, places).select(
         F.col("key.id").alias(doc_id),
         "piece",
         "n_tokens",
@@ -108,6 +95,17 @@ def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     return [int(lengths[end - 1]) for end in reversed(ends) if end]
 
 
+def _in_batches(pieces: DataFrame, batch_tokens: int) -> DataFrame:
+    """Add the ``batch_id`` and ``slot`` of each piece; nulls for one without tokens."""
+    order, batch = ["order", "serial"], ["padded_length", "turn"]
+    rank, capacity = F.col("rank"), F.floor(F.try_divide(F.lit(batch_tokens), "padded_length"))
+    ranked = with_total_before(pieces, "rank", F.lit(1), order, ["padded_length"])
+    placed = stage(ranked.withColumns({"turn": F.floor(rank / capacity), "slot": rank % capacity}))
+    openers = placed.where(F.col("slot") == 0).select(*batch, *order)
+    numbers = with_total_before(openers, "batch_id", F.lit(1), order).drop(*order)
+    return match(placed, numbers, batch)
+
+
 def _size_and_pieces(kind: DataType, max_length: int) -> tuple[Column, Column]:
     """How to count and how to cut a column ``content`` of that ``kind``."""
     if not isinstance(kind, ArrayType):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.plans import TASK_ROWS
 from canvass.plans.joins import match
 from canvass.plans.ordered import fold_preceding
 from canvass.plans.staging import stage
@@ -55,6 +56,26 @@ def one_per_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return attach(joined, F.col(theirs)).drop(ours, theirs)
 
 
+def copies_by_key(
+    rows: DataFrame, key: Column, table: DataFrame, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """``one_per_key`` for a ``table`` that may ask for any number of copies of one key.
+
+    Adaptive execution cannot split that join. So if a key is asked for more than ``task_rows``
+    times, its row is copied to several lanes, and a second join makes the copies in each.
+    """
+    table, lane = stage(table), spare_name(rows) + spare_name(table)
+    needed = table.groupBy("key").agg(F.ceil(F.count("*") / task_rows).alias(lane))
+    hot = stage(needed.where(F.col(lane) > 1))
+    if hot.isEmpty():
+        return one_per_key(rows, key, table)
+    number = F.zeroifnull(F.pmod(F.xxhash64(*table.columns), lane))
+    dealt = match(table, hot, "key").withColumn(lane, number)
+    per_lane = one_per_key(rows, key, dealt.select("key", lane).distinct())
+    asked = dealt.withColumn("key", F.struct("key", lane)).drop(lane).hint("merge")
+    return attach_by_key(per_lane, F.struct(key.alias("key"), lane), asked).drop(lane)
+
+
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """The ``most`` rows with the lowest hashes: the same ones in every run."""
     draw = uniform(*rows.columns)

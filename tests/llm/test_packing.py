@@ -64,6 +64,12 @@ def test_token_arrays_are_packed_in_a_given_order(spark):
     ]
 
 
+def test_batches_of_different_buckets_alternate_in_the_given_order(spark):
+    docs = documents(spark, [prose(n, size) for n, size in enumerate([4, 2, 4, 4, 2, 2, 2, 2, 4])])
+    packed = pack_batches(docs, max_length=4, buckets=2, batch_tokens=8, order=F.col("doc_id"))
+    assert [row.batch_id for row in packed.sort("doc_id").collect()] == [0, 1, 0, 2, 1, 1, 1, 3, 2]
+
+
 def test_a_sequence_must_fit_a_batch(spark):
     with pytest.raises(ValueError, match="must fit"):
         pack_batches(documents(spark, []), max_length=10, batch_tokens=9)

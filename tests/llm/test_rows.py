@@ -4,9 +4,9 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from canvass.llm.rows import bounded_sample, one_per_key, row_key, with_total_before
+from canvass.llm.rows import bounded_sample, copies_by_key, one_per_key, row_key, with_total_before
 from canvass.plans.staging import stage
-from tests.compare import settings
+from tests.compare import bag, settings
 from tests.llm.made_up import documents
 from tests.volumes import volume_of
 
@@ -18,6 +18,16 @@ def test_documents_are_shuffled_once_to_be_merged_and_joined(spark, tmp_path):
         assert volume_of(spark, tmp_path, lambda: one_per_key(docs, key, wanted)).shuffled == 1010
 
 
+def test_the_copies_of_one_document_are_made_in_several_tasks(spark):
+    docs = documents(spark, ["hot"] * 2000 + ["other", None], [None] * 2000 + [1, 2])
+    key = row_key("doc_id", "text")
+    asked = stage(docs.select(key.alias("key"), F.monotonically_increasing_id().alias("turn")))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        copies = copies_by_key(docs, key, asked, task_rows=50)
+        assert bag(copies) == bag(one_per_key(docs, key, asked))
+        assert max(bag(copies.select(F.spark_partition_id().alias("task"))).values()) < 1000
+
+
 def test_a_running_total_over_one_large_group_uses_several_tasks(spark):
     rows = spark.range(4000).withColumn("group", F.lit(None).cast("string"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
