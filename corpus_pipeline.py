@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Batch the documents by length. Each bucket keeps the order in which they were stored."""
+    """Batch the documents by length. Batches follow the order in which they were stored."""
     file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
     stored = F.struct(file_number, F.input_file_block_start(), F.monotonically_increasing_id())
     return pack_batches(docs, order=stored)
