@@ -154,13 +154,14 @@ def preview(requests: DataFrame, feed: DataFrame) -> DataFrame:
 def _captures_from_the_end(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Every possible anchor in the requested precincts, with its ``position`` from the last one."""
     counted = (
-        feed.where(filled("ts"))
+        feed.where(filled("ts") & might_occur(requests, ["precinct"]))
         .groupBy("ts", "precinct")
         .agg(F.count("*").alias("anchor_rows"), F.max(F.struct(*COUNTERS)).alias("top"))
     )
     standing = F.struct("ts", margin("top.amber", "top.cobalt").alias("lead"))
-    ahead = Timelines.per("precinct", feed).later(
-        keep_matching(counted, requests, "precinct"),
+    requested = stage(keep_matching(counted, requests, "precinct"))
+    ahead = Timelines.per("precinct", requested).later(
+        requested,
         later_captures=(F.sum, F.lit(1)),
         later_rows=(F.sum, F.col("anchor_rows")),
         final=(F.max, standing),

@@ -46,8 +46,8 @@ def winner_any_spelling(feed: DataFrame, calls: DataFrame) -> DataFrame:
 def precinct_series(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """Every row of the precincts asked for, with its place in time as ``seq``."""
     rows = match(feed, _asked(calls, "precinct"), "precinct", "left_semi")
-    sizes = rows.groupBy(*READING_KEY).count()
-    places = Timelines.per("precinct", feed).earlier(sizes, rows_before=(F.sum, F.col("count")))
+    sizes = stage(rows.groupBy(*READING_KEY).count())
+    places = Timelines.per("precinct", sizes).earlier(sizes, rows_before=(F.sum, F.col("count")))
     seq = (F.zeroifnull("rows_before") + 1).alias("seq")
     return match(rows, places, READING_KEY, nulls_match=True).select("precinct", seq, *RECENCY)
 
@@ -82,8 +82,8 @@ def earliest_precinct(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def results_as_of(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The last reading of each call's precinct at or before its time; nulls if there is none."""
-    history = keep_groups(readings(feed), _asked(calls, "precinct"))
-    timelines = Timelines.per("precinct", feed, calls)
+    history = stage(keep_groups(readings(feed), _asked(calls, "precinct")))
+    timelines = Timelines.per("precinct", history, calls)
     answered = timelines.as_of(calls.select("call_id", *READING_KEY), history, "last")
     return answered.select(
         "call_id",

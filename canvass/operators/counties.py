@@ -58,14 +58,14 @@ def restated(compared: DataFrame) -> DataFrame:
 def lead_changes(feed: DataFrame) -> DataFrame:
     """The captures at which a county's lead passed to the other candidate, skipping over ties."""
     lead = F.col("lead")
-    leads = (
+    leads = stage(
         feed.where(filled("locality", "ts"))
         .groupBy("locality", "ts")
         .agg((sum_or_zero("amber") - sum_or_zero("cobalt")).alias("lead"))
         .where(lead != 0)
     )
     return (
-        Timelines.per("locality", feed)
+        Timelines.per("locality", leads)
         .with_previous(leads, "lead")
         .where(F.signum(lead) != F.signum("previous.lead"))
         .select(

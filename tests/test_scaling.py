@@ -2,12 +2,14 @@
 
 import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from canvass.jobs import streams
 from canvass.jobs.catalog import JOBS
+from canvass.operators import calls
 from tests.ahead import run_ahead
 from tests.compare import settings
 
@@ -84,8 +86,11 @@ def test_no_plan_funnels_a_hot_key_or_pairs_up_rows(request, plans, job):
 
 
 @pytest.mark.parametrize("job", ["winner", "results_as_of", "snapshot_total"])
-def test_a_few_requested_keys_thin_out_the_feed_before_any_shuffle(spark, sample, job):
+def test_a_few_requested_keys_thin_out_the_feed_before_any_shuffle(spark, sample, monkeypatch, job):
+    staging = Mock(wraps=calls.stage)
+    monkeypatch.setattr(calls, "stage", staging)
     plan = operators(JOBS[job](spark, sample))
+    plan += [operator for call in staging.call_args_list for operator in operators(call.args[0])]
     (join,) = [index for index, (_, text) in enumerate(plan) if "LeftSemi" in text]
     rows, keys = inputs_of(plan, join)
     assert rows.startswith("FileScan") and keys.startswith("BroadcastExchange")

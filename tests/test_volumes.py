@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canvass.changes import moves
+from canvass.election import COUNTERS
 from canvass.jobs.catalog import JOBS
 from canvass.operators import dependencies, identity
 from canvass.plans.joins import match
@@ -23,6 +24,7 @@ ON_SNAPSHOTS = {
     "snapshot_total": "total",
     "precincts_by_votes": "by_votes",
 }
+ON_HISTORIES = ("as_of", "series")
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +43,7 @@ def measure(spark, tmp_path):
     [
         ("latest_per_precinct", 1.1, 0.1),
         ("rank_all", 1.1, 0.15),
+        ("county_lead_changes", 1.2, 0.15),
         ("validate_moves", 1.2, 0.15),
         ("move_votes", 4.2, 0.5),
         ("unify_precinct_names", 4.1, 0.1),
@@ -56,6 +59,18 @@ def test_rows_moved_per_feed_row(spark, data_root, measure, job, most_read, most
     assert volume.shuffled < most_shuffled * feed_rows
 
 
+@pytest.mark.parametrize(("job", "scans"), [("results_as_of", 1), ("precinct_series", 2)])
+def test_choosing_a_plan_costs_no_scan_of_the_feed(spark, tmp_path, measure, job, scans):
+    times = [at(f"04 {hour:02}:00") for hour in range(20)]
+    counts = dict.fromkeys(COUNTERS, 1)
+    feed = [counts | {"precinct": str(name), "ts": ts} for ts in times for name in range(100)]
+    call = {"precinct": "7", "ts": times[5]}
+    calls = [call | {"call_id": n, "report": report} for n, report in enumerate(ON_HISTORIES)]
+    source = write_tables(tmp_path / "in", vote_feed=feed, report_calls=calls)
+    assert not JOBS[job](spark, source).isEmpty()
+    assert measure(partial(JOBS[job], spark, source)).read // len(feed) == scans
+
+
 @pytest.mark.parametrize(
     "job", ["move_votes", "move_votes_unchecked", "unify_precinct_names", "normalize_feed"]
 )
