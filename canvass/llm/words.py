@@ -53,10 +53,10 @@ def cut_words(text: Column | str, length: int) -> Column:
     return text_udf(cut, "pieces array<string>")(text)["pieces"]
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that are small enough to work on at once."""
+def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about ``size`` bytes, to work on at once."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
