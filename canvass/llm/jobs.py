@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.curriculum import cycle_schedules, plan_mix
+from canvass.llm.divergence import audit_sources
+from canvass.llm.infilling import fill_in_middle, restored
 from canvass.llm.license_templates import BASE_NAMES
 from canvass.llm.licenses import scan_licenses
 from canvass.llm.near_duplicates import group_near_duplicates
@@ -17,9 +19,11 @@ from canvass.llm.personal_spans import BASE_KINDS
 from canvass.llm.repetition import assess_quality
 from canvass.llm.shingles import Similarity
 from canvass.llm.substrings import remove_repeated_passages
+from canvass.llm.token_counts import TokenCache, count_tokens
 from canvass.llm.toxicity import score_toxicity, train_toxicity
 from canvass.llm.url_examples import starter_labels
 from canvass.llm.urls import filter_urls, train_url_model
+from canvass.llm.vocabularies import Vocabulary
 from canvass.sources.tables import Source, table_path
 
 # Training opens with all sources level and then tilts, to mean weights of 3, 1 and 2.
@@ -33,10 +37,12 @@ URL_RULES = {
     "net/fr/": "block",
 }
 
-# DuckDB statements of what two of the reports return.
+# DuckDB statements of what some of the reports return.
 _SQL = resources.files(__package__) / "sql"
 NEAR_DUPLICATE_GROUPS_SQL = (_SQL / "near_duplicate_groups.sql").read_text("utf-8")
 REPEATED_WINDOWS_SQL = (_SQL / "repeated_windows.sql").read_text("utf-8")
+REARRANGED_TEXTS_SQL = (_SQL / "rearranged_texts.sql").read_text("utf-8")
+SOURCE_DIVERGENCE_SQL = (_SQL / "source_divergence.sql").read_text("utf-8")
 
 
 def read_corpus(spark: SparkSession, source: Source, table: str = "documents") -> DataFrame:
@@ -156,5 +162,41 @@ def url_report(spark: SparkSession, source: Source) -> DataFrame:
     return filter_urls(pages, train_url_model(starter_labels(spark)), URL_RULES).drop("url")
 
 
+def infilling_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Where each document is cut in three, with digests of it rearranged and restored."""
+    return fill_in_middle(_texts(spark, source)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
+def token_count_report(
+    spark: SparkSession,
+    source: Source,
+    cache_dir: str | None = None,
+    *,
+    tokenizer: str = "byte_bpe_50k.json",
+    limit: int = 512,
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more tokens than a model's ``limit``.
+
+    Runs with the same ``cache_dir`` encode only the texts that are new to it.
+    """
+    vocabulary, cache = Vocabulary.read(tokenizer), TokenCache(spark, cache_dir)
+    return count_tokens(_texts(spark, source), vocabulary, cache).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )
+
+
+def divergence_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Per language, each source's distance to the others and the 200 terms it overuses most."""
+    return audit_sources(read_corpus(spark, source), min_documents=3, top_terms=200)
+
+
 def _texts(spark: SparkSession, source: Source) -> DataFrame:
     return read_corpus(spark, source).select("doc_id", "text")

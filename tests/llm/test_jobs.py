@@ -24,8 +24,10 @@ def docs(sample):
     [
         (jobs.near_duplicate_report, jobs.NEAR_DUPLICATE_GROUPS_SQL),
         (jobs.repeated_passage_report, jobs.REPEATED_WINDOWS_SQL),
+        (jobs.infilling_report, jobs.REARRANGED_TEXTS_SQL),
+        (jobs.divergence_report, jobs.SOURCE_DIVERGENCE_SQL),
     ],
-    ids=["near duplicates", "repeated passages"],
+    ids=["near duplicates", "repeated passages", "infilling", "divergence"],
 )
 def test_report_matches_its_statement(spark, sample, job, statement):
     with duckdb.connect() as connection:

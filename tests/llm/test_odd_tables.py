@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from canvass.llm.curriculum import cycle_schedules, lay_out, plan_mix
+from canvass.llm.divergence import audit_sources
+from canvass.llm.infilling import fill_in_middle
 from canvass.llm.licenses import scan_licenses
 from canvass.llm.near_duplicates import group_near_duplicates
 from canvass.llm.neighbours import build_index, search_index
@@ -11,8 +13,10 @@ from canvass.llm.packing import pack_batches
 from canvass.llm.personal_data import find_personal_data
 from canvass.llm.repetition import assess_quality
 from canvass.llm.substrings import remove_repeated_passages
+from canvass.llm.token_counts import TokenCache, count_tokens
 from canvass.llm.toxicity import score_toxicity
 from canvass.llm.urls import filter_urls
+from canvass.llm.vocabularies import Vocabulary
 from tests.ahead import run_ahead
 from tests.llm.made_up import documents, prose
 
@@ -20,16 +24,19 @@ from tests.llm.made_up import documents, prose
 CLASHING = """
     key _ __ _key_key n_words KEPT size position range count node start order score host label
     features licenses component_id toxicity personal_spans rank shard block id piece a.b
+    form Prefix n_units first digest n_tokens n_bytes tokenizer term value
 """.split()
 
 # The rows that each operator gives for the five of the odd table.
-ROWS = {"curriculum": 6, "neighbours": 2} | dict.fromkeys(
+ROWS = {"curriculum": 6, "neighbours": 2, "divergence": 2, "infilling": 5, "tokens": 5}
+ROWS |= dict.fromkeys(
     ("licenses", "quality", "toxicity", "groups", "personal", "packing", "passages", "urls"), 5
 )
 
 
 @pytest.fixture(scope="module")
 def results(spark, request, span_model, url_model):
+    vocabulary = Vocabulary.read("byte_bpe_50k.json")
     operators = {
         "licenses": scan_licenses,
         "quality": assess_quality,
@@ -41,6 +48,9 @@ def results(spark, request, span_model, url_model):
         "packing": pack_batches,
         "passages": remove_repeated_passages,
         "urls": lambda d: filter_urls(d, url_model, url="text"),
+        "infilling": fill_in_middle,
+        "tokens": lambda d: count_tokens(d, vocabulary, TokenCache(spark)),
+        "divergence": lambda d: audit_sources(d.withColumn("lang", F.lit("en"))),
     }
     text = f"{prose(1, 60)} MIT License"
     odd = documents(
