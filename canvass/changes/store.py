@@ -17,27 +17,25 @@ from canvass.changes.replay import Replay, fact_outcomes, replay_facts
 from canvass.concurrency import side_by_side
 from canvass.election import CALENDAR, Calendar
 from canvass.sources.audit_log import AuditLog
+from canvass.sources.inputs import Source, exact_names
 from canvass.sources.runs import Run
 from canvass.sources.schemas import FACT_AUDIT_COLUMNS, PRECINCT_AUDIT_COLUMNS, schema_of
 from canvass.sources.storage import Folder
-from canvass.sources.tables import Source, read_table
+from canvass.sources.tables import read_table
 
 LOG_COLUMNS = {
     "fact_audit": (*FACT_AUDIT_COLUMNS, "old_id", "request_id", "batch_no"),
     "precinct_audit": (*PRECINCT_AUDIT_COLUMNS, "request_id", "batch_no"),
 }
 
-# Some rows of a table, by their values as text. A null value selects no rows.
+# Some rows of a table, by their values as text. A null or malformed value selects no rows.
 Scope = Mapping[str, str | None]
 
 
 def in_scope(scope: Scope) -> Column:
     """Whether a row is among those that ``scope`` selects. Never null."""
-    tests = (
-        F.col(field.name).eqNullSafe(F.lit(value).cast(field.dataType)) & F.lit(value is not None)
-        for field, value in zip(schema_of(*scope), scope.values())
-    )
-    return reduce(and_, tests)
+    values = {f.name: F.lit(scope[f.name]).try_cast(f.dataType) for f in schema_of(*scope)}
+    return reduce(and_, (F.col(c).eqNullSafe(v) & v.isNotNull() for c, v in values.items()))
 
 
 class Batch(Folder):
@@ -53,17 +51,24 @@ class Store:
     """Open or start the store in ``folder`` for the tables of ``source``.
 
     A small change is kept as a patch on its table. After ``max_patches`` of them the table is
-    written whole, so that reading it stays cheap.
+    written whole, so that reading it stays cheap. Likewise, a log is compacted when it ends in
+    ``max_log_parts`` small folders.
     """
 
     def __init__(
-        self, spark: SparkSession, source: Source, folder: str, max_patches: int = 32
+        self,
+        spark: SparkSession,
+        source: Source,
+        folder: str,
+        max_patches: int = 32,
+        max_log_parts: int = 16,
     ) -> None:
         self.spark = spark
-        self._run = Run(spark, source, folder)
+        self._run = Run(spark, exact_names(source), folder)
         self._run.pin("job", "store")
         self._batches = self._run.child("batches")
         self._max_patches = max_patches
+        self._max_log_parts = max_log_parts
 
     def table(self, name: str, after_batch: int | None = None) -> DataFrame:
         """A table as it stands, or as it stood after a batch."""
@@ -78,9 +83,7 @@ class Store:
         earlier = self._run.input(name).to(schema_of(*LOG_COLUMNS[name]))
         if op is not None:
             earlier = earlier.where(F.col("op") == op)
-        if not self._run.has(name):
-            return earlier
-        return earlier.union(self._log(name).read(op, [batch.label for batch in self._sealed()]))
+        return earlier.union(self._log(name).read_history(self._batches.sealed_children(), op))
 
     def submit_facts(
         self, name: str, requests: DataFrame, calendar: Calendar = CALENDAR
@@ -122,8 +125,9 @@ class Store:
     def append(self, batch: Batch, name: str, entries: DataFrame) -> DataFrame:
         """Add a batch's entries to a log, and return them as read back."""
         log = self._log(name)
+        log.compact(self._batches.sealed_children(), self._max_log_parts)
         log.append({batch.label: entries.withColumn("batch_no", F.lit(batch.number))})
-        return log.read(batches=[batch.label])
+        return log.read(batch=batch.label)
 
     def patch(self, batch: Batch, name: str, scope: Scope, rows: DataFrame) -> None:
         """Let a batch put ``rows`` in place of the rows of a table that are in ``scope``."""
@@ -139,11 +143,11 @@ class Store:
         self, name: str, after_batch: int | None = None
     ) -> tuple[Batch | None, list[Batch]]:
         """The last batch that wrote a table whole, and those that have patched it since."""
-        patches = []
+        written, patches = set(self._batches.names(f"*/{name}*")), []
         for batch in reversed(self._sealed()[:after_batch]):
-            if batch.has(name):
+            if f"{batch.label}/{name}" in written:
                 return batch, patches
-            if batch.has(f"{name}_patch"):
+            if f"{batch.label}/{name}_patch" in written:
                 patches.insert(0, batch)
         return None, patches
 

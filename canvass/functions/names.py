@@ -4,9 +4,30 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The collation that looks past letter case and accents, but not past spaces or punctuation.
+ANY_SPELLING = "UNICODE_CI_AI"
+
+_EXACT = "UTF8_BINARY"
+_NAME_COLUMNS = ("precinct", "locality")
+
+
+def collated(rows: DataFrame, collation: str = ANY_SPELLING) -> DataFrame:
+    """The same rows, with names of precincts and counties that compare by a Spark collation."""
+    return rows.withColumns({c: F.collate(c, collation) for c in _NAME_COLUMNS if c in rows.columns})
+
+
+def is_collated(rows: DataFrame, column: str) -> bool:
+    """Whether different texts can be equal in a column. Hashes and Python still tell them apart."""
+    return getattr(rows.schema[column].dataType, "collation", _EXACT) != _EXACT
+
+
+def spelling(rows: DataFrame, column: str) -> Column:
+    """A column as compared by code point, which is also much faster than by a collation."""
+    return F.collate(column, _EXACT) if is_collated(rows, column) else F.col(column)
+
 
 def one_of(column: str, choices: Iterable[str]) -> Column:
     """The choice that ``column`` spells in any letter case, or null if it spells none."""

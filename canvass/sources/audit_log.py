@@ -1,6 +1,9 @@
 """An audit log that grows batch by batch and can be read by kind of change."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,30 +11,83 @@ from pyspark.sql import functions as F
 from canvass.sources.schemas import OPS, schema_of
 from canvass.sources.storage import Folder
 
+# A folder of this size is worth opening on its own, and is never copied.
+_LARGE_BYTES = 2**24
+
+
+class _Part(NamedTuple):
+    """A folder of entries, and the place in the log's history of the first batch that it holds."""
+
+    home: Folder
+    name: str
+    start: int
+
 
 class AuditLog:
-    """The log ``name`` in ``output``, laid out as ``batch=BATCH/kind=OP``."""
+    """The log ``name`` in ``output``, laid out as ``batch=BATCH/kind=OP``.
+
+    A *history* is the names of the batches that count, in order. It may only ever grow at its end.
+    """
 
     def __init__(self, output: Folder, name: str, columns: tuple[str, ...]) -> None:
-        self._output = output
-        self._name = name
+        self._batches = output.child(name)
+        self._merged = output.child(f"{name}_merged")
         self._columns = columns
 
     def append(self, batches: Mapping[str, DataFrame]) -> None:
         """Add the entries of each named batch, unless the log has a batch of that name already."""
+        self._publish(self._batches, batches)
+
+    def read(self, op: str | None = None, batch: str = "*") -> DataFrame:
+        """All entries, or those of an ``op`` or of one ``batch`` without opening the others."""
+        return self._read([_Part(self._batches, f"batch={batch}", 0)], op)
+
+    def read_history(self, history: Sequence[str], op: str | None = None) -> DataFrame:
+        """The entries of a history, from as few folders as ``compact`` has made possible."""
+        return self._read(self._parts(history), op)
+
+    def compact(self, history: Sequence[str], max_parts: int) -> None:
+        """Once a history ends in ``max_parts`` small folders, copy them into one that serves reads.
+
+        The copy is named after the places of its batches, and appears whole or not at all. The
+        batches themselves stay as they are, so readers that are under way lose nothing.
+        """
+        newest_first = reversed(self._parts(history))
+        small = list(takewhile(lambda part: part.home.size(part.name) < _LARGE_BYTES, newest_first))
+        if len(small) >= max(max_parts, 2):
+            span = f"{small[-1].start}-{len(history)}"
+            self._publish(self._merged, {span: self._read(small).hint("rebalance", "op")})
+
+    def _parts(self, history: Sequence[str]) -> list[_Part]:
+        spans = (name.removeprefix("batch=").split("-") for name in self._merged.names("batch=*"))
+        ordered = sorted((int(start), int(end)) for start, end in spans)
+        longest = {start: end for start, end in ordered if end <= len(history)}
+        logged, parts, place = set(self._batches.names("batch=*")), [], 0
+        while place < len(history):
+            if place in longest:
+                parts.append(_Part(self._merged, f"batch={place}-{longest[place]}", place))
+            elif (name := f"batch={history[place]}") in logged:
+                parts.append(_Part(self._batches, name, place))
+            place = longest.get(place, place + 1)
+        return parts
+
+    def _publish(self, home: Folder, batches: Mapping[str, DataFrame]) -> None:
         # A folder name cannot stand for every text, so ``op`` itself stays in the files.
         kind = F.when(F.col("op").isin(*OPS), F.col("op")).otherwise("other")
         tables = {
             f"batch={name}": entries.to(schema_of(*self._columns)).withColumn("kind", kind)
             for name, entries in batches.items()
         }
-        self._output.child(self._name).publish_all(tables, partition_by=["kind"])
+        home.publish_all(tables, partition_by=["kind"])
 
-    def read(self, op: str | None = None, batches: Sequence[str] | None = None) -> DataFrame:
-        """All entries, or those of an ``op`` or of some ``batches`` without opening the others."""
-        entries = self._output.read(self._name, schema_of(*self._columns, "batch", "kind"))
-        if batches is not None:
-            entries = entries.where(F.col("batch").isin(list(batches)))
+    def _read(self, parts: Sequence[_Part], op: str | None = None) -> DataFrame:
+        spark, schema = self._batches.spark, schema_of(*self._columns, "batch", "kind")
+        scans = [
+            spark.read.schema(schema).option("basePath", home.path).parquet(*paths)
+            for home in (self._batches, self._merged)
+            if (paths := [home.path_of(part.name) for part in parts if part.home is home])
+        ]
+        entries = reduce(DataFrame.union, scans or [spark.createDataFrame([], schema).limit(0)])
         if op is not None:
             kind = op if op in OPS else "other"
             entries = entries.where((F.col("kind") == kind) & (F.col("op") == op))

@@ -4,11 +4,11 @@ import json
 import tempfile
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
-from functools import partial
+from functools import cached_property, lru_cache, partial
 from typing import Any
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._files = _file_system(spark, self.path)
         self._published = set()
 
     def path_of(self, name: str) -> str:
@@ -43,8 +42,18 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The entries that match a glob pattern, which may reach into subfolders."""
-        found, depth = self._files.globStatus(self._entry(pattern)) or [], pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        found = self._files.globStatus(self._entry(pattern))
+        if not found:
+            return []
+        # One text for all of them, since every call to the JVM takes its time.
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = _java(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
+
+    def size(self, name: str) -> int:
+        """The bytes in all files of an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
 
     def sealed_children(self) -> list[str]:
         """The names of the subfolders that are sealed."""
@@ -92,12 +101,17 @@ class Folder:
             if self.has(name):
                 return self.read(name)
             rows = rows()
+        columns = list(partition_by) or None
+        self.publish_files(name, lambda path: rows.write.parquet(path, partitionBy=columns))
+        return self.read(name, rows.schema)
+
+    def publish_files(self, name: str, write: Callable[[str], None]) -> None:
+        """``publish`` whatever ``write`` puts at the path that it is given."""
         if not self.has(name):
             draft = _draft_name()
-            rows.write.parquet(self.path_of(draft), partitionBy=list(partition_by) or None)
+            write(full_path(self.spark, self.path_of(draft)))
             self._rename(draft, name)
             self._published.add(name)
-        return self.read(name, rows.schema)
 
     def publish_all(
         self, tables: Mapping[str, Rows], partition_by: Sequence[str] = ()
@@ -111,6 +125,10 @@ class Folder:
         if name.partition("/")[0] in self._published:
             self._files.delete(self._entry(name), True)
 
+    @cached_property
+    def _files(self) -> JavaObject:
+        return _file_system(self.spark, self.path)
+
     def _rename(self, draft: str, name: str) -> None:
         if not self._files.rename(self._entry(draft), self._entry(name)):
             raise OSError(f"could not publish {self.path_of(name)}")
@@ -128,9 +146,16 @@ def scratch_path(spark: SparkSession) -> str:
     return path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and root, which means the same to the catalog as to a reader."""
+    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file or folder is replaced, grows or shrinks."""
     files, location = _file_system(spark, path), _hadoop_path(spark, path)
+    if not files.exists(location):
+        raise FileNotFoundError(path)
     status, content = files.getFileStatus(location), files.getContentSummary(location)
     return (
         f"{status.getPath().toString()} {status.getModificationTime()} "
@@ -153,7 +178,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    return _java(spark, "org.apache.hadoop.fs.Path")(path)
+
+
+@lru_cache(maxsize=32)
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
 
 
 def _file_system(spark: SparkSession, path: str) -> JavaObject:

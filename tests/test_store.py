@@ -5,7 +5,8 @@ import pytest
 from canvass.changes.store import Store
 from canvass.desk import Desk
 from canvass.jobs import stores
-from canvass.sources.schemas import FACT_COLUMNS, PRECINCT_COLUMNS, SCHEMAS
+from canvass.sources import audit_log
+from canvass.sources.schemas import FACT_COLUMNS, OPS, PRECINCT_COLUMNS, SCHEMAS
 from canvass.sources.tables import read_table, table_path
 from tests.compare import bag
 from tests.made_up import at, read_rows, write_table, write_tables
@@ -127,3 +128,45 @@ def test_later_runs_see_corrections_also_once_patches_are_merged(spark, village,
     assert sorted(row.id for row in reopened().log("fact_audit").collect()) == ["a", "b", "c"]
     facts = reopened().table("stored_facts")
     assert facts.count() == 5 and not any(village in path for path in facts.inputFiles())
+
+
+def log_entry(store, number, seal=True, rows=1):
+    """Log a made-up correction. One that is not sealed was stopped, and must never show."""
+    batch = store.begin(f"correction {number}")
+    entries = store.spark.range(rows, numPartitions=1).selectExpr(
+        f"'{OPS[number % 3]}' AS op", f"{number}L AS request_id", "sha2(string(id), 512) AS id"
+    )
+    store.append(batch, "fact_audit", entries)
+    if seal:
+        batch.seal()
+
+
+def test_after_200_corrections_a_log_opens_few_files(spark, village, tmp_path):
+    store, under_way = Store(spark, village, str(tmp_path)), None
+    for number in range(1, 201):
+        if number % 50 == 17:
+            log_entry(store, -number, seal=False)
+        log_entry(store, number)
+        under_way = store.log("fact_audit") if number == 20 else under_way
+    log = Store(spark, village, str(tmp_path)).log("fact_audit")
+    expected = [(number, number, OPS[number % 3]) for number in range(1, 201)]
+    assert sorted(log.select("batch_no", "request_id", "op").collect()) == expected
+    assert len([path for path in log.inputFiles() if village not in path]) <= 15 + len(OPS)
+    assert bag(store.log("fact_audit", "delete")) == bag(log.where("op = 'delete'"))
+    assert under_way.count() == 20 and store.log("precinct_audit").isEmpty()
+
+
+def test_large_batches_are_not_copied_and_a_stopped_merge_does_no_harm(
+    spark, village, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(audit_log, "_LARGE_BYTES", 100_000)
+    store = Store(spark, village, str(tmp_path), max_log_parts=2)
+    log_entry(store, 1, rows=2000)
+    for new_id in "bc":
+        Desk(store).insert_fact("Alder", LATER, id=new_id)
+    with stopped_while_writing(monkeypatch, "batch=1-3"):
+        Desk(store).insert_fact("Alder", LATER, id="d", ticket="last")
+    assert store.log("fact_audit").count() == 2002
+    Desk(store).insert_fact("Alder", LATER, id="d", ticket="last")
+    assert sorted(row.id for row in store.log("fact_audit", "insert").collect()) == ["b", "c", "d"]
+    assert spark.read.parquet(f"{tmp_path}/fact_audit_merged").count() == 2
