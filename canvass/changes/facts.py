@@ -36,7 +36,7 @@ def screen(rows: DataFrame, precincts: DataFrame, calendar: Calendar = CALENDAR)
     """Add the ``reason`` why each row may not be written to the fact table, or null."""
     flagged = flag_matching(rows, precincts, "precinct", "_has_parent", unique=True)
     orphan = F.when(filled("precinct") & ~F.col("_has_parent"), "foreign_key")
-    reason = F.coalesce(fact_refusal(calendar), orphan)
+    reason = F.coalesce(fact_refusal(rows, calendar), orphan)
     return flagged.withColumn("reason", reason).drop("_has_parent")
 
 
@@ -73,7 +73,7 @@ def decide_updates(
     that would be written. Of several valid updates to one reading, the first applies.
     """
     updates = screen(_with_target(requests.where(is_op(UPDATE)), facts), precincts, calendar)
-    reason = F.coalesce(fact_refusal(calendar), _misses(), F.col("reason"))
+    reason = F.coalesce(fact_refusal(requests, calendar), _misses(), F.col("reason"))
     settled = first_come(updates.withColumn("reason", reason), _TARGET, others=CONFLICT)
     return conclude(settled, requests.columns)
 

@@ -121,7 +121,7 @@ class Replay(NamedTuple):
             {"on_facts": F.lit(False), "refusal": precinct_refusal()}
         )
         on_facts = self.fact_requests.withColumns(
-            {"on_facts": F.lit(True), "refusal": fact_refusal(calendar)}
+            {"on_facts": F.lit(True), "refusal": fact_refusal(self.fact_requests, calendar)}
         )
         reads, writes = ~is_op(INSERT), ~is_op(DELETE)
         return (

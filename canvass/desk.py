@@ -5,16 +5,20 @@ from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from canvass.changes import facts, moves, precincts
 from canvass.changes.batch import APPLIED, DELETE, INSERT, UPDATE
 from canvass.changes.store import Batch, Scope, Store, in_scope
 from canvass.election import CALENDAR, Calendar
-from canvass.sources.schemas import SCHEMAS
-from canvass.sources.tables import conform
+from canvass.functions.times import moment
+from canvass.sources.conversion import with_typed_values
+from canvass.sources.schemas import MALFORMED, SCHEMAS
+
+# A time as such, or written ``yyyy-MM-dd HH:mm:ss``.
+Time = datetime | str
 
 
 class Outcome(NamedTuple):
@@ -32,6 +36,9 @@ class Desk:
     A correction reads and rewrites only the rows that it is about. Values that are not given are
     null, also in an update. A call with the ``ticket`` of an earlier one changes nothing and gets
     the earlier outcome, so it is safe to repeat after a failure.
+
+    Times and counts may be given as text. A malformed one is no error: it gets an insert or update
+    rejected as a ``bad_value``, and counts as missing anywhere else.
     """
 
     def __init__(self, store: Store, calendar: Calendar = CALENDAR) -> None:
@@ -42,7 +49,7 @@ class Desk:
         """The stored row of a precinct."""
         return self._rows("stored_precincts", _scope(precinct=precinct))
 
-    def facts(self, precinct: str, ts: datetime | None = None) -> DataFrame:
+    def facts(self, precinct: str, ts: Time | None = None) -> DataFrame:
         """The stored readings of a precinct, at one time or at all times."""
         time = {} if ts is None else {"ts": ts}
         return self._rows("stored_facts", _scope(precinct=precinct, **time))
@@ -62,7 +69,7 @@ class Desk:
         return self._change_precinct(ticket, DELETE, precinct, None, {})
 
     def insert_fact(
-        self, precinct: str, ts: datetime, *, ticket: str | None = None, **values
+        self, precinct: str, ts: Time, *, ticket: str | None = None, **values
     ) -> Outcome:
         """Add a reading with its ``id``, its three counts and its ``filestamp``."""
         values = dict(values, precinct=precinct, ts=ts)
@@ -71,9 +78,9 @@ class Desk:
     def update_facts(
         self,
         old_precinct: str,
-        old_ts: datetime,
+        old_ts: Time,
         precinct: str,
-        ts: datetime,
+        ts: Time,
         *,
         log_old_id: bool = False,
         ticket: str | None = None,
@@ -83,14 +90,14 @@ class Desk:
         values = dict(values, precinct=precinct, ts=ts)
         return self._change_facts(ticket, UPDATE, old_precinct, old_ts, values, log_old_id)
 
-    def delete_facts(self, precinct: str, ts: datetime, *, ticket: str | None = None) -> Outcome:
+    def delete_facts(self, precinct: str, ts: Time, *, ticket: str | None = None) -> Outcome:
         """Remove the readings of a precinct and time."""
         return self._change_facts(ticket, DELETE, precinct, ts, {})
 
     def move_votes(
         self,
         precinct: str,
-        ts: datetime,
+        ts: Time,
         from_candidate: str,
         vote_num: int,
         *,
@@ -100,7 +107,8 @@ class Desk:
         scope = _scope(precinct=precinct)
 
         def decide(request: DataFrame) -> DataFrame:
-            return moves.decide(request, self._rows("vote_feed", scope, _scope(ts=ts)))
+            anchors = self._rows("vote_feed", scope, _scope(ts=ts))
+            return moves.decide(request.drop(MALFORMED), anchors)
 
         def apply(batch: Batch, outcomes: DataFrame) -> None:
             moved = moves.apply(self._rows("vote_feed", scope), outcomes)
@@ -135,7 +143,7 @@ class Desk:
         ticket: str | None,
         op: str,
         old_precinct: str | None,
-        old_ts: datetime | None,
+        old_ts: Time | None,
         values: Mapping,
         log_old_id: bool = False,
     ) -> Outcome:
@@ -171,9 +179,7 @@ class Desk:
         batch = self._store.begin(ticket or uuid4().hex)
 
         def settle() -> list:
-            texts = _scope(**values, request_id=batch.number)
-            row = {name: pa.array([texts.get(name)], pa.string()) for name in SCHEMAS[table].names}
-            request = conform(self._store.spark.createDataFrame(pa.table(row)), table)
+            request = self._request(table, dict(values, request_id=batch.number))
             outcomes = batch.publish("outcomes", decide(batch.publish(table, request)))
             (outcome,) = outcomes.select("status", "reason", "message").collect()
             if outcome.status == APPLIED:
@@ -184,9 +190,20 @@ class Desk:
         batch.seal()
         return outcome
 
+    def _request(self, table: str, values: Mapping) -> DataFrame:
+        given = {name: _literal(values.get(name)) for name in SCHEMAS[table].names}
+        row = self._store.spark.range(1, numPartitions=1).withColumns(given).select(*given)
+        return with_typed_values(row, [f.name for f in SCHEMAS[table] if f.dataType != StringType()])
+
     def _rows(self, table: str, scope: Scope, other: Scope | None = None) -> DataFrame:
         return self._store.table(table).where(in_scope(scope) | in_scope(other or scope))
 
 
+def _literal(value: object) -> Column:
+    if isinstance(value, datetime):
+        return moment(value)
+    return F.lit(None if value is None else str(value)).cast("string")
+
+
 def _scope(**values: object) -> Scope:
     return {column: None if value is None else str(value) for column, value in values.items()}

@@ -6,13 +6,14 @@ A rule that describes a fault is true only when the fault is certain: a null bre
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.election import Calendar
 from canvass.functions.nulls import filled
 from canvass.functions.times import moment
 from canvass.functions.votes import wide
+from canvass.sources.schemas import MALFORMED
 
 # The longest text, in characters, that the stored tables accept in each limited column.
 MAX_LENGTHS = {"state": 2, "locality": 255, "id": 255}
@@ -41,14 +42,15 @@ def row_faults(calendar: Calendar) -> dict[str, Column]:
     }
 
 
-def fact_refusal(calendar: Calendar) -> Column:
-    """The first reason why a row may not be written to the fact table, or null.
+def fact_refusal(rows: DataFrame, calendar: Calendar) -> Column:
+    """The first reason why one of the rows may not be written to the fact table, or null.
 
     Only the day of the month is checked, so this is laxer than the feed's ``time_range`` rule.
     """
     days = [date.day for date in calendar.dates]
+    unreadable = filled(MALFORMED) if MALFORMED in rows.columns else F.lit(False)
     return (
-        F.when(too_long("id"), "bad_value")
+        F.when(unreadable | too_long("id"), "bad_value")
         .when(~F.dayofmonth("ts").isin(days), "day_range")
         .when(other_votes() < 0, "vote_total")
     )

@@ -5,19 +5,24 @@ Jobs that change it store the new ``stored_facts`` and their ``fact_audit`` entr
 holds the new id, or with ``log_old_id`` the one that it replaced.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from canvass.changes import entries, sync
 from canvass.changes import facts as changes
-from canvass.changes import sync
 from canvass.changes.batch import OUTCOME_COLUMNS, Change
 from canvass.election import CALENDAR, Calendar
+from canvass.functions.nulls import filled
+from canvass.plans.staging import stage
 from canvass.sources.audit_log import AuditLog
+from canvass.sources.exports import BAD_SHAPE, parse_readings
+from canvass.sources.inputs import Source
 from canvass.sources.runs import open_run
 from canvass.sources.schemas import OPS
 from canvass.sources.storage import Folder
-from canvass.sources.tables import Source, read_tables
+from canvass.sources.tables import read_tables
 
 _TABLES = ("fact_requests", "stored_facts", "stored_precincts")
 
@@ -69,6 +74,35 @@ def delete_facts(spark: SparkSession, source: Source, output_dir: str | None = N
         return _store(run, changes.apply_deletes(facts, outcomes))
 
 
+def apply_text_readings(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    calendar: Calendar = CALENDAR,
+    log_old_id: bool = False,
+) -> DataFrame:
+    """Enter the readings of text exports line by line, and return what became of each.
+
+    A line updates the facts that have its precinct and time by then, or else is inserted. One with
+    a malformed time or count is rejected like any other bad request, and the rest go on. Rejected
+    lines and those without ten fields go to ``quarantine`` with their text. In the other tables, a
+    line's number is its ``request_id``.
+    """
+    with open_run(spark, "apply_text_readings", source, output_dir, calendar, log_old_id) as run:
+        lines, facts, precincts = map(run.input, ("feed_lines", *_TABLES[1:]))
+        if not all(map(run.has, ("quarantine", "stored_facts", "fact_audit"))):
+            parsed = stage(parse_readings(lines).withColumn("request_id", F.col("line_id")))
+            calls = parsed.where("whole").drop("whole")
+            decide = partial(entries.decide, calls, facts, precincts, calendar)
+            outcomes = run.publish("outcomes", decide)
+            shapeless = parsed.where("NOT whole").select(*lines.columns, F.lit(BAD_SHAPE))
+            rejected = outcomes.where(filled("reason")).select(*lines.columns, "reason")
+            change = entries.apply(facts, outcomes, log_old_id)
+            run.publish_all({**change.of_facts(), "quarantine": rejected.union(shapeless)})
+        return run.read("outcomes").select("line_id", "op", "reason", "message")
+
+
 def resume_fact_batches(
     spark: SparkSession,
     source: Source,

@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 
 from canvass.election import COUNTERS
 from canvass.functions.rules import too_long
-from canvass.sources.schemas import FEED_COLUMNS
+from canvass.sources.conversion import from_text, with_typed_values
+from canvass.sources.schemas import FACT_COLUMNS, FEED_COLUMNS, MALFORMED, schema_of
 
 LOADED = "loaded"
 SKIPPED = "skipped"
+BAD_SHAPE = "bad_shape"
 
 _HEADER = ",".join(FEED_COLUMNS)
 
 # One field and the comma after it. Possessive quantifiers keep long lines from backtracking.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
-# Spark's casts accept many spellings, so the exact form is checked before the cast.
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_INTEGER = r"\A *[+-]?\d+ *\z"
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the ten typed feed columns to rows that hold a ``raw_line``.
@@ -30,41 +28,52 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ten fields), ``bad_ts``, ``bad_count``, ``too_long`` and ``loaded``. Only loaded lines carry
     values; their empty fields become null.
     """
-    line = F.col("raw_line")
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    fields = F.when(line.contains('"'), F.transform(with_quotes, _unquote))
-    texts = lines.withColumn("_fields", fields.otherwise(F.split(line, ","))).withColumns(
-        {name: F.nullif(F.get("_fields", n), F.lit("")) for n, name in enumerate(FEED_COLUMNS)}
-    )
-
     values = {name: F.col(name) for name in FEED_COLUMNS}
-    values["ts"] = _typed("ts", _TIME, "timestamp_ntz")
-    values.update({name: _typed(name, _INTEGER, "int") for name in COUNTERS})
+    values.update({f.name: from_text(F.col(f.name), f) for f in schema_of("ts", *COUNTERS)})
 
     def unreadable(*names: str) -> Column:
         return reduce(or_, [F.isnotnull(name) & values[name].isNull() for name in names])
 
+    line = F.col("raw_line")
     status = (
         F.when(line.isNull() | line.isin("", _HEADER), SKIPPED)
-        .when(F.size("_fields") != len(FEED_COLUMNS), "bad_shape")
+        .when(~F.col("whole"), BAD_SHAPE)
         .when(unreadable("ts"), "bad_ts")
         .when(unreadable(*COUNTERS), "bad_count")
         .when(too_long("state", "locality", "id"), "too_long")
         .otherwise(LOADED)
     )
     loaded = F.col("status") == LOADED
-    return texts.withColumn("status", status).select(
+    judged = _with_fields(lines).withColumn("status", status)
+    return judged.select(
         *lines.columns,
         "status",
         *[F.when(loaded, value).alias(name) for name, value in values.items()],
     )
 
 
+def parse_readings(lines: DataFrame) -> DataFrame:
+    """Every line but the header, with as much of a fact as can be read from it.
+
+    A line is ``whole`` if it has ten fields; the values of any other mean nothing. A time or count
+    that cannot be read is null, and kept in ``malformed``.
+    """
+    texts = _with_fields(lines.where(~F.col("raw_line").eqNullSafe(_HEADER)))
+    typed = with_typed_values(texts, ("ts", *COUNTERS))
+    return typed.select(*lines.columns, "whole", *FACT_COLUMNS, MALFORMED)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    line = F.col("raw_line")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.when(line.contains('"'), F.transform(with_quotes, _unquote))
+    texts = {name: F.nullif(F.get("_fields", n), F.lit("")) for n, name in enumerate(FEED_COLUMNS)}
+    whole = F.array_size("_fields").eqNullSafe(len(FEED_COLUMNS))
+    split = lines.withColumn("_fields", fields.otherwise(F.split(line, ",")))
+    return split.withColumns({**texts, "whole": whole})
+
+
 def _unquote(field: Column) -> Column:
     quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
-
-
-def _typed(name: str, form: str, data_type: str) -> Column:
-    return F.when(F.col(name).rlike(form), F.col(name).try_cast(data_type))

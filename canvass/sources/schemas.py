@@ -27,6 +27,17 @@ READING_KEY = ("precinct", "ts")
 # The partition column of a feed or fact table that is stored by the date of its ``ts``.
 CAPTURE_DATE = "capture_date"
 
+# In a feed that is stored by capture, the times of a row's capture and of the next, as numbers.
+CAPTURE_SECOND, NEXT_SECOND = "capture_second", "next_second"
+
+# What the buckets of a table that is stored by precinct go by.
+LANE = "lane"
+
+LAYOUT_COLUMNS = (CAPTURE_DATE, CAPTURE_SECOND, NEXT_SECOND, LANE)
+
+# In requests that came as text, the values that could not be read.
+MALFORMED = "malformed"
+
 # A column has the same type in every table. Columns that are not listed hold text.
 _TYPES = {
     **dict.fromkeys(("ts", "old_ts"), TimestampNTZType()),
