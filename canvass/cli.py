@@ -3,15 +3,17 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import partial
 
 from canvass.election import CALENDAR, Calendar
+from canvass.functions.names import ANY_SPELLING
 from canvass.jobs.catalog import JOBS, summary
 from canvass.session import build_session
+from canvass.sources.inputs import Inputs
 from canvass.sources.schemas import SCHEMAS
 from canvass.sources.storage import Folder
-from canvass.sources.tables import table_path
 from canvass.streaming.pace import CATCH_UP, Pace
 
 
@@ -41,7 +43,8 @@ def _run(arguments: argparse.Namespace) -> None:
     taken = {name: options[name] for name in options.keys() & inspect.signature(job).parameters}
     if "output_dir" in taken and arguments.output is None:
         raise SystemExit(f"canvass: {arguments.job} stores tables, so it needs --output")
-    source = {name: table_path(arguments.source, name) for name in SCHEMAS} | dict(arguments.table)
+    tables, columns = dict(arguments.table), dict(arguments.column)
+    source = Inputs(arguments.source, tables, columns, arguments.collation)
 
     spark = build_session(f"canvass {arguments.job}")
     if arguments.output is None or "output_dir" in taken:
@@ -60,15 +63,30 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     add = commands.add_parser("run", help="run one job and show its first rows").add_argument
     add("job", choices=JOBS, metavar="JOB", help="a name from the list command")
-    add("--source", required=True, help="folder that holds NAME.parquet for each input table")
+    add("--source", required=True, help="folder of NAME.parquet tables, or catalog:DATABASE")
     add("--output", help="folder for the job's tables; a report is stored under its own name")
     add(
         "--table",
-        type=_table_override,
+        type=partial(_assignment, "NAME=PATH", SCHEMAS),
         action="append",
         default=[],
         metavar="NAME=PATH",
-        help="read one input table from elsewhere, such as the output of an earlier job",
+        help="read one input table from another path, or from catalog:DATABASE.TABLE",
+    )
+    columns = sorted({column for schema in SCHEMAS.values() for column in schema.names})
+    add(
+        "--column",
+        type=partial(_assignment, "NAME=STORED", columns),
+        action="append",
+        default=[],
+        metavar="NAME=STORED",
+        help="read a column that is stored under another name",
+    )
+    add(
+        "--collation",
+        nargs="?",
+        const=ANY_SPELLING,
+        help="have a report compare names by this collation; by default, past case and accents",
     )
     time = datetime.fromisoformat
     add("--opens", type=time, default=CALENDAR.opens, help="first valid time of a reading")
@@ -81,8 +99,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _table_override(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if name not in SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of: {', '.join(SCHEMAS)}")
-    return name, path
+def _assignment(form: str, names: Collection[str], text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if name not in names or not value:
+        raise argparse.ArgumentTypeError(f"expected {form} with one of: {', '.join(names)}")
+    return name, value

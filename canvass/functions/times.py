@@ -16,7 +16,7 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("long")
 
 
-def epoch_seconds(column: str) -> Column:
+def epoch_seconds(column: Column | str) -> Column:
     """A time as a number of whole seconds."""
     return _since_epoch(column).cast("long")
 
@@ -26,5 +26,6 @@ def epoch_micros(column: str) -> Column:
     return (_since_epoch(column).cast("decimal(19, 6)") * 1_000_000).cast("long")
 
 
-def _since_epoch(column: str) -> Column:
-    return F.col(column) - moment(datetime(1970, 1, 1))
+def _since_epoch(column: Column | str) -> Column:
+    time = F.col(column) if isinstance(column, str) else column
+    return time - moment(datetime(1970, 1, 1))

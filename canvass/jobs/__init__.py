@@ -1,8 +1,9 @@
 """The jobs: functions of ``(spark, source)`` that read the input tables and return a DataFrame.
 
-``source`` is a folder that holds ``NAME.parquet`` for each table, or a mapping from table names to
-paths. Jobs that store tables also take an ``output_dir``. Without one they write to a scratch
-folder under ``spark.checkpoint.dir``, which lasts until the application ends.
+``source`` is a folder that holds ``NAME.parquet`` for each table, a database of the catalog, or
+anything else that ``canvass.sources.inputs`` describes. Jobs that store tables also take an
+``output_dir``. Without one they write to a scratch folder under ``spark.checkpoint.dir``, which
+lasts until the application ends.
 
 Where plain SQL can state what a job returns, ``sql/NAME.sql`` does, in DuckDB's dialect. The tests
 hold each job to its statement.

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.election import CALENDAR, Calendar
 from canvass.operators import calls, dispatch
+from canvass.sources.inputs import Source
 from canvass.sources.runs import open_run
-from canvass.sources.tables import Source, read_dated_feed, read_feed, read_table
+from canvass.sources.tables import read_arranged, read_feed, read_table
 
 
 def answer_report_calls(
@@ -20,10 +21,9 @@ def answer_report_calls(
     Each report's answers go to ``answers/REPORT``, calls with bad arguments go to ``rejected``
     with a reason, and ``receipts`` tells for every call what became of it.
     """
-    with open_run(spark, "answer_report_calls", source, output_dir, calendar) as run:
+    with open_run(spark, "answer_report_calls", source, output_dir, calendar, report=True) as run:
         screened = dispatch.screen(run.input("report_calls"), calendar)
-        tables = {name: run.input(name) for name in dispatch.TABLES}
-        tables[dispatch.DATED_FEED] = read_dated_feed(spark, source)
+        tables = {name: run.input(name, arranged=True) for name in dispatch.TABLES}
         answers = run.child("answers").publish_all(dispatch.answer(screened, tables, calendar))
         outputs = {
             "rejected": dispatch.rejected(screened),
@@ -34,7 +34,7 @@ def answer_report_calls(
 
 def winner(spark: SparkSession, source: Source) -> DataFrame:
     """The current result of the precinct that each ``winner`` call names exactly."""
-    return calls.winner(read_feed(spark, source), _calls(spark, source, "winner"))
+    return calls.winner(read_arranged(spark, source), _calls(spark, source, "winner"))
 
 
 def lookup_winner_any_spelling(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +44,7 @@ def lookup_winner_any_spelling(spark: SparkSession, source: Source) -> DataFrame
 
 def precinct_series(spark: SparkSession, source: Source) -> DataFrame:
     """The history of counts of each precinct in a ``series`` call, numbered in time order."""
-    return calls.precinct_series(read_feed(spark, source), _calls(spark, source, "series"))
+    return calls.precinct_series(read_arranged(spark, source), _calls(spark, source, "series"))
 
 
 def earliest_precinct(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,22 +54,22 @@ def earliest_precinct(spark: SparkSession, source: Source) -> DataFrame:
 
 def results_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """A precinct's counts as they stood at the moment of each ``as_of`` call."""
-    return calls.results_as_of(read_feed(spark, source), _calls(spark, source, "as_of"))
+    return calls.results_as_of(read_arranged(spark, source), _calls(spark, source, "as_of"))
 
 
 def snapshot_at(spark: SparkSession, source: Source) -> DataFrame:
     """The whole snapshots that ``snapshot`` calls ask for."""
-    return calls.snapshot_at(read_dated_feed(spark, source), _calls(spark, source, "snapshot"))
+    return calls.snapshot_at(read_arranged(spark, source), _calls(spark, source, "snapshot"))
 
 
 def snapshot_before(spark: SparkSession, source: Source) -> DataFrame:
     """The last whole snapshot before the time of each ``before`` call."""
-    return calls.snapshot_before(read_dated_feed(spark, source), _calls(spark, source, "before"))
+    return calls.snapshot_before(read_arranged(spark, source), _calls(spark, source, "before"))
 
 
 def snapshot_total(spark: SparkSession, source: Source) -> DataFrame:
     """The overall vote total at the time of each ``total`` call."""
-    return calls.snapshot_total(read_dated_feed(spark, source), _calls(spark, source, "total"))
+    return calls.snapshot_total(read_arranged(spark, source), _calls(spark, source, "total"))
 
 
 def gain_delta(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,7 +79,7 @@ def gain_delta(spark: SparkSession, source: Source) -> DataFrame:
 
 def precincts_by_votes(spark: SparkSession, source: Source) -> DataFrame:
     """The precincts of each snapshot in a ``by_votes`` call, placed from fewest votes to most."""
-    feed = read_dated_feed(spark, source)
+    feed = read_arranged(spark, source)
     return calls.precincts_by_votes(feed, _calls(spark, source, "by_votes"))
 
 
@@ -92,13 +92,13 @@ def votes_per_day(
 
 def lookup_precinct(spark: SparkSession, source: Source) -> DataFrame:
     """The stored precinct row for each ``precinct`` call."""
-    precincts = read_table(spark, source, "stored_precincts")
+    precincts = read_arranged(spark, source, "stored_precincts")
     return calls.lookup_precinct(precincts, _calls(spark, source, "precinct"))
 
 
 def lookup_fact(spark: SparkSession, source: Source) -> DataFrame:
     """The stored readings for the precinct and time of each ``fact`` call."""
-    facts = read_table(spark, source, "stored_facts")
+    facts = read_arranged(spark, source, "stored_facts")
     return calls.lookup_fact(facts, _calls(spark, source, "fact"))
 
 

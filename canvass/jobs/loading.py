@@ -11,14 +11,24 @@ from canvass.functions.nulls import filled
 from canvass.operators import identity, normalize, quality, repair, results, snapshots
 from canvass.operators.readings import latest_rows
 from canvass.plans.staging import stage
+from canvass.plans.timelines import OVERALL
 from canvass.sources.exports import LOADED, SKIPPED, parse_lines
+from canvass.sources.inputs import Source
+from canvass.sources.layouts import BUCKET_ROWS, publish_by_capture, publish_by_precinct
 from canvass.sources.runs import open_run
 from canvass.sources.schemas import CAPTURE_DATE, FEED_COLUMNS, READING_KEY
 from canvass.sources.storage import Folder
-from canvass.sources.tables import Source, read_feed
+from canvass.sources.tables import read_feed, read_table
 
 _NORMALIZED = ("clean", "precincts", "facts")
 
+# The tables that can be stored by precinct, and the name for the number of their rows.
+_BY_PRECINCT = {
+    "vote_feed": "feed_rows",
+    "stored_facts": "fact_rows",
+    "stored_precincts": "precinct_rows",
+}
+
 
 def load_feed_lines(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -104,15 +114,54 @@ def repair_feed(
     what the quality gate says of the stored feed.
     """
     with open_run(spark, "repair_feed", source, output_dir, calendar) as run:
-        judged = repair.with_repair_status(run.input("vote_feed"), calendar)
-        is_kept = F.col("status") == repair.KEPT
-        good, bad = judged.where(is_kept).drop("status"), judged.where(~is_kept)
-        kept, quarantine = run.publish_all({"vote_feed": good, "quarantine": bad}).values()
+        feed, names = run.input("vote_feed"), ("vote_feed", "quarantine")
+        if not all(map(run.has, names)):
+            run.publish_all(dict(zip(names, repair.repair(feed, calendar))))
+        kept, quarantine = map(run.read, names)
         run.publish("checks", quality.check_all(kept, calendar))
         stored = kept.withColumn("status", F.lit(repair.KEPT)).unionByName(quarantine)
         return stored.select(*READING_KEY, *COUNTERS, "status")
 
 
+def store_by_precinct(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """Store the feed and both maintained tables in buckets by name; count each name's stored rows.
+
+    The output folder is a source itself. On it, the reports on latest rows do not shuffle the feed,
+    and a lookup by name reads a page or two of one bucket.
+    """
+    with open_run(spark, "store_by_precinct", source, output_dir, bucket_rows) as run:
+
+        def store(table: str, size: str) -> DataFrame:
+            publish_by_precinct(run, f"{table}.parquet", run.input(table), bucket_rows)
+            return read_table(spark, run.path, table).select("precinct", F.lit(size).alias("size"))
+
+        stored = side_by_side(spark, [partial(store, *item) for item in _BY_PRECINCT.items()])
+        sizes = [F.count_if(F.col("size") == size).alias(size) for size in _BY_PRECINCT.values()]
+        return reduce(DataFrame.union, stored).groupBy("precinct").agg(*sizes)
+
+
+def store_by_capture(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Store the feed in time order, and list its captures with their rows and the next one's time.
+
+    The output folder is a source itself. On it, a question about some times reads little more than
+    those captures, however far apart they are.
+    """
+    with open_run(spark, "store_by_capture", source, output_dir) as run:
+        feed = run.input("vote_feed")
+        sizes = feed.where(filled("ts")).groupBy("ts").agg(F.count("*").alias("row_count"))
+        captures = run.publish("captures", OVERALL.with_next(sizes, "ts"))
+        publish_by_capture(run, "vote_feed.parquet", feed, captures)
+        return captures
+
+
 def publish_election_results(
     spark: SparkSession,
     source: Source,
@@ -125,11 +174,13 @@ def publish_election_results(
     The outputs are ``clean``, ``precincts``, ``facts``, ``rankings``, ``won``, ``timeline``,
     ``daily`` and ``violations``. After a stop, run it again: only the missing ones are made.
     """
-    with open_run(spark, "publish_election_results", source, output_dir, calendar) as run:
-        feed = run.input("vote_feed")
+    job = "publish_election_results"
+    with open_run(spark, job, source, output_dir, calendar, report=True) as run:
+        arranged = run.input("vote_feed", arranged=True)
+        feed = arranged.select(*FEED_COLUMNS)
         branches = [
             partial(_store_normalized, run, feed),
-            partial(_store_standings, run, feed),
+            partial(_store_standings, run, arranged),
             partial(_store_timeline, run, feed),
             partial(run.publish_all, {"violations": quality.faulty_rows(feed, calendar)}),
         ]

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.operators import counties, estimates, history, snapshots
+from canvass.sources.inputs import Source
 from canvass.sources.runs import open_run
-from canvass.sources.tables import Source, read_feed
+from canvass.sources.tables import read_feed
 
 
 def candidate_series(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +82,7 @@ def compact_count_history(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store the feed compactly as ``periods`` in which a precinct's counts did not change."""
-    with open_run(spark, "compact_count_history", source, output_dir) as run:
+    with open_run(spark, "compact_count_history", source, output_dir, report=True) as run:
         return run.publish("periods", history.count_periods(run.input("vote_feed")))
 
 
@@ -89,7 +90,7 @@ def precinct_attribute_history(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``versions`` of the precinct table that show when a precinct's location changed."""
-    with open_run(spark, "precinct_attribute_history", source, output_dir) as run:
+    with open_run(spark, "precinct_attribute_history", source, output_dir, report=True) as run:
         return run.publish("versions", history.attribute_versions(run.input("vote_feed")))
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.election import CALENDAR, Calendar
 from canvass.operators import dependencies, identity, normalize, quality
-from canvass.sources.tables import Source, read_feed, read_table
+from canvass.sources.inputs import Source, exact_names
+from canvass.sources.tables import read_feed, read_table
 
 
 def feed_quality_gate(
@@ -49,7 +50,7 @@ def dependency_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 def discover_dependencies(spark: SparkSession, source: Source) -> DataFrame:
     """How nearly each candidate key of the feed determines each other column."""
-    return dependencies.discover(read_feed(spark, source))
+    return dependencies.discover(read_feed(spark, exact_names(source)))
 
 
 def primary_key_violations(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,9 +76,9 @@ def cleaning_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 def precinct_name_variants(spark: SparkSession, source: Source) -> DataFrame:
     """The different spellings of one precinct name, each mapped to the usual one."""
-    return identity.name_variants(read_feed(spark, source))
+    return identity.name_variants(read_feed(spark, exact_names(source)))
 
 
 def precinct_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The names that share area labels, grouped so that a renamed precinct counts as one."""
-    return identity.identity_groups(read_feed(spark, source))
+    return identity.identity_groups(read_feed(spark, exact_names(source)))

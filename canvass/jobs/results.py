@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from canvass.election import CALENDAR, Calendar
 from canvass.operators import counties, estimates, results
 from canvass.operators.readings import latest_counts, latest_rows
-from canvass.sources.tables import Source, read_feed
+from canvass.sources.inputs import Source, any_spelling
+from canvass.sources.tables import catalogued, read_arranged, read_feed
 
 
 def latest_per_precinct(spark: SparkSession, source: Source) -> DataFrame:
     """The current state of the count: every row at its precinct's last capture."""
-    return latest_rows(read_feed(spark, source))
+    return latest_rows(read_arranged(spark, source))
 
 
 def precinct_winners(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,22 +21,32 @@ def precinct_winners(spark: SparkSession, source: Source) -> DataFrame:
 
 def rank_all(spark: SparkSession, source: Source) -> DataFrame:
     """All precincts ranked by their latest total votes."""
-    return results.rank_precincts(read_feed(spark, source))
+    return results.rank_precincts(read_arranged(spark, source))
 
 
 def rank_county(spark: SparkSession, source: Source) -> DataFrame:
     """The precincts of each county ranked by their latest total votes."""
-    return results.rank_precincts(read_feed(spark, source), within=["locality"])
+    return results.rank_precincts(read_arranged(spark, source), within=["locality"])
+
+
+def catalog_precinct_reports(spark: SparkSession, source: Source) -> DataFrame:
+    """Each precinct's winner, ranks and history size, whatever the case and accents of its names.
+
+    The feed is read from the catalog by its qualified name. One that is only files so far is
+    entered there as an external table, so no copy of it is made, respelled or not.
+    """
+    inputs = any_spelling(catalogued(spark, source, "vote_feed"))
+    return results.precinct_reports(read_arranged(spark, inputs))
 
 
 def precincts_won(spark: SparkSession, source: Source) -> DataFrame:
     """The precincts that each candidate won, ranked from the widest margin down."""
-    return results.wins(latest_counts(read_feed(spark, source)))
+    return results.wins(latest_counts(read_arranged(spark, source)))
 
 
 def precincts_won_count(spark: SparkSession, source: Source) -> DataFrame:
     """How many precincts each candidate won."""
-    return results.win_counts(latest_counts(read_feed(spark, source)))
+    return results.win_counts(latest_counts(read_arranged(spark, source)))
 
 
 def precincts_full_lead(spark: SparkSession, source: Source) -> DataFrame:

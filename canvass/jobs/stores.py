@@ -14,8 +14,9 @@ from canvass.changes.store import Store
 from canvass.desk import Desk, Outcome
 from canvass.election import CALENDAR, COBALT, Calendar
 from canvass.functions.votes import sum_or_zero
-from canvass.sources.storage import Folder, fingerprint, scratch_path
-from canvass.sources.tables import Source, read_feed, read_table, read_tables, table_path
+from canvass.sources.inputs import Source
+from canvass.sources.storage import Folder, scratch_path
+from canvass.sources.tables import read_feed, read_table, read_tables, table_fingerprint
 
 BATCHES_PER_DELIVERY = 3
 
@@ -34,7 +35,7 @@ def grow_audit_log(
     """
     folder = output_dir or scratch_path(spark)
     requests, request_id = read_table(spark, source, "fact_requests"), F.col("request_id")
-    delivery = sha256(fingerprint(spark, table_path(source, "fact_requests")).encode()).hexdigest()
+    delivery = sha256(table_fingerprint(spark, source, "fact_requests").encode()).hexdigest()
 
     def last_ids() -> list[int | None]:
         shares = [part / BATCHES_PER_DELIVERY for part in range(1, BATCHES_PER_DELIVERY)]

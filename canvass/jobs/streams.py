@@ -7,8 +7,9 @@ again with the same ``output_dir``, it carries on where it left off.
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.election import CALENDAR, Calendar
+from canvass.sources.inputs import Source
 from canvass.sources.runs import open_run
-from canvass.sources.tables import Source, stream_table
+from canvass.sources.tables import stream_table
 from canvass.streaming import ingest, monitors
 from canvass.streaming.pace import CATCH_UP, Pace
 

@@ -1,8 +1,8 @@
 """Reports that take arguments, answered for a whole table of calls at once.
 
 Each function takes the data and the calls of one report. Reports that return many rows answer each
-distinct argument once, however often it was asked for. Those about whole snapshots skip the dates
-that nobody asked for if the feed has the column ``capture_date``.
+distinct argument once, however often it was asked for. If the data comes with the columns of its
+layout, the precincts or captures that nobody asked for are not read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from canvass.election import CALENDAR, CANDIDATES, COUNTERS, Calendar
 from canvass.functions.names import one_of, search_key
 from canvass.functions.nulls import filled
-from canvass.operators import captures, snapshots
+from canvass.operators import captures, places, snapshots
 from canvass.operators.readings import RECENCY, readings
 from canvass.operators.results import winner_columns
 from canvass.plans.joins import keep_groups, match
@@ -29,7 +29,7 @@ BAD_DAY_MESSAGE = "Day input incorrect"
 def winner(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The result in the most recent row of each call's precinct. Unknown names give no row."""
     names = calls.select("precinct").distinct()
-    newest = keep_groups(greatest_row(feed, ["precinct"], RECENCY), names)
+    newest = keep_groups(greatest_row(places.around(feed, calls), ["precinct"], RECENCY), names)
     answered = match(calls.select("call_id", "precinct"), newest, "precinct", "inner")
     return answered.select("call_id", "precinct", "ts", *winner_columns())
 
@@ -45,11 +45,11 @@ def winner_any_spelling(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def precinct_series(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """Every row of the precincts asked for, with its place in time as ``seq``."""
-    rows = match(feed, _asked(calls, "precinct"), "precinct", "left_semi")
+    rows = match(places.around(feed, calls), _asked(calls, "precinct"), "precinct", "left_semi")
     sizes = stage(rows.groupBy(*READING_KEY).count())
-    places = Timelines.per("precinct", sizes).earlier(sizes, rows_before=(F.sum, F.col("count")))
+    summed = Timelines.per("precinct", sizes).earlier(sizes, rows_before=(F.sum, F.col("count")))
     seq = (F.zeroifnull("rows_before") + 1).alias("seq")
-    return match(rows, places, READING_KEY, nulls_match=True).select("precinct", seq, *RECENCY)
+    return match(rows, summed, READING_KEY, nulls_match=True).select("precinct", seq, *RECENCY)
 
 
 def earliest_precinct(feed: DataFrame, calls: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def earliest_precinct(feed: DataFrame, calls: DataFrame) -> DataFrame:
 
 def results_as_of(feed: DataFrame, calls: DataFrame) -> DataFrame:
     """The last reading of each call's precinct at or before its time; nulls if there is none."""
-    history = stage(keep_groups(readings(feed), _asked(calls, "precinct")))
+    history = stage(keep_groups(readings(places.around(feed, calls)), _asked(calls, "precinct")))
     timelines = Timelines.per("precinct", history, calls)
     answered = timelines.as_of(calls.select("call_id", *READING_KEY), history, "last")
     return answered.select(
@@ -196,12 +196,14 @@ def votes_per_day(feed: DataFrame, calls: DataFrame, calendar: Calendar = CALEND
 
 def lookup_precinct(precincts: DataFrame, calls: DataFrame) -> DataFrame:
     """The stored precinct row that each call names."""
-    return match(calls.select("call_id", "precinct"), precincts, "precinct", "inner")
+    nearby = places.around(precincts, calls)
+    return match(calls.select("call_id", "precinct"), nearby, "precinct", "inner")
 
 
 def lookup_fact(facts: DataFrame, calls: DataFrame) -> DataFrame:
     """Every stored reading with each call's precinct and time."""
-    return match(calls.select("call_id", *READING_KEY), facts, READING_KEY, "inner")
+    nearby = places.around(facts, calls)
+    return match(calls.select("call_id", *READING_KEY), nearby, READING_KEY, "inner")
 
 
 def _asked(calls: DataFrame, column: str) -> DataFrame:

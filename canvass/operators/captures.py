@@ -1,47 +1,53 @@
 """Reading only the part of a feed that can hold the captures asked for.
 
-A feed that is stored by date, and read with that column, is pruned to the dates in question. In any
-feed, the range of the times reaches the scan.
+A feed has to be read with its layout for that. One that is stored by date is pruned to the dates in
+question, and one that is stored by capture to the very captures.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.times import moment
+from canvass.functions.times import epoch_seconds, moment
 from canvass.operators.snapshots import capture_times
 from canvass.plans.joins import match
+from canvass.plans.pruning import any_of, few_values
 from canvass.plans.staging import stage
-from canvass.sources.schemas import CAPTURE_DATE
-
-# More dates than this are not listed one by one, but as a range.
-_MOST_DATES = 1000
+from canvass.sources.schemas import CAPTURE_DATE, CAPTURE_SECOND, LAYOUT_COLUMNS, NEXT_SECOND
 
 
 def at_time(feed: DataFrame, ts: datetime) -> DataFrame:
     """The rows of one capture."""
-    if CAPTURE_DATE in feed.columns:
-        feed = feed.where(F.col(CAPTURE_DATE) == F.to_date(moment(ts)))
-    return feed.where(F.col("ts") == moment(ts)).drop(CAPTURE_DATE)
+    for column, value in _stored_by(feed, moment(ts)).items():
+        feed = feed.where(F.col(column) == value)
+    return feed.where(F.col("ts") == moment(ts)).drop(*LAYOUT_COLUMNS)
 
 
 def around(feed: DataFrame, times: DataFrame) -> DataFrame:
     """A part of the feed that has all rows whose ``ts`` is among the ``times``."""
-    first, last = times.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
-    bounds = (F.lit(bound).cast("timestamp_ntz") for bound in (first, last))
-    return _on_dates_of(feed, times).where(F.col("ts").between(*bounds))
+    extremes = times.agg(F.min("ts").cast("string"), F.max("ts").cast("string")).first()
+    first, last = (F.lit(extreme).cast("timestamp_ntz") for extreme in extremes)
+    lowest, highest = _stored_by(feed, first), _stored_by(feed, last)
+    for column in lowest:
+        feed = feed.where(F.col(column).between(lowest[column], highest[column]))
+        feed = _sharing(feed, times, column)
+    return feed.where(F.col("ts").between(first, last)).drop(*LAYOUT_COLUMNS)
 
 
 def captures_before(feed: DataFrame, times: DataFrame) -> DataFrame:
     """Capture times among which is the last one before each of the ``times``.
 
-    Earlier dates are only opened for a time that has no capture before it on its own date.
+    If only dates can be skipped, the earlier ones are opened just for a time that has no capture
+    before it on its own date.
     """
+    if NEXT_SECOND in feed.columns and (seconds := few_values(times, epoch_seconds("ts"))):
+        stood = [(F.col(CAPTURE_SECOND) <= s) & (F.col(NEXT_SECOND) >= s) for s in seconds]
+        return capture_times(feed.where(any_of(stood)))
     if CAPTURE_DATE not in feed.columns:
         return capture_times(feed)
     date = F.to_date("ts").alias("date")
-    same_date = stage(capture_times(_on_dates_of(feed, times)))
+    same_date = stage(capture_times(_sharing(feed, times, CAPTURE_DATE)))
     openings = same_date.groupBy(date).agg(F.min("ts").alias("opening"))
     compared = match(times.groupBy(date).agg(F.min("ts").alias("ts")), openings, "date")
     too_early = compared.where(F.coalesce(F.col("ts") <= F.col("opening"), F.lit(True)))
@@ -50,12 +56,13 @@ def captures_before(feed: DataFrame, times: DataFrame) -> DataFrame:
     return same_date.union(capture_times(earlier)).distinct()
 
 
-def _on_dates_of(feed: DataFrame, times: DataFrame) -> DataFrame:
-    if CAPTURE_DATE not in feed.columns:
-        return feed
-    day = F.unix_date(F.to_date("ts"))
-    listed = F.slice(F.collect_set(day), 1, _MOST_DATES + 1)
-    first, last, days = times.agg(F.min(day), F.max(day), listed).first()
-    stored = F.unix_date(CAPTURE_DATE)
-    wanted = stored.isin(days) if len(days) <= _MOST_DATES else stored.between(first, last)
-    return feed.where(wanted).drop(CAPTURE_DATE)
+def _stored_by(feed: DataFrame, time: Column) -> dict[str, Column]:
+    """For each of the feed's layout columns that depends on the time alone, its value then."""
+    values = {CAPTURE_DATE: F.to_date(time), CAPTURE_SECOND: epoch_seconds(time)}
+    return {column: value for column, value in values.items() if column in feed.columns}
+
+
+def _sharing(feed: DataFrame, times: DataFrame, column: str) -> DataFrame:
+    """The rows that share a layout column with one of the times, or all if those are many."""
+    values = few_values(times, _stored_by(feed, F.col("ts"))[column])
+    return feed if values is None else feed.where(any_of([F.col(column) == v for v in values]))

@@ -14,9 +14,6 @@ from canvass.plans.joins import match
 
 TABLES = ("vote_feed", "stored_precincts", "stored_facts")
 
-# The name under which the reports on whole snapshots get the feed with its partition column.
-DATED_FEED = "dated_feed"
-
 
 class Report(NamedTuple):
     """How one kind of call is answered, and by which columns a call finds its rows."""
@@ -32,13 +29,11 @@ REPORTS = {
     "series": Report(reports.precinct_series, ("precinct",), found_by=("precinct",)),
     "earliest": Report(reports.earliest_precinct, ("vote_count",)),
     "as_of": Report(reports.results_as_of, ("precinct", "ts")),
-    "snapshot": Report(reports.snapshot_at, ("ts",), found_by=("ts",), table=DATED_FEED),
-    "before": Report(reports.snapshot_before, ("ts",), found_by=("ts",), table=DATED_FEED),
-    "total": Report(reports.snapshot_total, ("ts",), table=DATED_FEED),
+    "snapshot": Report(reports.snapshot_at, ("ts",), found_by=("ts",)),
+    "before": Report(reports.snapshot_before, ("ts",), found_by=("ts",)),
+    "total": Report(reports.snapshot_total, ("ts",)),
     "gain": Report(reports.gain_delta, ("ts",)),
-    "by_votes": Report(
-        reports.precincts_by_votes, ("ts", "category"), ("ts", "category"), table=DATED_FEED
-    ),
+    "by_votes": Report(reports.precincts_by_votes, ("ts", "category"), ("ts", "category")),
     "per_day": Report(reports.votes_per_day, ("day_no",)),
     "precinct": Report(reports.lookup_precinct, ("precinct",), table="stored_precincts"),
     "fact": Report(reports.lookup_fact, ("precinct", "ts"), table="stored_facts"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions.names import is_collated
 from canvass.functions.nulls import filled
 from canvass.functions.votes import margin
 from canvass.operators.readings import last_readings
@@ -25,8 +26,10 @@ def reporting_precincts(feed: DataFrame) -> DataFrame:
 
     The feed is sketched once, per county and day. Subtotals merge those sketches.
     """
-    # Names are hashed first because the sketch would ignore an empty one.
-    sketch = F.hll_sketch_agg(F.xxhash64("precinct"), _REGISTER_BITS)
+    # The sketch would ignore an empty name, and only the sketch itself can hash a collated one.
+    tagged = F.concat(F.lit("#"), "precinct")
+    name = tagged if is_collated(feed, "precinct") else F.xxhash64("precinct")
+    sketch = F.hll_sketch_agg(name, _REGISTER_BITS)
     return (
         feed.where(filled("locality", "precinct", "ts") & (F.col("totalvotes") > 0))
         .groupBy("locality", F.to_date("ts").alias("report_date"))

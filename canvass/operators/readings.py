@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.election import COUNTERS
+from canvass.functions.names import spelling
 from canvass.functions.nulls import filled
 from canvass.plans.joins import match
 from canvass.plans.ordered import greatest_row
-from canvass.plans.skew import LANES
+from canvass.plans.skew import LANES, might_occur, scan_parts
 from canvass.plans.staging import stage
-from canvass.sources.schemas import READING_KEY
+from canvass.sources.schemas import LANE, LAYOUT_COLUMNS, READING_KEY
 
 # Which of two rows is the more recent: the later one, or else the one with more votes.
 RECENCY = ("ts", *COUNTERS)
@@ -38,18 +39,38 @@ def latest_rows(feed: DataFrame) -> DataFrame:
 
     A null time is the earliest, and null precincts form one group.
 
-    The feed is scanned once, and each scan task passes on only its own latest rows. Those meet
-    per county and lane first, so that a name with very many rows is still spread over tasks.
+    The rows are first thinned to the latest of each lane, of which a name with very many rows has
+    several. A feed that is stored by precinct, and read with its layout, needs no shuffle for that.
+    In any other, each scan task passes on only its own latest rows. Where there are too many tasks
+    for that to help, ``_at_last_times`` comes first.
     """
-    # The hash leads the sort, which is slow on names that begin alike.
-    lane = F.xxhash64("precinct", "locality", F.spark_partition_id() % LANES)
-    newest_first = Window.partitionBy("_lane", "precinct").orderBy(F.desc("ts"))
-    ranked = feed.withColumn("_lane", lane).withColumn("_rank", F.rank().over(newest_first))
-    survivors = stage(ranked.where(F.col("_rank") == 1).select(*feed.columns))
+    columns = [column for column in feed.columns if column not in LAYOUT_COLUMNS]
+    if LANE not in feed.columns:
+        likely = feed if scan_parts(feed) <= LANES else _at_last_times(feed)
+        lane = F.xxhash64("precinct", "locality", F.spark_partition_id() % LANES)
+        feed = likely.withColumn(LANE, lane)
+    # The lane also leads the sort, which is slow on names that begin alike.
+    newest_first = Window.partitionBy(LANE, spelling(feed, "precinct")).orderBy(F.desc("ts"))
+    ranked = feed.withColumn("_rank", F.rank().over(newest_first))
+    survivors = stage(ranked.where(F.col("_rank") == 1).select(*columns))
     last_times = survivors.groupBy("precinct").agg(F.max("ts").alias("ts"))
     return match(survivors, last_times, READING_KEY, "left_semi", nulls_match=True)
 
 
 def latest_counts(feed: DataFrame) -> DataFrame:
     """``latest_rows`` with only the name, county, time and counts, which is all that is read."""
-    return latest_rows(feed.select("precinct", "locality", *RECENCY))
+    return latest_rows(feed.select("precinct", "locality", *RECENCY, *{LANE} & set(feed.columns)))
+
+
+def _at_last_times(feed: DataFrame) -> DataFrame:
+    """The latest rows and few others, for a shuffle of hashes and times instead of whole rows.
+
+    Most precincts end with the same capture, which passes whole. Only the others need a bit in the
+    key filter. Names go by 96 bits of hash, which even ten billion of them will not confuse.
+    """
+    hashed = feed.withColumns({"_long": F.xxhash64("precinct"), "_short": F.hash("precinct")})
+    last_times = stage(hashed.groupBy("_long", "_short").agg(F.max("ts").alias("ts")))
+    commonest = last_times.groupBy("ts").count().agg(F.max_by("ts", "count").cast("string")).first()
+    usual = F.col("ts").eqNullSafe(F.lit(commonest[0]).cast("timestamp_ntz"))
+    unusual = might_occur(last_times.where(~usual), ["_long", "ts"])
+    return hashed.where(usual | unusual).select(*feed.columns)

@@ -1,14 +1,15 @@
 """Setting aside the fewest rows of a feed for the rest to pass every check."""
 
-from bisect import bisect_left
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.election import CALENDAR, COUNTERS, Calendar
 from canvass.functions.nulls import filled
 from canvass.functions.rules import row_faults
+from canvass.plans import TASK_ROWS
+from canvass.plans.chains import IN_CHAIN, with_longest_chain
 from canvass.plans.joins import match
 from canvass.plans.repeat import repeat_rows
 from canvass.plans.skew import might_occur
@@ -19,8 +20,15 @@ from canvass.sources.schemas import READING_KEY
 KEPT = "kept"
 
 
-def with_repair_status(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Add to every row the first ``status`` that fits.
+class Repair(NamedTuple):
+    """The rows of a feed that are ``kept``, and all others with their ``status``."""
+
+    kept: DataFrame
+    set_aside: DataFrame
+
+
+def repair(feed: DataFrame, calendar: Calendar = CALENDAR, task_rows: int = TASK_ROWS) -> Repair:
+    """Sort the rows of a feed by the first ``status`` that fits.
 
     - ``incomplete``: it lacks its precinct, its time or a count.
     - ``totals``, ``time_range``: it breaks that rule.
@@ -28,87 +36,46 @@ def with_repair_status(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFr
     - ``kept``: it is in the longest series of its precinct's readings that ends with the last one
       and in which no count falls. Between equally long series, the later readings win.
     - ``falling``: any other reading.
+
+    The series are found on keys and counts alone. A whole row is shuffled only if there may be
+    something wrong with it, and equal rows are counted and never numbered.
     """
     fault = F.when(~filled(*READING_KEY, *COUNTERS), "incomplete")
     for name, broken in row_faults(calendar).items():
         fault = fault.when(broken, name)
-    sound = feed.where(fault.isNull())
-    values = [*COUNTERS, *(c for c in feed.columns if c not in (*READING_KEY, *COUNTERS))]
-    readings = stage(
-        sound.groupBy("ts", "precinct").agg(
-            F.max(F.struct(*values)).alias("reading"), F.count("*").alias("rows")
-        )
+    timelines = Timelines.per("precinct", feed)
+    irregular = stage(_irregular_readings(feed.where(fault.isNull()), timelines, task_rows))
+    suspect = fault.isNotNull() | might_occur(irregular, READING_KEY)
+    suspects = stage(feed.where(suspect).groupBy(*feed.columns).count())
+
+    values = F.struct(*COUNTERS, *(c for c in feed.columns if c not in (*READING_KEY, *COUNTERS)))
+    standing = (
+        suspects.where(fault.isNull())
+        .select(*READING_KEY, values.alias("reading"))
+        .unionByName(irregular, allowMissingColumns=True)
+        .groupBy(*READING_KEY)
+        .agg(F.max("reading").alias("reading"), F.bool_or(~F.col(IN_CHAIN)).alias("falls"))
     )
-    return (
-        feed.where(fault.isNotNull())
-        .withColumn("status", fault)
-        .unionByName(_superseded(sound, readings.where(F.col("rows") > 1), values))
-        .unionByName(_kept_or_falling(readings.drop("rows")))
+    stands = (values == F.col("reading")).eqNullSafe(True)
+    judged = stage(
+        match(suspects, standing, READING_KEY).select(
+            *feed.columns,
+            F.when(stands, F.when(F.col("falls"), "falling").otherwise(KEPT)).alias("status"),
+            (F.col("count") - stands.cast("long")).alias("spare"),
+        )
     )
-
-
-def _superseded(sound: DataFrame, contested: DataFrame, values: list[str]) -> DataFrame:
-    """All rows of the contested readings but one. Equal rows are counted, and never numbered."""
-    counted = sound.where(might_occur(contested, READING_KEY)).groupBy(*sound.columns).count()
-    spare = F.col("count") - (F.struct(*values) == F.col("reading")).cast("long")
-    losers = match(counted, contested, READING_KEY, "inner").withColumn("count", spare)
-    return repeat_rows(losers, "count").select(*sound.columns, F.lit("superseded").alias("status"))
-
-
-def _kept_or_falling(readings: DataFrame) -> DataFrame:
-    """A reading that fits all earlier and all later ones is ``firm``: every longest series has it.
-
-    Only the stretches between two firm readings need a search, each on its own.
-    """
-    timelines = Timelines.per("precinct", readings)
-    counts = {counter: F.col("reading")[counter] for counter in COUNTERS}
-    peaks = timelines.earlier(readings, **{f"peak_{c}": (F.max, n) for c, n in counts.items()})
-    bounded = timelines.later(peaks, **{f"low_{c}": (F.min, n) for c, n in counts.items()})
-    misfits = [(n < F.col(f"peak_{c}")) | (n > F.col(f"low_{c}")) for c, n in counts.items()]
-    flagged = bounded.select(*readings.columns, (~F.greatest(*misfits, F.lit(False))).alias("firm"))
-    marked = stage(timelines.later(flagged, until=(F.min, F.when(F.col("firm"), F.col("ts")))))
-
-    stretch_counts = F.transform("stretch", lambda r: F.array(*(r["reading"][c] for c in COUNTERS)))
-    searched = (
-        marked.where(~F.col("firm"))
-        .groupBy("precinct", "until")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "reading"))).alias("stretch"))
-        .withColumn("firm", _in_longest_series(stretch_counts, F.isnull("until")))
-        .select("precinct", F.inline(F.arrays_zip("stretch", "firm")))
-        .select("precinct", "stretch.*", "firm")
+    spare = repeat_rows(judged, "spare").withColumn("status", fault.otherwise("superseded"))
+    cleared = judged.where(F.col("status") == KEPT).select(*feed.columns)
+    falling = judged.where(F.col("status") != KEPT).drop("spare")
+    return Repair(feed.where(~suspect).union(cleared), falling.union(spare))
+
+
+def _irregular_readings(sound: DataFrame, timelines: Timelines, task_rows: int) -> DataFrame:
+    """The keys that have several rows or are not ``in_chain``."""
+    greatest = F.max(F.struct(*COUNTERS))
+    readings = sound.groupBy("ts", "precinct").agg(
+        *(greatest[counter].alias(counter) for counter in COUNTERS),
+        (F.count("*") > 1).alias("contested"),
     )
-    status = F.when(F.col("firm"), KEPT).otherwise("falling").alias("status")
-    settled = marked.where("firm").drop("until").unionByName(stage(searched))
-    return settled.select(*READING_KEY, "reading.*", status)
-
-
-def _in_longest_series(counts: Column, ends_history: Column) -> Column:
-    """Which readings of a stretch to keep. One that ends the history has to keep its last."""
-
-    def choose(readings: list[list[int]], keep_last: bool) -> list[bool]:
-        closed = readings if keep_last else [*readings, list(map(max, zip(*readings)))]
-        # Level n lists the readings whose longest series has n readings before them. One that can
-        # follow a reading of some level can follow one of every lower level too.
-        levels, follows = [], []
-
-        def latest_fit(level: list[int], reading: list[int]) -> int | None:
-            fits = (i for i in reversed(level) if all(a <= b for a, b in zip(closed[i], reading)))
-            return next(fits, None)
-
-        for place, reading in enumerate(closed):
-            depth = bisect_left(levels, True, key=lambda level: latest_fit(level, reading) is None)
-            follows.append(latest_fit(levels[depth - 1], reading) if depth else None)
-            if depth == len(levels):
-                levels.append([])
-            levels[depth].append(place)
-        kept, place = [False] * len(closed), len(closed) - 1
-        while place is not None:
-            kept[place], place = True, follows[place]
-        return kept[: len(readings)]
-
-    @F.arrow_udf("array<boolean>")
-    def choose_all(stretches: pa.Array, keep_last: pa.Array) -> pa.Array:
-        chosen = map(choose, stretches.to_pylist(), keep_last.to_pylist())
-        return pa.array(chosen, pa.list_(pa.bool_()))
-
-    return choose_all(counts, ends_history)
+    marked = with_longest_chain(readings, timelines, COUNTERS, task_rows)
+    return marked.where(F.col("contested") | ~F.col(IN_CHAIN)).select(*READING_KEY, IN_CHAIN)

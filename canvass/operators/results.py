@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.election import CANDIDATES, GROUP_TIE, PRECINCT_TIE
+from canvass.election import CANDIDATES, COUNTERS, GROUP_TIE, PRECINCT_TIE
+from canvass.functions.names import is_collated, spelling
 from canvass.functions.nulls import filled
 from canvass.functions.votes import leader, margin, winning_pct
 from canvass.operators.readings import RECENCY, latest_counts
@@ -14,6 +15,8 @@ from canvass.plans.staging import stage
 
 CATEGORIES = ("Township", "Borough", "Ward")
 
+_REPORT_COLUMNS = ("precinct", "locality", "ts", "totalvotes", "winner")
+
 
 def winner_columns() -> list[Column]:
     """The columns ``winner``, ``winning_pct`` and ``totalvotes`` of one reading."""
@@ -48,6 +51,29 @@ def with_both_rankings(latest: DataFrame) -> DataFrame:
     )
 
 
+def precinct_reports(feed: DataFrame) -> DataFrame:
+    """Each named precinct's winner, both of its rankings, and its number of ``history_rows``.
+
+    A precinct is shown by its latest row with the greatest counts, in that row's own spelling, and
+    ties go to the greatest spelling. It is ranked among all latest rows, named or not.
+    """
+    ranked = with_both_rankings(stage(latest_counts(feed)))
+    spelled = [spelling(feed, name).alias(name) for name in ("precinct", "locality")]
+    row = F.struct(*COUNTERS, *spelled, "ts", "ranking", "county_ranking").alias("row")
+    name = F.col("precinct").cast(feed.schema["precinct"].dataType)
+    sizes = feed.groupBy(spelled[0]).count().withColumn("precinct", name)
+    return (
+        ranked.select("precinct", row)
+        .unionByName(sizes, allowMissingColumns=True)
+        .where(filled("precinct"))
+        .groupBy("precinct")
+        .agg(F.max("row").alias("row"), F.sum("count").alias("history_rows"))
+        .select("row.*", "history_rows")
+        .withColumn("winner", leader(margin(), PRECINCT_TIE))
+        .select(*_REPORT_COLUMNS, "ranking", "county_ranking", "history_rows")
+    )
+
+
 def wins(latest: DataFrame) -> DataFrame:
     """The latest rows that have a strict leader, ranked per candidate by the width of the lead."""
     led = latest.select(
@@ -81,14 +107,16 @@ def category_results(feed: DataFrame, categories: Sequence[str] = CATEGORIES) ->
     """The result among the precincts whose name contains each word, in any ASCII case.
 
     A precinct contributes the highest count that each candidate ever had in it, and may belong to
-    several categories. A category without precincts still gets its row.
+    several categories. A category without precincts still gets its row. Collated names are
+    searched by their collation instead.
     """
     patterns = {word: rf"(?i)\Q{word}\E" for word in categories}
-    named = feed.where(F.col("precinct").rlike("|".join(patterns.values())))
+    name, loose = F.col("precinct"), is_collated(feed, "precinct")
+    named = feed if loose else feed.where(name.rlike("|".join(patterns.values())))
     peaks = named.groupBy("precinct").agg(*[F.max(c).alias(c) for c in CANDIDATES.values()])
 
     def totals(word: str) -> Column:
-        belongs = F.col("precinct").rlike(patterns[word])
+        belongs = name.contains(word) if loose else name.rlike(patterns[word])
         return F.struct(
             F.lit(word).alias("category"),
             *[F.sum(F.when(belongs, F.col(c))).alias(f"total_{c}") for c in CANDIDATES.values()],

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.functions.names import is_collated, spelling
 from canvass.functions.times import epoch_seconds
 from canvass.plans.joins import match
 
@@ -104,7 +105,18 @@ def with_rank(
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` columns of the row that is greatest by them, nulls lowest.
 
-    This is an aggregate and not a window, so a hot key is reduced before the shuffle.
+    This is an aggregate and not a window, so a hot key is reduced before the shuffle. A collated
+    key is spelled as in that row. If all keys are collated, each spelling is reduced on its own
+    first, so that the slow comparisons are made on few rows.
     """
-    greatest = F.max(F.struct(*order))
-    return rows.groupBy(*keys).agg(*[greatest[column].alias(column) for column in order])
+    loose = {key: rows.schema[key].dataType for key in keys if is_collated(rows, key)}
+    greatest = F.max(F.struct(*order, *(spelling(rows, key).alias(key) for key in loose)))
+    row = F.col("_row")
+    columns = [
+        *(row[key].cast(loose[key]).alias(key) if key in loose else key for key in keys),
+        *(row[column].alias(column) for column in order),
+    ]
+    if loose and len(loose) == len(keys):
+        spellings = rows.groupBy(*(spelling(rows, key) for key in keys))
+        rows = spellings.agg(greatest.alias("_row")).select(*columns)
+    return rows.groupBy(*keys).agg(greatest.alias("_row")).select(*columns)

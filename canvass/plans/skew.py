@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions.names import is_collated
 from canvass.plans.joins import match
 from canvass.plans.staging import stage
 
@@ -25,7 +27,10 @@ def might_occur(table: DataFrame, keys: Sequence[str]) -> Column:
 
     It looks up one bit of a bitmap of bounded size, so it needs no shuffle. Beyond some tens of
     millions of keys it lets more and more of the others through, but it never fails a true one.
+    Collated columns have no hash that equal values share, so they go untested.
     """
+    if not (keys := [key for key in keys if not is_collated(table, key)]):
+        return F.lit(True)
     words = min(table.count() * _BITS_PER_KEY, _MOST_BITS) // 64 + 1
     slot = F.pmod(F.xxhash64(*keys), F.lit(64 * words)).cast("int")
     word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot)
@@ -68,6 +73,20 @@ def hot_values(
     return {column: hashed.isin([row.col for row in frequent]) for column, hashed in hashes.items()}
 
 
+def scan_parts(rows: DataFrame) -> int:
+    """Roughly how many files, or pieces of large files, the rows are read from."""
+    pieces = _planned_bytes(rows) // _settings(rows).filesMaxPartitionBytes()
+    files = len(rows._jdf.inputFiles())
+    return files and max(files, pieces)
+
+
 def _fits_broadcast(staged: DataFrame) -> bool:
-    limit = staged.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(staged._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _planned_bytes(staged) <= _settings(staged).autoBroadcastJoinThreshold()
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -10,27 +10,26 @@ from canvass.election import CALENDAR, CANDIDATES, COUNTERS, Calendar
 from canvass.functions.nulls import filled
 from canvass.functions.times import moment
 from canvass.functions.votes import sums
-from canvass.operators import calls, captures, results, snapshots
+from canvass.operators import calls, captures, places, results, snapshots
 from canvass.operators.readings import latest_counts
-from canvass.sources.schemas import CAPTURE_DATE
 
 
 class Questions:
     """Questions about one feed. Answers are DataFrames, sorted where the order is the answer.
 
     Candidates and categories may be spelled in any case. An unknown one raises ``ValueError``,
-    while an unknown precinct or time just finds nothing. Pass a feed from ``read_dated_feed`` to
-    have questions about one capture read one date.
+    while an unknown precinct or time just finds nothing. Pass a feed from ``read_arranged`` to
+    have questions about one precinct or capture skip the others, and one with collated names to
+    have every spelling of a name count.
     """
 
     def __init__(self, feed: DataFrame, calendar: Calendar = CALENDAR) -> None:
-        self._dated_feed = feed
-        self._feed = feed.drop(CAPTURE_DATE)
+        self._feed = feed
         self._calendar = calendar
 
     def winner(self, precinct: str) -> DataFrame:
         """Who won a precinct, with what percentage of how many votes."""
-        return results.precinct_winners(_only(self._feed, precinct=precinct))
+        return results.precinct_winners(places.named(self._feed, precinct))
 
     def rank(self, precinct: str, *, in_county: bool = False) -> DataFrame:
         """A precinct's place by total votes, among all precincts or those of its county."""
@@ -39,7 +38,7 @@ class Questions:
 
     def history(self, precinct: str) -> DataFrame:
         """A precinct's counts in time order."""
-        return _only(self._feed, precinct=precinct).select("ts", *COUNTERS).orderBy("ts")
+        return places.named(self._feed, precinct).select("ts", *COUNTERS).orderBy("ts")
 
     def first_above(self, vote_count: int) -> DataFrame:
         """The first precinct whose total exceeded a threshold, and when."""
@@ -72,11 +71,11 @@ class Questions:
 
     def snapshot(self, ts: datetime) -> DataFrame:
         """All rows of one capture."""
-        return captures.at_time(self._dated_feed, ts)
+        return captures.at_time(self._feed, ts)
 
     def snapshot_before(self, ts: datetime) -> DataFrame:
         """All rows of the last capture strictly before a time."""
-        return calls.snapshot_before(self._dated_feed, self._call(ts=moment(ts))).drop("calls")
+        return calls.snapshot_before(self._feed, self._call(ts=moment(ts))).drop("calls")
 
     def total_at(self, ts: datetime) -> DataFrame:
         """The overall counts at one capture."""

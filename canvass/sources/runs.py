@@ -6,8 +6,9 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.sources.storage import Folder, fingerprint, scratch_path
-from canvass.sources.tables import Source, read_table, table_path
+from canvass.sources.inputs import Source, exact_names
+from canvass.sources.storage import Folder, scratch_path
+from canvass.sources.tables import read_arranged, read_table, table_fingerprint
 
 
 class Run(Folder):
@@ -23,11 +24,11 @@ class Run(Folder):
         self._source = source
         self._resumable = output_dir is not None
 
-    def input(self, table: str) -> DataFrame:
-        """Read an input table and pin it."""
-        rows = read_table(self.spark, self._source, table)
+    def input(self, table: str, *, arranged: bool = False) -> DataFrame:
+        """Read an input table, with its layout if ``arranged``, and pin it."""
+        rows = (read_arranged if arranged else read_table)(self.spark, self._source, table)
         if self._resumable:
-            self.pin(table, fingerprint(self.spark, table_path(self._source, table)))
+            self.pin(table, table_fingerprint(self.spark, self._source, table))
         return rows
 
     def pinned(self, subject: str) -> bool:
@@ -47,10 +48,18 @@ class Run(Folder):
 
 @contextmanager
 def open_run(
-    spark: SparkSession, job: str, source: Source, output_dir: str | None, *settings: object
+    spark: SparkSession,
+    job: str,
+    source: Source,
+    output_dir: str | None,
+    *settings: object,
+    report: bool = False,
 ) -> Iterator[Run]:
-    """Start or resume a job in ``output_dir``, and seal the folder once the job has succeeded."""
-    run = Run(spark, source, output_dir)
+    """Start or resume a job in ``output_dir``, and seal the folder once the job has succeeded.
+
+    Only a ``report`` takes a source with a collation.
+    """
+    run = Run(spark, source if report else exact_names(source), output_dir)
     run.pin("job", repr((job, *settings)))
     yield run
     run.seal()

@@ -1,29 +1,31 @@
 """Reading the input tables, in batch or as streams, always with their declared schemas."""
 
-from collections.abc import Mapping
+from functools import lru_cache
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from canvass.election import CANDIDATES
-from canvass.sources.schemas import CAPTURE_DATE, SCHEMAS
+from canvass.functions.names import collated
+from canvass.sources import metastore
+from canvass.sources.conversion import conform
+from canvass.sources.inputs import CATALOG, Inputs, Source, exact_names
+from canvass.sources.schemas import LANE, LAYOUT_COLUMNS, SCHEMAS
+from canvass.sources.storage import fingerprint, full_path
 
-# Where the input tables are: a folder that holds NAME.parquet for each, or a path per name.
-Source = str | Mapping[str, str]
+# The tables that reports read. The others serve corrections, which compare names exactly.
+_REPORTED_ON = ("vote_feed", "report_calls", "stored_precincts", "stored_facts")
 
 
 def table_path(source: Source, name: str) -> str:
-    """The Parquet file, or the folder of Parquet files, that holds a table."""
-    if isinstance(source, Mapping):
-        return str(source[name]).rstrip("/")
-    return f"{source}/{name}.parquet"
+    """Where a table is: see ``Inputs.location``."""
+    return Inputs.of(source).location(name)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """An input table as it stands: nothing is cleaned on the way in."""
-    return _read(spark, table_path(source, name), name).select(*SCHEMAS[name].names)
+    return _declared(_stored(spark, source, name), source, name)
 
 
 def read_feed(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,10 +33,10 @@ def read_feed(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "vote_feed")
 
 
-def read_dated_feed(spark: SparkSession, source: Source) -> DataFrame:
-    """The feed, with ``capture_date`` if it is stored by date, so that dates can be skipped."""
-    rows = _read(spark, table_path(source, "vote_feed"), "vote_feed")
-    return rows.select(*SCHEMAS["vote_feed"].names, *{CAPTURE_DATE}.intersection(rows.columns))
+def read_arranged(spark: SparkSession, source: Source, name: str = "vote_feed") -> DataFrame:
+    """A table with the columns by which it is stored, for operators that can save work by them."""
+    rows = _stored(spark, source, name)
+    return _declared(rows, source, name, *(c for c in LAYOUT_COLUMNS if c in rows.columns))
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
@@ -42,53 +44,80 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
-def conform(rows: DataFrame, name: str, **renamed: str) -> DataFrame:
-    """Rows from elsewhere, such as a CSV or JDBC read, with the declared schema of a table.
-
-    ``renamed`` gives the columns that go by another name there, as in ``ts="Timestamp"``. A value
-    that does not fit its declared type fails the read instead of turning into a null.
-    """
-
-    def converted(field: StructField) -> Column:
-        original = F.col(renamed.get(field.name, field.name))
-        problem = F.format_string(f"cannot read '%s' as {field.name}", original.cast("string"))
-        failure = F.when(original.isNotNull(), F.raise_error(problem))
-        return F.coalesce(original.try_cast(field.dataType), failure).alias(field.name)
-
-    return rows.select(*map(converted, SCHEMAS[name]))
-
-
 def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: int) -> DataFrame:
     """An input table as a stream of its files, about ``batch_bytes`` of them at a time."""
-    path = table_path(source, name)
-    parent, slash, leaf = path.rpartition("/")
-    # The file source takes a plain path for a folder. A one-item glob also matches a single file.
-    pattern = f"{parent}{slash}{{{leaf}}}"
+    location = exact_names(source).location(name)
     # By default, a file that is dated a week before the newest one would be skipped in silence.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    rows = reader.schema(_on_disk(name)).parquet(pattern).select(*SCHEMAS[name].names)
-    return rows.withColumns(_narrowed(spark, path, name))
-
-
-def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(_on_disk(name)).parquet(path).withColumns(_narrowed(spark, path, name))
-
+    if location.startswith(CATALOG):
+        return _declared(reader.table(location.removeprefix(CATALOG)), source, name)
+    parent, slash, leaf = location.rpartition("/")
+    # The file source takes a plain path for a folder. A one-item glob also matches a single file.
+    pattern = f"{parent}{slash}{{{leaf}}}"
+    rows = reader.schema(_file_schema(spark, location, name)).parquet(pattern)
+    return _declared(rows, source, name)
 
-def _on_disk(name: str) -> StructType:
-    """The declared schema, with room for the 64-bit counts of a feed after transfers."""
-    wide = CANDIDATES.values() if name == "vote_feed" else ()
-    fields = [StructField(f.name, LongType()) if f.name in wide else f for f in SCHEMAS[name]]
-    return StructType(fields)
 
+def catalogued(spark: SparkSession, source: Source, name: str, table: str | None = None) -> Inputs:
+    """The source with one table read from the catalog, where its files are entered if need be.
 
-def _narrowed(spark: SparkSession, path: str, name: str) -> dict[str, Column]:
-    """The counts that were given room which the files do not use, in their declared type."""
-    if name != "vote_feed":
-        return {}
+    ``table`` is the qualified name to enter them under.
+    """
+    inputs = Inputs.of(source)
+    if (location := inputs.location(name)).startswith(CATALOG):
+        return inputs
+    schema = _file_schema(spark, location, name)
+    entered = metastore.register(spark, full_path(spark, location), schema, table)
+    return inputs.with_table(name, CATALOG + entered)
+
+
+def table_fingerprint(spark: SparkSession, source: Source, name: str) -> str:
+    """A text that changes when a table does, or the way in which it is read."""
+    inputs = Inputs.of(source)
+    if (location := inputs.location(name)).startswith(CATALOG):
+        content = metastore.catalog_fingerprint(spark, location.removeprefix(CATALOG))
+    else:
+        content = fingerprint(spark, location)
+    renames = map("=".join, sorted(inputs.columns.items()))
+    return " ".join(filter(None, [content, inputs.collation, *renames]))
+
+
+def _stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    location = table_path(source, name)
+    if location.startswith(CATALOG):
+        return metastore.read_catalogued(spark, location.removeprefix(CATALOG))
+    schema = _file_schema(spark, location, name)
+    if metastore.layout_of(schema):
+        # Spark learns of buckets from the catalog alone.
+        return _stored(spark, catalogued(spark, source, name), name)
+    return spark.read.schema(StructType([f for f in schema if f.name != LANE])).parquet(location)
+
+
+def _declared(rows: DataFrame, source: Source, name: str, *others: str) -> DataFrame:
+    inputs = Inputs.of(source) if name in _REPORTED_ON else exact_names(source)
+    renamed = {ours: theirs for ours, theirs in inputs.columns.items() if theirs in rows.columns}
+    rows = conform(rows, name, *others, **renamed)
+    return collated(rows, inputs.collation) if inputs.collation else rows
+
+
+def _file_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    """The columns that the files have, and the declared ones that they lack, which read as null."""
+    try:
+        version = fingerprint(spark, path)
+    except FileNotFoundError:
+        # The path is a pattern, or a folder that a stream waits for.
+        version = uuid4().hex
+    stored = _inferred(spark, path, version)
+    present = {column.lower() for column in stored.names}
+    return StructType([*stored, *(field for field in SCHEMAS[name] if field.name not in present)])
+
+
+@lru_cache(maxsize=256)
+def _inferred(spark: SparkSession, path: str, version: str) -> StructType:
+    """Inferring takes a Spark job, so it is done once for each ``version`` of the files."""
     try:
-        stored = dict(spark.read.parquet(path).dtypes)
+        return spark.read.parquet(path).schema
     except AnalysisException as problem:
         if problem.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
             raise
-        stored = {}
-    return {c: F.col(c).cast("int") for c in CANDIDATES.values() if stored.get(c) != "bigint"}
+        return StructType()
