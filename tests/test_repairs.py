@@ -1,6 +1,7 @@
 """Repaired and restated feeds, against searches and replays done by hand."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from operator import itemgetter, le
@@ -9,13 +10,16 @@ import pytest
 
 from canvass.election import CALENDAR, COUNTERS
 from canvass.jobs.catalog import JOBS
+from canvass.operators.repair import repair
 from canvass.plans import timelines
 from canvass.sources.schemas import FEED_COLUMNS
 from canvass.sources.storage import Folder
+from canvass.sources.tables import read_feed
 from tests import by_hand
 from tests.compare import assert_same_rows, bag
 from tests.made_up import INT_MAX, at, read_rows, write_tables
 from tests.test_stored_outputs import files, stopped_while_writing
+from tests.volumes import volume_of
 
 counts_of, recency_of = itemgetter(*COUNTERS), itemgetter("ts", *COUNTERS)
 
@@ -80,6 +84,38 @@ def test_a_repair_keeps_the_longest_series(spark, request, tmp_path, monkeypatch
     assert_same_rows(bag(kept) + bag(quarantine, FEED_COLUMNS), bag(feed))
 
 
+def test_histories_that_are_cut_into_parts_are_repaired_alike(spark, wobbly, tmp_path, monkeypatch):
+    monkeypatch.setattr(timelines, "TASK_ROWS", 0)
+    feed = [row for row in read_rows(wobbly, "vote_feed") if int(row["precinct"]) >= row["ts"].hour]
+    kept, set_aside = repair(read_feed(spark, write_tables(tmp_path, vote_feed=feed)), task_rows=4)
+    judged = bag(kept.selectExpr("*", "'kept'")) + bag(set_aside)
+    assert_same_rows(judged, bag(repaired(feed), set_aside.columns))
+
+
+@pytest.mark.parametrize(
+    ("amber", "cobalt", "kept"),
+    [("100000 - id", "0", 2), ("id", "100000 - id", 2), ("id % 1000", "id DIV 1000", 1100)],
+    ids=["falling", "crossing", "sawtooth"],
+)
+def test_a_hundred_thousand_unruly_readings_take_seconds(spark, amber, cobalt, kept):
+    feed = spark.range(100_001).selectExpr(
+        "'Alder' AS precinct",
+        "timestamp_ntz'2020-11-04' + make_dt_interval(0, 0, 0, id) AS ts",
+        "200000 AS totalvotes",
+        f"int(if(id < 100000, {amber}, id)) AS amber",
+        f"int(if(id < 100000, {cobalt}, id)) AS cobalt",
+    )
+    start = time.perf_counter()
+    assert repair(feed).kept.count() == kept
+    assert time.perf_counter() - start < 90, "comparing all pairs would take an hour"
+
+
+def test_a_restarted_repair_reads_nothing_but_its_result(spark, wobbly, tmp_path):
+    rows = JOBS["repair_feed"](spark, wobbly, f"{tmp_path}/out").count()
+    again = volume_of(spark, tmp_path, lambda: JOBS["repair_feed"](spark, wobbly, f"{tmp_path}/out"))
+    assert (again.read, again.shuffled) == (rows, 0)
+
+
 def test_a_repaired_feed_passes_the_gate_and_needs_no_second_repair(spark, sample, tmp_path):
     first = bag(JOBS["repair_feed"](spark, sample, str(tmp_path)), ["status"])
     assert bag(spark.read.parquet(f"{tmp_path}/checks"), ["status"]) == {("TRUE",): 3}

@@ -13,7 +13,7 @@ from canvass.plans.joins import match
 from canvass.plans.skew import might_occur
 from canvass.questions import Questions
 from canvass.sources.schemas import SCHEMAS
-from canvass.sources.tables import read_dated_feed, read_feed, table_path
+from canvass.sources.tables import read_arranged, read_feed, table_path
 from tests.compare import assert_matches_sql, settings
 from tests.made_up import at, write_tables
 from tests.volumes import volume_of
@@ -48,6 +48,7 @@ def measure(spark, tmp_path):
         ("move_votes", 4.2, 0.5),
         ("unify_precinct_names", 4.1, 0.1),
         ("normalize_feed", 6, 1.1),
+        ("repair_feed", 7, 2.1),
         ("discover_dependencies", 6.1, 5),
     ],
 )
@@ -126,7 +127,7 @@ def test_asking_for_one_time_reads_one_date(spark, tmp_path, measure):
     for job in ON_SNAPSHOTS:
         scans = 2 if job == "snapshot_before" else 1
         assert measure(partial(JOBS[job], spark, source)).read // one_date == scans, job
-    ask = Questions(read_dated_feed(spark, source))
+    ask = Questions(read_arranged(spark, source))
     assert measure(lambda: ask.snapshot(at("07 10:00"))).read == one_date
     assert ask.snapshot_before(at("07 00:00")).first().ts == at("06 19:00")
 

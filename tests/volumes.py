@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Volume(NamedTuple):
-    """Rows, summed over all tasks."""
+    """Rows, and the bytes of those shuffled, summed over all tasks."""
 
     read: int
     shuffled: int
     written: int
+    shuffled_bytes: int
 
 
 def volume_of(spark: SparkSession, folder: Path, work: Callable[[], DataFrame | None]) -> Volume:
@@ -42,4 +43,5 @@ def volume_of(spark: SparkSession, folder: Path, work: Callable[[], DataFrame |
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
     )
