@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions.names import is_collated
 from canvass.plans.joins import match
+from canvass.plans.ordered import greatest_row
 
 
 def activity_by_county(
@@ -14,11 +16,10 @@ def activity_by_county(
     A precinct entry names its own county. A fact entry takes that of its stored precinct.
     """
     on_precincts = precinct_audit.groupBy("precinct", "op", "locality").count()
-    on_facts = match(
-        fact_audit.groupBy("precinct", "op").count(),
-        precincts.select("precinct", "locality"),
-        "precinct",
-    )
+    counties = precincts.select("precinct", "locality")
+    if is_collated(counties, "precinct"):
+        counties = greatest_row(counties, ["precinct"], ["locality"])
+    on_facts = match(fact_audit.groupBy("precinct", "op").count(), counties, "precinct")
     return (
         on_precincts.withColumn("target", F.lit("precinct"))
         .unionByName(on_facts.withColumn("target", F.lit("fact")))

@@ -40,14 +40,15 @@ def decide(
 
 
 def apply(facts: DataFrame, outcomes: DataFrame, log_old_id: bool = False) -> Change:
-    """The table with the ``request_id`` that wrote each row last, and the log of every step.
+    """The table after all accepted entries, and the log of every step.
 
     Only a key's last update shows in the table. Its first one logs the rows that it found, and
     each later one logs the update before it, once for each of those rows.
     """
     inserted = fact_changes.apply_inserts(facts, outcomes.where(is_op(INSERT)))
     rows = inserted.table.drop("request_id")
-    updates = applied(outcomes).where(is_op(UPDATE)).select("request_id", "op", "status", *FACT_COLUMNS)
+    accepted = applied(outcomes).select("request_id", "op", "status", *FACT_COLUMNS)
+    updates = accepted.where(is_op(UPDATE))
     chained = stage(
         fold_preceding(
             updates.withColumns({old: F.col(new) for new, old in fact_changes.AIMED_AT.items()}),
@@ -61,8 +62,9 @@ def apply(facts: DataFrame, outcomes: DataFrame, log_old_id: bool = False) -> Ch
     lasts = keep_matching(chained, last_ids, "request_id", unique=True)
     firsts = fact_changes.apply_updates(rows, chained.where(F.isnull("previous")), log_old_id)
 
-    later = match(chained.where(filled("previous")), rows.groupBy(*READING_KEY).count(), READING_KEY)
+    copies = rows.groupBy(*READING_KEY).count()
+    later = match(chained.where(filled("previous")), copies, READING_KEY)
     old_values = {c: F.col("previous")[c] for c in FACT_COLUMNS if log_old_id or c != "id"}
     replaced = later.withColumns(old_values).select(*fact_changes.AUDIT_COLUMNS, "count")
     audit = inserted.audit.union(firsts.audit).union(repeat_rows(stage(replaced), "count"))
-    return Change(fact_changes.apply_updates(rows, lasts).table, audit)
+    return Change(fact_changes.apply_updates(rows, lasts).table.drop("request_id"), audit)

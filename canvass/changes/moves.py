@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canvass.changes.batch import APPLIED, CONFLICT, REJECTED, applied, conclude, first_come
 from canvass.changes.ledgers import settle_moves
 from canvass.election import CANDIDATES, COBALT, COUNTERS, PRECINCT_TIE
-from canvass.functions.names import one_of
+from canvass.functions.names import exact, one_of
 from canvass.functions.nulls import filled
 from canvass.functions.times import epoch_micros
 from canvass.functions.votes import leader, margin, wide
@@ -108,7 +108,7 @@ def decide_in_order(requests: DataFrame, feed: DataFrame, task_rows: int = TASK_
     the anchor row just before the request.
     """
     work = (
-        _with_anchor(requests, _anchors(requests, feed))
+        _with_anchor(requests, _anchors(requests, exact(feed)))
         .where(_well_formed())
         .select(
             "request_id",

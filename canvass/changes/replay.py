@@ -28,6 +28,7 @@ from canvass.changes.batch import (
 )
 from canvass.changes.ledgers import settle_changes
 from canvass.election import CALENDAR, Calendar
+from canvass.functions.names import exact
 from canvass.functions.nulls import filled
 from canvass.functions.rules import fact_refusal, precinct_refusal
 from canvass.functions.times import epoch_micros
@@ -117,7 +118,7 @@ class Replay(NamedTuple):
 
     def _steps(self, calendar: Calendar) -> DataFrame:
         """The keys of all requests. Those that are wrong in any state have their status already."""
-        on_precincts = self.precinct_requests.withColumns(
+        on_precincts = exact(self.precinct_requests).withColumns(
             {"on_facts": F.lit(False), "refusal": precinct_refusal()}
         )
         on_facts = self.fact_requests.withColumns(

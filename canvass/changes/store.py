@@ -12,12 +12,14 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from canvass.changes.replay import Replay, fact_outcomes, replay_facts
 from canvass.concurrency import side_by_side
 from canvass.election import CALENDAR, Calendar
+from canvass.functions.names import collated
 from canvass.sources.audit_log import AuditLog
-from canvass.sources.inputs import Source, exact_names
+from canvass.sources.inputs import Inputs, Source
 from canvass.sources.runs import Run
 from canvass.sources.schemas import FACT_AUDIT_COLUMNS, PRECINCT_AUDIT_COLUMNS, schema_of
 from canvass.sources.storage import Folder
@@ -34,8 +36,14 @@ Scope = Mapping[str, str | None]
 
 def in_scope(scope: Scope) -> Column:
     """Whether a row is among those that ``scope`` selects. Never null."""
-    values = {f.name: F.lit(scope[f.name]).try_cast(f.dataType) for f in schema_of(*scope)}
-    return reduce(and_, (F.col(c).eqNullSafe(v) & v.isNotNull() for c, v in values.items()))
+
+    def has_value(field: StructField) -> Column:
+        text = F.lit(scope[field.name])
+        # A text is left without a type, so that it takes on the column's collation.
+        value = text if field.dataType == StringType() else text.try_cast(field.dataType)
+        return F.col(field.name).eqNullSafe(value) & value.isNotNull()
+
+    return reduce(and_, map(has_value, schema_of(*scope)))
 
 
 class Batch(Folder):
@@ -64,7 +72,8 @@ class Store:
         max_log_parts: int = 16,
     ) -> None:
         self.spark = spark
-        self._run = Run(spark, exact_names(source), folder)
+        self._inputs = Inputs.of(source)
+        self._run = Run(spark, source, folder)
         self._run.pin("job", "store")
         self._batches = self._run.child("batches")
         self._max_patches = max_patches
@@ -91,7 +100,7 @@ class Store:
         """Run fact requests in call order as the batch ``name``, and return their outcomes."""
         batch = self.begin(name)
         if not batch.sealed:
-            precincts = self.table("stored_precincts")
+            precincts, requests = self.table("stored_precincts"), self.comparable(requests)
             change = replay_facts(self.table("stored_facts"), precincts, requests, calendar)
 
             def report() -> None:
@@ -107,7 +116,7 @@ class Store:
         batch = self.begin(name)
         if not batch.sealed:
             stored = self.table("stored_precincts"), self.table("stored_facts")
-            replay = Replay.on_precincts(*stored, requests)
+            replay = Replay.on_precincts(*stored, self.comparable(requests))
             outcomes = batch.publish("outcomes", replay.decide)
             change = replay.precincts_after(outcomes)
             facts = replay.detached_facts(outcomes)
@@ -116,6 +125,10 @@ class Store:
             batch.seal()
         return batch.read("outcomes")
 
+    def comparable(self, requests: DataFrame) -> DataFrame:
+        """Requests with names that compare as those of the store's tables do."""
+        return collated(requests, self._inputs.collation) if self._inputs.collation else requests
+
     def begin(self, name: str) -> Batch:
         """The sealed batch of that name if there is one, and otherwise the next batch to fill."""
         digest, sealed = sha256(name.encode()).hexdigest()[:32], self._sealed()
@@ -156,7 +169,7 @@ class Store:
         return untouched.unionByName(self._read(batch, f"{name}_patch", name))
 
     def _read(self, batch: Batch, entry: str, name: str) -> DataFrame:
-        return read_table(self.spark, {name: batch.path_of(entry)}, name)
+        return read_table(self.spark, self._inputs.with_table(name, batch.path_of(entry)), name)
 
     def _log(self, name: str) -> AuditLog:
         return AuditLog(self._run, name, LOG_COLUMNS[name])

@@ -14,6 +14,7 @@ from canvass.session import build_session
 from canvass.sources.inputs import Inputs
 from canvass.sources.schemas import SCHEMAS
 from canvass.sources.storage import Folder
+from canvass.sources.tables import register_outputs
 from canvass.streaming.pace import CATCH_UP, Pace
 
 
@@ -41,7 +42,7 @@ def _run(arguments: argparse.Namespace) -> None:
         "log_old_id": arguments.log_old_id,
     }
     taken = {name: options[name] for name in options.keys() & inspect.signature(job).parameters}
-    if "output_dir" in taken and arguments.output is None:
+    if ("output_dir" in taken or arguments.register) and arguments.output is None:
         raise SystemExit(f"canvass: {arguments.job} stores tables, so it needs --output")
     tables, columns = dict(arguments.table), dict(arguments.column)
     source = Inputs(arguments.source, tables, columns, arguments.collation)
@@ -54,6 +55,8 @@ def _run(arguments: argparse.Namespace) -> None:
         if output.has(arguments.job):
             raise FileExistsError(f"{output.path_of(arguments.job)} exists; use a new folder")
         result = output.publish(arguments.job, job(spark, source, **taken))
+    if arguments.register:
+        print("registered", *register_outputs(Folder(spark, arguments.output), arguments.register))
     result.show(truncate=40)
 
 
@@ -65,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=JOBS, metavar="JOB", help="a name from the list command")
     add("--source", required=True, help="folder of NAME.parquet tables, or catalog:DATABASE")
     add("--output", help="folder for the job's tables; a report is stored under its own name")
+    add("--register", metavar="DATABASE", help="also enter the stored tables in the catalog")
     add(
         "--table",
         type=partial(_assignment, "NAME=PATH", SCHEMAS),
@@ -86,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         "--collation",
         nargs="?",
         const=ANY_SPELLING,
-        help="have a report compare names by this collation; by default, past case and accents",
+        help="compare names by this Spark collation; without a name, past case and accents",
     )
     time = datetime.fromisoformat
     add("--opens", type=time, default=CALENDAR.opens, help="first valid time of a reading")

@@ -193,7 +193,8 @@ class Desk:
     def _request(self, table: str, values: Mapping) -> DataFrame:
         given = {name: _literal(values.get(name)) for name in SCHEMAS[table].names}
         row = self._store.spark.range(1, numPartitions=1).withColumns(given).select(*given)
-        return with_typed_values(row, [f.name for f in SCHEMAS[table] if f.dataType != StringType()])
+        typed = [field.name for field in SCHEMAS[table] if field.dataType != StringType()]
+        return self._store.comparable(with_typed_values(row, typed))
 
     def _rows(self, table: str, scope: Scope, other: Scope | None = None) -> DataFrame:
         return self._store.table(table).where(in_scope(scope) | in_scope(other or scope))

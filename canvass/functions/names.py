@@ -11,17 +11,31 @@ from pyspark.sql import functions as F
 ANY_SPELLING = "UNICODE_CI_AI"
 
 _EXACT = "UTF8_BINARY"
-_NAME_COLUMNS = ("precinct", "locality")
+_NAME_COLUMNS = ("precinct", "old_precinct", "locality")
 
 
 def collated(rows: DataFrame, collation: str = ANY_SPELLING) -> DataFrame:
     """The same rows, with names of precincts and counties that compare by a Spark collation."""
-    return rows.withColumns({c: F.collate(c, collation) for c in _NAME_COLUMNS if c in rows.columns})
+    if collation == _EXACT:
+        return rows
+    return rows.withColumns({name: F.collate(name, collation) for name in _names_in(rows)})
+
+
+def exact(rows: DataFrame) -> DataFrame:
+    """The same rows, for work that has to tell spellings apart and so refuses collated names."""
+    if any(is_collated(rows, name) for name in _names_in(rows)):
+        raise ValueError("this job compares names exactly, and cannot use a collation")
+    return rows
+
+
+def collation_of(rows: DataFrame, column: str = "precinct") -> str:
+    """The name of the collation by which a column compares."""
+    return getattr(rows.schema[column].dataType, "collation", _EXACT)
 
 
 def is_collated(rows: DataFrame, column: str) -> bool:
     """Whether different texts can be equal in a column. Hashes and Python still tell them apart."""
-    return getattr(rows.schema[column].dataType, "collation", _EXACT) != _EXACT
+    return collation_of(rows, column) != _EXACT
 
 
 def spelling(rows: DataFrame, column: str) -> Column:
@@ -59,3 +73,7 @@ def search_key(column: str) -> Column:
 def spelling_key(column: str) -> Column:
     """A key shared by names that differ only in letter case, accents or surplus spaces."""
     return F.regexp_replace(F.trim(F.lower(without_accents(column))), " +", " ")
+
+
+def _names_in(rows: DataFrame) -> list[str]:
+    return [name for name in _NAME_COLUMNS if name in rows.columns]

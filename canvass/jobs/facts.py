@@ -14,6 +14,7 @@ from canvass.changes import entries, sync
 from canvass.changes import facts as changes
 from canvass.changes.batch import OUTCOME_COLUMNS, Change
 from canvass.election import CALENDAR, Calendar
+from canvass.functions.names import collated, collation_of
 from canvass.functions.nulls import filled
 from canvass.plans.staging import stage
 from canvass.sources.audit_log import AuditLog
@@ -92,7 +93,8 @@ def apply_text_readings(
     with open_run(spark, "apply_text_readings", source, output_dir, calendar, log_old_id) as run:
         lines, facts, precincts = map(run.input, ("feed_lines", *_TABLES[1:]))
         if not all(map(run.has, ("quarantine", "stored_facts", "fact_audit"))):
-            parsed = stage(parse_readings(lines).withColumn("request_id", F.col("line_id")))
+            readings = collated(parse_readings(lines), collation_of(facts))
+            parsed = stage(readings.withColumn("request_id", F.col("line_id")))
             calls = parsed.where("whole").drop("whole")
             decide = partial(entries.decide, calls, facts, precincts, calendar)
             outcomes = run.publish("outcomes", decide)

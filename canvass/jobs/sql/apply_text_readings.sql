@@ -2,7 +2,7 @@ WITH split AS (
     SELECT
         line_id,
         [
-            nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+            nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS fields
     FROM feed_lines
@@ -18,7 +18,7 @@ typed AS (
             THEN try_cast(fields[2] AS TIMESTAMP)
         END AS ts,
         [
-            CASE WHEN regexp_full_match(field, ' *[+-]?\d+ *') THEN try_cast(field AS INT)::BIGINT END
+            if(regexp_full_match(field, ' *[+-]?\d+ *'), try_cast(field AS INT)::BIGINT, NULL)
             FOR field IN fields[7:9]
         ] AS counts
     FROM split

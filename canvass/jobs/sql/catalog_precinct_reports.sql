@@ -16,7 +16,7 @@ SELECT
     locality,
     ts,
     totalvotes,
-    CASE WHEN amber > cobalt THEN 'Amber' WHEN cobalt > amber THEN 'Cobalt' ELSE 'Tied' END AS winner,
+    if(amber > cobalt, 'Amber', if(cobalt > amber, 'Cobalt', 'Tied')) AS winner,
     rank() OVER (ORDER BY totalvotes DESC NULLS LAST) AS ranking,
     rank() OVER (PARTITION BY county ORDER BY totalvotes DESC NULLS LAST) AS county_ranking,
     history_rows

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.functions.names import exact
 from canvass.plans import TASK_ROWS
 from canvass.plans.skew import hot_values
 from canvass.sources.schemas import ATTRIBUTES, READING_KEY
@@ -63,7 +64,7 @@ def discover(
     and shuffled after. A row that is alone with its ``nearly_unique`` key skips the sets that hold
     it. None of these choices affects the result.
     """
-    sets, row_count = _ColumnSets(rows.columns), rows.count()
+    sets, row_count = _ColumnSets(rows.columns), exact(rows).count()
     hot = hot_values(rows, fine, row_count, task_rows)
     owned = defaultdict(set)
     for members in ({*key, column} for key in keys for column in rows.columns):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.names import spelling_key
+from canvass.functions.names import exact, spelling_key
 from canvass.functions.nulls import filled
 from canvass.plans import TASK_ROWS
 from canvass.plans.graphs import connected_components
@@ -18,7 +18,8 @@ def name_variants(feed: DataFrame) -> DataFrame:
     The usual spelling is the one in most rows; a tie goes to the least name.
     """
     names = stage(
-        feed.where(filled("precinct"))
+        exact(feed)
+        .where(filled("precinct"))
         .groupBy("precinct")
         .agg(F.count("*").alias("row_count"))
         .withColumn("key", spelling_key("precinct"))
@@ -43,7 +44,7 @@ def identity_groups(feed: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     Each name is linked to the least name of its label and not to all of them, so a label that many
     names share gives a star and not every pair.
     """
-    labels = stage(feed.where(filled("precinct")).select("precinct", "geo").distinct())
+    labels = stage(exact(feed).where(filled("precinct")).select("precinct", "geo").distinct())
     hubs = labels.where(F.trim("geo") != "").groupBy("geo").agg(F.min("precinct").alias("hub"))
     links = match(labels, hubs, "geo", "inner").select("precinct", "hub").toDF("a", "b")
     members = match(

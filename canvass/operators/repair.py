@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.election import CALENDAR, COUNTERS, Calendar
+from canvass.functions.names import exact
 from canvass.functions.nulls import filled
 from canvass.functions.rules import row_faults
 from canvass.plans import TASK_ROWS
@@ -43,7 +44,7 @@ def repair(feed: DataFrame, calendar: Calendar = CALENDAR, task_rows: int = TASK
     fault = F.when(~filled(*READING_KEY, *COUNTERS), "incomplete")
     for name, broken in row_faults(calendar).items():
         fault = fault.when(broken, name)
-    timelines = Timelines.per("precinct", feed)
+    timelines = Timelines.per("precinct", exact(feed))
     irregular = stage(_irregular_readings(feed.where(fault.isNull()), timelines, task_rows))
     suspect = fault.isNotNull() | might_occur(irregular, READING_KEY)
     suspects = stage(feed.where(suspect).groupBy(*feed.columns).count())

@@ -30,7 +30,7 @@ def longest_chain(points: np.ndarray) -> np.ndarray:
 
 
 def chain_lengths(points: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """The length of the longest chain up to each point, which may follow one of ``before`` points."""
+    """The length of the longest chain up to each point, given the longest ``before`` them all."""
     lengths = before + 1
     if len(lengths) <= _FEW_POINTS:
         follows = _follows(points, points)

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions.names import is_collated
 from canvass.functions.nulls import filled
 
 # Columns named alike on both sides, or a mapping from left-hand names to right-hand names.
@@ -68,7 +69,9 @@ def keep_groups(groups: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _keys_of(table: DataFrame, on: Keys, unique: bool) -> DataFrame:
     keys = table.select(*_pairs(on).values())
-    return keys if unique else keys.distinct()
+    # Names that are unique as written need not be so under a collation.
+    merged = not unique or any(is_collated(keys, column) for column in keys.columns)
+    return keys.distinct() if merged else keys
 
 
 def _pairs(on: Keys) -> Mapping[str, str]:

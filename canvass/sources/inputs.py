@@ -18,7 +18,7 @@ class Inputs:
     ``columns`` has the columns that some table stores under another name, as in
     ``{"ts": "Timestamp"}``.
 
-    With a ``collation``, such as ``UTF8_LCASE`` or ``ANY_SPELLING``, reports compare the names of
+    With a ``collation``, such as ``UTF8_LCASE`` or ``ANY_SPELLING``, jobs compare the names of
     precincts and counties by it. No table is rewritten for that, and rows keep their own spelling.
     """
 
@@ -52,14 +52,6 @@ Source = str | Mapping[str, str] | Inputs
 
 
 def any_spelling(source: Source) -> Inputs:
-    """The source with names that match regardless of case and accents, unless it has a collation."""
+    """The source with names that match past case and accents, unless it has a collation."""
     inputs = Inputs.of(source)
     return replace(inputs, collation=inputs.collation or ANY_SPELLING)
-
-
-def exact_names(source: Source) -> Inputs:
-    """The source, for work that has to tell spellings apart and so refuses a collation."""
-    inputs = Inputs.of(source)
-    if inputs.collation:
-        raise ValueError(f"this job compares names exactly, and cannot use {inputs.collation}")
-    return inputs

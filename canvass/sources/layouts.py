@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.functions.names import exact
 from canvass.functions.times import epoch_seconds
 from canvass.plans.joins import match
 from canvass.plans.staging import stage
@@ -42,16 +43,18 @@ def publish_by_precinct(
     """
 
     def write(path: str) -> None:
-        hashed, total = F.xxhash64("precinct"), rows.count()
+        hashed, total = F.xxhash64("precinct"), exact(rows).count()
         buckets = min(max(ceil(total / bucket_rows), _FEWEST_BUCKETS), _MOST_BUCKETS)
         large = rows.groupBy(hashed).count().where(F.col("count") > total / buckets)
         crowded = sorted(name_hash for name_hash, _ in large.collect())
         salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(8 * buckets))
         lane = F.when(hashed.isin(crowded), F.xxhash64("precinct", salt)).otherwise(hashed)
-        laned = rows.select("*", lane.alias(LANE, metadata={"buckets": buckets, "crowded": crowded}))
+        layout = {"buckets": buckets, "crowded": crowded}
+        laned = rows.select("*", lane.alias(LANE, metadata=layout))
+        order = [column for column in READING_KEY if column in rows.columns]
 
         # Only a catalog table can be written in buckets. Dropping an external one keeps its files.
-        table, order = f"default.canvass_{uuid4().hex}", [c for c in READING_KEY if c in rows.columns]
+        table = f"default.canvass_{uuid4().hex}"
         writer = laned.repartition(buckets, LANE).write.bucketBy(buckets, LANE).sortBy(LANE, *order)
         writer.saveAsTable(table, "parquet", path=path, **_SMALL_PAGES, **_NAME_FILTERS)
         output.spark.sql(f"DROP TABLE {table}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canvass.sources.schemas import CAPTURE_DATE, LANE
+from canvass.sources.schemas import LANE
 from canvass.sources.storage import fingerprint
 
 # The table property that holds the metadata of the column ``lane``, which DDL cannot declare.
@@ -31,18 +31,17 @@ def register(spark: SparkSession, path: str, schema: StructType, table: str | No
     Nothing is copied, and dropping the table leaves the files alone. The default name depends on
     the files as they are now, so it never stands for an outdated list of them.
     """
-    table = table or f"default.canvass_{sha256(fingerprint(spark, path).encode()).hexdigest()[:16]}"
+    files = fingerprint(spark, path)
+    table = table or f"default.canvass_{sha256(files.encode()).hexdigest()[:16]}"
     if spark.catalog.tableExists(table):
+        if catalog_fingerprint(spark, table) != files:
+            raise FileExistsError(f"the catalog has a different table named {table}")
         return table
     clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"]
-    if CAPTURE_DATE in schema.names:
-        clauses.append(f"PARTITIONED BY ({CAPTURE_DATE})")
     if layout := layout_of(schema):
         clauses.append(f"CLUSTERED BY ({LANE}) SORTED BY ({LANE}) INTO {layout['buckets']} BUCKETS")
         clauses.append(f"TBLPROPERTIES ('{_LAYOUT}' = {_quoted(json.dumps(layout))})")
     _run(spark, " ".join([*clauses, f"LOCATION {_quoted(path)}"]), table)
-    if CAPTURE_DATE in schema.names:
-        spark.catalog.recoverPartitions(table)
     return table
 
 

@@ -7,15 +7,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from canvass.functions.names import collated
+from canvass.functions.names import collated, exact
 from canvass.sources import metastore
 from canvass.sources.conversion import conform
-from canvass.sources.inputs import CATALOG, Inputs, Source, exact_names
-from canvass.sources.schemas import LANE, LAYOUT_COLUMNS, SCHEMAS
-from canvass.sources.storage import fingerprint, full_path
-
-# The tables that reports read. The others serve corrections, which compare names exactly.
-_REPORTED_ON = ("vote_feed", "report_calls", "stored_precincts", "stored_facts")
+from canvass.sources.inputs import CATALOG, Inputs, Source
+from canvass.sources.schemas import CAPTURE_DATE, LANE, LAYOUT_COLUMNS, SCHEMAS
+from canvass.sources.storage import Folder, fingerprint, full_path
 
 
 def table_path(source: Source, name: str) -> str:
@@ -46,16 +43,16 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: int) -> DataFrame:
     """An input table as a stream of its files, about ``batch_bytes`` of them at a time."""
-    location = exact_names(source).location(name)
+    location = table_path(source, name)
     # By default, a file that is dated a week before the newest one would be skipped in silence.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     if location.startswith(CATALOG):
-        return _declared(reader.table(location.removeprefix(CATALOG)), source, name)
+        return exact(_declared(reader.table(location.removeprefix(CATALOG)), source, name))
     parent, slash, leaf = location.rpartition("/")
     # The file source takes a plain path for a folder. A one-item glob also matches a single file.
     pattern = f"{parent}{slash}{{{leaf}}}"
     rows = reader.schema(_file_schema(spark, location, name)).parquet(pattern)
-    return _declared(rows, source, name)
+    return exact(_declared(rows, source, name))
 
 
 def catalogued(spark: SparkSession, source: Source, name: str, table: str | None = None) -> Inputs:
@@ -71,6 +68,21 @@ def catalogued(spark: SparkSession, source: Source, name: str, table: str | None
     return inputs.with_table(name, CATALOG + entered)
 
 
+def register_outputs(output: Folder, database: str) -> list[str]:
+    """Enter each table of an output folder in a database of the catalog, and give their names.
+
+    The database is made if need be, and can then be the source of other jobs. Tables that are kept
+    in batches, as those of streams and stores are, have readers of their own and are left out.
+    """
+    output.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+    files = [*output.names("[^_]*/part-*"), *output.names(f"[^_]*/{CAPTURE_DATE}=*")]
+    entries = sorted({file.partition("/")[0] for file in files})
+    tables = {entry.removesuffix(".parquet"): output.path_of(entry) for entry in entries}
+    for name in tables:
+        catalogued(output.spark, tables, name, f"{database}.{name}")
+    return [f"{database}.{name}" for name in tables]
+
+
 def table_fingerprint(spark: SparkSession, source: Source, name: str) -> str:
     """A text that changes when a table does, or the way in which it is read."""
     inputs = Inputs.of(source)
@@ -87,14 +99,14 @@ def _stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if location.startswith(CATALOG):
         return metastore.read_catalogued(spark, location.removeprefix(CATALOG))
     schema = _file_schema(spark, location, name)
-    if metastore.layout_of(schema):
+    if LANE in schema.names:
         # Spark learns of buckets from the catalog alone.
         return _stored(spark, catalogued(spark, source, name), name)
-    return spark.read.schema(StructType([f for f in schema if f.name != LANE])).parquet(location)
+    return spark.read.schema(schema).parquet(location)
 
 
 def _declared(rows: DataFrame, source: Source, name: str, *others: str) -> DataFrame:
-    inputs = Inputs.of(source) if name in _REPORTED_ON else exact_names(source)
+    inputs = Inputs.of(source)
     renamed = {ours: theirs for ours, theirs in inputs.columns.items() if theirs in rows.columns}
     rows = conform(rows, name, *others, **renamed)
     return collated(rows, inputs.collation) if inputs.collation else rows
@@ -109,15 +121,18 @@ def _file_schema(spark: SparkSession, path: str, name: str) -> StructType:
         version = uuid4().hex
     stored = _inferred(spark, path, version)
     present = {column.lower() for column in stored.names}
-    return StructType([*stored, *(field for field in SCHEMAS[name] if field.name not in present)])
+    return StructType([*stored, *(f for f in SCHEMAS.get(name, ()) if f.name not in present)])
 
 
 @lru_cache(maxsize=256)
 def _inferred(spark: SparkSession, path: str, version: str) -> StructType:
     """Inferring takes a Spark job, so it is done once for each ``version`` of the files."""
     try:
-        return spark.read.parquet(path).schema
+        schema = spark.read.parquet(path).schema
     except AnalysisException as problem:
         if problem.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
             raise
         return StructType()
+    # A file's name ends in its bucket. Rows that were copied to other files have lost theirs.
+    in_buckets = metastore.layout_of(schema) and Folder(spark, path).names("part-*_[0-9]*")
+    return StructType([field for field in schema if in_buckets or field.name != LANE])

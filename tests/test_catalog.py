@@ -108,7 +108,20 @@ def test_files_are_entered_without_a_copy_and_never_go_stale(spark, database, tm
         assert JOBS["catalog_precinct_reports"](spark, source).first().history_rows == count
 
     named = catalogued(spark, source, "vote_feed", "election.delivered")
+    assert named == catalogued(spark, source, "vote_feed", "election.delivered")
     assert named.location("vote_feed") == "catalog:election.delivered"
     assert spark.sql("SELECT * FROM election.delivered").count() == 2
     spark.sql("DROP TABLE election.delivered")
     assert len(files(folder)) == 2 and files(Path(warehouse.removeprefix("file:"))) == managed
+
+
+def test_outputs_can_be_entered_as_a_database_for_the_next_job(spark, awkward, tmp_path):
+    def run(job, output):
+        main(["run", job, "--source", awkward, "--output", str(output), "--register", "published"])
+
+    run("normalize_feed", tmp_path / "normalized")
+    run("store_by_precinct", tmp_path / "by_precinct")
+    assert_matches_sql(spark.table("published.facts").drop("capture_date"), "vote_facts", awkward)
+    assert_matches_sql(JOBS["rank_all"](spark, "catalog:published"), "rank_all", awkward)
+    with pytest.raises(SystemExit, match="different table named published.vote_feed"):
+        run("store_by_capture", tmp_path / "by_capture")

@@ -1,12 +1,13 @@
-"""With a collation, reports treat all spellings of a name as if they had been written alike."""
+"""With a collation, jobs treat all spellings of a name as if they had been written alike."""
 
 import unicodedata
 from collections import Counter
 
 import pytest
 
+from canvass.changes.store import Store
 from canvass.cli import main
-from canvass.jobs import calls, progress, quality, results
+from canvass.desk import Desk
 from canvass.jobs.catalog import JOBS
 from canvass.questions import Questions
 from canvass.sources.inputs import Inputs, any_spelling
@@ -15,12 +16,18 @@ from tests.ahead import run_ahead
 from tests.compare import STATEMENTS, assert_same_rows, bag, run_sql
 from tests.made_up import at, awkward_tables, write_tables
 
-EXACT_ONLY = ["discover_dependencies", "precinct_name_variants", "precinct_identity_groups"]
-REPORTS = [
-    job
-    for module in (results, progress, calls, quality)
-    for job in STATEMENTS
-    if JOBS[job].__module__ == module.__name__ and job not in EXACT_ONLY
+EXACT_ONLY = [
+    "discover_dependencies",
+    "precinct_name_variants",
+    "precinct_identity_groups",
+    "unify_precinct_names",
+    "repair_feed",
+    "store_by_precinct",
+    "replay_moves_in_order",
+    "restate_results",
+    "replay_precinct_changes",
+    "replay_all_changes",
+    *(job for job in JOBS if job.startswith("stream_")),
 ]
 
 # Made-up rows: a precinct in three spellings whose latest row has the rarest, and two neighbours.
@@ -44,9 +51,10 @@ def folded(value):
 
 def respelled(tables, spell):
     """The tables with every name passed through ``spell``, along with its row's number."""
+    names = ("precinct", "old_precinct", "locality")
     return {
         table: [
-            row | {c: row[c] and spell(row[c], number) for c in ("precinct", "locality")}
+            row | {c: spell(row[c], number) for c in names if row.get(c)}
             for number, row in enumerate(rows)
         ]
         for table, rows in tables.items()
@@ -58,9 +66,12 @@ def spellings(tmp_path_factory):
     """The awkward tables twice: with one spelling per name, and with several."""
 
     def vary(name, number):
-        return [name, name.upper(), name.replace("e", "é"), name.replace("o", "o\u0308")][number % 4]
+        forms = [name, name.upper(), name.replace("e", "é"), name.replace("o", "o\u0308")]
+        return forms[number % len(forms)]
 
     tables = awkward_tables(seed=2)
+    one_per_name = {folded(row["precinct"]): row for row in tables["stored_precincts"]}
+    tables["stored_precincts"] = list(one_per_name.values())
     return [
         write_tables(tmp_path_factory.mktemp("spellings"), **respelled(tables, spell))
         for spell in (lambda name, _: folded(name), vary)
@@ -79,11 +90,11 @@ def answers(spark, request, spellings):
     def run(job):
         return bag(JOBS[job](spark, any_spelling(spellings[1])))
 
-    return run_ahead(request, test_a_report_is_that_of_names_written_alike, run)
+    return run_ahead(request, test_a_result_is_that_of_names_written_alike, run)
 
 
-@pytest.mark.parametrize("job", [*REPORTS, "publish_election_results"])
-def test_a_report_is_that_of_names_written_alike(request, answers, spellings, job):
+@pytest.mark.parametrize("job", [job for job in STATEMENTS if job not in EXACT_ONLY])
+def test_a_result_is_that_of_names_written_alike(request, answers, spellings, job):
     bags = answers[request.node.name].result(), bag(run_sql(STATEMENTS[job], spellings[0]))
     assert_same_rows(*(Counter(tuple(map(folded, row)) for row in b.elements()) for b in bags))
 
@@ -128,10 +139,29 @@ def test_the_command_line_takes_a_collation(spark, valley, tmp_path):
     assert sorted(row.ranking for row in ranked.collect()) == [1, 3, 4]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [*EXACT_ONLY, "validate_moves", "repair_feed", "single_corrections", "stream_latest_results"],
-)
+def test_corrections_find_every_spelling(spark, tmp_path):
+    ts, names = at("04 10:00"), ["Álder", "ALDER"]
+    folder = write_tables(
+        tmp_path / "in",
+        stored_precincts=[{"precinct": name} for name in names],
+        stored_facts=[{"precinct": name, "ts": ts} for name in names],
+        feed_lines=[{"line_id": 1, "file_name": "a", "raw_line": f",{ts},,,alder,,,,,"}],
+    )
+    entered = JOBS["apply_text_readings"](spark, any_spelling(folder))
+    assert entered.collect() == [(1, "update", None, None)]
+
+    store = Store(spark, any_spelling(folder), f"{tmp_path}/store")
+    desk = Desk(store)
+    assert desk.insert_precinct("alder").reason == "primary_key"
+    assert desk.insert_fact("aldér", at("05 10:00")).status == "applied"
+    assert desk.delete_facts("alder", ts).status == "applied"
+    assert [row.precinct for row in desk.facts("Alder").collect()] == ["aldér"]
+    assert {row.precinct for row in store.log("fact_audit", "delete").collect()} == set(names)
+    with pytest.raises(FileExistsError):
+        Store(spark, folder, f"{tmp_path}/store").table("stored_facts")
+
+
+@pytest.mark.parametrize("job", EXACT_ONLY)
 def test_work_on_exact_names_refuses_a_collation(spark, awkward, job):
     with pytest.raises(ValueError, match="compares names exactly"):
         JOBS[job](spark, any_spelling(awkward))

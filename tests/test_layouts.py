@@ -158,21 +158,24 @@ def test_a_lookup_reads_under_a_tenth_of_its_table(
 ):
     report, table = ON_NAMES[job]
     fact = next(row for row in read_rows(large, "stored_facts") if "Ward" in str(row["precinct"]))
-    raw, stored = (with_calls(s, tmp_path, [fact | {"report": report}]) for s in (large, by_precinct))
+    calls = [fact | {"report": report}]
+    raw, stored = (with_calls(source, tmp_path, calls) for source in (large, by_precinct))
     answer = bag(JOBS[job](spark, stored))
     assert answer and answer == bag(JOBS[job](spark, raw))
-    assert measure(partial(JOBS[job], spark, stored)).read < read_table(spark, raw, table).count() / 10
+    table_rows = read_table(spark, raw, table).count()
+    assert measure(partial(JOBS[job], spark, stored)).read < table_rows / 10
 
 
 def test_single_questions_read_a_page_or_two(spark, large, by_precinct, measure, tmp_path):
     facts = read_table(spark, large, "stored_facts")
     name = facts.where("precinct LIKE '%Ward%'").first().precinct
     in_catalog = catalogued(spark, by_precinct, "vote_feed", "default.feed_by_precinct")
-    history = Questions(read_arranged(spark, in_catalog)).history(name)
+    ask = Questions(read_arranged(spark, in_catalog))
+    history = ask.history(name)
     assert bag(history) == bag(Questions(read_feed(spark, large)).history(name))
     with settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
         assert "SelectedBucketsCount: 1 out of 16" in operators(history.select("ts"))[-1][1]
-    assert 0 < measure(lambda: Questions(read_arranged(spark, in_catalog)).winner(name)).read <= 4200
+    assert 0 < measure(lambda: ask.winner(name)).read <= 4200
 
     desk = Desk(Store(spark, by_precinct, f"{tmp_path}/store"))
     assert 0 < measure(lambda: desk.facts(name)).read < facts.count() / 10
@@ -225,3 +228,12 @@ def test_sifting_by_last_times_loses_no_latest_row(spark, awkward, monkeypatch,
     expected = untimed.selectExpr("*", "rank() OVER (PARTITION BY precinct ORDER BY ts DESC) AS r")
     assert bag(readings.latest_rows(untimed)) == bag(expected.where("r = 1"), FEED_COLUMNS)
     assert readings.latest_rows(feed.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("folders", [None, "filestamp"])
+@pytest.mark.parametrize("layout", ["store_by_precinct", "store_by_capture"])
+def test_a_copy_of_a_stored_feed_is_a_feed(spark, arranged, awkward, tmp_path, layout, folders):
+    rows = spark.read.parquet(arranged[layout].location("vote_feed"))
+    rows.write.parquet(f"{tmp_path}/vote_feed.parquet", partitionBy=folders)
+    report = JOBS["catalog_precinct_reports"](spark, str(tmp_path))
+    assert_matches_sql(report, "catalog_precinct_reports", awkward)

@@ -3,6 +3,7 @@
 import random
 import time
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 from operator import itemgetter, le
 
@@ -111,8 +112,8 @@ def test_a_hundred_thousand_unruly_readings_take_seconds(spark, amber, cobalt, k
 
 
 def test_a_restarted_repair_reads_nothing_but_its_result(spark, wobbly, tmp_path):
-    rows = JOBS["repair_feed"](spark, wobbly, f"{tmp_path}/out").count()
-    again = volume_of(spark, tmp_path, lambda: JOBS["repair_feed"](spark, wobbly, f"{tmp_path}/out"))
+    job = partial(JOBS["repair_feed"], spark, wobbly, f"{tmp_path}/out")
+    rows, again = job().count(), volume_of(spark, tmp_path, job)
     assert (again.read, again.shuffled) == (rows, 0)
 
 
