@@ -24,11 +24,16 @@ class Tag(IntEnum):
     NEGATION = 8
     REPORT = 9
     ATTACK = 10
+    COMMA = 11
 
 
+# The token that stands for a line break. No quotation goes on past one.
+LINE_END = "/"
+
 # The English words of each tag. Training adds insults of any language.
 _WORDS = {
-    Tag.END: ". but however although whereas",
+    Tag.END: f". {LINE_END} but however although whereas",
+    Tag.COMMA: ",",
     Tag.QUOTE: '"',
     Tag.INSULT: """
         asshole bastard bitch clown coward cretin disgusting dumb dumbass fool freak idiot idiotic
@@ -71,7 +76,8 @@ def _threat(state: int | str, tag: int) -> tuple[int | str, int, float]:
 
 
 def _negation(scope: int, tag: int) -> tuple[int, int, float]:
-    """An attack soon after a NEGATION is denied, not made."""
+    """An attack soon after a NEGATION is denied, not made, unless a COMMA parts them."""
+    scope = 0 if tag == Tag.COMMA else scope
     weight = 0.1 if scope and tag == Tag.ATTACK else 1.0
     return _count_down(scope, tag, Tag.NEGATION, _NEGATION_SCOPE), tag, weight
 

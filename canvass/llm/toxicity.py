@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.clause_grammar import TAGS, Tag, clause_grammar
+from canvass.llm.clause_grammar import LINE_END, TAGS, Tag, clause_grammar
 from canvass.llm.logistic import fit_logistic, sigmoid
 from canvass.llm.rows import attach, bounded_sample
 from canvass.llm.transducers import Transducer
@@ -57,15 +57,15 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 10_000,
-    max_insults: int = 2_000,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
-    """Learn at most ``max_insults`` and a calibration from at most ``max_examples`` documents.
+    """Learn insults and a calibration from at most ``max_examples`` documents.
 
     ``labels`` has the id and ``toxic``, 0 or 1. Null labels are left out, and of several for one
     id the highest counts. Unless both classes occur, the untrained model comes back. For the
-    calibration, each example is scored with insults that were learned without it.
+    calibration, each example is scored with insults that were learned without it. Every word of the
+    examples that is likely enough becomes an insult, so only their number bounds the model.
     """
     known = labels.groupBy(F.col(doc_id).alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))
     sample = bounded_sample(known.dropna(), max_examples)
@@ -78,7 +78,7 @@ def train_toxicity(
     )
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    *by_fold, insults = _learn_insults(examples, max_insults)
+    *by_fold, insults = _learn_insults(examples)
 
     measure = partial(_held_out_features, clause_grammar(), by_fold)
     features = text_udf(measure, "features array<double>")("text", "fold")["features"]
@@ -87,7 +87,7 @@ def train_toxicity(
     return ToxicityModel(insults, fit_logistic(np.array(rows), np.array(toxic), prior).tolist())
 
 
-def _learn_insults(examples: DataFrame, most: int) -> list[dict[str, float]]:
+def _learn_insults(examples: DataFrame) -> list[dict[str, float]]:
     """The chance that a word is an insult: without each fold in turn, and then from all folds.
 
     A word's uses are its distinct pairs of neighbours, so copied text is no new evidence.
@@ -110,15 +110,14 @@ def _learn_insults(examples: DataFrame, most: int) -> list[dict[str, float]]:
         counted = F.when(F.col("fold") != without, evidence).otherwise(0)
         return F.sum(counted) - log(_WORDS_PER_INSULT)
 
-    likeliest = (
+    likely = sorted(
         uses.groupBy("word")
         .agg(F.array(*(F.round(log_odds(fold), 6) for fold in range(_FOLDS + 1))).alias("odds"))
         .where((F.array_max("odds") > -2) & ~F.col("word").isin(list(TAGS)))
-        .orderBy(F.array_max("odds").desc(), "word")
-        .take(most)
+        .collect()
     )
     return [
-        {word: float(sigmoid(odds[fold])) for word, odds in likeliest if odds[fold] > -2}
+        {word: float(sigmoid(odds[fold])) for word, odds in likely if odds[fold] > -2}
         for fold in range(_FOLDS + 1)
     ]
 
@@ -133,20 +132,30 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "context": np.roll(window_hashes(tokens.hashes(), 3), 1).view(np.int64),
                     **{name: batch[name][part].take(tokens.owners) for name in ("toxic", "fold")},
                 }
-            ).filter(pc.field("word") != ".")
+            ).filter(~pc.field("word").isin([".", ",", LINE_END]))
 
 
 def _tokens(texts: pa.Array) -> Words:
-    """Lower-case words, quotation marks, and a full stop for each clause mark and at both ends."""
+    """Lower-case words and the marks that the grammar knows, with a line end at both ends."""
     texts = pc.replace_substring(pc.utf8_lower(texts), "’", "'")
     for pattern, replacement in (
-        (r'[.!?;\n]+["”]?', " . "),
+        (r"""[^\pL\pM\pN'"“”,.!?;\n ]+""", " "),
+        (r"\B'+|'+\B", " "),
+        (r"[.!?;]+", " . "),
         (r'["“”]', ' " '),
-        (r"""[^\pL\pM\pN'." ]+""", " "),
+        (r",+", " , "),
+        (r"\n+", f" {LINE_END} "),
     ):
         texts = pc.replace_substring_regex(texts, pattern, replacement)
-    stop, space = pa.scalar(".", texts.type), pa.scalar(" ", texts.type)
-    return Words.of(pc.binary_join_element_wise(stop, texts, stop, space))
+    end, space = pa.scalar(LINE_END, texts.type), pa.scalar(" ", texts.type)
+    return Words.of(pc.binary_join_element_wise(end, texts, end, space))
+
+
+def _in_quotation(places: np.ndarray, quotes: np.ndarray, line_ends: np.ndarray) -> np.ndarray:
+    """Whether the token after each place lies between two quotation marks of its line."""
+    line = np.searchsorted(line_ends, places, "right")
+    opening, here, closing = np.searchsorted(quotes, [line_ends[line - 1], places, line_ends[line]])
+    return ((here - opening) % 2 == 1) & (here < closing)
 
 
 def _clauses(grammar: Transducer, insults: Mapping[str, float], tokens: Words) -> list[list[dict]]:
@@ -159,14 +168,19 @@ def _clauses(grammar: Transducer, insults: Mapping[str, float], tokens: Words) -
     # No other clause can lead the grammar to an attack.
     triggers = np.flatnonzero((tags == Tag.INSULT) | (tags == Tag.VIOLENCE))
 
+    numbers = np.unique(np.searchsorted(ends, triggers))
+    line_ends = np.flatnonzero(entries == list(TAGS).index(LINE_END))
+    quoted = _in_quotation(ends[numbers - 1], np.flatnonzero(tags == Tag.QUOTE), line_ends)
+
     found, owners = [[] for _ in tokens.counts], tokens.owners
-    for number in np.unique(np.searchsorted(ends, triggers)):
+    for number, is_quoted in zip(numbers, quoted):
         start, end = ends[number - 1] + 1, ends[number]
-        *arcs, (_, closing) = grammar.run(tags[start : end + 1].tolist())
+        opening = Tag.QUOTE if is_quoted else Tag.END
+        _, *arcs, (_, closing) = grammar.run([opening, *tags[start : end + 1].tolist()])
         weighed = zip(arcs, strengths[entries[start:end]].tolist())
         if total := sum(w * strength for (tag, w), strength in weighed if tag == Tag.ATTACK):
             clause = " ".join(tokens.vocabulary.take(tokens.ids[start:end]).to_pylist())
-            found[owners[end]].append({"clause": clause, "weight": total * closing})
+            found[owners[end]].append({"clause": clause.strip('" '), "weight": total * closing})
     return found
 
 

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from canvass.llm.clause_grammar import TAGS, Tag
 from canvass.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from canvass.llm.transducers import Transducer
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose
@@ -23,6 +24,12 @@ WEIGHTS = {
     "I will kill the process for you.": 0,
     "Smoking can kill you.": 0,
     "I will. Kill you.": 0,
+    "No, you idiot!": 2,
+    "No, I will kill you.": 4,
+    "You are an 'idiot'.": 2,
+    'He wrote: "Go away. You stupid idiot."': 0.8,
+    'A 12" nail. You idiot.': 2,
+    'It ends in "\nYou idiot. It begins with "': 2,
 }
 
 
@@ -30,6 +37,48 @@ def labels(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id long, toxic int")
 
 
+def plain_weight(words):
+    """The attack weight of one line, by looking around each word instead of by transducers."""
+    tags, total = [Tag.END, *(TAGS.get(word, Tag.OTHER) for word in words), Tag.END], 0
+
+    def since(place, *stops):
+        return tags[max(p for p in range(place) if tags[p] in stops) + 1 : place]
+
+    def is_threat(place):
+        hits = tags[place - 1 : place + 1] == [Tag.VIOLENCE, Tag.TARGET]
+        return hits and Tag.INTENT in since(place - 1, Tag.END, Tag.VIOLENCE)[-4:]
+
+    for place, tag in enumerate(tags):
+        if tag != Tag.INSULT and not (place and is_threat(place)):
+            continue
+        start, end = place - len(since(place, Tag.END)), tags.index(Tag.END, place)
+        carried = tags[:start].count(Tag.QUOTE) % 2 and Tag.QUOTE in tags[start:]
+        quoted = (carried + tags[start:place].count(Tag.QUOTE)) % 2
+        weight = 4 if tag == Tag.TARGET else 1.5 if tags[place - 1] == Tag.INTENSIFIER else 1
+        weight *= 0.1 if Tag.NEGATION in since(place, Tag.END, Tag.COMMA)[-4:] else 1
+        weight *= 0.2 if quoted or Tag.REPORT in since(place, Tag.END, Tag.QUOTE) else 1
+        named = any(tags[p] == Tag.TARGET and not is_threat(p) for p in range(start, end))
+        total += weight * (2 if named else 1)
+    return total
+
+
+def test_random_clauses_weigh_what_a_plain_scorer_says(spark):
+    words = '. , " but idiot so will kill you not said a the will kill you'.split()
+    random = Random(0)
+    texts = [[random.choices(words, k=random.randrange(25)) for _ in range(3)] for _ in range(1500)]
+    docs = documents(spark, ["\n".join(map(" ".join, lines)) for lines in texts])
+    expected = [sum(map(plain_weight, lines)) for lines in texts]
+    assert [row["attack_weight"] for row in by_id(score_toxicity(docs))] == pytest.approx(expected)
+
+
+def test_no_learned_insult_is_left_out_however_many_there_are(spark):
+    insults, random = [f"zorp{number}" for number in range(3000)], Random(0)
+    texts = [" ".join(random.sample(insults, 3000)) for _ in range(12)]
+    docs = documents(spark, texts + [prose(seed, 3000) for seed in range(60)])
+    model = train_toxicity(docs, labels(spark, enumerate([1] * 12 + [0] * 60)))
+    assert model.insults.keys() == set(insults)
+
+
 def test_composing_equals_running_in_turn():
     random = Random(0)
 
