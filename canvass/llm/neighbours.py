@@ -48,6 +48,7 @@ def search_index(
     *,
     factor: float = 1.0,
     task_numbers: int = 2**23,
+    min_racks: int = 8,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -59,7 +60,9 @@ def search_index(
 
     A task searches a rack of trees for a block of queries, and passes on ``k`` rows per query
     however many trees there are. The vectors of a rack hold about ``task_numbers`` numbers at most,
-    and so do those of a block with their results. The index is shuffled once per block.
+    and so do those of a block with their results. The index is shuffled once per block. A small one
+    is still dealt into ``min_racks``. Racks depend on the data and on these arguments alone, so the
+    results are the same on any cluster.
 
     A ``factor`` of 1 is an exact search. A larger one prunes subtrees that could only just hold
     something nearer, so no result is more than ``factor`` times as far as the true one.
@@ -68,7 +71,7 @@ def search_index(
         raise ValueError("k and factor must be at least 1")
     block_rows = task_numbers / (F.col("dimension") + k)
     blocks = _dealt(_usable(queries, vec_id, embedding), "block", block_rows)
-    racks = _racked(index, task_numbers)
+    racks = _racked(index, task_numbers, min_racks)
     task = ("dimension", "rack", "block")
     found = (
         _for_each(racks, blocks, "block")
@@ -104,10 +107,9 @@ def _dealt(vectors: DataFrame, name: str, rows: int | Column) -> DataFrame:
     return match(vectors, stage(groups), "dimension").withColumn(name, number)
 
 
-def _racked(index: DataFrame, numbers: int) -> DataFrame:
-    """Number racks of trees from 0: as full as ``numbers`` allows, but enough to busy all cores."""
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    needed = F.greatest(F.ceil(F.sum("n_vectors") * F.col("dimension") / numbers), F.lit(cores))
+def _racked(index: DataFrame, numbers: int, fewest: int) -> DataFrame:
+    """Number racks of trees from 0, as full as ``numbers`` and the ``fewest`` racks allow."""
+    needed = F.greatest(F.ceil(F.sum("n_vectors") * F.col("dimension") / numbers), F.lit(fewest))
     racks = stage(index.groupBy("dimension").agg(needed.alias("rack")))
     return match(index, racks, "dimension").withColumn("rack", F.col("shard") % F.col("rack"))
 
