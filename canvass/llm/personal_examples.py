@@ -43,14 +43,20 @@ _AMBIGUOUS = {
 # Shapes that are never personal.
 _LOOK_ALIKES = ("##:##:##", "3##.9##.N.N", "N.N.N.N.N", "0." + "#" * 16, "~-~-20##", "0# ##")
 
+# What may follow a word such as "password": values that people choose, and stand-ins for one.
+_CHOSEN = ("~", "~~~", "~#", "^~##!", "~#~", "~-~-~", "~_^~", "******", "**********")
+_STAND_INS = ("${^^^^}", "$^^^^^^", "<~>", "[~]", "{~}")
+
 _FILLER = "the of and we saw it was on in near later then please see here with from about".split()
 _LINKS = (" ", " ", ": ", " is ", ". ", " = ", ' = "', " number ", "=")
+_ASSIGNMENTS = (": ", "=", ' = "', '": "', " is ", " is ")
 
 
 def starter_examples(spark: SparkSession, rows: int = 3000) -> DataFrame:
     """Rows of ``text`` and the ``spans`` in it that are personal; the same ones in every run."""
-    random = Random(0)
-    examples = [_sentence(random) for _ in range(rows)]
+    prose, settings = Random(0), Random(1)
+    examples = [_sentence(prose) for _ in range(rows)]
+    examples += [_setting(settings) for _ in range(rows // 5)]
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     return spark.createDataFrame(examples, schema)
 
@@ -78,6 +84,16 @@ def _sentence(random: Random) -> tuple[str, list[Span]]:
     return text, spans
 
 
+def _setting(random: Random) -> tuple[str, list[Span]]:
+    """Anything assigned to a password is secret. Elsewhere a plain word is more likely prose."""
+    cue, link = random.choice(CUES["secret"].split()), random.choice(_ASSIGNMENTS)
+    shape = random.choice([*_CHOSEN, *_CHOSEN, *_STAND_INS])
+    value, text = _filled(shape, random), f"{' '.join(random.sample(_FILLER, 3))} {cue}{link}"
+    assigned = cue.startswith(("pass", "pwd")) and link != " is "
+    personal = shape in _CHOSEN and (assigned or any(map(str.isdigit, value)))
+    return f"{text}{value} ", [Span("secret", len(text), len(text) + len(value))] * personal
+
+
 def _filled(shape: str, random: Random) -> str:
     def fill(mark: str) -> str:
         if mark == "N":

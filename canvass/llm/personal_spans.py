@@ -26,6 +26,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _COUNTRY_AND_AREA = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+_SECRET_WORD = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|key)"
+_SETTING = rf"""(?i){_SECRET_WORD}["']?(?: ?[:=] ?| is )["']?"""
+
+# The cased letters of the Latin, Greek, Cyrillic and Armenian scripts.
+_LETTERS = "".join(map(chr, [*range(0x590), *range(0x1E00, 0x1F00)]))
+_UPPER, _LOWER = (f"[{''.join(filter(case, _LETTERS))}]" for case in (str.isupper, str.islower))
+_NAME = rf"{_UPPER}(?:['’]{_UPPER})?{_LOWER}+(?:-?{_UPPER}{_LOWER}+)?"
 
 # Loose patterns, under a hint that a text must hold for them to be tried. Group 1 is the span.
 _GENERATORS = {
@@ -45,7 +52,8 @@ _GENERATORS = {
         ("birth_date", rf"\b((?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}})\b"),
         ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*\d)([A-Za-z\d_+/-]{12,}={0,2})(?!\w)"),
     ],
-    r"[A-Z][a-z]+ [A-Z][a-z]": [("name", r"\b(?=([A-Z][a-z]+ [A-Z][a-z]+)\b)")],
+    _SETTING: [("secret", rf"""{_SETTING}([^\s"',;]*[^\s"',;.])""")],
+    f"{_UPPER}{_LOWER}+ {_UPPER}": [("name", rf"\b(?=({_NAME} {_NAME})\b)")],
 }
 HINTS = tuple(_GENERATORS)
 
@@ -58,7 +66,7 @@ CUES = {
     "national_id": "ssn social security taxpayer passport",
     "iban": "iban account bank transfer",
     "birth_date": "born birth birthday dob",
-    "secret": "token key secret password apikey bearer",
+    "secret": "token key secret password apikey bearer passwd passphrase passcode pwd",
     "name": "mr mrs ms dr dear name signed patient",
     "harmless": "order invoice isbn serial tracking version release commit checksum sha part sku",
 }
@@ -117,6 +125,8 @@ def describe(text: str, span: Span) -> list[float]:
         distance_to(span.kind),
         distance_to("harmless"),
         bool(re.search(r"""[=:] ?["']?$""", before)),
+        any(word.startswith(("pass", "pwd")) for word in nearest_first[:2]),
+        value[0] in "$<{[*",
         bool(re.search(r"\d[.,/-]$", before)),
         bool(re.match(r"[.,/-]\d", after)),
     ]

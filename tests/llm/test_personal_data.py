@@ -22,6 +22,13 @@ REDACTED = {
     "born 1984-02-11": "born [BIRTH_DATE]",
     "Dear Robin Sample, hello": "Dear [NAME], hello",
     f'token = "{"0a1b2c3d4e" * 4}"': 'token = "[SECRET]"',
+    "password: hunter2pass": "password: [SECRET]",
+    "password: correcthorsebatterystaple": "password: [SECRET]",
+    "export DB_PASSWD=tulip; then log in": "export DB_PASSWD=[SECRET]; then log in",
+    "my wifi passphrase is Maple77!": "my wifi passphrase is [SECRET]",
+    "Dear José García, hello": "Dear [NAME], hello",
+    "signed Мария Иванова": "signed [NAME]",
+    "the patient Zoë O'Neil-Smith left": "the patient [NAME] left",
 }
 
 HARMLESS = (
@@ -30,6 +37,9 @@ HARMLESS = (
     f"fixed in commit {'0a1b2c3d4e' * 4}",
     "pi is about 3.1415926535897932 and the count is 2025550143",
     "at 12:30:45 we reached 300.900.1.2",
+    "a password is required, and the key is patience",
+    "set password: ${PASSWORD} in the file",
+    "we flew to São Paulo",
 )
 
 
@@ -65,7 +75,7 @@ def test_precision_and_recall_on_unseen_examples(spark, span_model):
 
 
 def test_very_long_runs_take_linear_time(spark, span_model):
-    runs = ("a", "1", "1.", "a.", "a@", "+1 ", "Aa ", "a dot ", "a-", "a/", "1:")
+    runs = ("a", "1", "1.", "a.", "a@", "+1 ", "Aa ", "a dot ", "a-", "a/", "1:", "key=", "Éé")
     texts = [run * 50_000 + " , jo@mail.example" for run in runs]
     for text, row in zip(texts, by_id(find_personal_data(documents(spark, texts), span_model))):
         assert len(text) in [span["end"] for span in row["personal_spans"] if span["base"]]
