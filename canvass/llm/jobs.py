@@ -22,9 +22,10 @@ from canvass.llm.substrings import remove_repeated_passages
 from canvass.llm.token_counts import TokenCache, count_tokens
 from canvass.llm.toxicity import score_toxicity, train_toxicity
 from canvass.llm.url_examples import starter_labels
-from canvass.llm.urls import filter_urls, train_url_model
+from canvass.llm.urls import block_threshold, filter_urls, train_url_model
 from canvass.llm.vocabularies import Vocabulary
-from canvass.sources.tables import Source, table_path
+from canvass.sources.inputs import Source
+from canvass.sources.tables import table_path
 
 # Training opens with all sources level and then tilts, to mean weights of 3, 1 and 2.
 TILTING_SCHEDULES = ((2, 4), (2, 0), (2, 2))
@@ -159,7 +160,9 @@ def repeated_passage_report(spark: SparkSession, source: Source) -> DataFrame:
 def url_report(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule if not by the model."""
     pages = read_corpus(spark, source, "pages").select("page_id", "url")
-    return filter_urls(pages, train_url_model(starter_labels(spark)), URL_RULES).drop("url")
+    model = train_url_model(starter_labels(spark))
+    threshold = block_threshold(model, starter_labels(spark, seed=1), false_blocks=0.005)
+    return filter_urls(pages, model, URL_RULES, threshold=threshold).drop("url")
 
 
 def infilling_report(spark: SparkSession, source: Source) -> DataFrame:

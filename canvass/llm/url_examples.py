@@ -30,26 +30,36 @@ _WANTED = """
 """.split()
 _QUALIFIERS = "the my open daily city local free best online world little modern 24".split()
 
+# Letters in about the proportions that ordinary names have them.
+_LETTERS = ascii_lowercase + "".join(_WANTED)
+
 _SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")
 _DOMAINS = ("example.com", "example.org", "example.net", "example", "test")
 _SECTIONS = ("en", "de", "fr", "es", "page", "2019/05", "articles", "index")
 _ENDINGS = ("", "/", ".html", ".php")
 
 
-def starter_labels(spark: SparkSession, rows: int = 3000) -> DataFrame:
+def starter_labels(spark: SparkSession, rows: int = 15_000, seed: int = 0) -> DataFrame:
     """Rows of ``url`` and ``blocked``. The classes differ only in their telling words."""
-    random = Random(0)
+    random = Random(seed)
     pick = random.choice
 
     def name(words: list[str], extras: list[str]) -> str:
         parts = random.sample([pick(words), pick(extras)], 2)
         return pick([pick(words), "-".join(parts), "".join(parts)])
 
+    def letters(fewest: int, most: int) -> str:
+        return "".join(random.choices(_LETTERS, k=random.randint(fewest, most)))
+
     def example(blocked: bool) -> tuple[str, bool]:
         site, page = name(_WANTED, _QUALIFIERS), pick([random.randrange(10**4), pick(_WANTED)])
         if random.random() < 0.4:
             # Most names mean nothing to the model, and that alone must not block them.
-            site = "".join(random.choices(ascii_lowercase + "".join(_WANTED), k=pick(range(3, 10))))
+            site = letters(3, 9)
+        elif random.random() < 0.5:
+            # Nor must a telling word that is only part of a longer one.
+            before, word, after = letters(1, 3), pick(_UNWANTED), letters(2, 4)
+            site = pick([before + word, word + after, before + word + after])
         if blocked and random.random() < 0.8:
             site = name(_UNWANTED, _LURES)
         elif blocked:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm.rows import attach, bounded_sample, spare_name
 from canvass.llm.words import ascii_lower
+from canvass.plans.joins import match
 from canvass.plans.staging import stage
 
 _PARTS = ("host", "path")
@@ -23,7 +24,7 @@ def train_url_model(
     *,
     max_examples: int = 1_000_000,
     features: int = 2**16,
-    penalty: float = 2e-3,
+    penalty: float = 2e-4,
 ) -> PipelineModel:
     """Fit a model on at most ``max_examples`` rows of ``url`` and ``blocked``.
 
@@ -38,13 +39,23 @@ def train_url_model(
         HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True),
         LogisticRegression(regParam=penalty, standardization=False, maxIter=50),
     ]
-    return Pipeline(stages=steps).fit(stage(_with_grams(sample.union(blanks))))
+    return Pipeline(stages=steps).fit(stage(_with_grams(_with_parts(sample.union(blanks)))))
+
+
+def block_threshold(model: PipelineModel, labelled: DataFrame, false_blocks: float = 0.01) -> float:
+    """The score that only the share ``false_blocks`` of the harmless URLs exceed; at least a half.
+
+    The rows of ``url`` and ``blocked`` should be ones that the model has not been trained on.
+    """
+    scored = model.transform(_with_grams(_with_parts(labelled.where(~F.col("blocked")))))
+    highest = F.percentile_approx(vector_to_array("probability")[1], 1 - false_blocks)
+    return scored.agg(F.greatest(highest, F.lit(0.5))).first()[0]
 
 
 def filter_urls(
     pages: DataFrame,
     model: PipelineModel,
-    rules: Mapping[str, str] = MappingProxyType({}),
+    rules: Mapping[str, str] | DataFrame = MappingProxyType({}),
     *,
     threshold: float = 0.5,
     url: str = "url",
@@ -52,17 +63,21 @@ def filter_urls(
     """Add each URL's ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
     ``rules`` maps a host with a path, such as ``example.com/en/``, to ``allow`` or ``block``. A
-    rule fits its host and all subdomains if the URL's path starts with its own, and the longest
-    that fits decides. Where none does, a score above the ``threshold`` blocks.
+    long list can be a table of ``rule`` and ``verdict``. A rule fits its host and all subdomains if
+    the URL's path starts with its own, and the longest that fits decides. Of equally long ones, the
+    least by code point does, and of one rule's two verdicts ``allow``. Where no rule fits, a score
+    above the ``threshold`` blocks.
 
     The host is what follows the first ``://``, lower-cased in A to Z, and the path ends before any
-    query or fragment. Both are empty for a URL that is null or has no ``://``. Every row stays,
-    and nothing is shuffled.
+    query or fragment. Both are empty for a URL that is null or has no ``://``. Every row stays.
+    Nothing is shuffled unless the rules are too many to broadcast.
     """
     spare = spare_name(pages)
     parsed = pages.select(F.struct("*").alias("page"), F.col(url).alias("url"))
-    scored = model.transform(_with_grams(parsed))
-    score, fitting = vector_to_array("probability")[1], _longest_rule(rules)
+    if not isinstance(rules, DataFrame):
+        rules = pages.sparkSession.createDataFrame(rules.items(), "rule string, verdict string")
+    scored = model.transform(_with_grams(_with_longest_rule(_with_parts(parsed), rules)))
+    score, fitting = vector_to_array("probability")[1], F.col("fitting")
     learned = F.when(score > threshold, "block").otherwise("allow")
     results = F.struct(
         *_PARTS,
@@ -74,8 +89,14 @@ def filter_urls(
     return attach(judged, F.col(spare)).drop(spare)
 
 
+def _with_parts(rows: DataFrame) -> DataFrame:
+    url = F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    return rows.withColumns({"host": ascii_lower(host), "path": path})
+
+
 def _with_grams(rows: DataFrame) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, and the ``grams`` of both."""
+    """Add the ``grams`` of the ``host`` and the ``path``."""
 
     def grams(part: str) -> Column:
         # All separators look alike, so that a word has the same grams wherever it stands.
@@ -84,16 +105,23 @@ def _with_grams(rows: DataFrame) -> DataFrame:
         found = F.concat(*(F.regexp_extract_all(marked, pattern) for pattern in patterns))
         return F.transform(found, lambda gram: F.concat(F.lit(part), gram))
 
-    url = F.coalesce("url", F.lit(""))
-    host, path = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = rows.withColumns({"host": ascii_lower(host), "path": path})
-    return parsed.withColumn("grams", F.concat(*map(grams, _PARTS)))
-
-
-def _longest_rule(rules: Mapping[str, str]) -> Column:
-    dotted, chosen = F.concat(F.lit("."), "host"), F.when(F.lit(False), None)
-    for rule in sorted(rules, key=lambda rule: (-len(rule), rule)):
-        host, slash, path = rule.partition("/")
-        fits = dotted.endswith(f".{host}") & F.col("path").startswith(slash + path)
-        chosen = chosen.when(fits, F.struct(F.lit(rule), F.lit(rules[rule])))
-    return chosen.cast("struct<rule: string, verdict: string>")
+    return rows.withColumn("grams", F.concat(*map(grams, _PARTS)))
+
+
+def _with_longest_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``fitting`` rule, by one join for each number of labels among the rules' hosts."""
+    domain = F.substring_index("rule", "/", 1)
+    prefix = F.substr("rule", F.length(domain) + 1).alias("prefix")
+    entry = F.struct((-F.length("rule")).alias("shortness"), "rule", "verdict", prefix)
+    named = rules.where(F.isnotnull("rule"))
+    by_domain = stage(named.groupBy(domain.alias("domain")).agg(F.collect_set(entry).alias("own")))
+    depths = by_domain.select(F.size(F.split("domain", r"\."))).distinct().collect()
+
+    best = F.array_min(F.filter("own", lambda rule: F.col("path").startswith(rule["prefix"])))
+    nothing = F.lit(None).cast(by_domain.schema["own"].dataType.elementType)
+    rows = rows.withColumn("fitting", nothing)
+    for (depth,) in depths:
+        ending = rows.withColumn("domain", F.substring_index("host", ".", -depth))
+        joined = match(ending, by_domain, "domain")
+        rows = joined.withColumn("fitting", F.least("fitting", best)).select(*rows.columns)
+    return rows

@@ -1,11 +1,14 @@
 """Rules decide where they fit, and the model elsewhere. All addresses are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.llm.jobs import URL_RULES
+from canvass.llm.jobs import URL_RULES, url_report
 from canvass.llm.url_examples import starter_labels
-from canvass.llm.urls import filter_urls, train_url_model
+from canvass.llm.urls import block_threshold, filter_urls, train_url_model
+from tests.made_up import read_rows
 
 CASES = {
     "http://A.Com/x?q=/en/": ("a.com", "/x", "com/", "allow"),
@@ -26,6 +29,30 @@ CASES = {
 }
 
 
+# Hand-written names. None is in the starter table, though each has one of its telling words inside.
+HARMLESS = """
+    better specialist asteroids bugtracker sussex diabetes downloads spillsafe scampi
+    caterpillar denuded torrential replication sextant bethany
+""".split()
+UNWANTED = """
+    lucky-casino poker-stars my-porn cheap-viagra-shop freeslots keygen-hub win-a-prize
+    vip-escort-girls hot-xxx-clips get-warez
+""".split()
+
+
+def plain_rule(url, rules):
+    """The host, the path and the rule that fits, by trying every one."""
+    rest = re.split("[?#]", (url or "").partition("://")[2])[0]
+    host, slash, path = rest.partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+
+    def fits(rule):
+        domain, prefix = re.fullmatch("([^/]*)(.*)", rule).groups()
+        return f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+
+    return host, path, min(filter(fits, rules), key=lambda rule: (-len(rule), rule), default=None)
+
+
 def judge(spark, model):
     pages = spark.createDataFrame([(url,) for url in CASES], "url string")
     return {row.url: tuple(row)[1:5] for row in filter_urls(pages, model, URL_RULES).collect()}
@@ -47,3 +74,32 @@ def test_accuracy_on_held_out_hosts(spark):
 def test_nothing_is_blocked_without_a_blocked_example(spark, rows):
     model = train_url_model(spark.createDataFrame(rows, "url string, blocked boolean"))
     assert {verdict for *_, rule, verdict in judge(spark, model).values() if not rule} == {"allow"}
+
+
+def test_the_report_equals_plain_parsing_and_matching(spark, sample):
+    pages = {page["page_id"]: page["url"] for page in read_rows(sample, "pages")}
+    judged = {row.page_id: row[1:4] for row in url_report(spark, sample).collect()}
+    assert judged == {page_id: plain_rule(url, URL_RULES) for page_id, url in pages.items()}
+
+
+def test_a_long_table_of_rules_and_its_ties(spark, url_model):
+    rules = [f"site{n}.test{'/ab' * (n % 3)}" for n in range(30_000)]
+    rules += ["a.test/", "test/ab", "test"]
+    urls = [f"http://m.site{n}.test/ab/c" for n in range(29_990, 30_005)]
+    urls += ["http://a.test/ab", None]
+    listed = [(rule, "block") for rule in [*rules, None]] + [("a.test/", "allow")]
+    table = spark.createDataFrame(listed, "rule string, verdict string")
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    judged = {row.url: row for row in filter_urls(pages, url_model, table).collect()}
+    assert {url: row[1:4] for url, row in judged.items()} == {u: plain_rule(u, rules) for u in urls}
+    assert judged["http://a.test/ab"][3:5] == ("a.test/", "allow")
+
+
+def test_names_that_training_never_saw(spark, url_model):
+    threshold = block_threshold(url_model, starter_labels(spark, seed=1), false_blocks=0.005)
+    rows = [(name, f"https://{name}.example.org/") for name in HARMLESS + UNWANTED]
+    pages = spark.createDataFrame(rows, ["name", "url"])
+    judged = filter_urls(pages, url_model, threshold=threshold)
+    blocked = {row.name for row in judged.where("verdict = 'block'").collect()}
+    # A telling word at the very start or end of a name can still mislead the model.
+    assert len(blocked & set(HARMLESS)) <= 2 and len(blocked & set(UNWANTED)) >= 8
