@@ -18,7 +18,7 @@ Boundary = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-# A word or a line includes the white space that ends it, so the units of a text add up to all of it.
+# A word or a line includes the white space that ends it, so a text's units add up to all of it.
 UNITS: dict[str, Boundary] = {
     "code_point": lambda before, byte: (byte & 0xC0) != 0x80,
     "word": lambda before, byte: _IS_SPACE[before] & ~_IS_SPACE[byte],

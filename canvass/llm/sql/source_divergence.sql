@@ -10,7 +10,10 @@ WITH docs AS (
 ),
 uses AS MATERIALIZED (
     SELECT
-        doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        doc,
+        lang,
+        source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
     FROM docs
 ),
 kept AS (
