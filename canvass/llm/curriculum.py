@@ -46,7 +46,8 @@ def plan_mix(
 
     A source is read in a shuffled order, over and over, up to the document that brings it nearest
     to its target. A copy's position is the time at which the source's cumulative demand reaches
-    the middle of that copy. Documents are never cut, and a rerun gives the same plan.
+    the middle of that copy. A rerun gives the same plan. Documents are never cut, so a very long
+    one can put its source off target by up to half its length.
 
     There is a row per input row, with ``key`` (holding its ``id``), ``source``, ``size``,
     ``source_size``, ``target``, ``taken`` (all in words) and ``positions``. Null is a source like

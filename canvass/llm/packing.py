@@ -29,7 +29,8 @@ def pack_batches(
     batch takes as many sequences of a bucket as fit ``batch_tokens`` with their padding. They are
     taken in ``order``, by default a fixed shuffle, and only a bucket's last batch may be short.
     Batches are numbered in the order of their first sequences, so the buckets alternate and
-    training by ``batch_id`` follows a curriculum.
+    training by ``batch_id`` follows a curriculum. Documents that tie in ``order`` stay in the order
+    in which Spark reads them, which depends on their files: add the id to rule that out.
 
     The result has a row per piece and only these columns: the id, ``piece``, ``n_tokens``,
     ``padded_length``, ``batch_id``, ``slot`` (all counted from 0), and the piece's ``content``.

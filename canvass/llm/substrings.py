@@ -44,7 +44,7 @@ def remove_repeated_passages(
     Words compare exactly. The result has a row per input row and no other columns than these: the
     id, ``n_words``, ``n_removed``, the ``removed`` word spans, and as the text the kept words,
     joined by single spaces. Null texts become empty, texts shorter than the window lose nothing,
-    and a repeated row is a copy like any other.
+    and a repeated row is a copy like any other. A very long text is searched whole.
 
     A super-k-mer that would be alone in its bucket cannot hold a repeat, so its words never
     travel. A bucket of more than ``bucket_rows`` is counted in parts, whose distinct windows are

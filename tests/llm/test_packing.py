@@ -70,6 +70,13 @@ def test_batches_of_different_buckets_alternate_in_the_given_order(spark):
     assert [row.batch_id for row in packed.sort("doc_id").collect()] == [0, 1, 0, 2, 1, 1, 1, 3, 2]
 
 
+def test_ties_in_the_order_keep_the_order_of_the_input(spark):
+    docs = spark.range(8, 0, -1, numPartitions=3).selectExpr("id AS doc_id", "'a b' AS text")
+    packed = pack_batches(docs, max_length=2, batch_tokens=6, order=F.col("doc_id") % 2)
+    in_order = packed.sort("batch_id", "slot").collect()
+    assert [row.doc_id for row in in_order] == [8, 6, 4, 2, 7, 5, 3, 1]
+
+
 def test_a_sequence_must_fit_a_batch(spark):
     with pytest.raises(ValueError, match="must fit"):
         pack_batches(documents(spark, []), max_length=10, batch_tokens=9)
