@@ -19,6 +19,7 @@ from canvass.concurrency import side_by_side
 from canvass.election import CALENDAR, Calendar
 from canvass.functions.names import collated
 from canvass.sources.audit_log import AuditLog
+from canvass.sources.conversion import conform
 from canvass.sources.inputs import Inputs, Source
 from canvass.sources.runs import Run
 from canvass.sources.schemas import FACT_AUDIT_COLUMNS, PRECINCT_AUDIT_COLUMNS, schema_of
@@ -72,7 +73,7 @@ class Store:
         max_log_parts: int = 16,
     ) -> None:
         self.spark = spark
-        self._inputs = Inputs.of(source)
+        self._collation = Inputs.of(source).collation
         self._run = Run(spark, source, folder)
         self._run.pin("job", "store")
         self._batches = self._run.child("batches")
@@ -97,10 +98,14 @@ class Store:
     def submit_facts(
         self, name: str, requests: DataFrame, calendar: Calendar = CALENDAR
     ) -> DataFrame:
-        """Run fact requests in call order as the batch ``name``, and return their outcomes."""
+        """Run fact requests in call order as the batch ``name``, and return their outcomes.
+
+        Their times and counts may be text.
+        """
         batch = self.begin(name)
         if not batch.sealed:
-            precincts, requests = self.table("stored_precincts"), self.comparable(requests)
+            requests = self.comparable(conform(requests, "fact_requests"))
+            precincts = self.table("stored_precincts")
             change = replay_facts(self.table("stored_facts"), precincts, requests, calendar)
 
             def report() -> None:
@@ -127,7 +132,7 @@ class Store:
 
     def comparable(self, requests: DataFrame) -> DataFrame:
         """Requests with names that compare as those of the store's tables do."""
-        return collated(requests, self._inputs.collation) if self._inputs.collation else requests
+        return collated(requests, self._collation) if self._collation else requests
 
     def begin(self, name: str) -> Batch:
         """The sealed batch of that name if there is one, and otherwise the next batch to fill."""
@@ -169,7 +174,8 @@ class Store:
         return untouched.unionByName(self._read(batch, f"{name}_patch", name))
 
     def _read(self, batch: Batch, entry: str, name: str) -> DataFrame:
-        return read_table(self.spark, self._inputs.with_table(name, batch.path_of(entry)), name)
+        own = Inputs(tables={name: batch.path_of(entry)}, collation=self._collation)
+        return read_table(self.spark, own, name)
 
     def _log(self, name: str) -> AuditLog:
         return AuditLog(self._run, name, LOG_COLUMNS[name])

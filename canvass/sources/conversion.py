@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from canvass.election import CANDIDATES
 from canvass.functions.names import spelling
@@ -26,23 +26,21 @@ def conform(rows: DataFrame, name: str, *others: str, **renamed: str) -> DataFra
     mistake does not hold up the others.
     """
     declared = SCHEMAS[name]
+    # A request that was found malformed before must not pass for one with nulls.
+    others = (*others, *{MALFORMED}.intersection(rows.columns if name == "fact_requests" else ()))
     rows = rows.select(*(renamed.get(column, column) for column in declared.names), *others)
     if rows.columns != [*declared.names, *others]:
         rows = rows.toDF(*declared.names, *others)
+    if name == "fact_requests" and (texts := _unfit(rows, schema_of("old_ts", "ts", *COUNTERS))):
+        aimed = rows.withColumn("old_ts", F.when(F.col("op") != "insert", F.col("old_ts")))
+        rows = with_typed_values(aimed, [field.name for field in texts])
 
-    def fits(field: StructField) -> bool:
-        stored = rows.schema[field.name].dataType
-        may_be_wide = name == "vote_feed" and field.name in CANDIDATES.values()
-        return stored == field.dataType or (may_be_wide and stored == LongType())
+    def may_stay(field: StructField) -> bool:
+        is_wide = rows.schema[field.name].dataType == LongType()
+        return name == "vote_feed" and field.name in CANDIDATES.values() and is_wide
 
-    unfit = [field for field in declared if not fits(field)]
-    if name == "fact_requests":
-        lenient = [f for f in unfit if f.dataType != StringType() and f.name != "request_id"]
-        unfit = [field for field in unfit if field not in lenient]
-        if lenient:
-            aimed = rows.withColumn("old_ts", F.when(F.col("op") != "insert", F.col("old_ts")))
-            rows = with_typed_values(aimed, [field.name for field in lenient])
-    return rows.withColumns({f.name: _converted(rows, f) for f in unfit}) if unfit else rows
+    converted = {f.name: _converted(rows, f) for f in _unfit(rows, declared) if not may_stay(f)}
+    return rows.withColumns(converted) if converted else rows
 
 
 def with_typed_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,6 +69,10 @@ def from_text(text: Column, field: StructField) -> Column:
     return F.when(text.rlike(form), text.try_cast(field.dataType))
 
 
+def _unfit(rows: DataFrame, declared: StructType) -> list[StructField]:
+    return [field for field in declared if rows.schema[field.name].dataType != field.dataType]
+
+
 def _converted(rows: DataFrame, field: StructField) -> Column:
     original = spelling(rows, field.name)
     problem = F.format_string(f"cannot read '%s' as {field.name}", original.cast("string"))

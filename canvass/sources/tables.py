@@ -51,7 +51,7 @@ def stream_table(spark: SparkSession, source: Source, name: str, batch_bytes: in
     parent, slash, leaf = location.rpartition("/")
     # The file source takes a plain path for a folder. A one-item glob also matches a single file.
     pattern = f"{parent}{slash}{{{leaf}}}"
-    rows = reader.schema(_file_schema(spark, location, name)).parquet(pattern)
+    rows = reader.schema(_file_schema(spark, source, name)).parquet(pattern)
     return exact(_declared(rows, source, name))
 
 
@@ -63,7 +63,7 @@ def catalogued(spark: SparkSession, source: Source, name: str, table: str | None
     inputs = Inputs.of(source)
     if (location := inputs.location(name)).startswith(CATALOG):
         return inputs
-    schema = _file_schema(spark, location, name)
+    schema = _file_schema(spark, source, name)
     entered = metastore.register(spark, full_path(spark, location), schema, table)
     return inputs.with_table(name, CATALOG + entered)
 
@@ -98,7 +98,7 @@ def _stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     location = table_path(source, name)
     if location.startswith(CATALOG):
         return metastore.read_catalogued(spark, location.removeprefix(CATALOG))
-    schema = _file_schema(spark, location, name)
+    schema = _file_schema(spark, source, name)
     if LANE in schema.names:
         # Spark learns of buckets from the catalog alone.
         return _stored(spark, catalogued(spark, source, name), name)
@@ -107,20 +107,25 @@ def _stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def _declared(rows: DataFrame, source: Source, name: str, *others: str) -> DataFrame:
     inputs = Inputs.of(source)
-    renamed = {ours: theirs for ours, theirs in inputs.columns.items() if theirs in rows.columns}
+    stored = {column.lower() for column in rows.columns}
+    renamed = {ours: theirs for ours, theirs in inputs.columns.items() if theirs.lower() in stored}
     rows = conform(rows, name, *others, **renamed)
     return collated(rows, inputs.collation) if inputs.collation else rows
 
 
-def _file_schema(spark: SparkSession, path: str, name: str) -> StructType:
-    """The columns that the files have, and the declared ones that they lack, which read as null."""
+def _file_schema(spark: SparkSession, source: Source, name: str) -> StructType:
+    """The columns that the files have, and the declared ones that they lack, which read as null.
+
+    One that is said to go by another name has to be there.
+    """
+    path = table_path(source, name)
     try:
         version = fingerprint(spark, path)
     except FileNotFoundError:
         # The path is a pattern, or a folder that a stream waits for.
         version = uuid4().hex
     stored = _inferred(spark, path, version)
-    present = {column.lower() for column in stored.names}
+    present = {column.lower() for column in (*stored.names, *Inputs.of(source).columns)}
     return StructType([*stored, *(f for f in SCHEMAS.get(name, ()) if f.name not in present)])
 
 

@@ -125,3 +125,11 @@ def test_outputs_can_be_entered_as_a_database_for_the_next_job(spark, awkward, t
     assert_matches_sql(JOBS["rank_all"](spark, "catalog:published"), "rank_all", awkward)
     with pytest.raises(SystemExit, match="different table named published.vote_feed"):
         run("store_by_capture", tmp_path / "by_capture")
+
+
+def test_files_may_have_other_column_names_too(spark, awkward, tmp_path):
+    feed = read_feed(spark, awkward)
+    feed.withColumnRenamed("ts", "Timestamp").write.parquet(f"{tmp_path}/vote_feed.parquet")
+    assert bag(read_feed(spark, Inputs(str(tmp_path), columns={"ts": "timestamp"}))) == bag(feed)
+    with pytest.raises(AnalysisException, match="`ts`"):
+        read_feed(spark, Inputs(str(tmp_path), columns={"ts": "mistyped"}))
