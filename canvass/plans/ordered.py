@@ -111,12 +111,17 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     loose = {key: rows.schema[key].dataType for key in keys if is_collated(rows, key)}
     greatest = F.max(F.struct(*order, *(spelling(rows, key).alias(key) for key in loose)))
-    row = F.col("_row")
-    columns = [
-        *(row[key].cast(loose[key]).alias(key) if key in loose else key for key in keys),
-        *(row[column].alias(column) for column in order),
-    ]
-    if loose and len(loose) == len(keys):
-        spellings = rows.groupBy(*(spelling(rows, key) for key in keys))
-        rows = spellings.agg(greatest.alias("_row")).select(*columns)
-    return rows.groupBy(*keys).agg(greatest.alias("_row")).select(*columns)
+    values = [greatest[column].alias(column) for column in order]
+    if not loose:
+        return rows.groupBy(*keys).agg(*values)
+
+    def reduced(rows: DataFrame, grouping: Sequence[Column]) -> DataFrame:
+        hidden = [key.alias(f"_{name}") for name, key in zip(keys, grouping)]
+        spelled = [greatest[key].cast(kind).alias(key) for key, kind in loose.items()]
+        found = rows.groupBy(*hidden).agg(*spelled, *values)
+        others = {f"_{key}": key for key in keys if key not in loose}
+        return found.withColumnsRenamed(others).select(*keys, *order)
+
+    if len(loose) == len(keys):
+        rows = reduced(rows, [spelling(rows, key) for key in keys])
+    return reduced(rows, [F.col(key) for key in keys])
