@@ -41,35 +41,34 @@ def two_party_rows(feed: DataFrame) -> DataFrame:
 
 
 def check_all(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """One row for each of the three assertions."""
-    return check_rows(feed, calendar).union(check_monotonic(feed, calendar))
+    """One row for each of the three assertions, from one pass over the feed.
 
-
-def check_rows(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The ``totals`` and ``time_range`` checks, in one pass. Both hold for an empty feed."""
+    ``totals`` and ``time_range`` examine rows, and hold for an empty feed. ``monotonic`` says that
+    no count is lower after the pivot than before it. It examines the precincts that have rows on
+    both sides, and fails if there are none, since nothing was shown.
+    """
     faults = row_faults(calendar)
-    counted = feed.agg(
-        F.count("*").alias("examined"),
-        *[F.count_if(fault).alias(name) for name, fault in faults.items()],
-    ).unpivot("examined", list(faults), "check_name", "violations")
-    return _with_status(counted, F.col("violations") == 0)
-
-
-def check_monotonic(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The check that no count is lower after the pivot than before it.
+    tallies = [F.count_if(fault).alias(name) for name, fault in faults.items()]
+    precincts = _across_pivot(feed, calendar, F.count("*").alias("rows"), *tallies)
+
+    def check(name: str, examined: Column, violations: Column, fewest: int = 0) -> Column:
+        holds = (violations == 0) & (examined >= fewest)
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            F.when(holds, "TRUE").otherwise("FALSE").alias("status"),
+            examined.alias("examined"),
+            violations.alias("violations"),
+        )
 
-    It fails if no precinct has rows on both sides, since nothing was shown.
-    """
-    counted = _across_pivot(feed, calendar).agg(
-        F.lit("monotonic").alias("check_name"),
-        F.count("*").alias("examined"),
-        F.count_if(F.size("falls") > 0).alias("violations"),
+    checks = F.array(
+        *(check(name, sum_or_zero("rows"), sum_or_zero(name)) for name in faults),
+        check("monotonic", F.count("falls"), F.count_if(F.size("falls") > 0), fewest=1),
     )
-    return _with_status(counted, (F.col("violations") == 0) & (F.col("examined") > 0))
+    return precincts.agg(checks.alias("checks")).select(F.inline("checks"))
 
 
 def monotonic_violations(feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Each precinct and counter that fails ``check_monotonic``, with the two extremes."""
+    """Each precinct and counter that fails the ``monotonic`` check, with the two extremes."""
     return _across_pivot(feed, calendar).select("precinct", F.inline("falls"))
 
 
@@ -113,8 +112,11 @@ def _is_faulty(calendar: Calendar) -> Column:
     return F.greatest(*row_faults(calendar).values(), F.lit(False))
 
 
-def _across_pivot(feed: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per precinct seen on both sides, the counters that fall or lack a value on one side."""
+def _across_pivot(feed: DataFrame, calendar: Calendar, *tallies: Column) -> DataFrame:
+    """Per precinct, the ``tallies`` and as ``falls`` the counters that fall or lack a side's value.
+
+    ``falls`` is null unless the precinct has a name and was seen on both sides.
+    """
     before, after = F.col("ts") < moment(calendar.pivot), F.col("ts") > moment(calendar.pivot)
     extremes = [
         F.struct(
@@ -125,18 +127,6 @@ def _across_pivot(feed: DataFrame, calendar: Calendar) -> DataFrame:
         for counter in COUNTERS
     ]
     falls = F.filter("extremes", lambda e: F.coalesce(e.max_before > e.min_after, F.lit(True)))
-    return (
-        feed.where(filled("precinct"))
-        .groupBy("precinct")
-        .agg(
-            (F.bool_or(before) & F.bool_or(after)).alias("on_both_sides"),
-            F.array(*extremes).alias("extremes"),
-        )
-        .where("on_both_sides")
-        .select("precinct", falls.alias("falls"))
-    )
-
-
-def _with_status(counted: DataFrame, holds: Column) -> DataFrame:
-    status = F.when(holds, "TRUE").otherwise("FALSE").alias("status")
-    return counted.select("check_name", status, "examined", "violations")
+    seen = (F.bool_or(before) & F.bool_or(after)).alias("on_both_sides")
+    sides = feed.groupBy("precinct").agg(seen, F.array(*extremes).alias("extremes"), *tallies)
+    return sides.withColumn("falls", F.when(filled("precinct") & F.col("on_both_sides"), falls))

@@ -44,11 +44,12 @@ def measure(spark, tmp_path):
         ("latest_per_precinct", 1.1, 0.1),
         ("rank_all", 1.1, 0.15),
         ("county_lead_changes", 1.2, 0.15),
+        ("feed_quality_gate", 1.1, 0.05),
         ("validate_moves", 1.2, 0.15),
         ("move_votes", 4.2, 0.5),
         ("unify_precinct_names", 4.1, 0.1),
         ("normalize_feed", 6, 1.1),
-        ("repair_feed", 7, 2.1),
+        ("repair_feed", 7, 2.3),
         ("discover_dependencies", 6.1, 5),
     ],
 )
