@@ -3,7 +3,6 @@
 from random import Random
 
 import numpy as np
-import pytest
 
 from canvass.llm.boosting import BoostedTrees
 from canvass.llm.personal_data import find_personal_data, redact_personal_data, train_span_model
