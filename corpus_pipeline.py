@@ -4,6 +4,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given. An empty table passes through them all.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from canvass.llm.personal_data import redact_personal_data, train_span_model
 from canvass.llm.personal_examples import starter_examples
 from canvass.llm.repetition import drop_repetitive
 from canvass.llm.rows import spare_name
+from canvass.plans.staging import stage
 from canvass.sources.runs import open_run
 from canvass.sources.storage import fingerprint
 from canvass.sources.tables import table_path
@@ -26,12 +28,18 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates or repeated rows."""
+    """Keep the document with the smallest id of each group of near duplicates or repeated rows.
+
+    Texts are compared whole, however long. Null and empty ones resemble nothing, and so stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in place of personal data, and count ``n_chars`` anew. Every row stays."""
+    """Put placeholders in place of personal data, and count ``n_chars`` anew. Every row stays.
+
+    Null and empty texts are left as they are, and very long ones are searched whole.
+    """
     redacted = redact_personal_data(docs, train_span_model(starter_examples(spark)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -39,16 +47,29 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, as its source's weight asks, and sort into training order."""
+    """Take each document up to twice, as its source's weight asks, and sort into training order.
+
+    Null is a source of its own. Documents are taken whole, and never if they have no words.
+    """
     position = spare_name(docs)
     return lay_out(docs, tilting_mix(docs), position=position).drop(position)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Batch the documents by length. Batches follow the order in which they were stored."""
+    """Batch the documents by length, in the order in which they come or in which they were stored.
+
+    A very long text becomes several pieces. A null or empty one has a row, but is in no batch.
+    """
+    # A scan takes the largest files first, so the order of stored rows lies in their files' names.
     file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
-    stored = F.struct(file_number, F.input_file_block_start(), F.monotonically_increasing_id())
-    return pack_batches(docs, order=stored)
+    order = F.struct(file_number, F.input_file_block_start(), F.monotonically_increasing_id())
+    try:
+        docs.select(order)
+    except AnalysisException as problem:
+        if problem.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        docs = stage(docs)
+    return pack_batches(docs, order=order)
 
 
 STAGES = [
