@@ -15,6 +15,7 @@ from canvass.llm.rows import attach_by_key, one_per_key, row_key, uniform
 from canvass.llm.shingles import Similarity
 from canvass.plans.graphs import connected_components
 from canvass.plans.joins import keep_matching, match
+from canvass.plans.skew import might_occur
 from canvass.plans.staging import stage
 
 
@@ -30,7 +31,7 @@ def group_near_duplicates(
     A component is all that chains of verified links reach. Its id is the smallest among its
     documents, nulls last, and that document is the one ``kept``. A link goes unseen with no more
     than ``similarity.miss_chance``. A text without words is linked with nothing and so is kept.
-    Repeated rows are one document and get the same values.
+    Repeated rows are one document and get the same values. Very long texts are compared whole.
     """
     groups = _groups(docs, similarity, doc_id, text)
     return attach_by_key(docs, row_key(doc_id, text), groups)
@@ -82,8 +83,9 @@ def _label(rows: DataFrame, components: DataFrame, node: str = "node") -> DataFr
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     stars = stage(_stars(_table_keys(nodes)))
-    wanted = keep_matching(nodes.select("node", "key"), _ends(stars), "node")
-    texts = stage(match(texts, wanted, "key", "inner").dropDuplicates(["node"]).drop("key"), "zstd")
+    wanted = stage(keep_matching(nodes.select("node", "key"), _ends(stars), "node"))
+    likely = texts.where(might_occur(wanted, ["key"]))
+    texts = stage(one_per_key(likely, F.col("key"), wanted).drop("key"), "zstd")
     links = stage(_verify(stars, texts, similarity))
     components = connected_components(links)
 
@@ -137,8 +139,10 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    # Near copies compress so well that their stored size says nothing, so they are never broadcast.
     for end in "ab":
-        pairs = match(pairs, texts.withColumnRenamed("text", f"text_{end}"), {end: "node"})
+        named = texts.withColumnRenamed("text", f"text_{end}").hint("merge")
+        pairs = match(pairs, named, {end: "node"})
     return pairs.where(similarity.holds("text_a", "text_b")).select("a", "b")
 
 

@@ -45,14 +45,15 @@ def attach_by_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
 def one_per_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """For each row of ``table``, one of the ``rows`` that has its ``key``, with its other columns.
 
-    Repeated rows are merged before the shuffle, and the join reuses that shuffle.
+    Repeated rows are merged before the shuffle, and the join reuses that shuffle. The rows are
+    never broadcast, since texts can be far larger than their files.
     """
     ours = spare_name(rows)
     theirs = f"{ours}_"
     packed = _packed(table).toDF(ours, theirs)
     # Keys that differ in type, if only by what may be null, would be cast and shuffled again.
     keyed = rows.withColumn(ours, key.cast(packed.schema[ours].dataType))
-    joined = keyed.dropDuplicates([ours]).join(packed, ours)
+    joined = keyed.dropDuplicates([ours]).hint("merge").join(packed, ours)
     return attach(joined, F.col(theirs)).drop(ours, theirs)
 
 

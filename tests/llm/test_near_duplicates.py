@@ -1,12 +1,14 @@
 """The groups equal those from comparing every pair, though few pairs are compared."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from canvass.llm import near_duplicates
 from canvass.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from canvass.llm.shingles import Similarity
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, prose
+from tests.test_scaling import inputs_of, operators
 
 
 def assert_exact(spark, texts, shingle):
@@ -68,3 +70,22 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_the_default_tables_rarely_miss():
     assert Similarity().miss_chance < 1e-5
+
+
+def test_texts_are_not_broadcast_however_small_their_files(spark, tmp_path, monkeypatch):
+    original, plans, write = prose(1, 2000), [], DataFrameWriter.parquet
+    copies = documents(spark, [edited(original, seed, 1) for seed in range(2000)])
+    copies.write.parquet(f"{tmp_path}/copies", compression="zstd")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 10**6
+
+    def record(writer, *arguments, **options):
+        plans.append(operators(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    drop_near_duplicates(spark.read.parquet(f"{tmp_path}/copies")).write.parquet(f"{tmp_path}/kept")
+    assert spark.read.parquet(f"{tmp_path}/kept").count() == 1
+    for plan in plans:
+        for index, (_, text) in enumerate(plan):
+            if text.startswith("BroadcastExchange"):
+                assert "text#" not in inputs_of(plan, index)[0]
