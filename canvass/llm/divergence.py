@@ -86,31 +86,22 @@ def term_profiles(
         .groupBy("term", *_GROUP)
         .agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents"))
     )
-    kept = counts.groupBy("lang", "term").agg(
-        F.sum("uses").alias("lang_uses"),
-        F.min("source").alias("first_source"),
-        (F.sum("documents") >= min_documents).alias("common"),
+    kept = stage(
+        counts.groupBy("term", "lang")
+        .agg(F.sum("uses").alias("lang_uses"), F.sum("documents").alias("spread"))
+        .where(F.col("spread") >= min_documents)
     )
-    used = stage(
-        match(counts, kept.where("common"), ["term", "lang"], "inner")
-        .withColumn("first", F.col("source") == F.col("first_source"))
-        .select(*_GROUP, "term", "uses", "lang_uses", "first")
+    used = stage(match(counts, kept, ["term", "lang"], "inner").drop("documents", "spread"))
+    languages = kept.groupBy("lang").agg(
+        F.count("*").alias("n_terms"), F.sum("lang_uses").alias("lang_total")
     )
     sizes = (
         used.unionByName(named.select(*_GROUP), allowMissingColumns=True)
         .groupBy(*_GROUP)
-        .agg(
-            F.zeroifnull(F.sum("uses")).alias("total"),
-            F.count("uses").alias("postings"),
-            F.count_if("first").alias("n_terms"),
-        )
-    )
-    language = Window.partitionBy("lang")
-    groups = stage(
-        sizes.withColumn("n_terms", F.sum("n_terms").over(language))
-        .withColumn("lang_total", F.sum("total").over(language))
-        .withColumn("baseline", _share(F.lit(0), "total"))
+        .agg(F.sum("uses").alias("total"), F.count("uses").alias("postings"))
     )
+    totalled = match(sizes, languages, "lang").fillna(0)
+    groups = stage(totalled.withColumn("baseline", _share(F.lit(0), "total")))
     postings = match(used, groups, _GROUP).select(
         *_GROUP,
         "term",
@@ -121,7 +112,7 @@ def term_profiles(
 
 
 def source_distances(
-    profiles: Profiles, *, block_sources: int = 256, task_postings: int = 500_000
+    profiles: Profiles, *, block_sources: int = 128, task_postings: int = 2**15
 ) -> DataFrame:
     """For each group and each ``peer`` of its language, the gaps of all kept terms as ``value``.
 
