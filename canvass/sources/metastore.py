@@ -3,12 +3,13 @@
 import json
 from hashlib import sha256
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canvass.sources.schemas import LANE
-from canvass.sources.storage import fingerprint
+from canvass.sources.storage import fingerprint, same_path
 
 # The table property that holds the metadata of the column ``lane``, which DDL cannot declare.
 _LAYOUT = "canvass.layout"
@@ -31,17 +32,11 @@ def register(spark: SparkSession, path: str, schema: StructType, table: str | No
     Nothing is copied, and dropping the table leaves the files alone. The default name depends on
     the files as they are now, so it never stands for an outdated list of them.
     """
-    files = fingerprint(spark, path)
-    table = table or f"default.canvass_{sha256(files.encode()).hexdigest()[:16]}"
-    if spark.catalog.tableExists(table):
-        if catalog_fingerprint(spark, table) != files:
-            raise FileExistsError(f"the catalog has a different table named {table}")
-        return table
-    clauses = [f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"]
-    if layout := layout_of(schema):
-        clauses.append(f"CLUSTERED BY ({LANE}) SORTED BY ({LANE}) INTO {layout['buckets']} BUCKETS")
-        clauses.append(f"TBLPROPERTIES ('{_LAYOUT}' = {_quoted(json.dumps(layout))})")
-    _run(spark, " ".join([*clauses, f"LOCATION {_quoted(path)}"]), table)
+    table = table or f"default.canvass_{sha256(fingerprint(spark, path).encode()).hexdigest()[:16]}"
+    if not spark.catalog.tableExists(table):
+        _create(spark, table, path, schema)
+    if (location := _location(spark, table)) is None or not same_path(spark, location, path):
+        raise FileExistsError(f"the catalog has a different table named {table}")
     return table
 
 
@@ -53,14 +48,30 @@ def layout_of(schema: StructType) -> dict:
 
 def catalog_fingerprint(spark: SparkSession, table: str) -> str:
     """A text that changes with a table: from its files, or from its rows if it has no location."""
-    details = _run(spark, "DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", table).collect()
-    for name, value, _ in details:
-        if name == "Location" and "/" in value:
-            return fingerprint(spark, value)
+    if location := _location(spark, table):
+        return fingerprint(spark, location)
     checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
     return str(tuple(spark.table(table).agg(F.count("*"), checksum).first()))
 
 
+def _create(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
+    clauses = [f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"]
+    if layout := layout_of(schema):
+        clauses.append(f"CLUSTERED BY ({LANE}) SORTED BY ({LANE}) INTO {layout['buckets']} BUCKETS")
+        clauses.append(f"TBLPROPERTIES ('{_LAYOUT}' = {_quoted(json.dumps(layout))})")
+    try:
+        _run(spark, " ".join([*clauses, f"LOCATION {_quoted(path)}"]), table)
+    except AnalysisException as problem:
+        # Another job may have got there first, which even IF NOT EXISTS does not always forgive.
+        if problem.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
+
+
+def _location(spark: SparkSession, table: str) -> str | None:
+    details = _run(spark, "DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", table).collect()
+    return next((value for name, value, _ in details if name == "Location" and "/" in value), None)
+
+
 def _run(spark: SparkSession, statement: str, table: str) -> DataFrame:
     return spark.sql(statement, args={"table": table})
 

@@ -151,6 +151,11 @@ def full_path(spark: SparkSession, path: str) -> str:
     return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
 
 
+def same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two full paths lead to the same place."""
+    return _hadoop_path(spark, one).equals(_hadoop_path(spark, other))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file or folder is replaced, grows or shrinks."""
     files, location = _file_system(spark, path), _hadoop_path(spark, path)

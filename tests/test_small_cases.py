@@ -56,6 +56,26 @@ CASES = {
             *((request_id, 5, NO_ANCHOR) for request_id in (4, 5, 6, 7)),
         ],
     ),
+    "move_request_outcomes": (
+        {
+            "vote_feed": HISTORY,
+            "move_requests": rows(
+                "request_id precinct ts from_candidate vote_num",
+                (1, "A", T2, "Amber", 5),
+                (2, "A", T2, "Cobalt", 5),
+                (3, "A", T3, "Cobalt", 1),
+                (4, "B", T2, "Amber", None),
+                (5, "C", T2, "Other", 0),
+            ),
+        },
+        [
+            (1, "rejected", "not_enough_votes"),
+            (2, "applied", None),
+            (3, "rejected", "batch_conflict"),
+            (4, "rejected", "missing_argument"),
+            (5, "rejected", "wrong_candidate"),
+        ],
+    ),
     "precinct_audit_log": (
         {
             "stored_precincts": rows("precinct geo", ("A", "GA"), ("B", "GB"), ("C", "GC")),
