@@ -18,6 +18,9 @@ _SHORT_GRAM, _LONG_GRAM = 2, 4
 # A template of fewer words is a name and must stand word for word. A notice may have been edited.
 _NOTICE_WORDS = 10
 
+# Notices are compared only with those that touch the same stretch of this many words.
+_STRETCH_WORDS = 256
+
 # Templates of more characters than this in all are joined by a shuffle, not a broadcast.
 _BROADCAST_CHARS = 1_000_000
 
@@ -37,11 +40,13 @@ def scan_licenses(
     less its place in the template. Words put into or left out of a notice move its later votes to
     another diagonal, so diagonals up to ``max_shift`` apart are merged. The merged votes are then
     verified as one span: its ``score`` is the share of words that agree, in order, between span
-    and template. Names need 1, and notices ``min_score``. Of overlapping notices the best stays.
+    and template. Names need 1, and notices ``min_score``. Of overlapping notices the best stays,
+    or all those that tie for best.
 
     A match has ``start`` and exclusive ``end`` in words from 0, ``template``, ``label`` and
     ``score``. Case in A to Z and ASCII punctuation are ignored. A null or empty text has no words
     and an empty list, and repeated rows get the same list. A template needs two words to match.
+    A very long text is scanned whole, in time that is linear in its words and its matches.
     """
     key = row_key(doc_id, text)
     votes = _votes(docs.select(key.alias("key"), F.col(text).alias("text")), templates)
@@ -50,16 +55,17 @@ def scan_licenses(
         "struct<start: long, end: long, template: string, label: string, score: double>"
     )
     is_notice = F.col("template.length") >= _NOTICE_WORDS
-    names, notices = (F.collect_list(F.when(kind, found)) for kind in (~is_notice, is_notice))
+    passes = F.col("score") >= F.when(is_notice, min_score).otherwise(1)
+    passed = spans.where(passes | F.isnull("template"))
     matches = (
-        spans.where(F.col("score") >= F.when(is_notice, min_score).otherwise(1))
-        .groupBy("key")
-        .agg(names.alias("names"), notices.alias("notices"))
-        .select("key", F.sort_array(F.concat("names", _best(F.col("notices")))).alias("licenses"))
+        _unbeaten(passed.withColumns({"found": F.when(passes, found), "is_notice": is_notice}))
+        .groupBy("key", "n_words")
+        .agg(F.sort_array(F.collect_list("found")).alias("licenses"))
+    )
+    scanned = attach_by_key(docs, key, matches)
+    return scanned.withColumns(
+        {"n_words": F.zeroifnull("n_words"), "licenses": F.coalesce("licenses", F.array())}
     )
-    counted = docs.withColumn("n_words", F.size(split_words(text, _WORD)).cast("long"))
-    scanned = attach_by_key(counted, key, matches)
-    return scanned.withColumn("licenses", F.coalesce("licenses", F.array()))
 
 
 def _grams(texts: DataFrame, position: str) -> DataFrame:
@@ -67,7 +73,8 @@ def _grams(texts: DataFrame, position: str) -> DataFrame:
     split = texts.withColumn("text", split_words(ascii_lower("text"), _WORD))
     shifted = [F.slice("text", i + 1, F.size("text")).alias(f"w{i}") for i in range(_LONG_GRAM)]
     grams = F.posexplode(F.arrays_zip(*shifted)).alias(position, "gram")
-    return split.select("*", grams).drop("text")
+    counted = split.withColumn("n_words", F.size("text").cast("long"))
+    return counted.select("*", grams).drop("text")
 
 
 def _first_words(width: int) -> list[Column]:
@@ -99,19 +106,25 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _votes(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """Per text, template and diagonal, the ``offsets`` in the template of the grams they share."""
+    """Per text, template and diagonal, the ``offsets`` in the template of the grams they share.
+
+    A text's first word also votes for no template, which carries its ``n_words`` to the result.
+    """
     known = _template_grams(texts.sparkSession, templates)
     if sum(len(template.text) for template in templates) <= _BROADCAST_CHARS:
         known = F.broadcast(known)
     else:
         known = known.hint("merge")
     hashes = F.explode(F.array(_gram_hash(_SHORT_GRAM), _gram_hash(_LONG_GRAM)))
+    agrees = _gram_words(F.col("template.width")) == F.col("expected")
+    diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
     return (
         _grams(texts, "position")
         .withColumn("hash", hashes)
-        .join(known, "hash")
-        .where(_gram_words(F.col("template.width")) == F.col("expected"))
-        .groupBy("key", "template", (F.col("position") - F.col("offset")).alias("diagonal"))
+        .join(known, "hash", "left")
+        .where((F.isnotnull("offset") & agrees) | (F.col("position") == 0))
+        .withColumns({name: F.when(agrees, F.col(name)) for name in ("template", "offset")})
+        .groupBy("key", "n_words", "template", diagonal)
         .agg(F.collect_set("offset").alias("offsets"))
     )
 
@@ -128,14 +141,14 @@ def _merge_diagonals(diagonals: DataFrame, max_shift: int) -> DataFrame:
     return (
         diagonals.withColumn("apart", diagonal - F.lag(diagonal).over(in_order) > reach)
         .withColumn("run", F.count_if("apart").over(in_order))
-        .groupBy("key", "template", "run")
+        .groupBy("key", "n_words", "template", "run")
         .agg(F.sort_array(F.flatten(F.collect_list(votes))).alias("votes"))
     )
 
 
 def _verified(runs: DataFrame) -> DataFrame:
     """Follow the votes that advance in both text and template, and count the words they cover."""
-    width, first = F.col("template.width"), F.col("votes")[0]
+    width, first = F.col("template.width"), F.get("votes", 0)
 
     def follow(chain: Column, vote: Column) -> Column:
         gain = F.least(width, *(vote[side] - chain[side] for side in ("position", "offset")))
@@ -147,11 +160,21 @@ def _verified(runs: DataFrame) -> DataFrame:
     return runs.withColumn("chain", chain).withColumns({"start": start, "end": end, "score": score})
 
 
-def _best(notices: Column) -> Column:
-    """The notices that no better one overlaps: related licenses share most of their wording."""
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """Drop the notices that a better one overlaps: related licenses share most of their wording."""
+    found, is_notice = F.col("found"), F.col("is_notice")
 
-    def beats(rival: Column, notice: Column) -> Column:
-        overlaps = (rival["start"] < notice["end"]) & (notice["start"] < rival["end"])
-        return overlaps & (rival["score"] > notice["score"])
+    def beats(rival: Column) -> Column:
+        overlaps = (rival["start"] < found["end"]) & (found["start"] < rival["end"])
+        return overlaps & (rival["score"] > found["score"])
 
-    return F.filter(notices, lambda notice: ~F.exists(notices, lambda rival: beats(rival, notice)))
+    touched = F.sequence(*(F.floor(found[side] / _STRETCH_WORDS) for side in ("start", "end")))
+    rivals = F.collect_list(F.when(is_notice, found)).over(Window.partitionBy("key", "stretch"))
+    return (
+        matches.repartition("key")
+        .withColumn("stretch", F.explode_outer(touched))
+        .withColumn("rivals", rivals)
+        .groupBy("key", "n_words", "found")
+        .agg(F.count_if(is_notice & F.exists("rivals", beats)).alias("defeats"))
+        .where(F.col("defeats") == 0)
+    )

@@ -1,7 +1,10 @@
 """License names are found exactly, and notices in spite of edits."""
 
+import time
+from difflib import SequenceMatcher
 from random import Random
 
+from canvass.llm import licenses
 from canvass.llm.license_templates import BASE_NAMES, NOTICES, Template
 from canvass.llm.licenses import scan_licenses
 from tests.llm import brute_force
@@ -49,3 +52,43 @@ def test_copies_stay_apart_and_the_closest_relative_wins(spark):
     twice, lesser = scan(spark, f"{NOTICE['bsd']} {NOTICE['bsd']}", NOTICE["lgpl"])
     assert [match["start"] for match in twice] == [0, 21]
     assert {match["label"] for match in lesser} == {"lgpl"}
+
+
+def test_edited_notices_score_what_aligning_them_gives(spark):
+    random, words, texts, expected = Random(2), prose(3, 80).split(), [], []
+    for seed in range(150):
+        text = list(words)
+        for place in sorted(random.sample(range(80), seed % 12), reverse=True):
+            text[place : place + random.randrange(3)] = ["new"] * random.randrange(3)
+        texts.append(["before"] * (seed % 5) + text)
+        aligned = SequenceMatcher(None, texts[-1], words).get_matching_blocks()
+        runs = [run for run in aligned if run.size >= 4]
+        start, end = runs[0].a, runs[-1].a + runs[-1].size
+        score = sum(run.size for run in runs) / max(len(words), end - start)
+        expected.append([(start, end, score)] * (score >= 0.7))
+    found = scan(spark, *map(" ".join, texts), templates=[Template("own", "own", " ".join(words))])
+    assert [[(m["start"], m["end"], m["score"]) for m in matches] for matches in found] == expected
+    assert 0 < expected.count([]) < 50
+
+
+def test_templates_too_large_to_broadcast_find_the_same(spark, monkeypatch):
+    texts = [*ODD_TEXTS, f"Under the MIT License. {NOTICE['mit']}"]
+    broadcast = scan(spark, *texts)
+    monkeypatch.setattr(licenses, "_BROADCAST_CHARS", 0)
+    assert scan(spark, *texts) == broadcast and len(broadcast[-1]) == 2
+
+
+def test_notices_that_tie_both_stay(spark):
+    templates = [Template(name, name, prose(4, 30)) for name in "ab"]
+    (found,) = scan(spark, f"{prose(5, 250)} {prose(4, 30)}", templates=templates)
+    assert [(match["start"], match["label"]) for match in found] == [(250, "a"), (250, "b")]
+
+
+def test_a_text_of_very_many_notices_takes_linear_time(spark):
+    def seconds(copies):
+        start = time.perf_counter()
+        (found,) = scan(spark, f"{NOTICE['bsd']} " * copies)
+        assert len(found) == copies
+        return time.perf_counter() - start
+
+    assert 12 * seconds(4000) > seconds(32_000)
