@@ -1,8 +1,10 @@
 """Counting the tokens of documents, encoding only the texts that no earlier run has met."""
 
 from collections.abc import Callable
+from dataclasses import astuple
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +84,14 @@ def _misses(texts: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    # A worker keeps a broadcast value from task to task, and with it the loaded tokenizer.
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    counted = text_udf(lambda part: {"n_tokens": shared.value.count(part)}, "n_tokens long")
+    # A broadcast may hold plain values only, since executors need not have this package.
+    shared = texts.sparkSession.sparkContext.broadcast({"file": astuple(vocabulary)})
+
+    def count(part: pa.Array) -> dict:
+        # A worker keeps the value from task to task, and with it the tokenizer that it loaded.
+        if "counter" not in (kept := shared.value):
+            kept["counter"] = Vocabulary(*kept["file"]).counter()
+        return {"n_tokens": kept["counter"](part)}
+
+    counted = text_udf(count, "n_tokens long")
     return texts.select("digest", counted("text")["n_tokens"].alias("n_tokens"))

@@ -5,7 +5,7 @@ import os
 from base64 import b64decode
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
 from hashlib import sha256
 from importlib import metadata
 from pathlib import Path
@@ -66,19 +66,14 @@ class Vocabulary:
         setup = json.dumps([self.library, metadata.version(self.library), self.pattern])
         return sha256(setup.encode() + self.content).hexdigest()
 
-    @cached_property
-    def count(self) -> Counter:
-        """A function from texts, none of them null, to their numbers of tokens."""
+    def counter(self) -> Counter:
+        """Load the tokenizer, as a function from texts other than null to their numbers of tokens."""
         if self.library == "tokenizers":
             return _json_counter(self.content)
         if self.library == "sentencepiece":
             return _piece_counter(self.content)
         return _rank_counter(self.content, self.pattern)
 
-    def __reduce__(self) -> tuple:
-        """Only the file travels. Each process loads a tokenizer of its own from it."""
-        return type(self), (self.library, self.content, self.pattern)
-
 
 def _json_counter(content: bytes) -> Counter:
     from tokenizers import Tokenizer

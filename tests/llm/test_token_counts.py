@@ -30,7 +30,7 @@ FRAGMENTS = [
     *("'s", "'re", "'ll", "  ", "\n\n", " the", "ing", "<|endoftext|>", "<|endoftext"),
 ]
 
-vocabulary = cache(Vocabulary.read)
+vocabulary, counter = cache(Vocabulary.read), cache(Vocabulary.counter)
 
 
 @cache
@@ -68,7 +68,7 @@ def test_counts_equal_those_of_the_library(spark, tmp_path, name):
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 def test_counting_between_seams_changes_no_count(texts):
-    assert list(vocabulary(BYTE_LEVEL).count(pa.array(texts))) == expected(texts)
+    assert list(counter(vocabulary(BYTE_LEVEL))(pa.array(texts))) == expected(texts)
 
 
 @pytest.mark.parametrize(
@@ -90,7 +90,7 @@ def test_other_setups_are_counted_as_whole_texts_would_be(change):
     tokenizer = Tokenizer.from_str(json.dumps(setup))
     tokenizer.no_truncation()
     changed = Vocabulary("tokenizers", json.dumps(setup).encode())
-    assert list(changed.count(pa.array([text]))) == [len(tokenizer.encode(text).ids)]
+    assert list(changed.counter()(pa.array([text]))) == [len(tokenizer.encode(text).ids)]
     assert changed.version != vocabulary(BYTE_LEVEL).version
 
 
