@@ -67,7 +67,7 @@ class Vocabulary:
         return sha256(setup.encode() + self.content).hexdigest()
 
     def counter(self) -> Counter:
-        """Load the tokenizer, as a function from texts other than null to their numbers of tokens."""
+        """Load the tokenizer, as a function from texts other than null to their token counts."""
         if self.library == "tokenizers":
             return _json_counter(self.content)
         if self.library == "sentencepiece":
