@@ -10,6 +10,9 @@ from canvass.plans.joins import match
 from canvass.plans.ordered import fold_preceding
 from canvass.plans.staging import stage
 
+# So many keys at most are spread over lanes. Any other then has under a thousandth of the rows.
+_MOST_CROWDED = 1000
+
 
 def row_key(doc_id: str, content: str) -> Column:
     """A key that is never null, and that tells documents apart even if their ids do not."""
@@ -42,6 +45,29 @@ def attach_by_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return attach(joined, F.col(theirs)).drop(ours, theirs)
 
 
+def attach_by_crowded_key(
+    rows: DataFrame, key: Column, table: DataFrame, sizes: DataFrame, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """``attach_by_key`` where very many rows may share a key. ``sizes`` has each key's ``count``.
+
+    Copies compress so well that adaptive execution does not see their skew. So the rows of a key
+    that has more than ``task_rows`` are dealt into lanes, each with its own row of the table.
+    """
+    oversized = sizes.where(F.col("count") > task_rows)
+    if not (crowded := oversized.orderBy(F.desc("count")).take(_MOST_CROWDED)):
+        return attach_by_key(rows, key, table)
+    keys, most_lanes = [row["key"] for row in crowded], -(-crowded[0]["count"] // task_rows)
+
+    def lanes(of: Column) -> Column:
+        return F.when(of.isin(keys), most_lanes).otherwise(1)
+
+    lane = spare_name(table)
+    copies = table.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes(F.col("key")) - 1)))
+    per_lane = copies.withColumn("key", F.struct("key", lane)).drop(lane)
+    dealt = F.struct(key.alias("key"), (F.spark_partition_id() % lanes(key)).alias(lane))
+    return attach_by_key(rows, dealt, per_lane)
+
+
 def one_per_key(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """For each row of ``table``, one of the ``rows`` that has its ``key``, with its other columns.
 

@@ -8,14 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm.rows import attach_by_key
+from canvass.llm.rows import attach_by_crowded_key
 from canvass.llm.vocabularies import Vocabulary
 from canvass.llm.words import text_udf
+from canvass.plans import TASK_ROWS
 from canvass.plans.skew import might_occur
 from canvass.plans.staging import stage
 from canvass.sources.storage import Folder, scratch_path
 
-_ENTRY = "digest binary, n_tokens long, tokenizer string, batch string"
+_ENTRY = "digest binary, n_tokens long, batch string"
 
 
 class TokenCache:
@@ -32,16 +33,24 @@ class TokenCache:
         """Whether a tokenizer has stored anything here."""
         return bool(self._folder.names(f"tokenizer={version}/batch=*"))
 
-    def counts(self, version: str) -> DataFrame:
-        """One row of ``digest`` and ``n_tokens`` per text, for a tokenizer that the cache knows."""
-        entries = self._folder.spark.read.schema(_ENTRY).parquet(self._folder.path)
-        own = entries.where(F.col("tokenizer") == version)
+    def look_up(self, version: str, digests: DataFrame) -> DataFrame:
+        """Each of the distinct ``digests`` with its ``n_tokens``, which is null for a miss.
+
+        Entries that nobody asks for are passed over in the scan. So a small delivery shuffles
+        about as many rows as it has, however large the cache has grown.
+        """
+        asked = digests.withColumn("n_tokens", F.lit(None).cast("long"))
+        if not self.knows(version):
+            return asked
+        entries = self._folder.read(f"tokenizer={version}", _ENTRY).select(*asked.columns)
+        likely = entries.where(might_occur(digests, ["digest"]))
         # Runs that overlap in time may both have stored a text.
-        return own.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+        counts = likely.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+        return stage(digests.join(counts, "digest", "left"))
 
-    def append(self, version: str, counts: DataFrame) -> None:
-        """Store rows of ``digest`` and ``n_tokens`` as a new batch."""
-        self._folder.child(f"tokenizer={version}").publish(f"batch={uuid4().hex}", counts)
+    def append(self, version: str, counts: DataFrame) -> DataFrame:
+        """Store rows of ``digest`` and ``n_tokens`` as a new batch; return them as read back."""
+        return self._folder.child(f"tokenizer={version}").publish(f"batch={uuid4().hex}", counts)
 
 
 def unify_line_ends(text: Column) -> Column:
@@ -56,31 +65,36 @@ def count_tokens(
     *,
     normalise: Callable[[Column], Column] = lambda text: text,
     text: str = "text",
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Add the ``n_bytes`` and ``n_tokens`` of each whole text, and bring the cache up to date.
 
     A text is normalised by making null empty and then by ``normalise``. That form is both counted
     and known by its SHA-256, so one cache serves any normalisation. Each distinct text that the
     cache lacks is encoded once, however many rows have it, and all counts are then read from the
-    cache. The text column itself is left as it is.
+    cache. The text column itself is left as it is. More than ``task_rows`` copies of one text get
+    their count in several tasks.
 
     Null and empty texts have 0 tokens, repeated rows agree, and a very long text counts in full.
     """
     version, content = vocabulary.version, normalise(F.coalesce(text, F.lit("")))
     digest = F.unhex(F.sha2(content, 256))
     texts = docs.select(digest.alias("digest"), content.alias("text"))
-    if not cache.knows(version):
-        cache.append(version, _encoded(texts.dropDuplicates(["digest"]), vocabulary))
-    elif not (misses := _misses(texts, cache.counts(version))).isEmpty():
-        # Texts that are known stay out of the shuffle, and copies are merged before it.
-        likely = texts.where(might_occur(misses, ["digest"])).dropDuplicates(["digest"])
-        cache.append(version, _encoded(likely.join(misses, "digest", "left_semi"), vocabulary))
+    copies = stage(texts.groupBy("digest").count())
+    found = cache.look_up(version, copies.select("digest"))
+    counts, misses = found.dropna(), found.where(F.isnull("n_tokens"))
+    if not misses.isEmpty():
+        fresh = _encoded(_texts_of(misses, texts), vocabulary)
+        counts = counts.union(cache.append(version, fresh))
     sized = docs.withColumn("n_bytes", F.octet_length(content).cast("long"))
-    return attach_by_key(sized, digest, cache.counts(version).withColumnRenamed("digest", "key"))
+    counts, copies = (rows.withColumnRenamed("digest", "key") for rows in (counts, copies))
+    return attach_by_crowded_key(sized, digest, counts, copies, task_rows)
 
 
-def _misses(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    return stage(texts.select("digest").distinct().join(counts, "digest", "left_anti"))
+def _texts_of(misses: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text per miss. Known texts stay out of the shuffle, and copies are merged before it."""
+    likely = texts.where(might_occur(misses, ["digest"])).dropDuplicates(["digest"])
+    return likely.join(misses, "digest", "left_semi")
 
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -3,7 +3,8 @@
 import json
 import os
 from base64 import b64decode
-from functools import cache
+from collections import Counter
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
@@ -18,12 +20,16 @@ from tokenizers import Tokenizer
 from canvass.llm.jobs import token_count_report
 from canvass.llm.token_counts import TokenCache, count_tokens, unify_line_ends
 from canvass.llm.vocabularies import BYTE_LEVEL_PATTERN, Vocabulary
+from tests import compare
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose
 from tests.made_up import read_rows
 from tests.test_stored_outputs import files
+from tests.volumes import volume_of
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Pieces that put every kind of character on either side of a possible cut.
 FRAGMENTS = [
     *"aZ09'.,<|> \t\r\n\x0b\x1c\x85\xa0᠎  　éàя中́😀",
@@ -121,6 +127,31 @@ def test_stored_counts_are_trusted_also_if_two_runs_stored_them(spark, tmp_path)
     assert counted(spark, ["known", "the"], tmp_path) == [777, 1]
 
 
+def test_a_small_delivery_does_not_shuffle_a_large_cache(spark, tmp_path):
+    # Made-up counts: the text "7" has seven tokens, and so on.
+    entries = spark.range(200_000).selectExpr("unhex(sha2(string(id), 256)) digest", "id n_tokens")
+    stored, tokens = TokenCache(spark, f"{tmp_path}/cache"), vocabulary(BYTE_LEVEL)
+    stored.append(tokens.version, entries)
+    texts = ["7", "199999", "the", "7"]
+    with compare.settings(spark, NO_BROADCASTS):
+        count = partial(count_tokens, documents(spark, texts), tokens, stored)
+        assert volume_of(spark, tmp_path, count).shuffled < 200_000 / 50
+    assert counted(spark, texts, tmp_path / "cache") == [7, 199_999, 1, 7]
+
+
+def test_the_copies_of_a_crowded_text_get_their_count_in_many_tasks(spark, tmp_path):
+    text = "CASE id % 3 WHEN 0 THEN 'the' WHEN 1 THEN NULL ELSE string(id) END AS text"
+    docs = spark.range(3000, numPartitions=10).selectExpr("id", text, "id AS key", "id AS count")
+    many_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    stored = TokenCache(spark, str(tmp_path))
+    rows = count_tokens(docs, vocabulary(BYTE_LEVEL), stored, task_rows=100)
+    with compare.settings(spark, NO_BROADCASTS | many_tasks):
+        rows = sorted(rows.withColumn("task", F.spark_partition_id()).collect())
+    assert [(row.id, row.key, row["count"]) for row in rows] == [(n, n, n) for n in range(3000)]
+    assert [row.n_tokens for row in rows] == expected(row.text for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 400
+
+
 def test_a_batch_that_failed_leaves_no_entries(spark, tmp_path):
     stored, version = TokenCache(spark, str(tmp_path)), vocabulary(BYTE_LEVEL).version
     failing = spark.range(4, numPartitions=4).selectExpr(
