@@ -70,7 +70,7 @@ def _change_precinct(request: dict, precincts: dict, facts: dict) -> dict:
     if new is None or (new != old and (new in precincts or facts[old])):
         return {"status": REJECTED}
     if op == INSERT:
-        precincts[new] = {"first_name": new, "updates": 0}
+        precincts[new] = {"first_name": request["first_name"], "updates": 0}
     else:
         precincts[new] = precincts.pop(old)
         precincts[new]["updates"] += 1

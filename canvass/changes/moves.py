@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canvass.changes.batch import APPLIED, CONFLICT, REJECTED, applied, conclude, first_come
 from canvass.changes.ledgers import settle_moves
 from canvass.election import CANDIDATES, COBALT, COUNTERS, PRECINCT_TIE
-from canvass.functions.names import exact, one_of
+from canvass.functions.names import one_of
 from canvass.functions.nulls import filled
 from canvass.functions.times import epoch_micros
 from canvass.functions.votes import leader, margin, wide
@@ -19,6 +19,7 @@ from canvass.plans.dominance import count_below
 from canvass.plans.joins import flag_matching, keep_matching, match
 from canvass.plans.sequential import replay_in_order
 from canvass.plans.skew import look_up, might_occur
+from canvass.plans.spellings import one_spelling
 from canvass.plans.staging import stage
 from canvass.plans.timelines import Timelines
 from canvass.sources.schemas import READING_KEY
@@ -107,12 +108,13 @@ def decide_in_order(requests: DataFrame, feed: DataFrame, task_rows: int = TASK_
     The status is ``invalid``, ``not_enough`` or ``applied``. ``available`` is the giver's count in
     the anchor row just before the request.
     """
+    named = one_spelling(requests.withColumn("ledger", F.col("precinct")), "ledger")
     work = (
-        _with_anchor(requests, _anchors(requests, exact(feed)))
+        _with_anchor(named, _anchors(requests, feed))
         .where(_well_formed())
         .select(
             "request_id",
-            "precinct",
+            F.col("ledger").alias("precinct"),
             epoch_micros("ts").alias("ts"),
             _to_amber().alias("to_amber"),
             wide("balance").alias("available"),

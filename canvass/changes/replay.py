@@ -4,6 +4,9 @@ Whether a rename succeeds depends on the whole history of both names, so such re
 decided one after another. Only requests on keys that are linked by a rename or a re-keyed fact
 can affect each other, though, and those groups are decided in parallel on keys and counts alone.
 The tables and logs then follow from the decisions by joins.
+
+Under a collation, a request concerns every stored spelling of its name. An update that changes only
+the spelling is no rename, so facts do not block it, and it leaves one row however many it found.
 """
 
 from collections.abc import Callable
@@ -28,7 +31,7 @@ from canvass.changes.batch import (
 )
 from canvass.changes.ledgers import settle_changes
 from canvass.election import CALENDAR, Calendar
-from canvass.functions.names import exact
+from canvass.functions.names import as_written, collated, collation_of, is_collated, spelling
 from canvass.functions.nulls import filled
 from canvass.functions.rules import fact_refusal, precinct_refusal
 from canvass.functions.times import epoch_micros
@@ -36,6 +39,7 @@ from canvass.plans import TASK_ROWS
 from canvass.plans.graphs import connected_components
 from canvass.plans.joins import flag_matching, keep_matching, match
 from canvass.plans.sequential import replay_in_order
+from canvass.plans.spellings import one_spelling
 from canvass.plans.staging import stage
 from canvass.sources.schemas import OPS, READING_KEY, SCHEMAS
 
@@ -60,7 +64,7 @@ class Replay(NamedTuple):
     def on_precincts(cls, precincts: DataFrame, facts: DataFrame, requests: DataFrame) -> "Replay":
         """A replay of precinct requests alone."""
         nothing = facts.sparkSession.createDataFrame([], SCHEMAS["fact_requests"]).limit(0)
-        return cls(precincts, facts, requests, nothing)
+        return cls(precincts, facts, requests, collated(nothing, collation_of(requests)))
 
     def decide(self, calendar: Calendar = CALENDAR, task_rows: int = TASK_ROWS) -> DataFrame:
         """The ``status`` of every request, by ``target`` and ``request_id``.
@@ -72,7 +76,8 @@ class Replay(NamedTuple):
         steps = self._steps(calendar)
         undecided = steps.where(F.isnull("status"))
         work = undecided.unionByName(self._opening_state(undecided), allowMissingColumns=True)
-        grouped = stage(group_linked_keys(stage(work), task_rows))
+        work = one_spelling(stage(work), "old_precinct", "precinct")
+        grouped = stage(group_linked_keys(work, task_rows))
         facts_only = F.bool_and(F.col("on_facts") | F.isnull("request_id"))
         simple = facts_only & (F.count("*") <= _FOLDED_ROWS)
         involved = stage(grouped.groupBy("group").agg(simple.alias("simple")).where("NOT simple"))
@@ -86,10 +91,11 @@ class Replay(NamedTuple):
             task_rows=task_rows,
         )
         return (
-            decided.unionByName(steps, allowMissingColumns=True)
+            decided.unionByName(as_written(steps), allowMissingColumns=True)
             .unionByName(folded, allowMissingColumns=True)
             .where(filled("status"))
             .withColumn("target", F.when(F.col("on_facts"), FACT).otherwise(PRECINCT))
+            .withColumn("first_name", F.when(F.col("status") == APPLIED, F.col("first_name")))
             .select("target", "request_id", "status", "copies", "first_name", "updates")
         )
 
@@ -118,8 +124,9 @@ class Replay(NamedTuple):
 
     def _steps(self, calendar: Calendar) -> DataFrame:
         """The keys of all requests. Those that are wrong in any state have their status already."""
-        on_precincts = exact(self.precinct_requests).withColumns(
-            {"on_facts": F.lit(False), "refusal": precinct_refusal()}
+        first_name = F.when(is_op(INSERT), spelling(self.precinct_requests, "precinct"))
+        on_precincts = self.precinct_requests.withColumns(
+            {"on_facts": F.lit(False), "refusal": precinct_refusal(), "first_name": first_name}
         )
         on_facts = self.fact_requests.withColumns(
             {"on_facts": F.lit(True), "refusal": fact_refusal(self.fact_requests, calendar)}
@@ -138,6 +145,7 @@ class Replay(NamedTuple):
                 epoch_micros("ts").alias("ts"),
                 F.when(writes & filled("refusal"), REJECTED).alias("status"),
                 F.lit(False).alias("has_parent"),
+                "first_name",
             )
         )
 
@@ -150,9 +158,12 @@ class Replay(NamedTuple):
         stored = keep_matching(self.precincts, names, "precinct").select(
             F.lit(False).alias("on_facts"),
             "precinct",
-            F.col("precinct").alias("first_name"),
+            spelling(self.precincts, "precinct").alias("first_name"),
             F.lit(0).cast("long").alias("updates"),
         )
+        if is_collated(stored, "precinct"):
+            least = F.min("first_name").alias("first_name")
+            stored = stored.groupBy("on_facts", "precinct", "updates").agg(least)
         keys = self.facts.select("precinct", epoch_micros("ts").alias("ts"))
         mentioned = keep_matching(keys, names, "precinct")
         readings = (

@@ -14,6 +14,7 @@ from canvass.changes import facts as fact_changes
 from canvass.changes import precincts as precinct_changes
 from canvass.changes.batch import DELETE, INSERT, UPDATE, Change, is_op
 from canvass.concurrency import side_by_side
+from canvass.functions.names import spelling
 from canvass.functions.nulls import filled
 from canvass.plans.graphs import subtree_sums
 from canvass.plans.joins import match
@@ -59,7 +60,8 @@ class _Events:
 def precincts_after(precincts: DataFrame, changes: DataFrame) -> Change:
     """The precincts after ``changes``: applied requests with ``first_name`` and ``updates``."""
     endings = _Events("ending", changes.where(~is_op(INSERT)), precinct_changes.AIMED_AT, "op")
-    stored = precincts.withColumns({"first_name": F.col("precinct"), "updates": F.lit(0)})
+    lineage = {"first_name": spelling(precincts, "precinct"), "updates": F.lit(0)}
+    stored = precincts.withColumns(lineage)
     written = changes.where(~is_op(DELETE)).select(*stored.columns, "request_id")
     rewritten = endings.next_for(written).drop("request_id")
     versions = stage(endings.first_for(stored).unionByName(rewritten))

@@ -21,13 +21,24 @@ def collated(rows: DataFrame, collation: str = ANY_SPELLING) -> DataFrame:
     return rows.withColumns({name: F.collate(name, collation) for name in _names_in(rows)})
 
 
+def as_written(rows: DataFrame) -> DataFrame:
+    """The same rows, with names that compare by code point."""
+    names = collated_names(rows)
+    return rows.withColumns({name: spelling(rows, name) for name in names}) if names else rows
+
+
 def exact(rows: DataFrame) -> DataFrame:
     """The same rows, for work that has to tell spellings apart and so refuses collated names."""
-    if any(is_collated(rows, name) for name in _names_in(rows)):
+    if collated_names(rows):
         raise ValueError("this job compares names exactly, and cannot use a collation")
     return rows
 
 
+def collated_names(rows: DataFrame) -> list[str]:
+    """The columns with names of precincts or counties that compare by a collation."""
+    return [name for name in _names_in(rows) if is_collated(rows, name)]
+
+
 def collation_of(rows: DataFrame, column: str = "precinct") -> str:
     """The name of the collation by which a column compares."""
     return getattr(rows.schema[column].dataType, "collation", _EXACT)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.changes import moves
 from canvass.operators import counties
-from canvass.sources.inputs import Source
+from canvass.sources.inputs import Inputs, Source
 from canvass.sources.runs import Run, open_run
 from canvass.sources.tables import read_feed, read_tables
 
@@ -63,7 +63,8 @@ def restate_results(
     """
     with open_run(spark, "restate_results", source, output_dir) as run:
         _move_in_order(run)
-        corrected = read_feed(spark, {"vote_feed": run.path_of("vote_feed")})
+        stored = {"vote_feed": run.path_of("vote_feed")}
+        corrected = read_feed(spark, Inputs(tables=stored, collation=run.collation))
         compared = run.publish("standings", counties.compare(run.input("vote_feed"), corrected))
         outputs = {"counties": counties.restated(compared), "flipped": counties.flipped(compared)}
         return run.publish_all(outputs)["counties"]

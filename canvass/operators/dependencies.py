@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.functions.names import exact
+from canvass.functions.names import collated_names
 from canvass.plans import TASK_ROWS
 from canvass.plans.skew import hot_values
+from canvass.plans.spellings import one_spelling
 from canvass.sources.schemas import ATTRIBUTES, READING_KEY
 
 Key = tuple[str, ...]
@@ -62,9 +63,11 @@ def discover(
     more column. The sets that hold a ``fine`` column hardly shrink before a shuffle, so they share
     one shuffle of the rows by that column. Its hot values, and all other sets, are counted first
     and shuffled after. A row that is alone with its ``nearly_unique`` key skips the sets that hold
-    it. None of these choices affects the result.
+    it. None of these choices affects the result. The spellings of a collated name are one value.
     """
-    sets, row_count = _ColumnSets(rows.columns), exact(rows).count()
+    for column in collated_names(rows):
+        rows = one_spelling(rows, column)
+    sets, row_count = _ColumnSets(rows.columns), rows.count()
     hot = hot_values(rows, fine, row_count, task_rows)
     owned = defaultdict(set)
     for members in ({*key, column} for key in keys for column in rows.columns):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.election import CALENDAR, COUNTERS, Calendar
-from canvass.functions.names import exact
+from canvass.functions.names import as_written, collated, collation_of, is_collated, spelling
 from canvass.functions.nulls import filled
 from canvass.functions.rules import row_faults
 from canvass.plans import TASK_ROWS
@@ -14,6 +14,7 @@ from canvass.plans.chains import IN_CHAIN, with_longest_chain
 from canvass.plans.joins import match
 from canvass.plans.repeat import repeat_rows
 from canvass.plans.skew import might_occur
+from canvass.plans.spellings import one_spelling
 from canvass.plans.staging import stage
 from canvass.plans.timelines import Timelines
 from canvass.sources.schemas import READING_KEY
@@ -40,11 +41,22 @@ def repair(feed: DataFrame, calendar: Calendar = CALENDAR, task_rows: int = TASK
 
     The series are found on keys and counts alone. A whole row is shuffled only if there may be
     something wrong with it, and equal rows are counted and never numbered.
+
+    The spellings of a collated name form one series, and every row keeps its own.
     """
+    if not is_collated(feed, "precinct"):
+        return _repair(feed, calendar, task_rows)
+    unified = one_spelling(feed.withColumn("_written", spelling(feed, "precinct")), "precinct")
+    parts = _repair(as_written(unified), calendar, task_rows)
+    restored = (rows.withColumn("precinct", F.col("_written")).drop("_written") for rows in parts)
+    return Repair(*(collated(rows, collation_of(feed)) for rows in restored))
+
+
+def _repair(feed: DataFrame, calendar: Calendar, task_rows: int) -> Repair:
     fault = F.when(~filled(*READING_KEY, *COUNTERS), "incomplete")
     for name, broken in row_faults(calendar).items():
         fault = fault.when(broken, name)
-    timelines = Timelines.per("precinct", exact(feed))
+    timelines = Timelines.per("precinct", feed)
     irregular = stage(_irregular_readings(feed.where(fault.isNull()), timelines, task_rows))
     suspect = fault.isNotNull() | might_occur(irregular, READING_KEY)
     suspects = stage(feed.where(suspect).groupBy(*feed.columns).count())

@@ -6,9 +6,9 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.sources.inputs import Source
+from canvass.sources.inputs import Inputs, Source
 from canvass.sources.storage import Folder, scratch_path
-from canvass.sources.tables import read_arranged, read_table, table_fingerprint
+from canvass.sources.tables import read_arranged, read_table, stream_table, table_fingerprint
 
 
 class Run(Folder):
@@ -21,6 +21,7 @@ class Run(Folder):
 
     def __init__(self, spark: SparkSession, source: Source, output_dir: str | None) -> None:
         super().__init__(spark, output_dir or scratch_path(spark))
+        self.collation = Inputs.of(source).collation
         self._source = source
         self._resumable = output_dir is not None
 
@@ -31,6 +32,11 @@ class Run(Folder):
             self.pin(table, table_fingerprint(self.spark, self._source, table))
         return rows
 
+    def stream(self, table: str, batch_bytes: int) -> DataFrame:
+        """Read an input table as a stream. It may grow, so only its collation is pinned."""
+        self.pin("collation", self.collation or "")
+        return stream_table(self.spark, self._source, table, batch_bytes)
+
     def pinned(self, subject: str) -> bool:
         """Whether this run or an earlier one has recorded what ``subject`` is."""
         return self.has(f"_pins/{subject}")
