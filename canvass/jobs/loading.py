@@ -13,7 +13,7 @@ from canvass.operators.readings import latest_rows
 from canvass.plans.staging import stage
 from canvass.plans.timelines import OVERALL
 from canvass.sources.exports import LOADED, SKIPPED, parse_lines
-from canvass.sources.inputs import Source
+from canvass.sources.inputs import Inputs, Source
 from canvass.sources.layouts import BUCKET_ROWS, publish_by_capture, publish_by_precinct
 from canvass.sources.runs import open_run
 from canvass.sources.schemas import CAPTURE_DATE, FEED_COLUMNS, READING_KEY
@@ -133,13 +133,14 @@ def store_by_precinct(
     """Store the feed and both maintained tables in buckets by name; count each name's stored rows.
 
     The output folder is a source itself. On it, the reports on latest rows do not shuffle the feed,
-    and a lookup by name reads a page or two of one bucket.
+    and a lookup by name reads a page or two of one bucket for each spelling that it matches.
     """
     with open_run(spark, "store_by_precinct", source, output_dir, bucket_rows) as run:
 
         def store(table: str, size: str) -> DataFrame:
             publish_by_precinct(run, f"{table}.parquet", run.input(table), bucket_rows)
-            return read_table(spark, run.path, table).select("precinct", F.lit(size).alias("size"))
+            rows = read_table(spark, Inputs(run.path, collation=run.collation), table)
+            return rows.select("precinct", F.lit(size).alias("size"))
 
         stored = side_by_side(spark, [partial(store, *item) for item in _BY_PRECINCT.items()])
         sizes = [F.count_if(F.col("size") == size).alias(size) for size in _BY_PRECINCT.values()]

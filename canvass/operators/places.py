@@ -1,36 +1,55 @@
 """Reading only the part of a table that can hold the precincts asked for.
 
 In a table that is stored by precinct, and read with its layout, a name leads to one bucket and a
-page or two in it. Crowded names are in all buckets, and the spellings of a collated name in any.
+page or two in it. Crowded names are in all buckets. A collated name is first looked for in the
+table's list of spellings, each of which then leads to its own bucket.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.names import is_collated
+from canvass.functions.names import collated, collation_of, is_collated, spelling
 from canvass.functions.nulls import filled
+from canvass.plans.joins import keep_matching
 from canvass.plans.pruning import any_of, few_values
+from canvass.sources.layouts import stored_spellings
 from canvass.sources.metastore import layout_of
 from canvass.sources.schemas import LANE, LAYOUT_COLUMNS
 
 
 def named(rows: DataFrame, precinct: str) -> DataFrame:
     """The rows of one precinct."""
-    if (crowded := _crowded(rows)) is not None:
+    is_wanted = F.col("precinct") == precinct
+    if (spellings := _spellings(rows)) is not None:
+        rows = _in_lanes(rows, spellings.where(is_wanted))
+    elif _leads_to_lanes(rows):
         lane = F.xxhash64(F.lit(precinct))
-        rows = rows.where(lane.isin(crowded) | (F.col(LANE) == lane))
-    return rows.where(F.col("precinct") == precinct).drop(*LAYOUT_COLUMNS)
+        rows = rows.where(lane.isin(layout_of(rows.schema)["crowded"]) | (F.col(LANE) == lane))
+    return rows.where(is_wanted).drop(*LAYOUT_COLUMNS)
 
 
 def around(rows: DataFrame, names: DataFrame) -> DataFrame:
     """A part of the table that has all rows whose ``precinct`` is among the ``names``."""
-    if (crowded := _crowded(rows)) is not None:
-        lanes = few_values(names.where(filled("precinct")), F.xxhash64("precinct"))
-        if lanes is not None and set(lanes).isdisjoint(crowded):
-            rows = rows.where(any_of([F.col(LANE) == lane for lane in lanes]))
+    if (spellings := _spellings(rows)) is not None:
+        rows = _in_lanes(rows, keep_matching(spellings, names, "precinct"))
+    elif _leads_to_lanes(rows):
+        rows = _in_lanes(rows, names.where(filled("precinct")))
     return rows.drop(*LAYOUT_COLUMNS)
 
 
-def _crowded(rows: DataFrame) -> list[int] | None:
-    """The hashes of the only names whose lane is not their hash, or None if that is unknown."""
-    return None if is_collated(rows, "precinct") else layout_of(rows.schema).get("crowded")
+def _leads_to_lanes(rows: DataFrame) -> bool:
+    """Whether a name as it is asked for tells where its rows are."""
+    return bool(layout_of(rows.schema)) and not is_collated(rows, "precinct")
+
+
+def _spellings(rows: DataFrame) -> DataFrame | None:
+    """For collated names, the table's list of spellings if it has one."""
+    stored = stored_spellings(rows) if is_collated(rows, "precinct") else None
+    return None if stored is None else collated(stored, collation_of(rows))
+
+
+def _in_lanes(rows: DataFrame, names: DataFrame) -> DataFrame:
+    lanes = few_values(names, F.xxhash64(spelling(names, "precinct")))
+    if lanes is None or not set(lanes).isdisjoint(layout_of(rows.schema)["crowded"]):
+        return rows
+    return rows.where(any_of([F.col(LANE) == lane for lane in lanes]))

@@ -10,10 +10,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.names import exact
+from canvass.functions.names import as_written
 from canvass.functions.times import epoch_seconds
 from canvass.plans.joins import match
 from canvass.plans.staging import stage
+from canvass.sources.metastore import layout_of
 from canvass.sources.schemas import CAPTURE_DATE, CAPTURE_SECOND, LANE, NEXT_SECOND, READING_KEY
 from canvass.sources.storage import Folder
 
@@ -22,6 +23,9 @@ BUCKET_ROWS = 4_000_000
 # The upper limit is Spark's own.
 _FEWEST_BUCKETS, _MOST_BUCKETS = 16, 100_000
 
+# Where a table lists the spellings of its names. Scans of the table pass over this folder.
+_SPELLINGS = "_lists/spellings"
+
 # A page is the least that a scan reads, so pages are kept at a tenth of their usual size.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
@@ -40,16 +44,21 @@ def publish_by_precinct(
     The buckets go by ``lane``, which is the hash of the name. A ``crowded`` name, one that would
     fill a bucket on its own, is dealt over many lanes instead. So no task gets all of it, neither
     now nor when the table is read. The metadata of ``lane`` lists the hashes of those names.
+
+    Names are stored as written, so one table serves every collation. For lookups under any of them
+    it gets a list of its distinct spellings, unless that would have over half as many rows.
     """
+    rows = as_written(rows)
 
     def write(path: str) -> None:
-        hashed, total = F.xxhash64("precinct"), exact(rows).count()
+        hashed, sizes = F.xxhash64("precinct"), stage(rows.groupBy("precinct").count())
+        names, total = sizes.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
         buckets = min(max(ceil(total / bucket_rows), _FEWEST_BUCKETS), _MOST_BUCKETS)
-        large = rows.groupBy(hashed).count().where(F.col("count") > total / buckets)
-        crowded = sorted(name_hash for name_hash, _ in large.collect())
+        large = sizes.where(F.col("count") > total / buckets).select(hashed)
+        crowded = sorted(name_hash for (name_hash,) in large.collect())
         salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(8 * buckets))
         lane = F.when(hashed.isin(crowded), F.xxhash64("precinct", salt)).otherwise(hashed)
-        layout = {"buckets": buckets, "crowded": crowded}
+        layout = {"buckets": buckets, "crowded": crowded, "listed": 2 * names <= total}
         laned = rows.select("*", lane.alias(LANE, metadata=layout))
         order = [column for column in READING_KEY if column in rows.columns]
 
@@ -58,10 +67,19 @@ def publish_by_precinct(
         writer = laned.repartition(buckets, LANE).write.bucketBy(buckets, LANE).sortBy(LANE, *order)
         writer.saveAsTable(table, "parquet", path=path, **_SMALL_PAGES, **_NAME_FILTERS)
         output.spark.sql(f"DROP TABLE {table}")
+        if layout["listed"]:
+            sizes.select("precinct").write.parquet(f"{path}/{_SPELLINGS}")
 
     output.publish_files(name, write)
 
 
+def stored_spellings(rows: DataFrame) -> DataFrame | None:
+    """Each distinct ``precinct`` of a table that was read with its layout, if it lists them."""
+    if not (layout := layout_of(rows.schema)).get("listed"):
+        return None
+    return Folder(rows.sparkSession, layout["path"]).read(_SPELLINGS, "precinct string")
+
+
 def publish_by_capture(output: Folder, name: str, rows: DataFrame, captures: DataFrame) -> None:
     """Store rows in time order, in a folder per date. ``captures`` has each ``ts`` and ``next_ts``.
 

@@ -41,7 +41,7 @@ def register(spark: SparkSession, path: str, schema: StructType, table: str | No
 
 
 def layout_of(schema: StructType) -> dict:
-    """The ``buckets`` and ``crowded`` names of a table stored by precinct; empty for any other."""
+    """What ``publish_by_precinct`` recorded of a table, and its ``path``; empty for any other."""
     layout = schema[LANE].metadata if LANE in schema.names else {}
     return layout if "buckets" in layout else {}
 
@@ -57,6 +57,7 @@ def catalog_fingerprint(spark: SparkSession, table: str) -> str:
 def _create(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
     clauses = [f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"]
     if layout := layout_of(schema):
+        layout = layout | {"path": path}
         clauses.append(f"CLUSTERED BY ({LANE}) SORTED BY ({LANE}) INTO {layout['buckets']} BUCKETS")
         clauses.append(f"TBLPROPERTIES ('{_LAYOUT}' = {_quoted(json.dumps(layout))})")
     try:

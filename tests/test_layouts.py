@@ -142,12 +142,13 @@ def test_a_crowded_name_fills_no_bucket_and_is_still_found(spark, tmp_path):
     ]
     folder = write_tables(tmp_path / "in", vote_feed=feed)
     source = arrange(spark, "store_by_precinct", folder, tmp_path / "out")
-    sizes = [pq.read_metadata(path).num_rows for path in files(source.location("vote_feed"))]
+    buckets = Path(source.location("vote_feed")).glob("*.parquet")
+    sizes = [pq.read_metadata(path).num_rows for path in buckets]
     assert len(sizes) == 16 and max(sizes) < len(feed) / 8
 
     ask, loosely = (Questions(read_arranged(spark, s)) for s in (source, any_spelling(source)))
     assert [ask.history(name).count() for name in ("Hot", "Ward 1", "ward 1")] == [6000, 20, 0]
-    assert loosely.history("ward 1").count() == 20
+    assert [loosely.history(name).count() for name in ("hót", "ward 1", "ward")] == [6000, 20, 0]
     calls = [{"report": "series", "precinct": name} for name in ("Hot", "Ward 1")]
     assert JOBS["precinct_series"](spark, with_calls(source, tmp_path, calls)).count() == 6020
 
@@ -166,6 +167,26 @@ def test_a_lookup_reads_under_a_tenth_of_its_table(
     assert measure(partial(JOBS[job], spark, stored)).read < table_rows / 10
 
 
+@pytest.mark.parametrize("job", ["winner", "precinct_series", "results_as_of"])
+def test_a_lookup_in_any_spelling_reads_under_a_tenth_of_the_feed(
+    spark, large, by_precinct, measure, tmp_path, job
+):
+    names = pq.read_table(f"{large}/vote_feed.parquet", columns=["precinct"])[0]
+    uses = Counter(name.upper() for name in names.drop_null().unique().to_pylist())
+    name = min(name for name, spellings in uses.items() if spellings > 1 and "WARD" in name)
+    calls = [{"report": ON_NAMES[job][0], "precinct": name.swapcase(), "ts": at("09 12:00")}]
+    raw, stored = (any_spelling(with_calls(s, tmp_path, calls)) for s in (large, by_precinct))
+    answer = bag(JOBS[job](spark, stored))
+    assert answer and answer == bag(JOBS[job](spark, raw))
+    assert measure(partial(JOBS[job], spark, stored)).read < len(names) / 10
+
+
+@pytest.mark.parametrize("job", ["lookup_precinct", "lookup_fact"])
+def test_a_layout_changes_no_lookup_in_any_spelling(spark, arranged, awkward, job):
+    sources = map(any_spelling, (arranged["store_by_precinct"], awkward))
+    assert_same_rows(*(bag(JOBS[job](spark, source)) for source in sources))
+
+
 def test_single_questions_read_a_page_or_two(spark, large, by_precinct, measure, tmp_path):
     facts = read_table(spark, large, "stored_facts")
     name = facts.where("precinct LIKE '%Ward%'").first().precinct
