@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canvass.election import CALENDAR, Calendar
 from canvass.sources.inputs import Source
-from canvass.sources.runs import open_run
-from canvass.sources.tables import stream_table
+from canvass.sources.runs import Run, open_run
 from canvass.streaming import ingest, monitors
 from canvass.streaming.pace import CATCH_UP, Pace
 
@@ -19,7 +18,7 @@ def stream_clean_feed(
 ) -> DataFrame:
     """Clean the feed as it arrives, dropping blank areas and rows that were delivered before."""
     with open_run(spark, "stream_clean_feed", source, output_dir) as run:
-        return ingest.clean_feed(_feed(spark, source, pace), run, pace)
+        return ingest.clean_feed(_feed(run, pace), run, pace)
 
 
 def stream_quality_alerts(
@@ -32,7 +31,7 @@ def stream_quality_alerts(
 ) -> DataFrame:
     """Quarantine arriving readings that break the totals or time rule, and pass on the rest."""
     with open_run(spark, "stream_quality_alerts", source, output_dir, calendar) as run:
-        return ingest.quality_alerts(_feed(spark, source, pace), run, pace, calendar)
+        return ingest.quality_alerts(_feed(run, pace), run, pace, calendar)
 
 
 def stream_fact_inserts(
@@ -45,7 +44,7 @@ def stream_fact_inserts(
 ) -> DataFrame:
     """Check insert requests as they arrive and add the good ones to a copy of the fact table."""
     with open_run(spark, "stream_fact_inserts", source, output_dir, calendar) as run:
-        requests = stream_table(spark, source, "fact_requests", pace.batch_bytes)
+        requests = run.stream("fact_requests", pace.batch_bytes)
         facts, precincts = run.input("stored_facts"), run.input("stored_precincts")
         return ingest.fact_inserts(requests, facts, precincts, run, pace, calendar)
 
@@ -55,7 +54,7 @@ def stream_latest_results(
 ) -> DataFrame:
     """Keep a live table of the newest result in every precinct."""
     with open_run(spark, "stream_latest_results", source, output_dir) as run:
-        return monitors.latest_results(_feed(spark, source, pace), run, pace)
+        return monitors.latest_results(_feed(run, pace), run, pace)
 
 
 def stream_county_standings(
@@ -63,7 +62,7 @@ def stream_county_standings(
 ) -> DataFrame:
     """Keep live county totals, in which a precinct's new reading replaces its earlier one."""
     with open_run(spark, "stream_county_standings", source, output_dir) as run:
-        return monitors.county_standings(_feed(spark, source, pace), run, pace)
+        return monitors.county_standings(_feed(run, pace), run, pace)
 
 
 def stream_snapshot_totals(
@@ -71,7 +70,7 @@ def stream_snapshot_totals(
 ) -> DataFrame:
     """Keep the totals and the gain of every snapshot current, however late its rows come."""
     with open_run(spark, "stream_snapshot_totals", source, output_dir) as run:
-        return monitors.snapshot_totals(_feed(spark, source, pace), run, pace)
+        return monitors.snapshot_totals(_feed(run, pace), run, pace)
 
 
 def stream_count_drops(
@@ -79,7 +78,7 @@ def stream_count_drops(
 ) -> DataFrame:
     """Keep a live list of falling counts, withdrawing alerts that late readings disprove."""
     with open_run(spark, "stream_count_drops", source, output_dir) as run:
-        return monitors.falling_counts(_feed(spark, source, pace), run, pace)
+        return monitors.falling_counts(_feed(run, pace), run, pace)
 
 
 def stream_county_activity(
@@ -87,7 +86,7 @@ def stream_county_activity(
 ) -> DataFrame:
     """Keep, per county and six hours, how many precincts reported and how many votes they added."""
     with open_run(spark, "stream_county_activity", source, output_dir) as run:
-        return monitors.county_activity(_feed(spark, source, pace), run, pace)
+        return monitors.county_activity(_feed(run, pace), run, pace)
 
 
 def stream_reporting_sessions(
@@ -95,8 +94,8 @@ def stream_reporting_sessions(
 ) -> DataFrame:
     """Keep each county's sessions of reporting, which show when it fell silent."""
     with open_run(spark, "stream_reporting_sessions", source, output_dir) as run:
-        return monitors.reporting_sessions(_feed(spark, source, pace), run, pace)
+        return monitors.reporting_sessions(_feed(run, pace), run, pace)
 
 
-def _feed(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
-    return stream_table(spark, source, "vote_feed", pace.batch_bytes)
+def _feed(run: Run, pace: Pace) -> DataFrame:
+    return run.stream("vote_feed", pace.batch_bytes)

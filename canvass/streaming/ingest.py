@@ -12,9 +12,12 @@ from canvass.changes import facts as fact_changes
 from canvass.changes.batch import REJECTED, applied
 from canvass.concurrency import side_by_side
 from canvass.election import Calendar
+from canvass.functions.names import is_collated
 from canvass.operators import quality
 from canvass.operators.normalize import clean_rows
 from canvass.plans.joins import match
+from canvass.plans.ordered import greatest_row
+from canvass.plans.staging import stage
 from canvass.sources.schemas import FACT_COLUMNS
 from canvass.sources.storage import Folder
 from canvass.streaming.pace import Pace, run_stream
@@ -69,10 +72,13 @@ def fact_inserts(
     """Check insert requests as they arrive and return those ``accepted``, with their counties.
 
     ``facts`` starts as a copy of the stored table and receives the accepted rows, ``fact_audit``
-    logs them, and ``rejected`` keeps the other inserts with their reasons.
+    logs them, and ``rejected`` keeps the other inserts with their reasons. A collated name that is
+    stored in several spellings has the greatest of their counties.
     """
     GrowingTable(output, "facts").append(facts, GrowingTable.INITIAL)
     counties = precincts.select("precinct", "locality")
+    if is_collated(counties, "precinct"):
+        counties = stage(greatest_row(counties, ["precinct"], ["locality"]))
 
     def store(rows: DataFrame, batch_id: int) -> None:
         outcomes = fact_changes.decide_inserts(rows, precincts, calendar).persist()

@@ -2,15 +2,18 @@
 
 Each function runs its stream into ``output`` and returns the report as it then stands. All state is
 built from sums, minima and maxima, so neither batch boundaries nor arrival order can change it.
+Only the spelling of a collated name, which ``first_spellings`` settles, goes by what came first.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.concurrency import side_by_side
 from canvass.election import COUNTERS, PRECINCT_TIE
+from canvass.functions.names import as_written, collated, collation_of, is_collated
 from canvass.functions.nulls import filled
 from canvass.functions.times import epoch_micros
 from canvass.functions.votes import leader, margin, sums, wide
@@ -20,6 +23,7 @@ from canvass.operators.snapshots import speed_columns
 from canvass.plans.joins import drop_matching, keep_matching, match
 from canvass.plans.timelines import OVERALL, Timelines
 from canvass.sources.storage import Folder
+from canvass.streaming.names import first_spellings
 from canvass.streaming.pace import Pace, run_stream
 from canvass.streaming.sinks import GrowingTable, KeyedLog, KeyedTable, LiveTable
 
@@ -30,23 +34,24 @@ SESSION_GAP = "2 hours"
 def latest_results(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     """Keep ``results``: each precinct's newest counts and winner, first time and peak total."""
     results = KeyedTable(output, "results", ["precinct"], pace.buckets)
-    changed = (
-        complete_rows(feed)
-        .groupBy("precinct")
-        .agg(
+
+    def summed_up(rows: DataFrame) -> DataFrame:
+        extremes = rows.groupBy("precinct").agg(
             F.max(F.struct(*RECENCY)).alias("newest"),
-            F.min("ts").alias("first_ts"),
-            F.max("totalvotes").alias("peak_total"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("peak_total").alias("peak_total"),
         )
-        .select(
+        return extremes.select(
             "precinct",
             "newest.*",
             leader(margin("newest.amber", "newest.cobalt"), PRECINCT_TIE).alias("winner"),
             "first_ts",
             "peak_total",
         )
-    )
-    run_stream(changed, "update", results.upsert, output, pace)
+
+    alone = {"first_ts": F.col("ts"), "peak_total": F.col("totalvotes")}
+    rows = complete_rows(feed).withColumns(alone)
+    _run_per_precinct(rows, summed_up, results, results.upsert, output, pace)
     return results.read()
 
 
@@ -86,8 +91,10 @@ def county_standings(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
         ]
         side_by_side(output.spark, updates)
 
-    changed = last_readings(feed.where(filled("locality")), "locality")
-    run_stream(changed, "update", store, output, pace)
+    located = feed.where(filled("locality"))
+    _run_per_precinct(
+        located, lambda rows: last_readings(rows, "locality"), current, store, output, pace
+    )
     return standings.read()
 
 
@@ -111,19 +118,29 @@ def snapshot_totals(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
 
 
 def reporting_sessions(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
-    """Keep ``sessions``: each county's captures, split where more than ``SESSION_GAP`` passes."""
-    sessions = LiveTable(output, "sessions")
-    merged = (
-        feed.where(filled("locality", "ts"))
-        .groupBy("locality", F.session_window("ts", SESSION_GAP))
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("row_count"),
-        )
-        .drop("session_window")
-    )
-    run_stream(merged, "complete", sessions.replace, output, pace)
+    """Keep ``sessions``: each county's captures, split where more than ``SESSION_GAP`` passes.
+
+    The state has sessions per spelling. Those of one collated name are merged as they are stored.
+    """
+    sessions, per_spelling = LiveTable(output, "sessions"), LiveTable(output, "per_spelling")
+
+    def merged(spans: DataFrame, reach: Column | str) -> DataFrame:
+        windows = spans.groupBy("locality", F.session_window("first_ts", reach))
+        ends = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        return windows.agg(*ends, *sums("row_count")).drop("session_window")
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        if is_collated(feed, "locality"):
+            apart = collated(per_spelling.replace(rows, batch_id), collation_of(feed, "locality"))
+            spans = first_spellings(apart, output, batch_id)
+            micros = (epoch_micros("last_ts") - epoch_micros("first_ts")).cast("decimal(18, 0)")
+            length = F.make_interval(secs=micros / 10**6)
+            rows = merged(spans, length + F.lit(SESSION_GAP).cast("interval"))
+        sessions.replace(rows, batch_id)
+
+    located = as_written(feed).where(filled("locality", "ts"))
+    moments = located.selectExpr("locality", "ts AS first_ts", "ts AS last_ts", "1 AS row_count")
+    run_stream(merged(moments, SESSION_GAP), "complete", store, output, pace)
     return sessions.read()
 
 
@@ -143,7 +160,7 @@ def county_activity(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
         return rows.groupBy("window_start", "precinct", "locality").agg(*ends)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        known = spans.append(merge(rows), batch_id)
+        known = spans.append(merge(first_spellings(rows, output, batch_id)), batch_id)
         touched = cells.append(known.select(*cell).distinct(), batch_id)
         if overlapping := cells.batches_sharing(touched, before=batch_id):
             earlier = match(spans.read(overlapping), touched, cell, "left_semi")
@@ -190,7 +207,7 @@ def falling_counts(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
         return [steps.select("precinct", F.inline(F.array(F.struct(*RECENCY), "previous")))]
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        arrived = arrivals.replace(readings(rows), batch_id)
+        arrived = arrivals.replace(readings(first_spellings(rows, output, batch_id)), batch_id)
         buckets = last.buckets_of(arrived)
         tails, settled = last.before(batch_id, buckets), []
         if tails is None:
@@ -215,3 +232,30 @@ def falling_counts(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
 
     run_stream(feed.select("precinct", *RECENCY), "append", store, output, pace)
     return drops.read()
+
+
+def _run_per_precinct(
+    rows: DataFrame,
+    reduced: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    store: Callable[[DataFrame, int], None],
+    output: Folder,
+    pace: Pace,
+) -> None:
+    """Hand ``store`` each changed row of an aggregate per precinct, which it keeps in ``table``.
+
+    Streaming state cannot have a collated key. The table is then the aggregate's memory, so
+    ``reduced`` must also be able to merge rows that it gave earlier.
+    """
+    if not is_collated(rows, "precinct"):
+        run_stream(reduced(rows), "update", store, output, pace)
+        return
+    partials = LiveTable(output, "partials")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        known = first_spellings(partials.replace(reduced(batch), batch_id), output, batch_id)
+        if (previous := table.before(batch_id, table.buckets_of(known))) is not None:
+            known = known.unionByName(keep_matching(previous, known, "precinct", unique=True))
+        store(as_written(reduced(collated(known, collation_of(rows)))), batch_id)
+
+    run_stream(rows, "append", merge, output, pace)

@@ -1,34 +1,36 @@
 """With a collation, jobs treat all spellings of a name as if they had been written alike."""
 
+import random
 import unicodedata
 from collections import Counter
+from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from canvass.changes.store import Store
 from canvass.cli import main
+from canvass.concurrency import side_by_side
 from canvass.desk import Desk
+from canvass.functions.names import collated
 from canvass.jobs.catalog import JOBS
+from canvass.operators.repair import repair
+from canvass.plans.spellings import one_spelling
 from canvass.questions import Questions
 from canvass.sources.inputs import Inputs, any_spelling
-from canvass.sources.tables import read_arranged
+from canvass.sources.storage import Folder
+from canvass.sources.tables import read_arranged, read_feed, read_table
+from canvass.streaming.names import first_spellings
+from canvass.streaming.pace import Pace
 from tests.ahead import run_ahead
-from tests.compare import STATEMENTS, assert_same_rows, bag, run_sql
-from tests.made_up import at, awkward_tables, write_tables
-
-EXACT_ONLY = [
-    "discover_dependencies",
-    "precinct_name_variants",
-    "precinct_identity_groups",
-    "unify_precinct_names",
-    "repair_feed",
-    "store_by_precinct",
-    "replay_moves_in_order",
-    "restate_results",
-    "replay_precinct_changes",
-    "replay_all_changes",
-    *(job for job in JOBS if job.startswith("stream_")),
-]
+from tests.compare import STATEMENTS, assert_same_rows, bag, run_sql, settings
+from tests.made_up import at, awkward_tables, read_rows, write_tables
+from tests.test_streams import Inbox
+
+PACE = Pace(buckets=3)
+
+# The jobs whose very subject is how names are spelled.
+EXACT_ONLY = ["precinct_name_variants", "precinct_identity_groups", "unify_precinct_names"]
 
 # Made-up rows: a precinct in three spellings whose latest row has the rarest, and two neighbours.
 VALLEY = [
@@ -49,6 +51,10 @@ def folded(value):
     return "".join(letter for letter in letters if not unicodedata.combining(letter)).lower()
 
 
+def assert_same_but_for_spelling(*bags):
+    assert_same_rows(*(Counter(tuple(map(folded, row)) for row in b.elements()) for b in bags))
+
+
 def respelled(tables, spell):
     """The tables with every name passed through ``spell``, along with its row's number."""
     names = ("precinct", "old_precinct", "locality")
@@ -95,14 +101,140 @@ def answers(spark, request, spellings):
 
 @pytest.mark.parametrize("job", [job for job in STATEMENTS if job not in EXACT_ONLY])
 def test_a_result_is_that_of_names_written_alike(request, answers, spellings, job):
-    bags = answers[request.node.name].result(), bag(run_sql(STATEMENTS[job], spellings[0]))
-    assert_same_rows(*(Counter(tuple(map(folded, row)) for row in b.elements()) for b in bags))
+    expected = bag(run_sql(STATEMENTS[job], spellings[0]))
+    assert_same_but_for_spelling(answers[request.node.name].result(), expected)
 
 
-@pytest.mark.parametrize("job", ["approx_reporting_precincts", "answer_report_calls"])
-def test_reports_without_a_statement_look_past_spelling_too(spark, spellings, job):
-    bags = (bag(JOBS[job](spark, source)) for source in (any_spelling(spellings[1]), spellings[0]))
-    assert_same_rows(*(Counter(tuple(map(folded, row)) for row in b.elements()) for b in bags))
+@pytest.fixture(scope="module")
+def both_answers(spark, request, spellings):
+    def run(job):
+        sources = any_spelling(spellings[1]), spellings[0]
+        runs = [partial(JOBS[job], spark, source) for source in sources]
+        return list(map(bag, side_by_side(spark, runs)))
+
+    return run_ahead(request, test_reports_without_a_statement_look_past_spelling_too, run)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "approx_reporting_precincts",
+        "answer_report_calls",
+        "repair_feed",
+        "replay_moves_in_order",
+        "restate_results",
+        "replay_precinct_changes",
+        "replay_all_changes",
+    ],
+)
+def test_reports_without_a_statement_look_past_spelling_too(request, both_answers, job):
+    assert_same_but_for_spelling(*both_answers[request.node.name].result())
+
+
+@pytest.fixture(scope="module")
+def streamed(spark, request, spellings, tmp_path_factory):
+    """Each stream's result on shuffled deliveries, with a restart after the first of them."""
+    rows, folder = read_rows(spellings[1], "vote_feed"), tmp_path_factory.mktemp("streamed")
+    random.Random(5).shuffle(rows)
+    # Capitals come last, so that a later batch has lesser spellings than those that were settled.
+    rows.sort(key=lambda row: str(row["precinct"]).isupper())
+
+    def run(job):
+        inbox, half = Inbox(folder / job, "vote_feed"), len(rows) // 2
+        for delivery in (rows[:half], rows[half:]):
+            inbox.deliver(delivery)
+            result = JOBS[job](spark, any_spelling(inbox.source), f"{folder}/{job}/out", pace=PACE)
+        return bag(result)
+
+    return run_ahead(request, test_a_stream_knows_a_name_again_in_a_later_spelling, run)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_clean_feed",
+        "stream_latest_results",
+        "stream_county_standings",
+        "stream_count_drops",
+        "stream_county_activity",
+        "stream_reporting_sessions",
+    ],
+)
+def test_a_stream_knows_a_name_again_in_a_later_spelling(request, streamed, spellings, job):
+    expected = bag(run_sql(STATEMENTS[job], spellings[0]))
+    assert_same_but_for_spelling(streamed[request.node.name].result(), expected)
+
+
+def test_a_name_keeps_its_first_spelling_also_when_a_batch_is_retried(spark, tmp_path):
+    def spelled(batch_id, *names):
+        rows = collated(spark.createDataFrame(pa.table({"precinct": names})))
+        unified = first_spellings(rows, Folder(spark, tmp_path), batch_id)
+        return Counter(row.precinct for row in unified.collect())
+
+    assert spelled(0, "alder", "Álder", None) == {"alder": 2, None: 1}
+    for _ in range(2):
+        assert spelled(1, "ALDER", "birch", "Birch") == {"alder": 1, "Birch": 2}
+    assert spelled(2, "birch") == {"Birch": 1}
+    assert Folder(spark, tmp_path / "precinct_spellings").names("b*") == ["batch=0", "batch=1"]
+
+
+def test_a_stream_cannot_go_on_under_another_collation(spark, valley, tmp_path):
+    JOBS["stream_quality_alerts"](spark, valley, str(tmp_path))
+    with pytest.raises(FileExistsError, match="different collation"):
+        JOBS["stream_quality_alerts"](spark, any_spelling(valley), str(tmp_path))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10MB"])
+def test_one_spelling_goes_across_columns_and_keeps_every_row(spark, broadcast_bytes):
+    names = dict(old_precinct=["alder", "alder", None, ""], precinct=["élm", "élm", "ALDER", "Elm"])
+    rows = collated(spark.createDataFrame(pa.table(names)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        unified = bag(one_spelling(rows, *names))
+    assert unified == {("ALDER", "Elm"): 2, (None, "ALDER"): 1, ("", "Elm"): 1}
+
+
+def test_a_repair_sees_a_fall_between_spellings_and_respells_no_row(spark, tmp_path):
+    history = [("Álder", "10", 10), ("ALDER", "11", 90), ("alder", "12", 30), ("Alder", "12", 20)]
+    feed = [
+        dict(precinct=name, locality=name, ts=at(f"04 {hour}:00"), totalvotes=total)
+        | dict(amber=1, cobalt=1)
+        for name, hour, total in history
+    ]
+    kept, set_aside = repair(read_feed(spark, any_spelling(write_tables(tmp_path, vote_feed=feed))))
+    assert bag(kept, ["precinct", "locality"]) == {("Álder", "Álder"): 1, ("alder", "alder"): 1}
+    statuses = bag(set_aside, ["precinct", "status"])
+    assert statuses == {("ALDER", "falling"): 1, ("Alder", "superseded"): 1}
+
+
+def test_a_store_replays_requests_in_any_spelling(spark, tmp_path):
+    calls = [
+        ("insert", None, "alder", "rejected"),
+        ("update", "aldér", "Oak", "rejected"),
+        ("update", "alder", "Alder", "applied"),
+        ("insert", None, "élm", "applied"),
+        ("update", "ELM", "ALDÉR", "rejected"),
+        ("update", "Elm", "Fir", "applied"),
+        ("delete", "elm", None, "noop"),
+        ("delete", "BIRCH", None, "applied"),
+    ]
+    folder = write_tables(
+        tmp_path / "in",
+        stored_precincts=[{"precinct": name} for name in ("Álder", "ALDER", "Birch")],
+        stored_facts=[{"precinct": name} for name in ("álder", "birch")],
+        precinct_requests=[
+            dict(request_id=number, op=op, old_precinct=old, precinct=new)
+            for number, (op, old, new, _) in enumerate(calls)
+        ],
+    )
+    store = Store(spark, any_spelling(folder), f"{tmp_path}/store")
+    outcomes = store.submit_precincts("first", read_table(spark, folder, "precinct_requests"))
+    decided = outcomes.orderBy("request_id").collect()
+    assert [row.status for row in decided] == [status for *_, status in calls]
+    assert [row.first_name for row in decided if row.first_name] == ["ALDER", "élm", "élm"]
+    assert bag(store.table("stored_precincts"), ["precinct"]) == {("Alder",): 1, ("Fir",): 1}
+    assert bag(store.table("stored_facts"), ["precinct"]) == {("álder",): 1, (None,): 1}
+    replaced = store.log("precinct_audit", "update").collect()
+    assert sorted(row.precinct for row in replaced) == ["ALDER", "Álder", "élm"]
 
 
 def test_precinct_reports_worked_by_hand(spark, valley):
