@@ -2,16 +2,21 @@
 
 In a table that is stored by precinct, and read with its layout, a name leads to one bucket and a
 page or two in it. Crowded names are in all buckets. A collated name is first looked for in the
-table's list of spellings, each of which then leads to its own bucket.
+table's list of spellings, each of which then leads to its own bucket. Comparing by a collation is
+slow, so for a batch of names even a table without that list has only its distinct
+spellings compared.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.names import collated, collation_of, is_collated, spelling
+from canvass.functions.names import as_written, collated, collation_of, is_collated, spelling
 from canvass.functions.nulls import filled
 from canvass.plans.joins import keep_matching
 from canvass.plans.pruning import any_of, few_values
+from canvass.plans.skew import might_occur
+from canvass.plans.spellings import spellings_in
+from canvass.plans.staging import stage
 from canvass.sources.layouts import stored_spellings
 from canvass.sources.metastore import layout_of
 from canvass.sources.schemas import LANE, LAYOUT_COLUMNS
@@ -20,36 +25,37 @@ from canvass.sources.schemas import LANE, LAYOUT_COLUMNS
 def named(rows: DataFrame, precinct: str) -> DataFrame:
     """The rows of one precinct."""
     is_wanted = F.col("precinct") == precinct
-    if (spellings := _spellings(rows)) is not None:
-        rows = _in_lanes(rows, spellings.where(is_wanted))
-    elif _leads_to_lanes(rows):
+    if is_collated(rows, "precinct"):
+        if (listed := stored_spellings(rows)) is not None:
+            rows = _in_lanes(rows, collated(listed, collation_of(rows)).where(is_wanted))
+    elif layout := layout_of(rows.schema):
         lane = F.xxhash64(F.lit(precinct))
-        rows = rows.where(lane.isin(layout_of(rows.schema)["crowded"]) | (F.col(LANE) == lane))
+        rows = rows.where(lane.isin(layout["crowded"]) | (F.col(LANE) == lane))
     return rows.where(is_wanted).drop(*LAYOUT_COLUMNS)
 
 
 def around(rows: DataFrame, names: DataFrame) -> DataFrame:
     """A part of the table that has all rows whose ``precinct`` is among the ``names``."""
-    if (spellings := _spellings(rows)) is not None:
-        rows = _in_lanes(rows, keep_matching(spellings, names, "precinct"))
-    elif _leads_to_lanes(rows):
-        rows = _in_lanes(rows, names.where(filled("precinct")))
-    return rows.drop(*LAYOUT_COLUMNS)
+    if is_collated(rows, "precinct"):
+        return _spelled_like(rows, names).drop(*LAYOUT_COLUMNS)
+    return _in_lanes(rows, names.where(filled("precinct"))).drop(*LAYOUT_COLUMNS)
 
 
-def _leads_to_lanes(rows: DataFrame) -> bool:
-    """Whether a name as it is asked for tells where its rows are."""
-    return bool(layout_of(rows.schema)) and not is_collated(rows, "precinct")
+def _spelled_like(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows with a spelling of one of the names and few others, without a shuffle of rows."""
+    if (spellings := stored_spellings(rows)) is None:
+        spellings = stage(spellings_in(rows, "precinct")).toDF("precinct")
+    matching = keep_matching(collated(spellings, collation_of(rows)), names, "precinct")
+    found = stage(as_written(matching))
+    nearby = _in_lanes(rows, found).withColumn("_spelling", spelling(rows, "precinct"))
+    return nearby.where(might_occur(found.toDF("_spelling"), ["_spelling"])).drop("_spelling")
 
 
-def _spellings(rows: DataFrame) -> DataFrame | None:
-    """For collated names, the table's list of spellings if it has one."""
-    stored = stored_spellings(rows) if is_collated(rows, "precinct") else None
-    return None if stored is None else collated(stored, collation_of(rows))
-
-
-def _in_lanes(rows: DataFrame, names: DataFrame) -> DataFrame:
-    lanes = few_values(names, F.xxhash64(spelling(names, "precinct")))
-    if lanes is None or not set(lanes).isdisjoint(layout_of(rows.schema)["crowded"]):
+def _in_lanes(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The lanes of some names as written, or all rows if the table cannot be narrowed to those."""
+    if not (layout := layout_of(rows.schema)):
+        return rows
+    lanes = few_values(spellings, F.xxhash64(spelling(spellings, "precinct")))
+    if lanes is None or not set(lanes).isdisjoint(layout["crowded"]):
         return rows
     return rows.where(any_of([F.col(LANE) == lane for lane in lanes]))

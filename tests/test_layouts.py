@@ -179,6 +179,7 @@ def test_a_lookup_in_any_spelling_reads_under_a_tenth_of_the_feed(
     answer = bag(JOBS[job](spark, stored))
     assert answer and answer == bag(JOBS[job](spark, raw))
     assert measure(partial(JOBS[job], spark, stored)).read < len(names) / 10
+    assert measure(partial(JOBS[job], spark, raw)).shuffled < len(names) / 10
 
 
 @pytest.mark.parametrize("job", ["lookup_precinct", "lookup_fact"])
