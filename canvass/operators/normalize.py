@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from canvass.functions.nulls import filled
 from canvass.functions.rules import has_area
 from canvass.functions.votes import sum_or_zero
+from canvass.plans.copies import distinct_rows
 from canvass.plans.joins import drop_matching, match
 from canvass.plans.skew import look_up, might_occur
 from canvass.plans.staging import stage
@@ -14,7 +15,7 @@ from canvass.sources.schemas import FACT_COLUMNS, FEED_COLUMNS, PRECINCT_COLUMNS
 
 def clean_rows(feed: DataFrame) -> DataFrame:
     """The distinct rows that carry an area label."""
-    return feed.where(has_area()).distinct()
+    return distinct_rows(feed.where(has_area()))
 
 
 def precinct_table(feed: DataFrame) -> DataFrame:
@@ -65,8 +66,9 @@ def split_losses(feed: DataFrame) -> DataFrame:
     the product of the two halves. Only names that break the primary key can differ.
     """
     faulty = stage(_faulty_names(precinct_table(feed)))
+    concerned = feed.where(might_occur(faulty, ["precinct"]))
     sizes = (
-        match(clean_rows(feed), faulty, "precinct", "left_semi", nulls_match=True)
+        match(clean_rows(concerned), faulty, "precinct", "left_semi", nulls_match=True)
         .groupBy(*FACT_COLUMNS)
         .count()
         .groupBy("precinct")

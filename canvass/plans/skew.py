@@ -1,6 +1,7 @@
 """Keeping rows out of a shuffle, and spreading those of a hot key, with bounded memory."""
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,15 @@ _BITS_PER_KEY, _MOST_BITS = 64, 2**27
 # Hot values are looked for in a sample of about this size, in which they must occur this often.
 _SAMPLE_ROWS, _SAMPLE_HITS = 200_000, 20
 
+# The rows that a task is usually dealt if it has to hold them all, and the most.
+_USUAL_ROWS, _MOST_ROWS = 500_000, 2_000_000
+
+# Beyond 200 tasks the senders of a shuffle have to buffer their rows, so the tasks grow first.
+_FEWEST_TASKS, _UNBUFFERED_TASKS = 16, 200
+
+# Up to this size of files, a shuffle of all rows costs less than the jobs that would avoid it.
+SMALL_BYTES = 8 * 2**20
+
 
 def might_occur(table: DataFrame, keys: Sequence[str]) -> Column:
     """A test on the columns ``keys`` that every key of ``table`` passes, and few others do.
@@ -73,6 +83,26 @@ def hot_values(
     return {column: hashed.isin([row.col for row in frequent]) for column, hashed in hashes.items()}
 
 
+def task_count(row_count: int, most_rows: int = _MOST_ROWS) -> int:
+    """How many tasks should share ``row_count`` rows, if each has to hold its part in memory."""
+    usual = min(ceil(row_count / _USUAL_ROWS), _UNBUFFERED_TASKS)
+    return max(usual, ceil(row_count / most_rows), _FEWEST_TASKS)
+
+
+def deal(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Shuffle up to ``row_count`` rows by keys that are not hot, into parts of bounded size.
+
+    Adaptive execution would size them by compressed bytes, which say little about memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(task_count(row_count), cores), *keys)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner knows the rows to come from ``SMALL_BYTES`` at most. It reads none."""
+    return _planned_bytes(rows) <= SMALL_BYTES
+
+
 def scan_parts(rows: DataFrame) -> int:
     """Roughly how many files, or pieces of large files, the rows are read from."""
     pieces = _planned_bytes(rows) // _settings(rows).filesMaxPartitionBytes()

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Volume(NamedTuple):
-    """Rows, and the bytes of those shuffled, summed over all tasks."""
+    """Rows, and the bytes of those shuffled, summed over all tasks; and the most memory of one."""
 
     read: int
     shuffled: int
     written: int
     shuffled_bytes: int
+    task_bytes: int
 
 
 def volume_of(spark: SparkSession, folder: Path, work: Callable[[], DataFrame | None]) -> Volume:
@@ -44,4 +45,5 @@ def volume_of(spark: SparkSession, folder: Path, work: Callable[[], DataFrame |
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        max((task["Peak Execution Memory"] for task in tasks), default=0),
     )
