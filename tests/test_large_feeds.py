@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from canvass.jobs.catalog import JOBS
 from canvass.plans import copies, skew
 from canvass.sources.schemas import FACT_COLUMNS
+from canvass.streaming.pace import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, bag, settings
+from tests.made_up import read_rows, write_table
 from tests.volumes import volume_of
 
 ROWS = 240_000
@@ -52,6 +54,7 @@ def nothing_is_small(monkeypatch):
     "job",
     [
         "clean_snapshots",
+        "stream_clean_feed",
     ],
 )
 def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure, job):
@@ -65,6 +68,7 @@ def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure
     [
         "clean_snapshots",
         "lossless_split_check",
+        "stream_clean_feed",
     ],
 )
 def test_the_route_for_large_feeds_changes_no_result(spark, awkward, nothing_is_small, job):
@@ -90,3 +94,11 @@ def test_the_copies_of_a_hot_row_are_merged_before_any_shuffle(spark, nothing_is
     volume = measure(lambda: counts.update(copies.count_copies(rows).collect()))
     assert counts == dict.fromkeys(range(1000), 1) | {1000: 999_000}
     assert volume.shuffled < 2000
+
+
+def test_large_micro_batches_drop_rows_that_came_before(spark, awkward, nothing_is_small, tmp_path):
+    rows = read_rows(awkward, "vote_feed")
+    for number, part in enumerate([rows[::2], rows]):
+        write_table(tmp_path / f"in/vote_feed.parquet/{number}.parquet", "vote_feed", part)
+    clean = JOBS["stream_clean_feed"](spark, f"{tmp_path}/in", pace=Pace(batch_bytes=1))
+    assert_matches_sql(clean, "stream_clean_feed", awkward)
