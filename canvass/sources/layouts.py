@@ -4,7 +4,6 @@ Both layouts add whole numbers to the rows, because those are what Spark can ski
 by. It hands no filter on a time without a zone to Parquet.
 """
 
-from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from canvass.functions.names import as_written
 from canvass.functions.times import epoch_seconds
 from canvass.plans.joins import match
+from canvass.plans.skew import task_count
 from canvass.plans.staging import stage
 from canvass.sources.metastore import layout_of
 from canvass.sources.schemas import CAPTURE_DATE, CAPTURE_SECOND, LANE, NEXT_SECOND, READING_KEY
@@ -20,8 +20,8 @@ from canvass.sources.storage import Folder
 
 BUCKET_ROWS = 4_000_000
 
-# The upper limit is Spark's own.
-_FEWEST_BUCKETS, _MOST_BUCKETS = 16, 100_000
+# The limit is Spark's own.
+_MOST_BUCKETS = 100_000
 
 # Where a table lists the spellings of its names. Scans of the table pass over this folder.
 _SPELLINGS = "_lists/spellings"
@@ -39,7 +39,10 @@ _NAME_FILTERS = {
 def publish_by_precinct(
     output: Folder, name: str, rows: DataFrame, bucket_rows: int = BUCKET_ROWS
 ) -> None:
-    """Store rows in buckets of about ``bucket_rows``, with each precinct's together in time order.
+    """Store rows in buckets, with each precinct's together in time order.
+
+    One task sorts a whole bucket, so their number follows the rows from early on. Only those of a
+    very large table grow to about ``bucket_rows``.
 
     The buckets go by ``lane``, which is the hash of the name. A ``crowded`` name, one that would
     fill a bucket on its own, is dealt over many lanes instead. So no task gets all of it, neither
@@ -53,7 +56,7 @@ def publish_by_precinct(
     def write(path: str) -> None:
         hashed, sizes = F.xxhash64("precinct"), stage(rows.groupBy("precinct").count())
         names, total = sizes.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        buckets = min(max(ceil(total / bucket_rows), _FEWEST_BUCKETS), _MOST_BUCKETS)
+        buckets = min(task_count(total, bucket_rows), _MOST_BUCKETS)
         large = sizes.where(F.col("count") > total / buckets).select(hashed)
         crowded = sorted(name_hash for (name_hash,) in large.collect())
         salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(8 * buckets))

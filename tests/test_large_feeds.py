@@ -2,12 +2,15 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from canvass.jobs.catalog import JOBS
 from canvass.plans import copies, skew
+from canvass.sources.layouts import publish_by_precinct
 from canvass.sources.schemas import FACT_COLUMNS
+from canvass.sources.storage import Folder
 from canvass.streaming.pace import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, bag, settings
 from tests.made_up import read_rows, write_table
@@ -102,3 +105,17 @@ def test_large_micro_batches_drop_rows_that_came_before(spark, awkward, nothing_
         write_table(tmp_path / f"in/vote_feed.parquet/{number}.parquet", "vote_feed", part)
     clean = JOBS["stream_clean_feed"](spark, f"{tmp_path}/in", pace=Pace(batch_bytes=1))
     assert_matches_sql(clean, "stream_clean_feed", awkward)
+
+
+def test_a_larger_table_gets_more_buckets_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_USUAL_ROWS", 1000)
+    for size in (16_000, 48_000):
+        rows = spark.range(size).selectExpr("string(id) precinct")
+        publish_by_precinct(Folder(spark, str(tmp_path)), str(size), rows)
+        sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"{size}/*.parquet")]
+        assert sum(sizes) == size and max(sizes) < 1200
+
+
+@pytest.mark.parametrize(("rows", "most"), [(0, 0), (6 * 10**7, 500_000), (10**11, 2_000_000)])
+def test_a_task_has_a_bounded_share_of_any_table(rows, most):
+    assert rows / skew.task_count(rows) <= most
