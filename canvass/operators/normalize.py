@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from canvass.functions.nulls import filled
 from canvass.functions.rules import has_area
 from canvass.functions.votes import sum_or_zero
-from canvass.plans.copies import distinct_rows
+from canvass.plans.copies import count_copies, distinct_rows
 from canvass.plans.joins import drop_matching, match
 from canvass.plans.skew import look_up, might_occur
 from canvass.plans.staging import stage
@@ -94,8 +94,7 @@ def cleaning_impact(feed: DataFrame) -> DataFrame:
         "clean": has_area().cast("long"),
     }
     return (
-        feed.groupBy(*FEED_COLUMNS)
-        .count()
+        count_copies(feed.select(*FEED_COLUMNS))
         .groupBy("ts")
         .agg(
             *[F.sum(rows).alias(f"{name}_rows") for name, rows in rows_in_class.items()],

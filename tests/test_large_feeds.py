@@ -58,6 +58,7 @@ def nothing_is_small(monkeypatch):
     [
         "clean_snapshots",
         "stream_clean_feed",
+        "cleaning_impact",
     ],
 )
 def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure, job):
@@ -72,6 +73,7 @@ def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure
         "clean_snapshots",
         "lossless_split_check",
         "stream_clean_feed",
+        "cleaning_impact",
     ],
 )
 def test_the_route_for_large_feeds_changes_no_result(spark, awkward, nothing_is_small, job):
