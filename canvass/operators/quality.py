@@ -9,6 +9,7 @@ from canvass.functions.rules import other_votes, row_faults
 from canvass.functions.times import moment, seconds_between
 from canvass.functions.votes import sum_or_zero
 from canvass.plans.joins import flag_matching, keep_matching, match
+from canvass.plans.skew import might_occur
 from canvass.plans.staging import stage
 from canvass.sources.schemas import READING_KEY
 
@@ -100,7 +101,8 @@ def unbacked_facts(facts: DataFrame, feed: DataFrame) -> DataFrame:
     """
     counts = [*READING_KEY, *COUNTERS]
     stored = facts.where(filled(*READING_KEY)).groupBy(*counts).agg(F.count("*").alias("copies"))
-    delivered = stage(keep_matching(feed.select(*counts).distinct(), facts, READING_KEY))
+    concerned = feed.where(might_occur(facts, READING_KEY)).select(*counts)
+    delivered = stage(keep_matching(concerned.distinct(), facts, READING_KEY))
     unconfirmed = match(stored, delivered, counts, "left_anti", nulls_match=True)
     finding = F.when(F.col("in_feed"), "differs").otherwise("not_in_feed").alias("finding")
     flagged = flag_matching(unconfirmed, delivered, READING_KEY, "in_feed")

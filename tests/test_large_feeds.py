@@ -121,3 +121,7 @@ def test_a_larger_table_gets_more_buckets_and_not_larger_ones(spark, tmp_path, m
 @pytest.mark.parametrize(("rows", "most"), [(0, 0), (6 * 10**7, 500_000), (10**11, 2_000_000)])
 def test_a_task_has_a_bounded_share_of_any_table(rows, most):
     assert rows / skew.task_count(rows) <= most
+
+
+def test_readings_that_no_fact_names_are_not_shuffled(spark, large, measure):
+    assert measure(lambda: JOBS["unbacked_facts"](spark, large)).shuffled < ROWS / 3
