@@ -17,7 +17,7 @@ from canvass.sources.inputs import Inputs, Source
 from canvass.sources.layouts import BUCKET_ROWS, publish_by_capture, publish_by_precinct
 from canvass.sources.runs import open_run
 from canvass.sources.schemas import CAPTURE_DATE, FEED_COLUMNS, READING_KEY
-from canvass.sources.storage import Folder
+from canvass.sources.storage import Folder, written_unsorted
 from canvass.sources.tables import read_feed, read_table
 
 _NORMALIZED = ("clean", "precincts", "facts")
@@ -194,7 +194,7 @@ def publish_election_results(
 
 def _store_normalized(output: Folder, feed: DataFrame) -> dict[str, DataFrame]:
     def by_date(name: str, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn(CAPTURE_DATE, F.to_date("ts"))
+        dated = written_unsorted(rows.withColumn(CAPTURE_DATE, F.to_date("ts")))
         return output.publish(name, dated, partition_by=[CAPTURE_DATE]).drop(CAPTURE_DATE)
 
     writes = [

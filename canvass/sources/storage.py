@@ -19,6 +19,9 @@ Rows = DataFrame | Callable[[], DataFrame]
 
 _SEAL = "_SUCCESS"
 
+# The partitions that a task writes to at once. If it meets more, it sorts its remaining rows.
+_OPEN_FILES = 32
+
 
 class Folder:
     """A folder of Parquet tables on any file system that Spark can reach."""
@@ -137,6 +140,24 @@ class Folder:
         return _hadoop_path(self.spark, self.path_of(name))
 
 
+def written_unsorted(rows: DataFrame) -> DataFrame:
+    """The same rows, which a partitioned write hands straight to an open file per partition.
+
+    Otherwise each task first sorts all that it has read. The setting for this holds for a whole
+    session, so the rows get a copy of theirs and other writes are left alone.
+    """
+    spark, view = rows.sparkSession, f"canvass_{uuid4().hex}"
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """Make a new, empty folder that all executors can reach. It goes when the application ends."""
     path = f"{_shared_folder(spark)}/canvass-{uuid4().hex}"

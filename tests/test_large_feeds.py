@@ -10,7 +10,7 @@ from canvass.jobs.catalog import JOBS
 from canvass.plans import copies, skew
 from canvass.sources.layouts import publish_by_precinct
 from canvass.sources.schemas import FACT_COLUMNS
-from canvass.sources.storage import Folder
+from canvass.sources.storage import Folder, written_unsorted
 from canvass.streaming.pace import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, bag, settings
 from tests.made_up import read_rows, write_table
@@ -59,6 +59,7 @@ def nothing_is_small(monkeypatch):
         "clean_snapshots",
         "stream_clean_feed",
         "cleaning_impact",
+        "normalize_feed",
     ],
 )
 def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure, job):
@@ -74,6 +75,7 @@ def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure
         "lossless_split_check",
         "stream_clean_feed",
         "cleaning_impact",
+        "normalize_feed",
     ],
 )
 def test_the_route_for_large_feeds_changes_no_result(spark, awkward, nothing_is_small, job):
@@ -125,3 +127,11 @@ def test_a_task_has_a_bounded_share_of_any_table(rows, most):
 
 def test_readings_that_no_fact_names_are_not_shuffled(spark, large, measure):
     assert measure(lambda: JOBS["unbacked_facts"](spark, large)).shuffled < ROWS / 3
+
+
+def test_an_unsorted_write_has_the_settings_of_its_session_and_changes_none(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        before = spark.conf.getAll
+        rows = written_unsorted(spark.range(3))
+        assert spark.conf.getAll == before and not spark.catalog.listTables("global_temp", "canv*")
+    assert before.items() < rows.sparkSession.conf.getAll.items() and rows.count() == 3
