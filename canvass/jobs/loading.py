@@ -197,10 +197,13 @@ def _store_normalized(output: Folder, feed: DataFrame) -> dict[str, DataFrame]:
         dated = written_unsorted(rows.withColumn(CAPTURE_DATE, F.to_date("ts")))
         return output.publish(name, dated, partition_by=[CAPTURE_DATE]).drop(CAPTURE_DATE)
 
-    writes = [
-        partial(by_date, "clean", normalize.clean_rows(feed)),
-        partial(output.publish, "precincts", normalize.precinct_table(feed)),
-    ]
+    def store_clean() -> DataFrame:
+        # Cleaning starts to read the feed as soon as it is called.
+        if output.has("clean"):
+            return output.read("clean", feed.schema).drop(CAPTURE_DATE)
+        return by_date("clean", normalize.clean_rows(feed))
+
+    writes = [store_clean, partial(output.publish, "precincts", normalize.precinct_table(feed))]
     clean, precincts = side_by_side(output.spark, writes)
     facts = by_date("facts", normalize.facts_of_clean(clean, precincts))
     return dict(zip(_NORMALIZED, (clean, precincts, facts)))

@@ -1,12 +1,14 @@
 """No task holds, and no shuffle moves, all of a feed that is too large to group in one go."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from canvass.jobs.catalog import JOBS
+from canvass.operators import normalize
 from canvass.plans import copies, skew
 from canvass.sources.layouts import publish_by_precinct
 from canvass.sources.schemas import FACT_COLUMNS
@@ -14,6 +16,7 @@ from canvass.sources.storage import Folder, written_unsorted
 from canvass.streaming.pace import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, bag, settings
 from tests.made_up import read_rows, write_table
+from tests.test_stored_outputs import stopped_while_writing
 from tests.volumes import volume_of
 
 ROWS = 240_000
@@ -135,3 +138,17 @@ def test_an_unsorted_write_has_the_settings_of_its_session_and_changes_none(spar
         rows = written_unsorted(spark.range(3))
         assert spark.conf.getAll == before and not spark.catalog.listTables("global_temp", "canv*")
     assert before.items() < rows.sparkSession.conf.getAll.items() and rows.count() == 3
+
+
+def test_publishing_does_not_shuffle_the_whole_feed(spark, large, measure):
+    volume = measure(lambda: JOBS["publish_election_results"](spark, large))
+    assert volume.shuffled_bytes < 25 * ROWS
+
+
+def test_a_restart_does_not_clean_again(spark, awkward, nothing_is_small, tmp_path, monkeypatch):
+    job, cleaning = "publish_election_results", Mock(wraps=normalize.clean_rows)
+    monkeypatch.setattr(normalize, "clean_rows", cleaning)
+    with stopped_while_writing(monkeypatch, "/facts"):
+        JOBS[job](spark, awkward, str(tmp_path))
+    assert_matches_sql(JOBS[job](spark, awkward, str(tmp_path)), job, awkward)
+    assert cleaning.call_count == 1
