@@ -2,14 +2,15 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.names import collated_names
 from canvass.plans import TASK_ROWS
-from canvass.plans.skew import hot_values
+from canvass.plans.copies import might_repeat
+from canvass.plans.skew import deal, hot_values
 from canvass.plans.spellings import one_spelling
 from canvass.sources.schemas import ATTRIBUTES, READING_KEY
 
@@ -61,9 +62,10 @@ def discover(
 
     That follows from the value combinations that occur twice or more, in each set of a key and one
     more column. The sets that hold a ``fine`` column hardly shrink before a shuffle, so they share
-    one shuffle of the rows by that column. Its hot values, and all other sets, are counted first
-    and shuffled after. A row that is alone with its ``nearly_unique`` key skips the sets that hold
-    it. None of these choices affects the result. The spellings of a collated name are one value.
+    one shuffle by that column, of just the columns in them. Its hot values, and all other sets, are
+    counted first and shuffled after. A row that is alone with its ``nearly_unique`` key skips the
+    sets that hold it, and their shuffle too if that key is the fine column. None of these choices
+    affects the result. The spellings of a collated name are one value.
     """
     for column in collated_names(rows):
         rows = one_spelling(rows, column)
@@ -76,13 +78,17 @@ def discover(
     coarse = [(F.lit(True), owned.pop(None, ())), *((hot[c], masks) for c, masks in owned.items())]
     passes = [sets.repeats(rows, coarse)]
     for column, masks in owned.items():
-        dealt, cases = rows.where(~hot[column]).repartition(column), []
-        for key in (key for key in nearly_unique if column in key):
+        needed = rows.where(~hot[column]).select(*sets.columns_in(masks))
+        if (column,) in nearly_unique:
+            needed = might_repeat(needed, [column])
+        dealt, cases = deal(needed, row_count, column), []
+        for key in (key for key in nearly_unique if column in key and {*key} <= {*needed.columns}):
             holding = {mask for mask in masks if mask | sets.mask(key) == mask}
             cases.append((F.count("*").over(Window.partitionBy(*key)) > 1, holding))
             masks = masks - holding
         passes.append(sets.repeats(dealt, [*cases, (F.lit(True), masks)], dealt_by=column))
-    return _measure(reduce(DataFrame.union, passes), sets, keys, row_count)
+    repeats = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), passes)
+    return _measure(repeats, sets, keys, row_count)
 
 
 class _ColumnSets:
@@ -94,11 +100,13 @@ class _ColumnSets:
     def mask(self, columns: Iterable[str]) -> int:
         return sum(self.bits[column] for column in columns)
 
-    def masked(self, mask: str, but: str | None = None) -> dict[str, Column]:
+    def columns_in(self, masks: set[int]) -> list[str]:
+        return [column for column, bit in self.bits.items() if any(mask & bit for mask in masks)]
+
+    def masked(self, mask: str, columns: Iterable[str]) -> dict[str, Column]:
         return {
-            column: F.when(F.col(mask).bitwiseAND(bit) != 0, F.col(column))
-            for column, bit in self.bits.items()
-            if column != but
+            column: F.when(F.col(mask).bitwiseAND(self.bits[column]) != 0, F.col(column))
+            for column in columns
         }
 
     def repeats(
@@ -109,8 +117,8 @@ class _ColumnSets:
         return (
             rows.withColumn("_set", F.concat(*lists).cast("array<long>"))
             .withColumn("_set", F.explode("_set"))
-            .withColumns(self.masked("_set", but=dealt_by))
-            .groupBy("_set", *self.bits)
+            .withColumns(self.masked("_set", (c for c in rows.columns if c != dealt_by)))
+            .groupBy("_set", *rows.columns)
             .agg(F.count("*").alias("_rows"))
             .where(F.col("_rows") > 1)
         )
@@ -143,7 +151,7 @@ def _measure(
     ]
     return (
         tallies.unionByName(neutral, allowMissingColumns=True)
-        .withColumns(sets.masked("_key"))
+        .withColumns(sets.masked("_key", sets.bits))
         .groupBy("_key", "determinant", *sets.bits)
         .agg(F.max(rows).alias("_rows"), *surplus)
         .groupBy("_key", "determinant")

@@ -35,6 +35,11 @@ def count_copies(rows: DataFrame, name: str = "count") -> DataFrame:
     return alone.union(sieve.counted(sieve.suspects, name)).drop(_HASH)
 
 
+def might_repeat(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row that shares its ``key`` with another. Of a large table, few others are left."""
+    return rows if is_small(rows) else _Sieve(rows, key).suspects.drop(_HASH)
+
+
 class _Sieve:
     """The rows that are surely ``alone`` with their key, and the ``suspects`` that may not be."""
 

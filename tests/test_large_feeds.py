@@ -13,6 +13,7 @@ from canvass.plans import copies, skew
 from canvass.sources.layouts import publish_by_precinct
 from canvass.sources.schemas import FACT_COLUMNS
 from canvass.sources.storage import Folder, written_unsorted
+from canvass.sources.tables import read_feed
 from canvass.streaming.pace import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, bag, settings
 from tests.made_up import read_rows, write_table
@@ -79,6 +80,7 @@ def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure
         "stream_clean_feed",
         "cleaning_impact",
         "normalize_feed",
+        "discover_dependencies",
     ],
 )
 def test_the_route_for_large_feeds_changes_no_result(spark, awkward, nothing_is_small, job):
@@ -152,3 +154,8 @@ def test_a_restart_does_not_clean_again(spark, awkward, nothing_is_small, tmp_pa
         JOBS[job](spark, awkward, str(tmp_path))
     assert_matches_sql(JOBS[job](spark, awkward, str(tmp_path)), job, awkward)
     assert cleaning.call_count == 1
+
+
+def test_the_search_for_dependencies_shuffles_no_whole_rows(spark, large, measure):
+    whole = measure(lambda: read_feed(spark, large).repartition(16, "precinct")).shuffled_bytes
+    assert measure(lambda: JOBS["discover_dependencies"](spark, large)).shuffled_bytes < 2 * whole
