@@ -25,7 +25,7 @@ def precinct_table(feed: DataFrame) -> DataFrame:
 
 def fact_table(feed: DataFrame) -> DataFrame:
     """The distinct readings of the clean rows, without their locations."""
-    return feed.where(has_area()).select(*FACT_COLUMNS).distinct()
+    return distinct_rows(feed.where(has_area()).select(*FACT_COLUMNS))
 
 
 def facts_of_clean(clean: DataFrame, precincts: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ def nothing_is_small(monkeypatch):
         "stream_clean_feed",
         "cleaning_impact",
         "normalize_feed",
+        "vote_facts",
     ],
 )
 def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure, job):
@@ -81,6 +82,7 @@ def test_rows_without_a_copy_are_neither_held_nor_shuffled(spark, large, measure
         "cleaning_impact",
         "normalize_feed",
         "discover_dependencies",
+        "vote_facts",
     ],
 )
 def test_the_route_for_large_feeds_changes_no_result(spark, awkward, nothing_is_small, job):
