@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from canvass.functions.nulls import filled
 from canvass.functions.rules import has_area
 from canvass.functions.votes import sum_or_zero
-from canvass.plans.copies import count_copies, distinct_rows
+from canvass.plans.copies import count_copies, distinct_rows, new_rows
 from canvass.plans.joins import drop_matching, match
 from canvass.plans.skew import look_up, might_occur
 from canvass.plans.staging import stage
 from canvass.sources.schemas import FACT_COLUMNS, FEED_COLUMNS, PRECINCT_COLUMNS
 
 
-def clean_rows(feed: DataFrame) -> DataFrame:
-    """The distinct rows that carry an area label."""
-    return distinct_rows(feed.where(has_area()))
+def clean_rows(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The distinct rows that carry an area label, without any that are ``known`` already."""
+    labelled = feed.where(has_area())
+    return distinct_rows(labelled) if known is None else new_rows(labelled, known)
 
 
 def precinct_table(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ The others are compared in full, so a hash only ever chooses a route. That takes
 the rows have to be the same in each. A small table is not worth them, and is grouped in one go.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from canvass.plans import TASK_ROWS
 from canvass.plans.skew import deal, hot_values, is_small, might_occur
 from canvass.plans.staging import stage
 
-_HASH = "_row_hash"
+_HASH, _KNOWN = "_row_hash", "_known"
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -26,6 +27,27 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return count_copies(rows, "_copies").drop("_copies")
 
 
+def distinct_keys(rows: DataFrame) -> DataFrame:
+    """``distinct_rows`` for rows that usually take few values, and then need only two scans."""
+    if is_small(rows):
+        return rows.distinct()
+    values = rows.agg(F.approx_count_distinct(F.xxhash64(*rows.columns))).first()[0]
+    return rows.distinct() if values <= TASK_ROWS else distinct_rows(rows)
+
+
+def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that ``known`` does not have. Nulls are equal.
+
+    An anti join would sort both tables, in parts that grow with them.
+    """
+    both = rows.withColumn(_KNOWN, F.lit(False)).unionByName(known.withColumn(_KNOWN, F.lit(True)))
+    if is_small(both):
+        return _unknown(both)
+    sieve = _Sieve(both, rows.columns)
+    alone = sieve.alone.where(~F.col(_KNOWN)).drop(_KNOWN)
+    return alone.union(sieve.merged(sieve.suspects, _unknown)).drop(_HASH)
+
+
 def count_copies(rows: DataFrame, name: str = "count") -> DataFrame:
     """Each distinct row, with the number of times that it occurs in the column ``name``."""
     if is_small(rows):
@@ -54,10 +76,18 @@ class _Sieve:
         self.alone, self.suspects = hashed.where(~suspect), hashed.where(suspect)
 
     def counted(self, rows: DataFrame, name: str) -> DataFrame:
+        return self.merged(rows, partial(_counted, name=name))
+
+    def merged(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Rows with a hot hash are merged before the shuffle, and all others only after it."""
         dealt = deal(rows.where(~self._hot), self._row_count, _HASH)
-        return _counted(dealt, name).union(_counted(rows.where(self._hot), name))
+        return merge(dealt).union(merge(rows.where(self._hot)))
 
 
 def _counted(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def _unknown(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy(*rows.drop(_KNOWN).columns).agg(F.bool_or(_KNOWN).alias(_KNOWN))
+    return merged.where(~F.col(_KNOWN)).drop(_KNOWN)

@@ -15,8 +15,10 @@ from canvass.election import Calendar
 from canvass.functions.names import is_collated
 from canvass.operators import quality
 from canvass.operators.normalize import clean_rows
+from canvass.plans.copies import distinct_keys
 from canvass.plans.joins import match
 from canvass.plans.ordered import greatest_row
+from canvass.plans.skew import might_occur
 from canvass.plans.staging import stage
 from canvass.sources.schemas import FACT_COLUMNS
 from canvass.sources.storage import Folder
@@ -36,12 +38,11 @@ def clean_feed(feed: DataFrame, output: Folder, pace: Pace) -> DataFrame:
     delivery = ["ts", "filestamp"]
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        fresh = clean_rows(rows)
-        arrived = deliveries.append(rows.select(*delivery).distinct(), batch_id)
+        arrived = deliveries.append(distinct_keys(rows.select(*delivery)), batch_id)
+        known = None
         if overlapping := deliveries.batches_sharing(arrived, before=batch_id):
-            known = match(clean.read(overlapping), arrived, delivery, "left_semi", nulls_match=True)
-            fresh = match(fresh, known, rows.columns, "left_anti", nulls_match=True)
-        clean.append(fresh, batch_id)
+            known = clean.read(overlapping).where(might_occur(arrived, delivery))
+        clean.append(clean_rows(rows, known), batch_id)
 
     run_stream(feed, "append", store, output, pace)
     return clean.read()

@@ -118,6 +118,45 @@ def test_large_micro_batches_drop_rows_that_came_before(spark, awkward, nothing_
     assert_matches_sql(clean, "stream_clean_feed", awkward)
 
 
+def test_no_task_holds_a_feed_that_is_delivered_again(spark, large, measure, tmp_path):
+    feed, inbox = read_feed(spark, large), f"{tmp_path}/in/vote_feed.parquet"
+    run = partial(JOBS["stream_clean_feed"], spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    feed.write.parquet(inbox, compression="none")
+    run()
+    again = feed.union(feed.where("amber = 7").withColumn("cobalt", F.lit(None).cast("int")))
+    again.write.parquet(inbox, "append", compression="none")
+    assert measure(run).task_bytes < 60 * ROWS
+    clean, expected = run(), again.distinct()
+    assert clean.count() == expected.count() and expected.subtract(clean).isEmpty()
+
+
+def test_no_task_holds_all_capture_times_of_a_batch(
+    spark, large, nothing_is_small, measure, tmp_path
+):
+    own_time = F.timestamp_add("MICROSECOND", F.hash("id"), "ts")
+    feed = read_feed(spark, large).withColumn("ts", own_time)
+    feed.coalesce(1).write.parquet(f"{tmp_path}/in/vote_feed.parquet")
+    run = partial(JOBS["stream_clean_feed"], spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert measure(run).task_bytes < 60 * ROWS
+    assert run().count() == feed.distinct().count()
+    deliveries = spark.read.parquet(f"{tmp_path}/out/deliveries")
+    assert deliveries.count() == feed.select("ts", "filestamp").distinct().count()
+
+
+def test_a_new_row_with_the_hash_of_a_known_one_stays(spark, nothing_is_small):
+    rows = spark.sql("VALUES ('a', NULL), (NULL, 'a'), (NULL, 'a'), (NULL, NULL), ('b', 'b')")
+    known = spark.sql("VALUES ('a', NULL), (NULL, NULL), ('c', 'c')")
+    assert bag(copies.new_rows(rows, known)) == {(None, "a"): 1, ("b", "b"): 1}
+
+
+@pytest.mark.parametrize(("known", "new"), [((0, 999), [999, 1000]), ((2, 1001), [0, 1])])
+def test_a_hot_row_is_not_shuffled_to_meet_the_known(spark, nothing_is_small, measure, known, new):
+    rows, found = spark.range(1_000_000).select(F.least("id", F.lit(1000)).alias("id")), []
+    volume = measure(lambda: found.extend(copies.new_rows(rows, spark.range(*known)).collect()))
+    assert sorted(row.id for row in found) == new
+    assert volume.shuffled < 10_000
+
+
 def test_a_larger_table_gets_more_buckets_and_not_larger_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "_USUAL_ROWS", 1000)
     for size in (16_000, 48_000):
